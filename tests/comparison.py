@@ -1,0 +1,70 @@
+"""Comparing a query's result with its plain SQL definition, run by DuckDB."""
+
+import json
+import math
+
+import duckdb
+import pyarrow as pa
+
+from channelhouse.queries.definitions import sql_definition
+from channelhouse.schemas import INPUT_TABLES
+
+# Columns of JSON text, which are compared as values since their spelling is free.
+JSON_COLUMNS = {"raw", "raw_data", "body"}
+# Queries whose ids need only be unique and high enough.
+FREE_IDS = {"load_message_lake", "load_new_messages"}
+
+
+def connect(data_dir):
+    """A DuckDB connection with a view of each input table."""
+    connection = duckdb.connect()
+    connection.execute("SET timezone = 'UTC'")
+    for table in INPUT_TABLES:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return connection
+
+
+def assert_matches_definition(name, result, data_dir):
+    actual = result.toArrow()
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql_definition(name)).to_arrow_table()
+    assert _layout(actual) == _layout(expected)
+    if name in FREE_IDS:
+        ids = actual["id"].to_pylist()
+        assert len(set(ids)) == len(ids)
+        assert min(ids, default=1) >= 1
+        actual, expected = actual.drop_columns("id"), expected.drop_columns("id")
+    actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
+    assert len(actual_rows) == len(expected_rows)
+    for actual_row, expected_row in zip(actual_rows, expected_rows):
+        assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+
+
+def _layout(table):
+    def kind(data_type):
+        is_instant = pa.types.is_timestamp(data_type) and data_type.tz
+        return "instant" if is_instant else str(data_type)
+
+    return [(field.name, kind(field.type)) for field in table.schema]
+
+
+def _sorted_rows(table):
+    def values(name):
+        column = table[name]
+        if pa.types.is_timestamp(column.type):
+            return column.cast(pa.timestamp("us")).to_pylist()
+        if name in JSON_COLUMNS:
+            return [json.dumps(json.loads(text), sort_keys=True) for text in column.to_pylist()]
+        return column.to_pylist()
+
+    def order(row):
+        exact = [value for value in row if not isinstance(value, float)]
+        return repr(exact), [value for value in row if isinstance(value, float)]
+
+    return sorted(zip(*map(values, table.column_names)), key=order)
+
+
+def _same(actual, expected):
+    if isinstance(actual, float) and isinstance(expected, float):
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
+    return actual == expected

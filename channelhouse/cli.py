@@ -1,0 +1,200 @@
+"""The command line: refresh a warehouse, ask it questions, or run a ready-made query."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from channelhouse.analytics import messages, overview
+from channelhouse.imaging.detectors import Detector, template_detector
+from channelhouse.imaging.neural import onnx_detector
+from channelhouse.models.staging import STAGING_VIEW, stage_messages
+from channelhouse.plans.refresh import STAGES, Refresh, RefreshError, refresh_warehouse
+from channelhouse.queries.catalog import QUERIES
+from channelhouse.session import build_session
+from channelhouse.sources.catalog import materialize_view, register_tables
+from channelhouse.sources.datasets import load_table
+from channelhouse.sources.exports import to_json_records
+from channelhouse.sources.warehouse import Snapshot, Warehouse
+
+logger = logging.getLogger(__name__)
+
+_PARAMETER_TYPES = {str: str, int: int, bool: json.loads, datetime: datetime.fromisoformat}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("channelhouse").setLevel(logging.INFO)
+    return options.run(options) or 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="channelhouse", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default what spark-submit sets")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(run=run)
+        return added
+
+    def question(name: str, ask: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = command(name, _answer, purpose)
+        added.set_defaults(ask=ask)
+        added.add_argument("warehouse", help="root folder of the warehouse")
+        _add_output_option(added)
+        return added
+
+    _add_refresh_options(command("refresh", _refresh, "land, load, rebuild, check and enrich"))
+
+    question("channels", _channels, "all channels, busiest first")
+    recent = question("recent", _recent, "the newest messages, of all channels or of one")
+    recent.add_argument("--channel")
+    recent.add_argument("--limit", type=int)
+    question("search", _search, "the newest messages that hold a term").add_argument("term")
+    detections = question("detections", _detections, "the most often detected objects")
+    detections.add_argument("--limit", type=int, default=10)
+    question("stats", _stats, "the warehouse's totals")
+    question("sql", _sql, "run Spark SQL on the warehouse's tables").add_argument("statement")
+
+    command("list", _list_queries, "list the ready-made queries")
+    query = command("query", _run_query, "run a ready-made query on a folder of input tables")
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("tables", help="folder of input tables")
+    query.add_argument("parameters", nargs="*", metavar="parameter=value")
+    _add_output_option(query)
+    return parser
+
+
+def _add_output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new Parquet folder; by default JSON Lines are printed")
+
+
+def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("warehouse", help="root folder of the warehouse")
+    parser.add_argument("--tables", required=True, help="folder of input tables")
+    parser.add_argument("--lake", required=True, help="root folder of the message lake")
+    parser.add_argument("--store", help="folder that image paths are relative to")
+    parser.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    parser.add_argument(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC),
+        help="time of the run, by default now; give a stopped run's time to resume it",
+    )
+    parser.add_argument("--tz", default="UTC", help="time zone of the date dimension")
+    parser.add_argument("--strict", action="store_true", help="fail on a bad file or counter")
+    parser.add_argument("--only-new", action="store_true", help="skip known posts and images")
+    parser.add_argument("--fail-on-error", action="store_true", help="stop if a data check fails")
+    parser.add_argument(
+        "--model",
+        nargs=2,
+        metavar=("ONNX_FILE", "CLASSES_FILE"),
+        help="a neural detector and its class names, one per line, in place of the templates",
+    )
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(options.master)
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    spark = _session(options)
+    needs_export = {"land", "photos"} & set(options.stages)
+    run = Refresh(
+        as_of=options.as_of,
+        tracked=load_table(spark, options.tables, "tracked_channels"),
+        lake_root=options.lake,
+        store_root=options.store,
+        exported=load_table(spark, options.tables, "source_messages") if needs_export else None,
+        detector=_detector(spark, options) if "enrich" in options.stages else None,
+        tz=options.tz,
+        strict=options.strict,
+        only_new=options.only_new,
+        fail_on_error=options.fail_on_error,
+    )
+    logger.info("refreshing as of %s", run.as_of.isoformat())
+    try:
+        statuses = refresh_warehouse(Warehouse(spark, options.warehouse), run, options.stages)
+    except RefreshError as error:
+        logger.exception("the refresh stopped")
+        statuses = error.statuses
+    print(json.dumps({"as_of": run.as_of.isoformat(), "stages": statuses}))
+    return int("failed" in statuses.values())
+
+
+def _detector(spark: SparkSession, options: argparse.Namespace) -> Detector:
+    if options.model is None:
+        return template_detector(load_table(spark, options.tables, "detector_classes"))
+    model_path, classes_path = options.model
+    names = Path(classes_path).read_text(encoding="utf-8").splitlines()
+    return onnx_detector(spark, model_path, dict(enumerate(names)))
+
+
+def _answer(options: argparse.Namespace) -> None:
+    tables = Warehouse(_session(options), options.warehouse).snapshot()
+    _emit(options.ask(tables, options), options.output)
+
+
+def _channels(tables: Snapshot, _: argparse.Namespace) -> DataFrame:
+    return overview.list_channels(tables.read("dim_channels"))
+
+
+def _recent(tables: Snapshot, options: argparse.Namespace) -> DataFrame:
+    fact = tables.read("fct_messages")
+    page = {} if options.limit is None else {"limit": options.limit}
+    if options.channel is None:
+        return messages.recent_messages(fact, **page)
+    return messages.channel_messages(fact, options.channel, **page)
+
+
+def _search(tables: Snapshot, options: argparse.Namespace) -> DataFrame:
+    return messages.search_messages(tables.read("fct_messages"), options.term)
+
+
+def _detections(tables: Snapshot, options: argparse.Namespace) -> DataFrame:
+    return overview.top_detections(tables.read("image_detections"), options.limit)
+
+
+def _stats(tables: Snapshot, _: argparse.Namespace) -> DataFrame:
+    return overview.warehouse_stats(tables.read("fct_messages"), tables.read("image_detections"))
+
+
+def _sql(tables: Snapshot, options: argparse.Namespace) -> DataFrame:
+    register_tables(tables)
+    materialize_view(stage_messages(tables.read("raw_messages")), STAGING_VIEW)
+    return tables.spark.sql(options.statement)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in QUERIES.items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    query = QUERIES[options.name]
+    parsers = {
+        parameter.name: _PARAMETER_TYPES[parameter.annotation]
+        for parameter in list(inspect.signature(query).parameters.values())[2:]
+        if parameter.annotation in _PARAMETER_TYPES
+    }
+    parameters = {}
+    for name, _, value in (given.partition("=") for given in options.parameters):
+        if name not in parsers:
+            raise SystemExit(f"{options.name} takes {', '.join(parsers) or 'no parameters'}")
+        parameters[name] = parsers[name](value)
+    _emit(query(_session(options), options.tables, **parameters), options.output)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+        return
+    for row in to_json_records(result).toLocalIterator():
+        print(row.json)

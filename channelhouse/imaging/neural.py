@@ -23,6 +23,8 @@ class OnnxDetector:
     The model takes ``[1, 3, height, width]`` RGB values from 0 to 1. It returns
     ``[1, 4 + classes, candidates]``: center, width and height of each candidate box, then its
     score for every class. This is the usual export layout of the YOLO family.
+
+    It reads JPEG photos; turn ``wants_pixels`` off for a store of PGM thumbnails.
     """
 
     class_names: Mapping[int, str]
@@ -30,6 +32,7 @@ class OnnxDetector:
     min_confidence: float = MIN_CONFIDENCE
     max_overlap: float = 0.7
     enlarge: bool = True
+    wants_pixels: bool = True
 
     def load(self) -> Callable[[Content], Boxes]:
         import onnxruntime

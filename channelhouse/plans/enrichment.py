@@ -15,7 +15,7 @@ from channelhouse.imaging.detection import (
 from channelhouse.imaging.detectors import Detector
 from channelhouse.operators.frames import cached
 from channelhouse.schemas import MAX_NAME_LENGTH
-from channelhouse.sources.image_store import list_images, read_images
+from channelhouse.sources.image_store import list_images, read_decoded_images, read_images
 from channelhouse.sources.warehouse import Transaction
 
 
@@ -34,11 +34,12 @@ def enrich_store(
     rule: CategoryRule = "running",
     only_new: bool = False,
 ) -> Enrichment:
-    """Score the images of a store. With ``only_new``, those already scored are not even opened."""
+    """Score the images of a store. With ``only_new``, those already scored are passed over."""
     paths = list_images(transaction.spark, store_root)
     if only_new:
         paths = unscored(paths, transaction.read("image_detections"))
-    images = read_images(transaction.spark, store_root, paths)
+    read = read_decoded_images if getattr(detector, "wants_pixels", False) else read_images
+    images = read(transaction.spark, store_root, paths)
     return enrich_images(transaction, images, detector, as_of, rule)
 
 

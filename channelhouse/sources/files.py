@@ -33,8 +33,13 @@ def relative_path(path: Column, root: str) -> Column:
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
-def list_files(spark: SparkSession, root: str, suffix: str = "", below: str = "") -> DataFrame:
-    """``(path, size_bytes)`` of the files at any depth in ``root/below`` that end in ``suffix``.
+def is_hidden_from_spark() -> Column:
+    """True for the rows of ``list_files`` that Spark's own file sources pass over."""
+    return (F.col("size_bytes") == 0) | F.col("path").rlike(r"(\A|/)(\.|_[^/=]*(/|\z))")
+
+
+def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """``(path, size_bytes)`` of the files at any depth below ``root`` that end in ``suffix``.
 
     One task descends until the tree branches, and the branches are then walked in parallel. A
     missing folder holds no files.
@@ -43,7 +48,7 @@ def list_files(spark: SparkSession, root: str, suffix: str = "", below: str = ""
     schema = "path string, size_bytes bigint, is_folder boolean"
 
     def descend(_: Batches) -> Batches:
-        return _walk(root, [below], stop_at_branching=True)
+        return _walk(root, [""], stop_at_branching=True)
 
     def walk_branches(batches: Batches) -> Batches:
         for batch in batches:

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.functions.images import IMAGE_SUFFIX, photo_path
-from channelhouse.sources.files import list_files, read_files, relative_path, try_write_files
+from channelhouse.operators.frames import union_batches
+from channelhouse.scratch import materialize
+from channelhouse.session import parallelism
+from channelhouse.sources.files import (
+    is_hidden_from_spark,
+    list_files,
+    read_files,
+    relative_path,
+    try_write_files,
+)
 from channelhouse.sources.filesystem import Folder
 
 
@@ -18,20 +27,25 @@ def read_images(spark: SparkSession, root: str, paths: DataFrame | None = None)
     return read_files(list_images(spark, root) if paths is None else paths, root, "image_path")
 
 
-def read_decoded_images(spark: SparkSession, root: str) -> DataFrame:
+def read_decoded_images(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
     """Like ``read_images``, but with ``content`` decoded to pixels by Spark's image source.
 
-    This reads real JPEG files without an imaging library on the executors. Like all of Spark's
-    file sources it passes over empty files and names that start with ``_`` or ``.``.
+    This reads real JPEG files without an imaging library on the executors. That source cannot see
+    empty files and hidden names, so their content is null and they end up listed as failed.
     """
     folder = Folder(spark, root)
     reader = spark.read.format("image").options(
         recursiveFileLookup="true", pathGlobFilter=f"*{IMAGE_SUFFIX}"
     )
-    images = reader.load([folder.uri] if folder.exists() else [])
+    decoded = reader.load([folder.uri] if folder.exists() else []).coalesce(parallelism(spark))
     origin = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
     path = relative_path(F.regexp_replace(origin, r"\Afile:/+", "file:/"), folder.uri)
-    return images.select(path.alias("image_path"), F.col("image").alias("content"))
+    unseen = list_files(spark, root, IMAGE_SUFFIX).where(is_hidden_from_spark())
+    images = union_batches(
+        decoded.select(path.alias("image_path"), F.col("image").alias("content")),
+        unseen.select(F.col("path").alias("image_path")),
+    )
+    return images.join(materialize(paths), "image_path", "left_semi")
 
 
 def write_media(photos: DataFrame, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from channelhouse.plans.enrichment import enrich_images
 from channelhouse.plans.loading import load_files
 from channelhouse.scratch import materialize
 from channelhouse.session import parallelism
-from channelhouse.sources.files import list_files, read_files, relative_path
+from channelhouse.sources.files import is_hidden_from_spark, list_files, read_files, relative_path
 from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.lake import LAKE_SUFFIX
 from channelhouse.sources.warehouse import Warehouse
@@ -82,8 +82,7 @@ def _arriving(spark: SparkSession, root: str, suffix: str, max_files: int) -> Da
 
 def _overlooked(root: str, suffix: str, handled: DataFrame) -> DataFrame | None:
     """The unhandled files that Spark's file source skips: empty ones, and those with hidden names."""
-    listed = list_files(handled.sparkSession, root, suffix)
-    skipped = listed.where((F.col("size_bytes") == 0) | F.col("path").rlike(r"(\A|/)[_.]"))
+    skipped = list_files(handled.sparkSession, root, suffix).where(is_hidden_from_spark())
     known = handled.toDF("path").distinct()
     paths = materialize(skipped.select("path").join(known, "path", "left_anti"))
     return None if paths.isEmpty() else read_files(paths, root)

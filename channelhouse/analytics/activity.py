@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions.times import day_of_week, is_weekend, local_time, run_timestamp, utc_day
-from channelhouse.models.dimensions import classify_channel
+from channelhouse.models.dimensions import classify_channel, classify_rows
 from channelhouse.models.staging import having
 
 AUDIENCE_ZONE = "Africa/Addis_Ababa"
@@ -84,7 +84,7 @@ def posting_hours(posts: DataFrame, tracked: DataFrame, tz: str = AUDIENCE_ZONE)
     """Posts and their mean views by channel type, local weekday and local hour."""
     local = local_time("message_date", tz)
     return (
-        classify_channel(having(posts, "message_date"), tracked)
+        classify_rows(having(posts, "message_date"), tracked)
         .groupBy(
             "channel_type",
             day_of_week(local).alias("day_of_week"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelhouse.functions.images import IMAGE_SUFFIX, parse_image_path, photo_path
+from channelhouse.functions.images import parse_image_path, photo_path
 from channelhouse.functions.payload import json_type, parse_document
 from channelhouse.functions.times import utc_day
 from channelhouse.imaging.pictures import pgm_size
@@ -12,6 +12,7 @@ from channelhouse.operators.frames import union_batches
 from channelhouse.operators.sequences import OrderedGroups
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
+from channelhouse.sources.image_store import only_images
 from channelhouse.sources.lake import file_report, parse_lake_files
 
 # Message ids are gathered in blocks of 2**10 consecutive numbers.
@@ -26,7 +27,7 @@ def lake_load_audit(files: DataFrame) -> DataFrame:
 
 def image_store_inventory(files: DataFrame) -> DataFrame:
     """Each ``(image_path, content)`` image's post, size in bytes and, if readable, in pixels."""
-    images = files.where(F.col("image_path").endswith(IMAGE_SUFFIX))
+    images = only_images(files)
     sized = images.withColumns({**parse_image_path("image_path"), "size": pgm_size(images.content)})
     return sized.select(
         "image_path",

@@ -43,11 +43,13 @@ def breakout_posts(
         return F.transform(F.array(F.sort_array(recent_views(window))), median)[0]
 
     dated = having(posts, "message_date", "views").select(*POST_KEY, "message_date", "views")
-    compared = OrderedGroups(["channel_name"], ["message_date", "message_id"]).with_neighbors(
-        dated, behind={"baseline_views": baseline}, reach=lookback
-    )
     views, baseline_views = F.col("views"), F.col("baseline_views")
-    breakouts = compared.where((baseline_views > 0) & (views > factor * baseline_views))
+    breakouts = OrderedGroups(["channel_name"], ["message_date", "message_id"]).with_neighbors(
+        dated,
+        behind={"baseline_views": baseline},
+        reach=lookback,
+        where=(baseline_views > 0) & (views > factor * baseline_views),
+    )
     return breakouts.withColumn("view_ratio", views / baseline_views)
 
 

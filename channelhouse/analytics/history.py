@@ -7,7 +7,7 @@ from channelhouse.functions.times import MICROS_PER_HOUR, micros_between, utc_da
 from channelhouse.models.staging import having, with_payload_keys
 from channelhouse.operators.ranking import first_per_group
 from channelhouse.operators.sequences import OrderedGroups
-from channelhouse.operators.skew import hot_key_hashes, lookup
+from channelhouse.operators.skew import lookup
 from channelhouse.schemas import POST_KEY
 
 WEEK_MICROS = 168 * MICROS_PER_HOUR
@@ -15,21 +15,23 @@ WEEK_MICROS = 168 * MICROS_PER_HOUR
 _SCRAPE = [*POST_KEY, "scraped_at"]
 
 
-def _one_row_per_scrape(rows: DataFrame) -> DataFrame:
+def _one_row_per_scrape(rows: DataFrame, timelines: OrderedGroups) -> DataFrame:
     """Of the rows that reloads left of one scrape of a post, the one loaded last."""
+    if not timelines.sliced:
+        # This one shuffle then serves the timelines too.
+        rows = rows.repartition(*POST_KEY)
     return first_per_group(having(rows, *_SCRAPE), _SCRAPE, [F.desc("id")])
 
 
 def _timelines(raw: DataFrame) -> OrderedGroups:
-    """Each post's scrapes in time order; sliced only if some post has very many."""
-    has_hot_post = bool(hot_key_hashes(having(raw, *POST_KEY), POST_KEY))
-    return OrderedGroups(POST_KEY, ["scraped_at"], sliced=has_hot_post)
+    """Each post's scrapes in time order."""
+    return OrderedGroups.suited_to(having(raw, *POST_KEY), POST_KEY, ["scraped_at"])
 
 
 def message_edit_history(raw: DataFrame) -> DataFrame:
     """One row per version of a post's text, valid from its first scrape to the next version's."""
     timelines = _timelines(raw)
-    scrapes = _one_row_per_scrape(raw).select(*_SCRAPE, "message_text")
+    scrapes = _one_row_per_scrape(raw, timelines).select(*_SCRAPE, "message_text")
     # As a struct, null text differs from the absence of an earlier row.
     text = F.struct("message_text")
     linked = timelines.with_neighbors(
@@ -53,8 +55,9 @@ def message_edit_history(raw: DataFrame) -> DataFrame:
 def view_growth(raw: DataFrame) -> DataFrame:
     """The views that a post gained between consecutive scrapes with a readable counter."""
     counted = having(with_payload_keys(raw, "views"), "views")
-    linked = _timelines(raw).with_neighbors(
-        _one_row_per_scrape(counted).select(*_SCRAPE, "views"),
+    timelines = _timelines(raw)
+    linked = timelines.with_neighbors(
+        _one_row_per_scrape(counted, timelines).select(*_SCRAPE, "views"),
         behind={"previous": F.lag(F.struct("scraped_at", "views")).over},
     )
     gained = F.col("views").cast("long") - F.col("previous.views")

@@ -13,7 +13,7 @@ from channelhouse.functions.images import (
     group_category,
     is_box,
 )
-from channelhouse.models.dimensions import classify_channel
+from channelhouse.models.dimensions import classify_rows
 from channelhouse.models.staging import having
 from channelhouse.operators.cooccurrence import count_pairs
 from channelhouse.operators.ranking import first_per_group
@@ -80,7 +80,7 @@ def engagement_by_image_category(
     """Mean and exact median views, and mean forwards, by channel type and image category."""
     group = ["channel_type", "image_category"]
     tallies = (
-        classify_channel(with_image_category(posts, detections), tracked, sample_from=posts)
+        classify_rows(with_image_category(posts, detections), tracked, sample_from=posts)
         .groupBy(*group, "views")
         .agg(
             F.count("*").alias("posts"),

@@ -1,6 +1,6 @@
 """The prices in adverts. All reports start from ``product_offers``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.products import named_products
@@ -8,8 +8,8 @@ from channelhouse.functions.text import price
 from channelhouse.functions.times import utc_month
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import computed_once
-from channelhouse.operators.ranking import first_per_group
-from channelhouse.operators.sequences import OrderedGroups, is_middle
+from channelhouse.operators.ranking import first_per_group, top_per_group
+from channelhouse.operators.sequences import OrderedGroups, exact_medians
 from channelhouse.operators.skew import lookup
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
@@ -37,31 +37,33 @@ def product_offers(posts: DataFrame, terms: DataFrame) -> DataFrame:
 def product_price_index(offers: DataFrame) -> DataFrame:
     """Each product's monthly offers, sellers and exact lowest, median and highest price."""
     period = ["product_name", "month_start"]
-    tallies = (
-        offers.withColumn("month_start", utc_month("message_date"))
-        .groupBy(*period, "price", "channel_name")
-        .count()
-    )
-    count = F.col("count")
-    ranked = OrderedGroups(period, ["price", "channel_name"]).with_running_total(tallies, count)
-    return ranked.groupBy(*period).agg(
-        F.sum(count).alias("offers"),
+    dated = offers.withColumn("month_start", utc_month("message_date"))
+    stored = materialize(dated.select(*period, "channel_name", "price"))
+    ranges = stored.groupBy(*period).agg(
         F.count_distinct("channel_name").alias("channels"),
         F.min("price").alias("min_price"),
-        F.avg(F.when(is_middle(count), F.col("price"))).alias("median_price"),
         F.max("price").alias("max_price"),
     )
+    return ranges.join(exact_medians(stored, period, "price"), period).select(
+        *period,
+        F.col("n_values").alias("offers"),
+        "channels",
+        "min_price",
+        F.col("median").alias("median_price"),
+        "max_price",
+    )
 
 
 def price_changes(offers: DataFrame) -> DataFrame:
     """Each post whose lowest price for a product differs from the channel's one before."""
     order = ["message_date", "message_id"]
-    # Stored, because slicing reads its input twice.
     asked = materialize(offers.groupBy(*_SELLER, *order).agg(F.min("price").alias("price")))
-    linked = OrderedGroups(_SELLER, order).with_neighbors(
-        asked, behind={"previous_price": F.lag("price").over}
+    changes = OrderedGroups.suited_to(asked, _SELLER, order).with_neighbors(
+        asked,
+        behind={"previous_price": F.lag("price").over},
+        where=F.col("price") != F.col("previous_price"),
     )
-    return linked.where(F.col("price") != F.col("previous_price")).select(
+    return changes.select(
         *_SELLER,
         "message_id",
         "message_date",
@@ -74,24 +76,17 @@ def price_changes(offers: DataFrame) -> DataFrame:
 def cheapest_sellers(offers: DataFrame, limit: int = 3) -> DataFrame:
     """Each product's cheapest channels by their latest price, beside the median of all sellers."""
     latest_first = [F.desc("message_date"), F.desc("message_id"), "price"]
-    current = first_per_group(offers, _SELLER, latest_first).select(*_SELLER, "message_id", "price")
-    by_price = OrderedGroups(["product_name"], ["price", "channel_name"])
-    ranked = by_price.with_running_total(current, F.lit(1))
-    is_cheap, is_median = F.col("running_total") <= limit, is_middle(F.lit(1))
-    median = F.avg(F.when(is_median, F.col("price"))).over(Window.partitionBy("product_name"))
-    return (
-        ranked.where(is_cheap | is_median)
-        .withColumn("market_price", median)
-        .where(is_cheap)
-        .select(
-            "product_name",
-            F.col("running_total").cast("int").alias("place"),
-            "channel_name",
-            "message_id",
-            "price",
-            F.col("group_total").alias("sellers"),
-            "market_price",
-        )
+    latest = first_per_group(offers, _SELLER, latest_first)
+    current = materialize(latest.select(*_SELLER, "message_id", "price"))
+    cheapest = top_per_group(current, ["product_name"], ["price", "channel_name"], limit)
+    return cheapest.join(exact_medians(current, ["product_name"], "price"), "product_name").select(
+        "product_name",
+        "place",
+        "channel_name",
+        "message_id",
+        "price",
+        F.col("n_values").alias("sellers"),
+        F.col("median").alias("market_price"),
     )
 
 
@@ -101,16 +96,9 @@ def price_outliers(offers: DataFrame, factor: float = 5, min_offers: int = 5) ->
     Most are a dropped or an added zero, and they would top any list of the cheapest sellers.
     """
     offers = materialize(offers)
-    count = F.col("count")
-    tallies = offers.groupBy("product_name", "price").count()
-    medians = materialize(
-        OrderedGroups(["product_name"], ["price"])
-        .with_running_total(tallies, count)
-        .where(is_middle(count) & (F.col("group_total") >= min_offers))
-        .groupBy("product_name")
-        .agg(F.avg("price").alias("median_price"))
-    )
-    asked, median = F.col("price"), F.col("median_price")
+    medians = exact_medians(offers, ["product_name"], "price")
+    medians = materialize(medians.where(F.col("n_values") >= min_offers))
+    asked, median = F.col("price"), F.col("median")
     return (
         lookup(offers, medians, ["product_name"], "inner")
         .where((median > 0) & ((asked >= factor * median) | (factor * asked <= median)))
@@ -119,7 +107,7 @@ def price_outliers(offers: DataFrame, factor: float = 5, min_offers: int = 5) ->
             (F.col("line_number") + 1).alias("line_number"),
             "product_name",
             "price",
-            "median_price",
+            median.alias("median_price"),
             (asked / median).alias("price_ratio"),
         )
     )

@@ -35,8 +35,9 @@ def search_matches(
 
 def _test_each(texts: DataFrame, searches: Sequence[Row]) -> DataFrame:
     hits = [F.when(matches_term(F.col("_text"), row.term), row.search_id) for row in searches]
-    search_ids = F.array_compact(F.array(*hits).cast("array<bigint>"))
-    return texts.withColumn("search_id", F.explode(search_ids))
+    # Dropping the misses after the explode, not before it, keeps the tests in generated code.
+    tested = texts.withColumn("search_id", F.explode_outer(F.array(*hits).cast("array<bigint>")))
+    return having(tested, "search_id")
 
 
 def _join(texts: DataFrame, searches: DataFrame) -> DataFrame:

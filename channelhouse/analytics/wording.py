@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions.text import is_content_word, utf16_span, words
 from channelhouse.functions.times import utc_week
-from channelhouse.models.dimensions import classify_channel
+from channelhouse.models.dimensions import classify_rows
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.ranking import top_per_group
@@ -17,7 +17,7 @@ HASHTAG_ENTITY = "MessageEntityHashtag"
 
 def top_terms(posts: DataFrame, tracked: DataFrame, limit: int = 100) -> DataFrame:
     """Per channel type, the words that occur in the most posts."""
-    typed = classify_channel(having(posts, "message_text"), tracked)
+    typed = classify_rows(having(posts, "message_text"), tracked, sample_from=posts)
     listed = computed_once(typed, words=F.sort_array(words("message_text")))
     # In a sorted list, a word's first use in the post is the one that differs from its neighbor.
     uses = listed.select("channel_type", "words", F.posexplode("words").alias("position", "word"))

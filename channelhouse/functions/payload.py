@@ -75,3 +75,8 @@ def serialize_payload(raw: Column) -> Column:
 def json_object(*fields: Column | str) -> Column:
     """The fields as the text of one JSON object, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def with_nested_json(json_text: Column, key: str, value: Column | str) -> Column:
+    """Put JSON text under a new first ``key`` of a non-empty object, without parsing either."""
+    return F.concat(F.lit(f'{{"{key}":'), value, F.lit(","), F.substr(json_text, F.lit(2)))

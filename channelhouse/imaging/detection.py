@@ -40,6 +40,9 @@ def detect_objects(images: DataFrame, detector: Detector) -> DataFrame:
             for row, content in enumerate(batch["content"]):
                 try:
                     boxes[row] = list(detect(content.as_py()))
+                except (ImportError, MemoryError):
+                    # These are faults of the executor, not of the image.
+                    raise
                 except Exception as error:
                     errors[row] = f"{type(error).__name__}: {error}"
             columns = [batch["image_path"], pa.array(boxes, _BOXES), pa.array(errors, pa.string())]

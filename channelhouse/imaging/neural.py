@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from importlib.util import find_spec
 
 import numpy as np
 from pyspark import Broadcast
@@ -11,8 +12,9 @@ from channelhouse.imaging.detectors import MIN_CONFIDENCE, Boxes
 from channelhouse.imaging.pictures import Content, decode_rgb
 
 MAX_MODEL_BYTES = 1024**3
-# The input side for models that take any size, and the grey that pads a picture to the input.
+# A model that takes any size gets pictures of at most this side, padded to whole strides.
 DEFAULT_INPUT_SIDE = 640
+STRIDE = 32
 PADDING_GREY = 114
 
 
@@ -24,7 +26,7 @@ class OnnxDetector:
     ``[1, 4 + classes, candidates]``: center, width and height of each candidate box, then its
     score for every class. This is the usual export layout of the YOLO family.
 
-    It reads JPEG photos; turn ``wants_pixels`` off for a store of PGM thumbnails.
+    JPEG photos are decoded by Pillow where it is installed, and otherwise by Spark's image source.
     """
 
     class_names: Mapping[int, str]
@@ -32,7 +34,7 @@ class OnnxDetector:
     min_confidence: float = MIN_CONFIDENCE
     max_overlap: float = 0.7
     enlarge: bool = True
-    wants_pixels: bool = True
+    wants_pixels: bool = find_spec("PIL") is None
 
     def load(self) -> Callable[[Content], Boxes]:
         import onnxruntime
@@ -42,7 +44,7 @@ class OnnxDetector:
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(self.model.value, options, ["CPUExecutionProvider"])
         feed = session.get_inputs()[0]
-        size = [side if isinstance(side, int) else DEFAULT_INPUT_SIDE for side in feed.shape[2:]]
+        size = [side if isinstance(side, int) else None for side in feed.shape[2:]]
 
         def detect(content: Content) -> Boxes:
             canvas = fit_to_input(decode_rgb(content), *size, self.enlarge)
@@ -64,14 +66,18 @@ def onnx_detector(
     return OnnxDetector(class_names, model, **settings)
 
 
-def fit_to_input(rgb: np.ndarray, height: int, width: int, enlarge: bool = True) -> np.ndarray:
+def fit_to_input(
+    rgb: np.ndarray, height: int | None, width: int | None, enlarge: bool = True
+) -> np.ndarray:
     """Scale a picture bilinearly, keeping its shape, and pad it at the right and the bottom."""
-    scale = min(height / rgb.shape[0], width / rgb.shape[1])
+    limits = [side or DEFAULT_INPUT_SIDE for side in (height, width)]
+    scale = min(limits[0] / rgb.shape[0], limits[1] / rgb.shape[1])
     picture = rgb.astype(np.float32)
     if enlarge or scale < 1:
         for axis in (0, 1):
             picture = _resample(picture, axis, max(1, round(rgb.shape[axis] * scale)))
-    canvas = np.full((height, width, 3), PADDING_GREY / 255, np.float32)
+    padded = [side + -side % STRIDE for side in picture.shape[:2]]
+    canvas = np.full((height or padded[0], width or padded[1], 3), PADDING_GREY / 255, np.float32)
     canvas[: picture.shape[0], : picture.shape[1]] = picture / 255
     return canvas
 

@@ -1,5 +1,6 @@
 """Reading the pixels and the size of stored pictures."""
 
+import io
 import re
 from collections.abc import Mapping
 
@@ -31,14 +32,21 @@ def decode_pgm(content: bytes) -> np.ndarray:
 
 
 def decode_rgb(content: Content) -> np.ndarray:
-    """Height-by-width-by-3 colors of a PGM file, or of a picture that Spark has decoded."""
+    """Height-by-width-by-3 colors. Of files, PGM is read here and other formats by Pillow."""
     if isinstance(content, Mapping):
-        if content["width"] < 0:
-            raise ValueError("not a readable picture")
-        shape = content["height"], content["width"], content["nChannels"]
-        pixels = np.frombuffer(content["data"], np.uint8).reshape(shape)
-    else:
-        pixels = decode_pgm(content)[:, :, None]
+        return _unpack_decoded(content)
+    if not content or content.startswith(b"P5"):
+        return np.repeat(decode_pgm(content)[:, :, None], 3, axis=2)
+    from PIL import Image
+
+    return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+
+
+def _unpack_decoded(image: Mapping) -> np.ndarray:
+    if image["width"] < 0:
+        raise ValueError("not a readable picture")
+    shape = image["height"], image["width"], image["nChannels"]
+    pixels = np.frombuffer(image["data"], np.uint8).reshape(shape)
     # Spark orders the channels blue, green, red.
     return pixels[:, :, [2, 1, 0] if pixels.shape[2] >= 3 else [0, 0, 0]]
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.photos import agreed_labels
-from channelhouse.functions.images import IMAGE_SUFFIX
 from channelhouse.functions.times import instant
 from channelhouse.imaging.pictures import TILE_PIXELS, decode_pgm, pgm_size, tiles
 from channelhouse.operators.frames import collect_at_most
 from channelhouse.scratch import materialize
+from channelhouse.sources.image_store import only_images
 
 MAX_CATEGORIES = 100
 # Tiles whose grey values have a smaller standard deviation than this are background.
@@ -32,9 +32,7 @@ def learn_image_category(
     training images, each image is described by how well its best tile matches each pattern, and a
     random forest maps that description to a category.
     """
-    readable = files.where(
-        F.col("image_path").endswith(IMAGE_SUFFIX) & pgm_size(F.col("content")).isNotNull()
-    )
+    readable = only_images(files).where(pgm_size(F.col("content")).isNotNull())
     labels = materialize(agreed_labels(verdicts).withColumnRenamed("label", "known_category"))
     in_training = F.col("known_category").isNotNull() & (F.col("modified_at") < instant(train_before))
     images = readable.join(labels, "image_path", "left").withColumn("in_training", in_training)

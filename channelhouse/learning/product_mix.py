@@ -3,12 +3,12 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelhouse.analytics.products import product_mentions
-from channelhouse.operators.frames import computed_once
 from channelhouse.operators.neighbors import nearest_neighbors
 from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
@@ -54,15 +54,8 @@ def similar_channels(mixes: ProductMixes, k: int = 5, quality: float = 0.99) ->
 
 def segment_channels(mixes: ProductMixes, segments: int = 12, seed: int = 0) -> DataFrame:
     """Cluster the channels by k-means, with each one's distance from its segment's mean."""
-    by_index = F.map_from_arrays("indices", "weights")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(mixes.n_products - 1)),
-        lambda index: F.coalesce(F.try_element_at("by_index", index), F.lit(0.0)),
-    )
-    points = computed_once(mixes.vectors, by_index=by_index).withColumn(
-        "features", array_to_vector(dense)
-    )
-    if mixes.vectors.isEmpty():
+    points = materialize(mixes.vectors.withColumn("features", _as_vector(mixes.n_products)))
+    if segments == 1 or points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
         kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
@@ -70,6 +63,14 @@ def segment_channels(mixes: ProductMixes, segments: int = 12, seed: int = 0) ->
     return _distances(materialize(assigned.select("id", "segment", "indices", "weights")))
 
 
+def _as_vector(size: int) -> Column:
+    """A mix as MLlib's sparse vector. Spark can build one from its JSON form without Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "values": F.col("weights")}
+    vector = F.struct("indices", *[value.alias(name) for name, value in fields.items()])
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT())).vector
+
+
 def _distances(assigned: DataFrame) -> DataFrame:
     """Distances to the segments' true means, which k-means only approaches.
 

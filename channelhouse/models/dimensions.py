@@ -23,10 +23,19 @@ _CHANNEL_COLUMNS = [
 ]
 
 
-def classify_channel(
+def classify_channel(totals: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Add the ``channel_type`` that ``tracked`` gives for the exact name, else Other.
+
+    This is for aggregates, which have few rows per channel; others go to ``classify_rows``.
+    """
+    typed = totals.join(tracked.select("channel_name", "channel_type"), "channel_name", "left")
+    return typed.fillna({"channel_type": OTHER_TYPE})
+
+
+def classify_rows(
     rows: DataFrame, tracked: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the ``channel_type`` that ``tracked`` gives for the exact name, else Other."""
+    """``classify_channel`` for rows of which one channel may hold any share; see ``lookup``."""
     types = tracked.select("channel_name", "channel_type")
     typed = lookup(rows, types, ["channel_name"], sample_from=sample_from)
     return typed.fillna({"channel_type": OTHER_TYPE})

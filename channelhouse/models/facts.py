@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.functions.images import PERSON, category, is_box
-from channelhouse.models.dimensions import classify_channel
+from channelhouse.models.dimensions import classify_rows
 from channelhouse.operators.skew import lookup
 from channelhouse.schemas import POST_KEY
 
@@ -66,7 +66,7 @@ def build_fct_image_detections(
 ) -> DataFrame:
     """One row per detection row, linked to its channel's type and its post's date and views."""
     about_posts = posts.select(*POST_KEY, F.lit(True).alias("has_post"), "message_date", "views")
-    typed = classify_channel(running_image_category(detections), tracked, sample_from=detections)
+    typed = classify_rows(running_image_category(detections), tracked, sample_from=detections)
     linked = lookup(typed, about_posts, POST_KEY, sample_from=detections)
     return linked.fillna({"has_post": False}).select(
         "id",

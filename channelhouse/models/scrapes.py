@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions.images import photo_path
@@ -19,6 +19,7 @@ SCRAPE_LIMIT = 500
 # The kind of media that the source gives for a photo.
 PHOTO_MEDIA = "MessageMediaPhoto"
 
+_PAYLOAD = "struct<id: variant, date: string, message: variant, media: variant>"
 _RUN = ["channel_name", "run_at"]
 _DAY = ["channel_name", "scrape_date"]
 
@@ -35,18 +36,14 @@ def normalize_messages(exported: DataFrame) -> DataFrame:
 
     Rows whose payload is not a JSON object with an integer id are dropped.
     """
-
-    def field(path: str) -> Column:
-        return F.try_variant_get("document", path, "variant")
-
-    parsed = computed_once(exported, document=parse_document(F.col("payload"), "variant"))
-    messages = parsed.withColumns(
+    parsed = computed_once(exported, document=parse_document(F.col("payload"), _PAYLOAD))
+    document = F.col("document")
+    messages = parsed.withColumnRenamed("payload", "raw_data").withColumns(
         {
-            "message_id": of_type(field("$.id"), "bigint"),
-            "message_date": parse_timestamp(F.try_variant_get("document", "$.date", "string")),
-            "message_text": of_type(field("$.message"), "string"),
-            "has_image": field("$.media._").try_cast("string").eqNullSafe(PHOTO_MEDIA),
-            "raw_data": F.to_json("document"),
+            "message_id": of_type(document.id, "bigint"),
+            "message_date": parse_timestamp(document.date),
+            "message_text": of_type(document.message, "string"),
+            "has_image": F.try_variant_get(document.media, "$._", "string").eqNullSafe(PHOTO_MEDIA),
         }
     )
     return messages.where(F.col("message_id").isNotNull()).drop("document")
@@ -75,7 +72,7 @@ def lake_records(exported: DataFrame, tracked: DataFrame, limit: int = SCRAPE_LI
     distinct = first_per_group(
         messages.withColumn("scrape_date", utc_day("run_at")),
         [*_DAY, "message_id"],
-        [F.desc("run_at"), F.desc("downloaded"), F.desc("payload")],
+        [F.desc("run_at"), F.desc("downloaded"), F.desc("raw_data")],
     )
     # The day's last run sorts first, so it can be picked from a group that is already small.
     newest = top_per_group(distinct, _DAY, [F.desc("run_at"), F.desc("message_id")], limit)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from channelhouse.operators.skew import hot_key_hashes
+
 WindowColumns = Mapping[str, Callable[[WindowSpec], Column]]
 
 
@@ -18,29 +20,39 @@ WindowColumns = Mapping[str, Callable[[WindowSpec], Column]]
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, which must leave no ties in a group.
 
-    With ``sliced=False`` plain windows are used, which saves shuffles when the caller has
-    established that no group is large.
+    With ``sliced=False`` plain windows are used, which saves shuffles when no group is large.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     sliced: bool = True
 
+    @classmethod
+    def suited_to(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "OrderedGroups":
+        """Groups that are sliced only if ``rows``, which should be cheap to scan, has a hot one."""
+        return cls(keys, order, sliced=bool(hot_key_hashes(rows, keys)))
+
     def with_neighbors(
         self,
         rows: DataFrame,
         behind: WindowColumns,
         ahead: WindowColumns | None = None,
         reach: int = 1,
+        where: Column | None = None,
     ) -> DataFrame:
         """Add window columns that look at most ``reach`` rows behind, or ahead.
 
         Each column is given as a function of the window, such as ``F.lag("price").over``.
+        ``where`` filters the result, and spares the rows that fail it the last shuffle.
         """
         ahead = ahead or {}
         columns = {**behind, **ahead}
+        wanted = F.lit(True) if where is None else where
         if not self.sliced:
-            return rows.withColumns({name: over(self._window()) for name, over in columns.items()})
+            plain = {name: over(self._window()) for name, over in columns.items()}
+            return rows.withColumns(plain).where(wanted)
 
         in_slice = self._window("_slice")
         local = self._slices(rows).withColumns(
@@ -50,16 +62,17 @@ class OrderedGroups:
                 "_at_tail": F.lead("_slice", reach).over(in_slice).isNull(),
             }
         )
-        on_rim = self._rim_window(F.col("_at_head") | F.col("_at_tail"))
+        on_rim = F.col("_at_head") | F.col("_at_tail")
         corrected = {
-            name: F.when(F.col(cut_off), over(on_rim)).otherwise(F.col(name))
+            name: F.when(F.col(cut_off), over(self._rim_window(on_rim))).otherwise(F.col(name))
             for cut_off, side in (("_at_head", behind), ("_at_tail", ahead))
             for name, over in side.items()
         }
-        return local.withColumns(corrected).drop("_slice", "_at_head", "_at_tail")
+        result = local.where(on_rim | wanted).withColumns(corrected).where(wanted)
+        return result.drop("_slice", "_at_head", "_at_tail")
 
     def with_running_total(self, rows: DataFrame, amount: Column) -> DataFrame:
-        """Add ``running_total``, a non-null ``amount`` summed through the row, and ``group_total``."""
+        """Add the sums of a non-null ``amount``: ``running_total`` and ``group_total``."""
         rows = rows.withColumn("_amount", amount.cast("long"))
         if not self.sliced:
             return rows.withColumns(_totals(F.col("_amount"), self._window())).drop("_amount")
@@ -108,3 +121,13 @@ def is_middle(weight: Column) -> Column:
     """
     through, total = F.col("running_total"), F.col("group_total")
     return (weight > 0) & (2 * through >= total) & (2 * (through - weight) <= total)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``median`` of a non-null column and the number of its values, ``n_values``."""
+    count = F.col("count")
+    tallies = rows.groupBy(*keys, value).count()
+    middles = OrderedGroups(keys, [value]).with_running_total(tallies, count).where(is_middle(count))
+    return middles.groupBy(*keys).agg(
+        F.avg(value).alias("median"), F.max("group_total").alias("n_values")
+    )

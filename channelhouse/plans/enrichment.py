@@ -15,6 +15,7 @@ from channelhouse.imaging.detection import (
 from channelhouse.imaging.detectors import Detector
 from channelhouse.operators.frames import cached
 from channelhouse.schemas import MAX_NAME_LENGTH
+from channelhouse.scratch import materialize
 from channelhouse.sources.image_store import list_images, read_decoded_images, read_images
 from channelhouse.sources.warehouse import Transaction
 
@@ -35,12 +36,14 @@ def enrich_store(
     only_new: bool = False,
 ) -> Enrichment:
     """Score the images of a store. With ``only_new``, those already scored are passed over."""
-    paths = list_images(transaction.spark, store_root)
+    spark = transaction.spark
+    if getattr(detector, "wants_pixels", False):
+        images = read_decoded_images(spark, store_root)
+        return enrich_images(transaction, images, detector, as_of, rule, only_new)
+    paths = list_images(spark, store_root)
     if only_new:
         paths = unscored(paths, transaction.read("image_detections"))
-    read = read_decoded_images if getattr(detector, "wants_pixels", False) else read_images
-    images = read(transaction.spark, store_root, paths)
-    return enrich_images(transaction, images, detector, as_of, rule)
+    return enrich_images(transaction, read_images(spark, store_root, paths), detector, as_of, rule)
 
 
 def unscored(paths: DataFrame, detections: DataFrame) -> DataFrame:
@@ -54,10 +57,15 @@ def enrich_images(
     detector: Detector,
     as_of: datetime | None = None,
     rule: CategoryRule = "running",
+    only_new: bool = False,
 ) -> Enrichment:
     """Score ``(image_path, content)`` images once, appending their boxes and listing failures."""
     if any(len(name) > MAX_NAME_LENGTH for name in detector.class_names.values()):
         raise ValueError(f"class names may have at most {MAX_NAME_LENGTH} characters")
+    if only_new:
+        # The paths are compared on their own, so that a small backlog moves no image bytes.
+        backlog = unscored(images.select("image_path"), transaction.read("image_detections"))
+        images = images.join(materialize(backlog), "image_path", "left_semi")
     with cached(detect_objects(images, detector)) as scored:
         readable, failed = split_failed_images(scored)
         rows = explode_detections(readable, detector.class_names, rule)

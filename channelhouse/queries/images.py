@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.analytics import audits, photos
-from channelhouse.functions.images import IMAGE_SUFFIX
 from channelhouse.functions.payload import COUNTERS
 from channelhouse.imaging.detectors import Detector
 from channelhouse.plans import enrichment
 from channelhouse.queries.workspace import RUN_TIME, Workspace, load_posts
-from channelhouse.scratch import materialize
 from channelhouse.sources.datasets import load_table
+from channelhouse.sources.image_store import only_images
 
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +38,10 @@ def enrich_images(
 def enrich_new_images(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Score only the images that the detections table lacks; one row per newly scored image."""
     work = Workspace(spark, data_dir, "image_detections")
-    images = work.table("image_files").where(F.col("image_path").endswith(IMAGE_SUFFIX))
-    # The paths are compared on their own, so that a small backlog moves no image bytes.
-    backlog = enrichment.unscored(images.select("image_path"), work.table("image_detections"))
-    new_images = images.join(materialize(backlog), "image_path", "left_semi")
-    added = work.run(enrichment.enrich_images, new_images, work.detector(), as_of, rule="image")
+    images = only_images(work.table("image_files"))
+    added = work.run(
+        enrichment.enrich_images, images, work.detector(), as_of, rule="image", only_new=True
+    )
     return added.detections.groupBy("image_path").agg(
         F.count("*").alias("rows_added"),
         F.max("image_category").alias("image_category"),

@@ -20,9 +20,8 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score images as they arrive, each once; the stored boxes per image and class."""
     work = Workspace(spark, data_dir)
-    detector = work.detector()
-    files.enrich_images_incremental(work.sink, work.restore_images(), detector).awaitTermination()
-    files.sweep_images(work.warehouse, work.store_root, detector)
+    arriving = work.stream("image_files")
+    files.enrich_images_incremental(work.sink, arriving, work.detector()).awaitTermination()
     return (
         work.warehouse.read("image_detections")
         .groupBy("image_path", "detected_class")

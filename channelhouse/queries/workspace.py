@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from channelhouse.imaging.detectors import Detector, template_detector
 from channelhouse.models.staging import latest_posts
 from channelhouse.scratch import scratch_folder
-from channelhouse.sources.datasets import load_table, stream_table, table_path
+from channelhouse.sources.datasets import load_table, stream_table, table_paths
 from channelhouse.sources.files import write_files
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming.runtime import WarehouseSink, stream_session
@@ -43,7 +43,7 @@ class Workspace:
         if start_with:
             with self.warehouse.transaction() as transaction:
                 for table in start_with:
-                    transaction.adopt(table, table_path(data_dir, table))
+                    transaction.adopt(table, *table_paths(spark, data_dir, table))
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.data_dir, name)

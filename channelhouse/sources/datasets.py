@@ -1,20 +1,29 @@
-"""The input tables: one ``<name>.parquet`` file or folder each, in a common folder."""
+"""The input tables: one ``<name>.parquet`` file or folder each, in a common folder.
+
+That folder may also be the root of a warehouse, whose tables then take the place of such files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.schemas import INPUT_TABLES
+from channelhouse.sources.warehouse import Warehouse
+
+# By default Spark's file source ignores a file whose time is a week behind the newest one's.
+ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the Parquet data of an input table lies."""
+    return Warehouse(spark, data_dir).snapshot().folders(name) or [f"{data_dir}/{name}.parquet"]
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """An input table as a stream of its Parquet files; ``options`` go to Spark's file source."""
+    """The files that arrive in ``<name>.parquet``; ``options`` go to Spark's file source."""
     # The file source takes a folder or a pattern; as a pattern, the path may be a file too.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
+    pattern = f"{data_dir}/{{{name}}}.parquet"
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    return reader.options(**{**ACCEPT_OLD_FILES, **options}).parquet(pattern)

@@ -8,10 +8,13 @@ functions cover both, on any file system that Arrow supports. Paths are relative
 import posixpath
 import re
 import uuid
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,10 @@ from channelhouse.sources.filesystem import Folder
 
 # File contents are handed to Spark in batches of about this many bytes.
 _BATCH_BYTES = 32 * 1024 * 1024
+_BATCH_ENTRIES = 10_000
+# Below this many branchings, a task walks a whole subtree by itself.
+_BRANCHINGS = 2
+_CONCURRENT_REQUESTS = 16
 _ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,22 +48,27 @@ def is_hidden_from_spark() -> Column:
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """``(path, size_bytes)`` of the files at any depth below ``root`` that end in ``suffix``.
 
-    One task descends until the tree branches, and the branches are then walked in parallel. A
+    Wherever the top of the tree branches, the branches are dealt out to the executors anew. A
     missing folder holds no files.
     """
     root = Folder(spark, root).uri
     schema = "path string, size_bytes bigint, is_folder boolean"
 
-    def descend(_: Batches) -> Batches:
-        return _walk(root, [""], stop_at_branching=True)
-
-    def walk_branches(batches: Batches) -> Batches:
+    def open_folders(batches: Batches, stop_at_branching: bool) -> Batches:
+        store, base = _open(root)
         for batch in batches:
-            yield batch
-            yield from _walk(root, batch.filter(batch["is_folder"])["path"].to_pylist())
-
-    trunk = spark.range(1, numPartitions=1).mapInArrow(descend, schema)
-    entries = trunk.repartition(parallelism(spark), "path").mapInArrow(walk_branches, schema)
+            yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
+            folders = batch.filter(batch["is_folder"])["path"].to_pylist()
+            walks = (_walk(store, base, folder, stop_at_branching) for folder in folders)
+            found = chain.from_iterable(walks)
+            while entries := list(islice(found, _BATCH_ENTRIES)):
+                yield pa.record_batch(list(zip(*entries)), _ENTRY)
+
+    entries = spark.sql("SELECT '' AS path, 0L AS size_bytes, true AS is_folder")
+    for _ in range(_BRANCHINGS):
+        entries = entries.mapInArrow(partial(open_folders, stop_at_branching=True), schema)
+        entries = entries.repartition(parallelism(spark), "path")
+    entries = entries.mapInArrow(partial(open_folders, stop_at_branching=False), schema)
     return entries.where(~F.col("is_folder") & F.col("path").endswith(suffix)).drop("is_folder")
 
 
@@ -69,9 +81,9 @@ def read_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
         store, base = _open(root)
         for batch in batches:
             start, contents, size = 0, [], 0
-            for name in batch[path].to_pylist():
-                contents.append(None if name is None else _read_file(store, f"{base}/{name}"))
-                size += len(contents[-1] or b"")
+            for content in _each(store, partial(_read_file, store, base), batch[path].to_pylist()):
+                contents.append(content)
+                size += len(content or b"")
                 if size >= _BATCH_BYTES or start + len(contents) == len(batch):
                     done = batch.slice(start, len(contents))
                     yield done.append_column("content", pa.array(contents, pa.binary()))
@@ -97,18 +109,20 @@ def _writing(files: DataFrame, root: str, path: str, keep_going: bool) -> DataFr
 
     def write(batches: Batches) -> Batches:
         store, base = _open(root)
+
+        def attempt(file: tuple[pa.Scalar, pa.Scalar]) -> str | None:
+            name, content = file
+            try:
+                _write_file(store, base, name.as_py(), content.as_py())
+            except (OSError, ValueError) as error:
+                if not keep_going:
+                    raise
+                return str(error)
+            return None
+
         for batch in batches:
-            errors = []
-            for name, content in zip(batch[path], batch["content"]):
-                try:
-                    _write_file(store, base, name.as_py(), content.as_py())
-                    errors.append(None)
-                except (OSError, ValueError) as error:
-                    if not keep_going:
-                        raise
-                    errors.append(str(error))
-            outcome = pa.array(errors, pa.string())
-            yield batch.drop_columns("content").append_column("error", outcome)
+            errors = pa.array(_each(store, attempt, zip(batch[path], batch["content"])), pa.string())
+            yield batch.drop_columns("content").append_column("error", errors)
 
     schema = StructType(list(files.drop("content").schema)).add("error", "string")
     return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, schema)
@@ -121,27 +135,39 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
 
 
-def _walk(root: str, folders: Iterable[str], stop_at_branching: bool = False) -> Batches:
-    """The files in the folders and below, then any folders left unvisited."""
-    store, base = _open(root)
-    waiting = deque(folders)
+def _each(store: fs.FileSystem, request: Callable, files: Iterable) -> Iterator:
+    """``map(request, files)``; a remote store, which is slow to answer, gets several at a time."""
+    if isinstance(store, fs.LocalFileSystem):
+        yield from map(request, files)
+        return
+    waiting = iter(files)
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        while some := list(islice(waiting, _CONCURRENT_REQUESTS)):
+            yield from pool.map(request, some)
+
+
+def _walk(
+    store: fs.FileSystem, base: str, folder: str, stop_at_branching: bool
+) -> Iterator[tuple[str, int, bool]]:
+    """The files in a folder and below, then any folders left unvisited."""
+    waiting = [folder]
     while waiting and not (stop_at_branching and len(waiting) > 1):
-        selector = fs.FileSelector(f"{base}/{waiting.popleft()}".rstrip("/"), allow_not_found=True)
-        names, sizes = [], []
+        selector = fs.FileSelector(f"{base}/{waiting.pop()}".rstrip("/"), allow_not_found=True)
         for entry in store.get_file_info(selector):
             name = entry.path[len(base) + 1 :]
-            if entry.type == fs.FileType.Directory:
+            if entry.is_file:
+                yield name, entry.size, False
+            elif entry.type == fs.FileType.Directory:
                 waiting.append(name)
-            elif entry.is_file:
-                names.append(name)
-                sizes.append(entry.size)
-        yield pa.record_batch([names, sizes, [False] * len(names)], _ENTRY)
-    yield pa.record_batch([list(waiting), [0] * len(waiting), [True] * len(waiting)], _ENTRY)
+    for name in waiting:
+        yield name, 0, True
 
 
-def _read_file(store: fs.FileSystem, path: str) -> bytes | None:
+def _read_file(store: fs.FileSystem, base: str, name: str | None) -> bytes | None:
+    if name is None:
+        return None
     try:
-        with store.open_input_file(path) as file:
+        with store.open_input_file(f"{base}/{name}") as file:
             return file.readall()
     except FileNotFoundError:
         return None

@@ -9,8 +9,7 @@ class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        given = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -18,6 +17,13 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self.uri}")
@@ -51,7 +57,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._child(name)):
+        if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not publish {name} in {self.uri}")
 
     def _child(self, name: str):

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions.images import IMAGE_SUFFIX, photo_path
 from channelhouse.operators.frames import union_batches
-from channelhouse.scratch import materialize
 from channelhouse.session import parallelism
 from channelhouse.sources.files import (
     is_hidden_from_spark,
@@ -17,6 +16,11 @@ from channelhouse.sources.files import (
 from channelhouse.sources.filesystem import Folder
 
 
+def only_images(files: DataFrame) -> DataFrame:
+    """The rows whose ``image_path`` names an image, not a leftover such as ``7.jpg.tmp``."""
+    return files.where(F.col("image_path").endswith(IMAGE_SUFFIX))
+
+
 def list_images(spark: SparkSession, root: str) -> DataFrame:
     """The ``image_path`` of every image at any depth; a missing store has none."""
     return list_files(spark, root, IMAGE_SUFFIX).select(F.col("path").alias("image_path"))
@@ -27,11 +31,12 @@ def read_images(spark: SparkSession, root: str, paths: DataFrame | None = None)
     return read_files(list_images(spark, root) if paths is None else paths, root, "image_path")
 
 
-def read_decoded_images(spark: SparkSession, root: str, paths: DataFrame) -> DataFrame:
+def read_decoded_images(spark: SparkSession, root: str) -> DataFrame:
     """Like ``read_images``, but with ``content`` decoded to pixels by Spark's image source.
 
-    This reads real JPEG files without an imaging library on the executors. That source cannot see
-    empty files and hidden names, so their content is null and they end up listed as failed.
+    This reads real JPEG files without an imaging library on the executors, at the price of holding
+    the list of files in one process. The source cannot see empty files and hidden names, so their
+    content is null and they end up listed as failed.
     """
     folder = Folder(spark, root)
     reader = spark.read.format("image").options(
@@ -41,11 +46,10 @@ def read_decoded_images(spark: SparkSession, root: str, paths: DataFrame) -> Dat
     origin = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
     path = relative_path(F.regexp_replace(origin, r"\Afile:/+", "file:/"), folder.uri)
     unseen = list_files(spark, root, IMAGE_SUFFIX).where(is_hidden_from_spark())
-    images = union_batches(
+    return union_batches(
         decoded.select(path.alias("image_path"), F.col("image").alias("content")),
         unseen.select(F.col("path").alias("image_path")),
     )
-    return images.join(materialize(paths), "image_path", "left_semi")
 
 
 def write_media(photos: DataFrame, root: str) -> DataFrame:

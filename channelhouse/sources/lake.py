@@ -15,18 +15,20 @@ from channelhouse.functions.payload import (
     of_type,
     parse_document,
     serialize_payload,
+    with_nested_json,
 )
-from channelhouse.functions.times import format_iso, parse_timestamp
+from channelhouse.functions.times import parse_timestamp
 from channelhouse.operators.frames import computed_once
 from channelhouse.schemas import MAX_NAME_LENGTH
+from channelhouse.sources.exports import record_fields
 from channelhouse.sources.files import list_files, read_files, write_files
 from channelhouse.sources.filesystem import Folder
 
 LAKE_SUFFIX = ".json"
 
-# The keys of a lake record.
+# The keys of a lake record: the one that holds the payload, and the others.
+PAYLOAD_KEY = "raw"
 RECORD_KEYS = (
-    "raw",
     "channel_name",
     "message_id",
     "message_date",
@@ -36,10 +38,11 @@ RECORD_KEYS = (
     "scraped_at",
 )
 
-# Keys are read as variants, which tell an absent key from a null and a number from its digits.
-_ARRAY_FILE = f"array<struct<{', '.join(f'{key}: variant' for key in RECORD_KEYS)}>>"
-_LINE = """
-    file_path string, position int, raw variant, channel_name string, message_id bigint,
+# Variants tell an absent key from a null, and a number from its digits.
+_VARIANTS = ", ".join(f"{key}: variant" for key in RECORD_KEYS)
+_ARRAY_FILE = f"array<struct<{PAYLOAD_KEY}: string, {_VARIANTS}>>"
+_LINE = f"""
+    file_path string, position int, {PAYLOAD_KEY} variant, channel_name string, message_id bigint,
     message_date timestamp, message_text string, has_image boolean, image_path string,
     scraped_at timestamp, scrape_day string
 """
@@ -59,11 +62,13 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     ok file has records.
     """
     is_json = F.col("file_path").endswith(LAKE_SUFFIX)
-    found = F.when(is_json, parse_document(F.col("content").cast("string"), _ARRAY_FILE))
-    parsed = computed_once(files, checked=F.transform(found, _check_record)).drop("content")
+    text = F.when(is_json, F.col("content").cast("string"))
+    read = computed_once(files, found=parse_document(text, _ARRAY_FILE))
+    payloads = _payloads(text, F.col("found")[PAYLOAD_KEY])
+    parsed = computed_once(read, checked=F.zip_with("found", payloads, _check_record))
 
     checked = F.col("checked")
-    malformed = checked.isNull() | F.exists(checked, lambda element: element.isNull())
+    malformed = checked.isNull() | F.exists(checked, F.isnull)
     misfit = F.array_min(checked.misfit)
     status = (
         F.when(~is_json, "ignored")
@@ -82,7 +87,18 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _check_record(found: Column) -> Column:
+def _payloads(text: Column, read_as_text: Column) -> Column:
+    """The payloads of a file's records as JSON text.
+
+    Reading them as text is fast, but it cannot tell a null from an absent key and it unquotes a
+    string. The few files with such a payload are read again, through variants.
+    """
+    is_unclear = F.exists(read_as_text, F.isnull) | text.rlike(rf'"{PAYLOAD_KEY}"\s*:\s*"')
+    variants = F.from_json(text, f"array<struct<{PAYLOAD_KEY}: variant>>")[PAYLOAD_KEY]
+    return F.when(is_unclear, F.transform(variants, serialize_payload)).otherwise(read_as_text)
+
+
+def _check_record(found: Column, payload: Column) -> Column:
     """A record in the raw table's types, with the first key whose value does not fit, if any."""
     record = {
         "message_id": of_type(found.message_id, "bigint"),
@@ -94,7 +110,7 @@ def _check_record(found: Column) -> Column:
         ),
         "image_path": found.image_path.try_cast("string"),
         "scraped_at": parse_timestamp(found.scraped_at.try_cast("string")),
-        "raw_data": serialize_payload(found.raw),
+        "raw_data": payload,
     }
 
     def with_misfit(typed: Column) -> Column:
@@ -126,7 +142,7 @@ def file_report(parsed: DataFrame) -> DataFrame:
         "status",
         "reason",
         count(ids).alias("n_records"),
-        count(F.filter(ids, lambda message_id: message_id.isNull())).alias("null_ids"),
+        count(F.filter(ids, F.isnull)).alias("null_ids"),
     )
 
 
@@ -149,17 +165,15 @@ def read_message_lake(
         raise ValueError(f"unknown lake layout: {layout}")
     folders = [root] if Folder(spark, root).exists() else []
     lines = spark.read.schema(_LINE).json(folders, mode="FAILFAST")
-    return lines.withColumn("raw_data", serialize_payload(F.col("raw"))).drop("raw")
+    return lines.withColumn("raw_data", serialize_payload(F.col(PAYLOAD_KEY))).drop(PAYLOAD_KEY)
 
 
-def _lake_fields() -> list[Column | str]:
+def _record_text(rows: DataFrame, *further_keys: str) -> Column:
     """A raw row as a lake record: ISO-8601 times, and the payload nested instead of quoted."""
-    spelled = {
-        "raw": F.parse_json("raw_data"),
-        "message_date": format_iso("message_date"),
-        "scraped_at": format_iso("scraped_at"),
-    }
-    return [spelled.get(key, F.col(key)).alias(key) for key in RECORD_KEYS]
+    fields = json_object(*record_fields(rows, [*RECORD_KEYS, *further_keys]))
+    # In JSON text a line break can only be layout.
+    one_line = F.regexp_replace(F.coalesce("raw_data", F.lit("null")), "[\r\n]", " ")
+    return with_nested_json(fields, PAYLOAD_KEY, one_line).alias("text")
 
 
 def write_message_lake(records: DataFrame, root: str) -> None:
@@ -169,9 +183,7 @@ def write_message_lake(records: DataFrame, root: str) -> None:
     day and channel and no other.
     """
     scrapes = records.groupBy("scrape_date", "channel_name").agg(
-        F.collect_list(F.struct("message_id", json_object(*_lake_fields()).alias("text"))).alias(
-            "records"
-        )
+        F.collect_list(F.struct("message_id", _record_text(records))).alias("records")
     )
     lines = F.array_join(F.sort_array("records", asc=False).text, ",\n  ")
     file_name = F.concat(F.url_encode("channel_name"), F.lit(LAKE_SUFFIX))
@@ -187,12 +199,7 @@ def write_compacted_lake(rows: DataFrame, root: str) -> None:
 
     Rebalancing merges the rows of a small day into one file and splits a large day into several.
     """
-    lines = rows.select(
-        "file_path", "position", *_lake_fields(), scrape_day("file_path").alias("scrape_day")
-    )
-    (
-        lines.hint("rebalance", "scrape_day")
-        .write.partitionBy("scrape_day")
-        .option("partitionOverwriteMode", "dynamic")
-        .json(root, mode="overwrite", ignoreNullFields=False)
-    )
+    day = scrape_day("file_path").alias("scrape_day")
+    lines = rows.select(day, _record_text(rows, "file_path", "position"))
+    writer = lines.hint("rebalance", "scrape_day").write.partitionBy("scrape_day")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)

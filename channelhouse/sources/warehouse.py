@@ -1,16 +1,17 @@
 """The warehouse: Parquet tables whose changes are published together or not at all.
 
-Plain Parquet has no transactions: an overwrite destroys the old table before the new one exists,
-and an append that is retried adds its rows twice. So every write goes to a new folder, and a small
-manifest, written last, says which folders make up each table. Readers follow the newest manifest.
-Nothing is ever deleted, and one writer at a time is assumed.
+With plain Parquet an overwrite destroys the old table before the new one exists, and an append
+that is retried adds its rows twice. So Spark writes each change to a new folder, and a small
+numbered manifest, written last, says which folders make up each table and which job steps are done.
+Readers follow the newest manifest. Nothing is ever deleted; one application writes at a time.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ from pyspark.sql.types import StructType
 from channelhouse.schemas import WAREHOUSE_TABLES
 from channelhouse.sources.filesystem import Folder
 
+# The streams of one application publish from threads of their own.
+_PUBLISHING = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer published while a transaction was open."""
+    """Another writer changed a table while a transaction on it was open."""
 
 
 class Snapshot:
-    """All tables as of one commit."""
+    """All tables as of one manifest."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, dict]):
         self.spark = spark
-        self.tables = tables
+        self.tables = dict(tables)
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that make up a table, oldest first."""
@@ -43,7 +47,7 @@ class Snapshot:
         return self._read(table, self.folders(table)[-1:])
 
     def highest_id(self, table: str) -> int:
-        """The table's highest ``id``, or 0. Ids rise from write to write, so one is enough to scan."""
+        """The table's highest ``id``, or 0. Ids rise from write to write, so one scan suffices."""
         for folder in reversed(self.folders(table)):
             highest = self._read(table, [folder]).agg(F.max("id")).first()[0]
             if highest is not None:
@@ -66,6 +70,7 @@ class Transaction(Snapshot):
 
     def __init__(self, spark: SparkSession, tables: dict[str, dict], root: str):
         super().__init__(spark, tables)
+        self.changes: dict[str, dict] = {}
         self._root = root
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -85,10 +90,26 @@ class Transaction(Snapshot):
         """Append ``rows`` under new ids, which are above all earlier ones."""
         return self.append(table, assign_row_ids(rows, self.highest_id(table)))
 
-    def adopt(self, table: str, path: str) -> None:
+    def adopt(self, table: str, *paths: str) -> None:
         """Make existing Parquet data the content of a core table. It is not copied or changed."""
         schema = StructType.fromDDL(WAREHOUSE_TABLES[table])
-        self._record(table, schema, [Folder(self.spark, path).uri])
+        self._record(table, schema, [Folder(self.spark, path).uri for path in paths])
+
+    def merge_small_writes(
+        self, table: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite a table's recent appends as one, passing their rows through ``reduce``.
+
+        An old write that is larger than all later ones together is left alone, so a row is
+        rewritten only a few times however long the table keeps growing.
+        """
+        folders = self.folders(table)
+        sizes = [Folder(self.spark, folder).size() for folder in folders]
+        for start in range(len(folders) - 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                merged = self._write(table, reduce(self._read(table, folders[start:])))
+                self._record(table, self._schema(table), [*folders[:start], merged])
+                return
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{self._root}/{table}/{uuid.uuid4().hex}"
@@ -96,7 +117,8 @@ class Transaction(Snapshot):
         return folder
 
     def _record(self, table: str, schema: StructType, folders: list[str]) -> None:
-        self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}
+        entry = {"schema": schema.jsonValue(), "folders": folders}
+        self.tables[table] = self.changes[table] = entry
 
 
 class Warehouse:
@@ -109,35 +131,60 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The published tables; use one snapshot to read several that belong together."""
-        return Snapshot(self.spark, self._tables(self._commits()))
+        return Snapshot(self.spark, self._manifest()["tables"])
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
-    def has_committed(self, name: str) -> bool:
-        """Whether a transaction of this name went through, so a restarted job can skip it."""
-        return any(commit.partition("-")[2] == _file_name(name) for commit in self._commits())
+    def has_committed(self, job: str, step: int = 0) -> bool:
+        """Whether a job has got through this step, so that it can skip the step on a restart."""
+        return self._manifest()["progress"].get(job, -1) >= step
 
     @contextmanager
-    def transaction(self, name: str | None = None) -> Iterator[Transaction]:
-        """Publish all the block's writes at its end, or none of them if it raises."""
-        commits = self._commits()
-        transaction = Transaction(self.spark, self._tables(commits), self.root)
-        yield transaction
-        if self._commits() != commits:
-            raise ConcurrentWriteError(f"{self.root} changed during the transaction")
-        manifest = f"{len(commits) + 1:010d}-{_file_name(name or uuid.uuid4().hex)}"
-        self._manifests.publish_text(manifest, json.dumps(transaction.tables))
-
-    def _commits(self) -> list[str]:
-        return [name for name in self._manifests.names() if name[0].isdigit()]
+    def transaction(self, job: str | None = None, step: int = 0) -> Iterator[Transaction]:
+        """Publish all the block's writes at its end, or none of them if it raises.
 
-    def _tables(self, commits: list[str]) -> dict[str, dict]:
-        return json.loads(self._manifests.read_text(commits[-1])) if commits else {}
-
-
-def _file_name(transaction_name: str) -> str:
-    return f"{quote(transaction_name, safe='')}.json"
+        If a ``job`` is named, the same commit records that it has got through ``step``.
+        """
+        before = self._manifest()["tables"]
+        transaction = Transaction(self.spark, before, self.root)
+        yield transaction
+        with _PUBLISHING:
+            manifest = self._manifest()
+            for table in transaction.changes:
+                if manifest["tables"].get(table) != before.get(table):
+                    raise ConcurrentWriteError(f"{table} changed during the transaction")
+            manifest["version"] += 1
+            manifest["tables"].update(transaction.changes)
+            if job is not None:
+                manifest["progress"][job] = step
+            self._manifests.publish_text(_file_name(manifest["version"]), json.dumps(manifest))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and failed writes, for removal once no job is running."""
+        snapshot = self.snapshot()
+        used = {folder for table in snapshot.tables for folder in snapshot.folders(table)}
+        parents = [Folder(self.spark, f"{self.root}/{table}") for table in snapshot.tables]
+        found = {f"{parent.uri}/{name}" for parent in parents for name in parent.names()}
+        return sorted(found - used)
+
+    def _manifest(self) -> dict:
+        """The newest manifest. Versions have no holes, so bisection finds it without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.holds(_file_name(version))
+
+        ceiling = 1
+        while not is_missing(ceiling):
+            ceiling *= 2
+        newest = bisect_left(range(1, ceiling), True, key=is_missing)
+        if not newest:
+            return {"version": 0, "tables": {}, "progress": {}}
+        return json.loads(self._manifests.read_text(_file_name(newest)))
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def assign_row_ids(rows: DataFrame, after: int) -> DataFrame:

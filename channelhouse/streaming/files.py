@@ -14,8 +14,10 @@ from channelhouse.plans.enrichment import enrich_images
 from channelhouse.plans.loading import load_files
 from channelhouse.scratch import materialize
 from channelhouse.session import parallelism
+from channelhouse.sources.datasets import ACCEPT_OLD_FILES
 from channelhouse.sources.files import is_hidden_from_spark, list_files, read_files, relative_path
 from channelhouse.sources.filesystem import Folder
+from channelhouse.sources.image_store import only_images
 from channelhouse.sources.lake import LAKE_SUFFIX
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming.runtime import WarehouseSink, stream_session
@@ -34,24 +36,34 @@ def ingest_lake_incremental(
     )
 
 
+def arriving_images(
+    spark: SparkSession, store_root: str, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The stream of ``(image_path, content)`` files that arrive in an image store."""
+    images = _arriving(spark, store_root, IMAGE_SUFFIX, max_files)
+    return images.withColumnRenamed("path", "image_path")
+
+
 def enrich_images_incremental(
-    sink: WarehouseSink, store_root: str, detector: Detector, max_files: int = FILES_PER_BATCH
+    sink: WarehouseSink, files: DataFrame, detector: Detector
 ) -> StreamingQuery:
-    """Score images as they arrive; those that fail are listed and passed over."""
-    images = _arriving(sink.warehouse.spark, store_root, IMAGE_SUFFIX, max_files)
+    """Score the images in a stream of files; those that fail are listed and passed over.
+
+    The stream comes from ``arriving_images`` or from a table that packs many files into each of
+    its own, which spares Spark from remembering every image's name.
+    """
     return sink.start(
-        images.withColumnRenamed("path", "image_path"),
-        lambda transaction, batch: enrich_images(transaction, batch, detector),
+        only_images(files), lambda transaction, batch: enrich_images(transaction, batch, detector)
     )
 
 
-def sweep_lake(warehouse: Warehouse, lake_root: str) -> None:
+def sweep_lake(warehouse: Warehouse, lake_root: str, only_new: bool = False) -> None:
     """Load or reject, once, the lake files that a stream cannot see."""
     handled = warehouse.read("load_log").select("file_path")
     files = _overlooked(lake_root, LAKE_SUFFIX, handled)
     if files is not None:
         with warehouse.transaction() as transaction:
-            load_files(transaction, files.withColumnRenamed("path", "file_path"))
+            load_files(transaction, files.withColumnRenamed("path", "file_path"), only_new=only_new)
 
 
 def sweep_images(warehouse: Warehouse, store_root: str, detector: Detector) -> None:
@@ -71,9 +83,8 @@ def _arriving(spark: SparkSession, root: str, suffix: str, max_files: int) -> Da
         stream_session(spark)
         .readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", maxFilesPerTrigger=max_files)
-        # By default a file whose time is a week behind the newest one would be ignored.
-        .option("maxFileAge", "36500d")
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+        .options(maxFilesPerTrigger=max_files, **ACCEPT_OLD_FILES)
         .load(folder.uri)
     )
     named = files.select(relative_path(F.col("path"), folder.uri).alias("path"), "content")
@@ -81,7 +92,7 @@ def _arriving(spark: SparkSession, root: str, suffix: str, max_files: int) -> Da
 
 
 def _overlooked(root: str, suffix: str, handled: DataFrame) -> DataFrame | None:
-    """The unhandled files that Spark's file source skips: empty ones, and those with hidden names."""
+    """The unhandled files that Spark's file source skips: empty ones and hidden names."""
     skipped = list_files(handled.sparkSession, root, suffix).where(is_hidden_from_spark())
     known = handled.toDF("path").distinct()
     paths = materialize(skipped.select("path").join(known, "path", "left_anti"))

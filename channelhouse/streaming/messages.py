@@ -11,7 +11,6 @@ from channelhouse.models.dimensions import channel_stats, classify_channel
 from channelhouse.models.staging import drop_null_ids, having, latest_posts, newest_scrape_first
 from channelhouse.operators.ranking import first_per_group
 from channelhouse.schemas import POST_KEY
-from channelhouse.scratch import materialize
 from channelhouse.sources.warehouse import Transaction
 from channelhouse.streaming.runtime import KeyedTable, WarehouseSink, first_arrivals
 
@@ -41,8 +40,7 @@ def track_channel_stats(sink: WarehouseSink, raw: DataFrame, tracked: DataFrame)
     """Keep ``LIVE_CHANNELS`` at the totals that a rebuild of the channel dimension would give."""
 
     def upsert(transaction: Transaction, changed: DataFrame) -> None:
-        # Stored first, because a stateful batch should be evaluated only once.
-        LIVE_CHANNELS.upsert(transaction, classify_channel(materialize(changed), tracked))
+        LIVE_CHANNELS.upsert(transaction, classify_channel(changed, tracked))
 
     return sink.start(channel_stats(drop_null_ids(raw)), upsert, "update")
 

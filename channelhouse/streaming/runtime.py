@@ -16,6 +16,9 @@ from channelhouse.session import parallelism
 from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
+# A table's small writes are merged once a stream has let this many pile up.
+MAX_WRITES = 48
+
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,6 +31,7 @@ def stream_session(spark: SparkSession) -> SparkSession:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
     }
     session = spark.newSession()
@@ -55,18 +59,20 @@ class WarehouseSink:
         apply: Callable[[Transaction, DataFrame], object],
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Apply each micro-batch in a transaction named after it, so a replay changes nothing."""
+        """Apply each micro-batch in a transaction that records it, so a replay changes nothing."""
         checkpoint = Folder(self.warehouse.spark, self.checkpoint)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-            name = f"stream-{stream_id}-{batch_id}"
-            if self.warehouse.has_committed(name):
+            job = f"stream-{json.loads(checkpoint.read_text('metadata'))['id']}"
+            if self.warehouse.has_committed(job, batch_id):
                 # Stateful operators must still see the batch, to rebuild their state.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.warehouse.transaction(name) as transaction:
+            with self.warehouse.transaction(job, batch_id) as transaction:
                 apply(transaction, batch)
+                for table in list(transaction.changes):
+                    if len(transaction.folders(table)) > MAX_WRITES:
+                        transaction.merge_small_writes(table)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
@@ -77,21 +83,18 @@ class WarehouseSink:
 class KeyedTable:
     """A table with one row per key, updated at a cost that follows the changes, not the table.
 
-    Changes are appended, and ``merge`` reduces them to one row per key when the table is read.
-    Once ``max_writes`` have piled up, the next update folds them into one.
+    Changes are appended, and ``merge`` reduces them to one row per key, both when the table is
+    read and when its small writes are merged.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
-    max_writes: int = 32
 
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
         """Store ``changes``, which hold each key at most once."""
-        if len(transaction.folders(self.name)) < self.max_writes:
-            transaction.append(self.name, changes)
-        else:
-            everything = transaction.read(self.name).unionByName(changes)
-            transaction.replace(self.name, self.merge(everything))
+        transaction.append(self.name, changes)
+        if len(transaction.folders(self.name)) > MAX_WRITES:
+            transaction.merge_small_writes(self.name, self.merge)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         rows = snapshot.read(self.name)

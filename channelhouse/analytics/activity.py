@@ -53,7 +53,7 @@ def channel_daily_activity(posts: DataFrame, as_of: datetime | None = None) -> D
 
 
 def activity_rollup(posts: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Posts and reach by channel type, year and month, with subtotals; ``grain`` names the level."""
+    """Posts and reach by channel type, year and month, with subtotals at each ``grain``."""
     day = utc_day("message_date")
     channel_months = posts.groupBy(
         "channel_name", F.year(day).alias("year"), F.month(day).alias("month")

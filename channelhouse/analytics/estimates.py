@@ -80,6 +80,9 @@ def approx_frequent_phrases(posts: DataFrame, one_in: int = 1_000) -> DataFrame:
         F.count("*").alias("phrases"),
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {entries}), {2 * one_in})"
-    merged = sketches.agg(F.expr(leaders).alias("leaders"), F.sum("phrases").alias("total_phrases"))
+    # With a constant key, no input gives no row; Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(leaders).alias("leaders"), F.sum("phrases").alias("total_phrases")
+    )
     estimates = merged.select(F.inline("leaders").alias("phrase", "occurrences"), "total_phrases")
     return estimates.where(F.col("occurrences") * one_in >= F.col("total_phrases"))

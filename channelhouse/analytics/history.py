@@ -116,7 +116,8 @@ def deleted_messages(raw: DataFrame) -> DataFrame:
         .orderBy(F.desc("last_seen"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    later = F.collect_list(F.struct(F.col("last_seen").alias("day"), "low", "high")).over(afterwards)
+    scrape = F.struct(F.col("last_seen").alias("day"), "low", "high")
+    later = F.collect_list(scrape).over(afterwards)
     overlapping = F.filter("later", lambda it: (it.low < F.col("high")) & (it.high > F.col("low")))
     witnesses = scrapes.withColumn("later", later).select(*channel_day, overlapping.alias("later"))
 

@@ -6,7 +6,6 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from channelhouse.analytics.photos import agreed_labels
 from channelhouse.functions.times import instant
 from channelhouse.imaging.pictures import TILE_PIXELS, decode_pgm, pgm_size, tiles
+from channelhouse.learning.vectors import fit_kmeans
 from channelhouse.operators.frames import collect_at_most
 from channelhouse.scratch import materialize
 from channelhouse.sources.image_store import only_images
@@ -34,7 +34,8 @@ def learn_image_category(
     """
     readable = only_images(files).where(pgm_size(F.col("content")).isNotNull())
     labels = materialize(agreed_labels(verdicts).withColumnRenamed("label", "known_category"))
-    in_training = F.col("known_category").isNotNull() & (F.col("modified_at") < instant(train_before))
+    is_early = F.col("modified_at") < instant(train_before)
+    in_training = F.col("known_category").isNotNull() & is_early
     images = readable.join(labels, "image_path", "left").withColumn("in_training", in_training)
 
     codebook = _learn_patterns(images.where("in_training"), patterns, seed)
@@ -67,11 +68,11 @@ def _learn_patterns(training: DataFrame, count: int, seed: int) -> np.ndarray:
     if shapes.isEmpty():
         return np.zeros((1, TILE_PIXELS))
     points = shapes.select(array_to_vector("shape").alias("features"))
-    return np.array(KMeans(k=count, seed=seed, maxIter=5).fit(points).clusterCenters())
+    return np.array(fit_kmeans(points, count, seed=seed, maxIter=5).clusterCenters())
 
 
 def _describe(content: bytes, codebook: np.ndarray) -> np.ndarray:
-    """The best match with each pattern and with any, and the number of tiles that show something."""
+    """The best match with each pattern and with any, and how many tiles show something."""
     shapes = _shapes(content)
     matches = (shapes @ codebook.T).max(axis=0, initial=0).round(4)
     return np.append(matches, [matches.max(), len(shapes)])

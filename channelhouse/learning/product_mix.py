@@ -2,13 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from channelhouse.analytics.products import product_mentions
+from channelhouse.learning.vectors import fit_kmeans, sparse_vector
 from channelhouse.operators.neighbors import nearest_neighbors
 from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
@@ -43,7 +41,7 @@ def product_mixes(posts: DataFrame, terms: DataFrame) -> ProductMixes:
 
 
 def similar_channels(mixes: ProductMixes, k: int = 5, quality: float = 0.99) -> DataFrame:
-    """Each channel's ``k`` closest competitors by cosine; a ``quality`` of 1 is the exact search."""
+    """Each channel's ``k`` closest competitors by cosine; a ``quality`` of 1 is exact."""
     return nearest_neighbors(mixes.vectors, mixes.n_products, k, quality).select(
         F.col("id").alias("channel_name"),
         F.col("neighbor").alias("similar_channel"),
@@ -54,23 +52,16 @@ def similar_channels(mixes: ProductMixes, k: int = 5, quality: float = 0.99) ->
 
 def segment_channels(mixes: ProductMixes, segments: int = 12, seed: int = 0) -> DataFrame:
     """Cluster the channels by k-means, with each one's distance from its segment's mean."""
-    points = materialize(mixes.vectors.withColumn("features", _as_vector(mixes.n_products)))
+    features = sparse_vector(mixes.n_products, F.col("indices"), F.col("weights"))
+    points = materialize(mixes.vectors.withColumn("features", features))
     if segments == 1 or points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        assigned = kmeans.fit(points).transform(points)
+        model = fit_kmeans(points, segments, seed=seed, maxIter=50, predictionCol="segment")
+        assigned = model.transform(points)
     return _distances(materialize(assigned.select("id", "segment", "indices", "weights")))
 
 
-def _as_vector(size: int) -> Column:
-    """A mix as MLlib's sparse vector. Spark can build one from its JSON form without Python."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "values": F.col("weights")}
-    vector = F.struct("indices", *[value.alias(name) for name, value in fields.items()])
-    text = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT())).vector
-
-
 def _distances(assigned: DataFrame) -> DataFrame:
     """Distances to the segments' true means, which k-means only approaches.
 

@@ -50,7 +50,7 @@ def normalize_messages(exported: DataFrame) -> DataFrame:
 
 
 def attach_image_path(records: DataFrame) -> DataFrame:
-    """Set ``image_path`` for photo posts whose photo was ``downloaded``; the flag stays as it is."""
+    """Set ``image_path`` for photo posts whose photo was ``downloaded``; their flag stays."""
     path = photo_path("channel_name", F.col("message_id"))
     return records.withColumn("image_path", F.when(F.col("has_image") & F.col("downloaded"), path))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from channelhouse.functions.payload import COUNTERS, json_int
 from channelhouse.functions.text import text_length
 from channelhouse.functions.times import message_day, message_hour
+from channelhouse.operators.frames import conform
 from channelhouse.operators.ranking import first_per_group
-from channelhouse.schemas import POST_KEY
+from channelhouse.schemas import POST_KEY, RAW_MESSAGES
 
 STAGING_VIEW = "stg_messages"
 
@@ -34,7 +35,7 @@ def stage_messages(
     A counter that is no 32-bit integer is null, or fails the query if ``strict``. ``keep`` names
     further raw columns to carry along.
     """
-    return drop_null_ids(raw).select(
+    return drop_null_ids(conform(raw, RAW_MESSAGES)).select(
         "message_id",
         "channel_name",
         "message_date",

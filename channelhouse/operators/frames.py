@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -13,6 +14,17 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def conform(rows: DataFrame, layout: str) -> DataFrame:
+    """Cast the columns that ``layout`` declares to their declared types, and keep the others."""
+    given = {field.name: field.dataType for field in rows.schema}
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in StructType.fromDDL(layout)
+        if given.get(field.name, field.dataType) != field.dataType
+    }
+    return rows.withColumns(casts)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of their expressions.
 

@@ -127,7 +127,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """Per group, the ``median`` of a non-null column and the number of its values, ``n_values``."""
     count = F.col("count")
     tallies = rows.groupBy(*keys, value).count()
-    middles = OrderedGroups(keys, [value]).with_running_total(tallies, count).where(is_middle(count))
+    ranked = OrderedGroups(keys, [value]).with_running_total(tallies, count)
+    middles = ranked.where(is_middle(count))
     return middles.groupBy(*keys).agg(
         F.avg(value).alias("median"), F.max("group_total").alias("n_values")
     )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from channelhouse.session import parallelism
 
-SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 10_000
+# The number of rows from which a key counts as hot.
+HOT_KEY_SETTING = "spark.channelhouse.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 10_000
+# The sample is just large enough to hold this many rows of a key that is barely hot.
+_TELLING_SAMPLE_ROWS = 100
 # Only the heaviest keys get special handling; each of the others holds under 1/512 of the rows.
 MAX_HOT_KEYS = 512
 MAX_LANES = 2_048
@@ -19,12 +22,14 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     The answer only steers how work is spread; no result depends on it.
     """
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _TELLING_SAMPLE_ROWS / hot_rows)
     heaviest = (
         rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+        .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )

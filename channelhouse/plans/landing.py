@@ -31,6 +31,6 @@ def store_photos(
     store_root: str,
     limit: int = SCRAPE_LIMIT,
 ) -> DataFrame:
-    """Write the photos of an export; log and return, per photo post, whether its photo is stored."""
+    """Write the photos of an export; log and return whether each post's photo is stored."""
     outcomes = write_media(photos_to_store(exported, tracked, limit), store_root)
     return transaction.append("photo_log", outcomes)

@@ -7,27 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.models.staging import having
-from channelhouse.operators.frames import cached
+from channelhouse.operators.frames import cached, conform
 from channelhouse.operators.ranking import first_per_group
-from channelhouse.schemas import POST_KEY
+from channelhouse.schemas import POST_KEY, RECORD_COLUMNS, WAREHOUSE_TABLES
+from channelhouse.sources.jdbc import Database
 from channelhouse.sources.lake import file_report, parse_lake_files, read_lake_files, to_raw_rows
 from channelhouse.sources.warehouse import Transaction
 
 logger = logging.getLogger(__name__)
 
-# What a load stores of a record: the raw table's columns, and the file that it came from.
-_STORED_COLUMNS = [
-    "message_id",
-    "channel_name",
-    "message_date",
-    "message_text",
-    "has_image",
-    "image_path",
-    "scraped_at",
-    "raw_data",
-    "file_path",
-]
-
 
 class RejectedFileError(ValueError):
     """A strict load met a file that does not load."""
@@ -81,7 +69,7 @@ def append_raw_messages(
     """Append lake rows to the raw table under new ids, and return them as stored."""
     if only_new:
         rows = insert_if_absent(rows, transaction.read("raw_messages"))
-    return transaction.append_with_ids("raw_messages", rows.select(*_STORED_COLUMNS))
+    return transaction.append_with_ids("raw_messages", rows.select(*RECORD_COLUMNS, "file_path"))
 
 
 def insert_if_absent(rows: DataFrame, existing: DataFrame) -> DataFrame:
@@ -94,3 +82,11 @@ def insert_if_absent(rows: DataFrame, existing: DataFrame) -> DataFrame:
     known = having(existing, *POST_KEY).select(*POST_KEY).distinct()
     keyless = rows.where(F.col("channel_name").isNull() | F.col("message_id").isNull())
     return candidates.join(known, POST_KEY, "left_anti").unionByName(keyless)
+
+
+def import_table(
+    transaction: Transaction, table: str, database: Database, source_table: str
+) -> DataFrame:
+    """Make a copy of a database table, ids included, the raw table or the detections table."""
+    rows = database.read(transaction.spark, source_table, split_by="id")
+    return transaction.replace(table, conform(rows, WAREHOUSE_TABLES[table]))

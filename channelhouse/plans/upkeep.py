@@ -7,20 +7,10 @@ from channelhouse.models.quality import offending_rows
 from channelhouse.models.staging import having, latest_posts, with_payload_keys
 from channelhouse.operators.frames import cached
 from channelhouse.operators.ranking import first_per_group
-from channelhouse.schemas import POST_KEY
+from channelhouse.schemas import POST_KEY, RECORD_COLUMNS
 from channelhouse.sources.lake import parse_lake_files, to_raw_rows, write_compacted_lake
 from channelhouse.sources.warehouse import Transaction
 
-_RECORD_COLUMNS = [
-    "message_id",
-    "channel_name",
-    "message_date",
-    "message_text",
-    "has_image",
-    "image_path",
-    "scraped_at",
-    "raw_data",
-]
 _CURRENT_VALUES = ["message_date", "message_text", "views", "scraped_at"]
 
 
@@ -35,8 +25,9 @@ def compact_raw_messages(transaction: Transaction) -> DataFrame:
     kept = [F.min("id").alias("id"), F.sum(weight).alias("copies")]
     if "file_path" in raw.columns:
         kept.append(F.min_by("file_path", "id").alias("file_path"))
-    records = raw.groupBy(*_RECORD_COLUMNS).agg(*kept)
-    return transaction.replace("raw_messages", records.select(*raw.drop("copies").columns, "copies"))
+    records = raw.groupBy(*RECORD_COLUMNS).agg(*kept)
+    columns = [*raw.drop("copies").columns, "copies"]
+    return transaction.replace("raw_messages", records.select(*columns))
 
 
 def quarantine_raw_rows(transaction: Transaction) -> DataFrame:

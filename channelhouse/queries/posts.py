@@ -111,7 +111,7 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of channels that seem to be one seller, as they take orders through the same handles."""
+    """Groups of channels that seem to be one seller, as they share the handles for orders."""
     return networks.seller_networks(load_posts(spark, data_dir, "fwd_from"))
 
 

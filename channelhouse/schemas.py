@@ -12,6 +12,9 @@ RAW_MESSAGES = """
     raw_data string
 """
 
+# What a raw row holds of the scraped record: everything but the id that the load gave it.
+RECORD_COLUMNS = [column.split()[0] for column in RAW_MESSAGES.split(",")[1:]]
+
 INPUT_TABLES = {
     "raw_messages": RAW_MESSAGES,
     "tracked_channels": "channel_name string, channel_type string",

@@ -121,7 +121,8 @@ def _writing(files: DataFrame, root: str, path: str, keep_going: bool) -> DataFr
             return None
 
         for batch in batches:
-            errors = pa.array(_each(store, attempt, zip(batch[path], batch["content"])), pa.string())
+            outcomes = _each(store, attempt, zip(batch[path], batch["content"]))
+            errors = pa.array(outcomes, pa.string())
             yield batch.drop_columns("content").append_column("error", errors)
 
     schema = StructType(list(files.drop("content").schema)).add("error", "string")

@@ -55,7 +55,7 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_lake_files(files: DataFrame) -> DataFrame:
-    """Judge each ``(file_path, content)`` as a whole: ``(file_path, status, reason, records)``.
+    """Check each ``(file_path, content)`` as a whole: ``(file_path, status, reason, records)``.
 
     The status is ``ignored`` for another file ending, ``malformed`` unless the content is a JSON
     array of objects, ``invalid`` if a value does not fit its column, and otherwise ``ok``. Only an

@@ -43,7 +43,7 @@ def track_sliding_activity(sink: WarehouseSink, raw: DataFrame) -> StreamingQuer
     """Keep ``SLIDING_ACTIVITY`` at each channel's posts per sliding window, counting each once."""
 
     def add(transaction: Transaction, events: DataFrame) -> None:
-        windowed = events.withColumn("window", F.window("message_date", WINDOW_LENGTH, WINDOW_SLIDE))
+        windowed = events.select("*", F.window("message_date", WINDOW_LENGTH, WINDOW_SLIDE))
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         SLIDING_ACTIVITY.upsert(transaction, _sum_windows(windowed.withColumns(bounds)))
 
@@ -60,9 +60,8 @@ def track_posting_bursts(sink: WarehouseSink, raw: DataFrame) -> StreamingQuery:
 
     def add(transaction: Transaction, events: DataFrame) -> None:
         posted = F.col("message_date")
-        spans = events.withColumns(
-            {"slot": time_slot(posted, BURST_GAP_SECONDS), "burst_start": posted, "burst_end": posted}
-        )
+        slot = time_slot(posted, BURST_GAP_SECONDS)
+        spans = events.withColumns({"slot": slot, "burst_start": posted, "burst_end": posted})
         POSTING_SLOTS.upsert(transaction, _merge_spans(spans))
 
     return sink.start(_new_events(raw), add, "update")

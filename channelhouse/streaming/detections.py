@@ -55,7 +55,8 @@ def _near(stored: DataFrame, stored_time: str, arrived: DataFrame, arrived_time:
     first, last = arrived.agg(F.min(arrived_time), F.max(arrived_time)).first()
     if first is None:
         return stored.limit(0)
-    return stored.where(F.col(stored_time).between(first - MAX_DELAY_MICROS, last + MAX_DELAY_MICROS))
+    reach = first - MAX_DELAY_MICROS, last + MAX_DELAY_MICROS
+    return stored.where(F.col(stored_time).between(*reach))
 
 
 def _pair(scrapes: DataFrame, boxes: DataFrame) -> DataFrame:

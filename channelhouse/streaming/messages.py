@@ -61,9 +61,11 @@ def raise_search_alerts(sink: WarehouseSink, raw: DataFrame, searches: DataFrame
 
 def monitor_quality(sink: WarehouseSink, raw: DataFrame, tracked: DataFrame) -> StreamingQuery:
     """Keep ``DAILY_FAULTS`` at the failures of the row-level checks per scrape day."""
-    return sink.start(
-        raw, lambda transaction, batch: DAILY_FAULTS.upsert(transaction, count_faults(batch, tracked))
-    )
+
+    def upsert(transaction: Transaction, batch: DataFrame) -> None:
+        DAILY_FAULTS.upsert(transaction, count_faults(batch, tracked))
+
+    return sink.start(raw, upsert)
 
 
 def count_faults(raw: DataFrame, tracked: DataFrame) -> DataFrame:

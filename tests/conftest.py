@@ -5,6 +5,8 @@ import pytest
 
 from channelhouse.session import build_session
 from channelhouse.sources.warehouse import Warehouse
+from tests.support.awkward import awkward_tables
+from tests.support.rows import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,9 +20,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -31,11 +34,28 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A folder of small generated input tables, full of nulls, ties, repeats and broken values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def commit(warehouse):
+    """Runs a job in a transaction of its own."""
+
+    def run(job, *arguments, **options):
+        with warehouse.transaction() as transaction:
+            return job(transaction, *arguments, **options)
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""
@@ -55,13 +75,5 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
-    """Makes small data take the paths of large data: no broadcast, many slices, salted keys."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-    monkeypatch.setattr("channelhouse.operators.skew.SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr("channelhouse.operators.skew.HOT_KEY_ROWS", 3)
+def as_if_large(settings):
+    settings(AS_IF_LARGE)

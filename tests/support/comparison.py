@@ -24,8 +24,8 @@ def connect(data_dir):
     return connection
 
 
-def assert_matches_definition(name, result, data_dir):
-    actual = result.toArrow()
+def assert_matches_definition(name, actual, data_dir):
+    """``actual``, an Arrow table, has the columns, types and rows that the SQL gives."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql_definition(name)).to_arrow_table()
     assert _layout(actual) == _layout(expected)

@@ -64,9 +64,9 @@ def approx_view_quantiles(posts: DataFrame) -> DataFrame:
 def approx_frequent_phrases(posts: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The two-word phrases that make up at least one in ``one_in`` of all, with estimated counts.
 
-    A frequent-items sketch of m entries overestimates a count by at most 3.5/m of the total and
-    never underestimates it. With m at least 16 times ``one_in``, every phrase above the threshold
-    is reported and none below three quarters of it. Only sketches are shuffled, never phrases.
+    A frequent-items sketch of m entries is off by at most 3.5/m of the total, here under a quarter
+    of the threshold. Reporting from three quarters of the threshold thus finds every phrase above
+    it and none below half of it. Only sketches are shuffled, never phrases.
     """
     listed = computed_once(posts, words=words("message_text"))
     pairs = listed.select("words", F.posexplode("words").alias("position", "word"))
@@ -85,4 +85,4 @@ def approx_frequent_phrases(posts: DataFrame, one_in: int = 1_000) -> DataFrame:
         F.expr(leaders).alias("leaders"), F.sum("phrases").alias("total_phrases")
     )
     estimates = merged.select(F.inline("leaders").alias("phrase", "occurrences"), "total_phrases")
-    return estimates.where(F.col("occurrences") * one_in >= F.col("total_phrases"))
+    return estimates.where(F.col("occurrences") * one_in >= 0.75 * F.col("total_phrases"))

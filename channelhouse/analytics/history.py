@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.functions.payload import json_int
 from channelhouse.functions.times import MICROS_PER_HOUR, micros_between, utc_day
-from channelhouse.models.staging import having, with_payload_keys
+from channelhouse.models.staging import having
+from channelhouse.operators.frames import computed_once
 from channelhouse.operators.ranking import first_per_group
-from channelhouse.operators.sequences import OrderedGroups
+from channelhouse.operators.sequences import OrderedGroups, by_group_size
 from channelhouse.operators.skew import lookup
 from channelhouse.schemas import POST_KEY
 
@@ -20,17 +22,15 @@ def _one_row_per_scrape(rows: DataFrame, timelines: OrderedGroups) -> DataFrame:
     if not timelines.sliced:
         # This one shuffle then serves the timelines too.
         rows = rows.repartition(*POST_KEY)
-    return first_per_group(having(rows, *_SCRAPE), _SCRAPE, [F.desc("id")])
-
-
-def _timelines(raw: DataFrame) -> OrderedGroups:
-    """Each post's scrapes in time order."""
-    return OrderedGroups.suited_to(having(raw, *POST_KEY), POST_KEY, ["scraped_at"])
+    return first_per_group(rows, _SCRAPE, [F.desc("id")])
 
 
 def message_edit_history(raw: DataFrame) -> DataFrame:
     """One row per version of a post's text, valid from its first scrape to the next version's."""
-    timelines = _timelines(raw)
+    return by_group_size(having(raw, *_SCRAPE), POST_KEY, ["scraped_at"], _versions)
+
+
+def _versions(raw: DataFrame, timelines: OrderedGroups) -> DataFrame:
     scrapes = _one_row_per_scrape(raw, timelines).select(*_SCRAPE, "message_text")
     # As a struct, null text differs from the absence of an earlier row.
     text = F.struct("message_text")
@@ -54,10 +54,16 @@ def message_edit_history(raw: DataFrame) -> DataFrame:
 
 def view_growth(raw: DataFrame) -> DataFrame:
     """The views that a post gained between consecutive scrapes with a readable counter."""
-    counted = having(with_payload_keys(raw, "views"), "views")
-    timelines = _timelines(raw)
+    return by_group_size(having(raw, *_SCRAPE), POST_KEY, ["scraped_at"], _gains)
+
+
+def _with_readable_views(raw: DataFrame) -> DataFrame:
+    return having(computed_once(raw, views=json_int("raw_data", "views")), "views")
+
+
+def _gains(raw: DataFrame, timelines: OrderedGroups) -> DataFrame:
     linked = timelines.with_neighbors(
-        _one_row_per_scrape(counted, timelines).select(*_SCRAPE, "views"),
+        _one_row_per_scrape(_with_readable_views(raw), timelines).select(*_SCRAPE, "views"),
         behind={"previous": F.lag(F.struct("scraped_at", "views")).over},
     )
     gained = F.col("views").cast("long") - F.col("previous.views")
@@ -78,7 +84,7 @@ def first_week_views(raw: DataFrame) -> DataFrame:
     """
     age = F.col("age")
     observations = (
-        having(with_payload_keys(raw, "views"), *POST_KEY, "views")
+        _with_readable_views(having(raw, *POST_KEY))
         .withColumn("age", micros_between("message_date", "scraped_at"))
         .where(age > 0)
     )

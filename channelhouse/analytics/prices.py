@@ -9,7 +9,7 @@ from channelhouse.functions.times import utc_month
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.ranking import first_per_group, top_per_group
-from channelhouse.operators.sequences import OrderedGroups, exact_medians
+from channelhouse.operators.sequences import OrderedGroups, by_group_size, exact_medians
 from channelhouse.operators.skew import lookup
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
@@ -58,7 +58,11 @@ def price_changes(offers: DataFrame) -> DataFrame:
     """Each post whose lowest price for a product differs from the channel's one before."""
     order = ["message_date", "message_id"]
     asked = materialize(offers.groupBy(*_SELLER, *order).agg(F.min("price").alias("price")))
-    changes = OrderedGroups.suited_to(asked, _SELLER, order).with_neighbors(
+    return by_group_size(asked, _SELLER, order, _changes)
+
+
+def _changes(asked: DataFrame, histories: OrderedGroups) -> DataFrame:
+    changes = histories.with_neighbors(
         asked,
         behind={"previous_price": F.lag("price").over},
         where=F.col("price") != F.col("previous_price"),

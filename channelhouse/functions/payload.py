@@ -1,5 +1,7 @@
 """Typed access to the open-ended JSON payload of a message."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def parse_document(text: Column, data_type: str) -> Column:
     return F.transform(parsed, lambda it: F.when(it.complete & it.corrupt.isNull(), it.value))[0]
 
 
-def counter_texts(raw_data: Column | str) -> Column:
-    """A struct of the payload's top-level counters as text, from a single parse."""
-    return F.from_json(raw_data, ", ".join(f"{name} string" for name in COUNTERS), _STANDARD_JSON)
+def top_level_texts(raw_data: Column | str, keys: Sequence[str]) -> Column:
+    """A struct of some top-level values as text, from one parse; nested values stay JSON."""
+    return F.from_json(raw_data, ", ".join(f"{key} string" for key in keys), _STANDARD_JSON)
 
 
 def is_bad_counter(text: Column) -> Column:
@@ -36,7 +38,7 @@ def is_bad_counter(text: Column) -> Column:
 
 def json_int(raw_data: Column | str, counter: str, strict: bool = False) -> Column:
     """A counter as a 32-bit integer, quoted or not. Any other value is null, or fails if strict."""
-    text = counter_texts(raw_data)[counter]
+    text = top_level_texts(raw_data, COUNTERS)[counter]
     if not strict:
         return text.try_cast("int")
     complaint = F.concat(F.lit(f"{counter} is not a 32-bit integer: "), text)

@@ -1,9 +1,9 @@
 """Predicting how many views a post has when it is scraped."""
 
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ _AGE_PIECES = 7
 # A channel's level is drawn toward the typical channel's with the weight of this many posts.
 _PRIOR_POSTS = 0.3
 _MAX_LOG_VIEWS = 22.0
+# The ridge penalty, which keeps the effect of a feature that hardly varies near zero.
+_PENALTY = 1.0
 
 
 def _features() -> dict[str, Column]:
@@ -76,16 +78,20 @@ def predict_post_views(posts: DataFrame, train_before: datetime) -> DataFrame:
 def _fit_within_channels(
     training: DataFrame, channels: DataFrame, features: list[str]
 ) -> dict[str, float]:
-    if channels.where(F.col("posts") > 1).isEmpty():
-        return {}
+    """Ridge regression on the posts' deviations from their channel's means.
 
-    def deviation(name: str) -> Column:
-        # Rounding keeps the float noise of a constant feature from being fitted as a signal.
-        return F.rint((F.col(name) - F.col("mean")[name]) * 1e9) / 1e9
+    The deviations' products sum to those of the posts less those of the means, so no post has to
+    be joined to its channel.
+    """
+    measures = [*features, "log_views"]
 
-    deviations = lookup(training, channels, ["channel_name"]).select(
-        array_to_vector(F.array(*map(deviation, features))).alias("features"),
-        deviation("log_views").alias("label"),
-    )
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(deviations)
-    return dict(zip(features, model.coefficients.toArray().tolist()))
+    def products(rows: DataFrame, weight: str) -> np.ndarray:
+        pairs = combinations_with_replacement(measures, 2)
+        sums = rows.selectExpr(*[f"coalesce(sum({weight} * {a} * {b}), 0)" for a, b in pairs])
+        upper = np.zeros((len(measures), len(measures)))
+        upper[np.triu_indices_from(upper)] = sums.first()
+        return upper + np.triu(upper, 1).T
+
+    within = products(training, "1") - products(channels.select("posts", "mean.*"), "posts")
+    effects = np.linalg.solve(within[:-1, :-1] + _PENALTY * np.eye(len(features)), within[:-1, -1])
+    return dict(zip(features, effects.tolist()))

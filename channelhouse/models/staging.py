@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.functions.payload import COUNTERS, json_int
+from channelhouse.functions.payload import COUNTERS, json_int, top_level_texts
 from channelhouse.functions.text import text_length
 from channelhouse.functions.times import message_day, message_hour
 from channelhouse.operators.frames import conform
@@ -58,8 +58,10 @@ def with_payload_keys(raw: DataFrame, *keys: str) -> DataFrame:
     """
     if not keys:
         return raw.drop("raw_data")
-    values = raw.select("*", F.json_tuple("raw_data", *keys).alias(*keys)).drop("raw_data")
-    return values.withColumns({key: F.col(key).try_cast("int") for key in keys if key in COUNTERS})
+    texts = {key: F.col("raw_data")[key] for key in keys}
+    values = {key: text.try_cast("int") if key in COUNTERS else text for key, text in texts.items()}
+    parsed = raw.withColumn("raw_data", top_level_texts("raw_data", keys))
+    return parsed.withColumns(values).drop("raw_data")
 
 
 def newest_scrape_first() -> list[Column]:

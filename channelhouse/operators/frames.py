@@ -22,7 +22,7 @@ def conform(rows: DataFrame, layout: str) -> DataFrame:
         for field in StructType.fromDDL(layout)
         if given.get(field.name, field.dataType) != field.dataType
     }
-    return rows.withColumns(casts)
+    return rows.withColumns(casts) if casts else rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

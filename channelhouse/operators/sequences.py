@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from channelhouse.operators.skew import hot_key_hashes
+from channelhouse.operators.skew import MAX_HOT_KEYS, hot_key_hashes
 
 WindowColumns = Mapping[str, Callable[[WindowSpec], Column]]
 
@@ -27,13 +27,6 @@ class OrderedGroups:
     order: Sequence[Column | str]
     sliced: bool = True
 
-    @classmethod
-    def suited_to(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> "OrderedGroups":
-        """Groups that are sliced only if ``rows``, which should be cheap to scan, has a hot one."""
-        return cls(keys, order, sliced=bool(hot_key_hashes(rows, keys)))
-
     def with_neighbors(
         self,
         rows: DataFrame,
@@ -107,6 +100,26 @@ class OrderedGroups:
         return self._window(F.when(on_rim, -1).otherwise(F.col("_slice")))
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    job: Callable[[DataFrame, OrderedGroups], DataFrame],
+) -> DataFrame:
+    """Run a job with slices on the hot groups only, and with plain windows on all others.
+
+    ``rows`` is scanned up to three times, so it should be a stored table.
+    """
+    sliced, plain = OrderedGroups(keys, order), OrderedGroups(keys, order, sliced=False)
+    hot_hashes = hot_key_hashes(rows, keys)
+    if not hot_hashes:
+        return job(rows, plain)
+    if len(hot_hashes) == MAX_HOT_KEYS:
+        return job(rows, sliced)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    return job(rows.where(is_hot), sliced).unionByName(job(rows.where(~is_hot), plain))
+
+
 def _totals(amount: Column, window: WindowSpec) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

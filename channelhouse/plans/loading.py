@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import cached, conform
 from channelhouse.operators.ranking import first_per_group
+from channelhouse.operators.skew import fits_broadcast
 from channelhouse.schemas import POST_KEY, RECORD_COLUMNS, WAREHOUSE_TABLES
+from channelhouse.scratch import materialize
 from channelhouse.sources.jdbc import Database
 from channelhouse.sources.lake import file_report, parse_lake_files, read_lake_files, to_raw_rows
 from channelhouse.sources.warehouse import Transaction
@@ -78,12 +80,24 @@ def insert_if_absent(rows: DataFrame, existing: DataFrame) -> DataFrame:
     A row without a channel or an id cannot be recognized as a repeat, and is always added.
     """
     earliest_first = [F.asc_nulls_last("scraped_at"), "file_path", "position"]
-    candidates = first_per_group(having(rows, *POST_KEY), POST_KEY, earliest_first)
-    known = having(existing, *POST_KEY).select(*POST_KEY).distinct()
+    keyed = having(rows, *POST_KEY)
+    candidates = first_per_group(keyed, POST_KEY, earliest_first)
+    known = _within_reach(having(existing, *POST_KEY), keyed).select(*POST_KEY).distinct()
     keyless = rows.where(F.col("channel_name").isNull() | F.col("message_id").isNull())
     return candidates.join(known, POST_KEY, "left_anti").unionByName(keyless)
 
 
+def _within_reach(existing: DataFrame, rows: DataFrame) -> DataFrame:
+    """Drop, where that needs no shuffle, the stored rows below all ids that a channel now brings.
+
+    A scrape holds a channel's newest posts, so most of a long history falls away during the scan.
+    """
+    lowest = materialize(rows.groupBy("channel_name").agg(F.min("message_id").alias("lowest_id")))
+    if not fits_broadcast(lowest):
+        return existing
+    return existing.join(lowest, "channel_name").where(F.col("message_id") >= F.col("lowest_id"))
+
+
 def import_table(
     transaction: Transaction, table: str, database: Database, source_table: str
 ) -> DataFrame:

@@ -9,10 +9,11 @@ _FOLDER = files(__package__) / "sql"
 def sql_definition(name: str) -> str:
     """The SQL that states what a query returns.
 
-    A line ``-- uses: posts`` stands for the shared common table expression in ``_posts.sql``.
+    A line ``-- uses: _posts`` stands for the text of that file. Names with a leading underscore
+    hold common table expressions that several queries share.
     """
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"(?m)^-- uses: (\w+)$", lambda use: sql_definition(f"_{use[1]}").strip(), text)
+    return re.sub(r"(?m)^ *-- uses: (\w+)$", lambda use: sql_definition(use[1]).strip(), text)
 
 
 def defined_queries() -> list[str]:

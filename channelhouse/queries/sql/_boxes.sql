@@ -1,4 +1,4 @@
--- uses: pictures
+-- uses: _pictures
 , tiles AS (
     SELECT image_path, tile, [
         ('0x' || substr(

@@ -1,4 +1,4 @@
--- uses: posts
+-- uses: _posts
 , categorized AS (
     SELECT posts.*, CASE
         WHEN has_image IS NOT TRUE THEN 'no_image'

@@ -1,4 +1,4 @@
--- uses: posts
+-- uses: _posts
 , lines AS (
     SELECT channel_name, message_id, message_date, post_day,
         unnest(string_split(message_text, chr(10))) AS line,

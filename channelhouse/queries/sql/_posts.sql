@@ -1,4 +1,4 @@
--- uses: counted
+-- uses: _counted
 , posts AS (
     SELECT counted.*,
         timezone('UTC', message_date)::DATE AS post_day,

@@ -1,4 +1,4 @@
--- uses: counted
+-- uses: _counted
 , staged AS (
     SELECT *,
         date_trunc('day', timezone('UTC', message_date)) AS message_day,

@@ -1,4 +1,4 @@
--- uses: staged
+-- uses: _staged
 , dim_channels AS (
     SELECT row_number() OVER (ORDER BY channel_name NULLS LAST) AS channel_key,
         channel_name,

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 SELECT CASE grouping(channel_type, year, month)
         WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'type' ELSE 'all'
     END AS grain,

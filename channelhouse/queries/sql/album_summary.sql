@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 , grouped AS (
     SELECT channel_name, TRY_CAST(payload ->> '$.grouped_id' AS BIGINT) AS album,
         count(album) OVER (PARTITION BY channel_name, album) AS size

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 SELECT channel_name, message_id, message_date, views,
     median(views::DOUBLE) OVER recent AS baseline_views,
     views / baseline_views AS view_ratio

@@ -1,3 +1,3 @@
 WITH
--- uses: star
+-- uses: _star
 SELECT * FROM dim_channels

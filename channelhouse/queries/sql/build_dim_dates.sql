@@ -1,5 +1,5 @@
 WITH
--- uses: star
+-- uses: _star
 SELECT date_key, full_date,
     year(full_date)::INTEGER AS year,
     month(full_date)::INTEGER AS month,

@@ -1,7 +1,7 @@
 -- The isotonic fit at a point is the greatest, over starts at or below it, of the least mean of a
 -- range from that start to an end at or above the point.
 WITH
--- uses: judged
+-- uses: _judged
 , points AS (
     SELECT score, count(*) AS images, count(*) FILTER (is_promotional) AS promotional_images
     FROM judged

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 , dated AS (
     SELECT *, post_day AS activity_day FROM posts
     WHERE message_date <= TIMESTAMPTZ '2025-04-01 00:00:00+00'

@@ -1,5 +1,5 @@
 WITH
--- uses: staged
+-- uses: _staged
 SELECT message_id, channel_name, message_date, message_text, has_image, views, forwards
 FROM staged
 WHERE channel_name = 'vexumbra_pharma'

@@ -1,5 +1,5 @@
 WITH
--- uses: offers
+-- uses: _offers
 , latest AS (
     SELECT * FROM offers
     QUALIFY row_number() OVER (

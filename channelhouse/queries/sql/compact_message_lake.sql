@@ -1,5 +1,5 @@
 WITH
--- uses: lake
+-- uses: _lake
 SELECT split_part(file_path, '/', 1) AS scrape_day, channel_name,
     count(*) AS n_records,
     count(DISTINCT file_path) AS n_files,

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 , own AS (
     SELECT *, regexp_extract_all(lower(message_text), '[\p{L}\p{M}\p{Nd}]+') AS words
     FROM posts

@@ -1,5 +1,5 @@
 WITH
--- uses: categorized
+-- uses: _categorized
 SELECT channel_type, image_category,
     count(*) AS posts,
     avg(views) AS avg_views,

@@ -1,5 +1,5 @@
 WITH
--- uses: boxes
+-- uses: _boxes
 SELECT image_path,
     count(*) AS rows_added,
     arg_max(image_category, box_index) AS image_category,

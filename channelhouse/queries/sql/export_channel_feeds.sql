@@ -1,5 +1,5 @@
 WITH
--- uses: staged
+-- uses: _staged
 SELECT channel_name,
     (row_number() OVER (
         PARTITION BY channel_name

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 SELECT d.id, d.channel_name, d.message_id, detected_class, confidence_score,
     CASE
         WHEN bool_or(detected_class = 'person') OVER so_far THEN 'promotional'

@@ -1,5 +1,5 @@
 WITH
--- uses: counted
+-- uses: _counted
 , observations AS (
     SELECT *, (epoch_us(scraped_at) - epoch_us(message_date)) / 3.6e9 AS hours
     FROM counted

@@ -1,5 +1,5 @@
 WITH RECURSIVE
--- uses: posts
+-- uses: _posts
 , links AS (
     SELECT child.id, parent.id AS parent_id
     FROM posts child JOIN posts parent

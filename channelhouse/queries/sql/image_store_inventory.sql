@@ -1,5 +1,5 @@
 WITH
--- uses: pictures
+-- uses: _pictures
 SELECT image_path,
     string_split(image_path, '/')[-2] AS channel_name,
     TRY_CAST(regexp_extract(image_path, '(^|/)([0-9]+)\.jpg$', 2) AS BIGINT) AS message_id,

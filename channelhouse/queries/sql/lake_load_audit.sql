@@ -1,5 +1,5 @@
 WITH
--- uses: lake
+-- uses: _lake
 SELECT file_path, status,
     count(position) AS n_records,
     count(position) - count(message_id) AS null_ids,

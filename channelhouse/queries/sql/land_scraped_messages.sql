@@ -1,5 +1,5 @@
 WITH
--- uses: fetched
+-- uses: _fetched
 , last_runs AS (
     SELECT *, timezone('UTC', run_at)::DATE AS scrape_date
     FROM fetched

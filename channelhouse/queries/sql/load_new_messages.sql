@@ -1,6 +1,6 @@
 -- The ids are one valid choice: any that are unique and above the earlier ones will do.
 WITH
--- uses: lake
+-- uses: _lake
 SELECT (SELECT coalesce(max(id), 0) FROM raw_messages) + row_number() OVER () AS id,
     message_id, channel_name, message_date, message_text, has_image, image_path, scraped_at
 FROM records ANTI JOIN raw_messages USING (channel_name, message_id)

@@ -1,6 +1,6 @@
 -- DuckDB's levenshtein counts bytes, so the three edits are spelled out on code points.
 WITH
--- uses: words
+-- uses: _words
 , candidates AS (
     SELECT word, count(DISTINCT id) AS posts, count(DISTINCT channel_name) AS channels
     FROM words

@@ -1,5 +1,5 @@
 WITH
--- uses: counted
+-- uses: _counted
 , objects AS (
     SELECT payload, scraped_at FROM counted WHERE json_type(payload) = 'OBJECT'
 )

@@ -1,5 +1,5 @@
 WITH
--- uses: judged
+-- uses: _judged
 , counts AS (
     SELECT percent::INTEGER AS threshold_percent,
         (SELECT count(*) FROM judged WHERE is_promotional AND score >= percent / 100)

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 SELECT channel_type,
     dayofweek(local)::INTEGER AS day_of_week,
     hour(local)::INTEGER AS local_hour,

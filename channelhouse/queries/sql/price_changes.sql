@@ -1,5 +1,5 @@
 WITH
--- uses: offers
+-- uses: _offers
 , asked AS (
     SELECT channel_name, product_name, message_id, message_date, min(price) AS price
     FROM offers

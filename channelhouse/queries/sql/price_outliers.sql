@@ -1,5 +1,5 @@
 WITH
--- uses: offers
+-- uses: _offers
 SELECT channel_name, message_id, line_number, product_name, price,
     median(price) OVER product AS median_price,
     price / median_price AS price_ratio

@@ -1,5 +1,5 @@
 WITH
--- uses: mentions
+-- uses: _mentions
 , items AS (
     SELECT id, product_name, (SELECT count(DISTINCT id) FROM mentions) AS n,
         count(*) OVER (PARTITION BY product_name) AS spread

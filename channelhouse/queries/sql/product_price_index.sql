@@ -1,5 +1,5 @@
 WITH
--- uses: offers
+-- uses: _offers
 SELECT product_name, date_trunc('month', post_day)::DATE AS month_start,
     count(*) AS offers,
     count(DISTINCT channel_name) AS channels,

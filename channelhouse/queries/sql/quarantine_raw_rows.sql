@@ -1,5 +1,5 @@
 WITH
--- uses: counted
+-- uses: _counted
 , judged AS (
     SELECT id,
         unnest([

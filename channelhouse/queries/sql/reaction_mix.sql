@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 , results AS (
     SELECT id, channel_name, result ->> '$.emoticon' AS emoticon,
         TRY_CAST(regexp_extract((result -> '$.count')::VARCHAR, '^[0-9]+$') AS BIGINT) AS n

@@ -1,5 +1,5 @@
 WITH
--- uses: lake
+-- uses: _lake
 SELECT channel_name,
     count(*) AS raw_rows,
     count(message_id) AS fact_rows,

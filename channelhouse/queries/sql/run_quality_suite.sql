@@ -1,5 +1,5 @@
 WITH
--- uses: star
+-- uses: _star
 , checks (check_name, table_name, column_name, failures) AS (
     SELECT 'not_null', 'raw_messages', name, value FROM (UNPIVOT (
         SELECT count(*) - count(COLUMNS(['message_id', 'channel_name', 'message_date']))

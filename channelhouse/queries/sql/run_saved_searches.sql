@@ -1,5 +1,5 @@
 WITH
--- uses: matches
+-- uses: _matches
 SELECT search_id,
     (row_number() OVER (
         PARTITION BY search_id

@@ -1,5 +1,5 @@
 WITH RECURSIVE
--- uses: posts
+-- uses: _posts
 , uses AS (
     SELECT channel_name, handle
     FROM (

@@ -1,16 +1,8 @@
 WITH
--- uses: fetched
-, scraped AS (
-    SELECT * FROM fetched
-    QUALIFY dense_rank() OVER (PARTITION BY channel_name, run_at ORDER BY message_id DESC) <= 500
-)
+-- uses: _photos
 SELECT channel_name, message_id,
     photo IS NOT NULL AS is_stored,
     CASE WHEN photo IS NOT NULL THEN photo_path END AS image_path,
     octet_length(photo) AS size_bytes,
     sha256(photo) AS sha256
-FROM scraped
-WHERE has_image
-QUALIFY row_number() OVER (
-    PARTITION BY channel_name, message_id ORDER BY photo IS NULL, run_at DESC, photo DESC
-) = 1
+FROM photos

@@ -1,4 +1,4 @@
 WITH
--- uses: posts
+-- uses: _posts
 SELECT channel_name, message_id, message_date, message_text, has_image, views, forwards, scraped_at
 FROM posts

@@ -1,5 +1,5 @@
 WITH
--- uses: events
+-- uses: _events
 , paused AS (
     SELECT *,
         epoch_us(message_date) - lag(epoch_us(message_date)) OVER channel > 1.8e9 AS starts_burst

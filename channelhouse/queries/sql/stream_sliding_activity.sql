@@ -1,5 +1,5 @@
 WITH
--- uses: events
+-- uses: _events
 , windowed AS (
     SELECT channel_name, (floor(epoch(message_date) / 21600) - unnest(range(4))) * 21600 AS start
     FROM post_events

@@ -1,5 +1,5 @@
 WITH
--- uses: posts
+-- uses: _posts
 SELECT channel_name,
     (row_number() OVER (PARTITION BY channel_name ORDER BY views DESC, message_id DESC))::INTEGER
         AS place,

@@ -1,5 +1,5 @@
 WITH
--- uses: mentions
+-- uses: _mentions
 SELECT product_name,
     (rank() OVER (ORDER BY count(id) DESC))::INTEGER AS product_rank,
     count(id) AS posts,

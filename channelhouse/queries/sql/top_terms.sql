@@ -1,5 +1,5 @@
 WITH
--- uses: words
+-- uses: _words
 SELECT channel_type,
     (row_number() OVER (PARTITION BY channel_type ORDER BY count(DISTINCT id) DESC, word))::INTEGER
         AS place,

@@ -1,5 +1,5 @@
 WITH
--- uses: mentions
+-- uses: _mentions
 , weekly AS (
     SELECT product_name, date_trunc('week', post_day)::DATE AS week_start,
         count(*) AS posts, count(DISTINCT channel_name) AS channels

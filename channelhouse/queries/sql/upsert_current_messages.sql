@@ -1,5 +1,5 @@
 WITH
--- uses: lake
+-- uses: _lake
 , versions AS (
     SELECT *, true AS is_stored FROM raw_messages
     UNION ALL BY NAME

@@ -1,5 +1,5 @@
 WITH
--- uses: counted
+-- uses: _counted
 , scrapes AS (
     SELECT * FROM counted
     WHERE channel_name IS NOT NULL AND message_id IS NOT NULL AND scraped_at IS NOT NULL

@@ -1,5 +1,5 @@
 WITH
--- uses: categorized
+-- uses: _categorized
 SELECT channel_name,
     count(*) AS posts,
     count(*) FILTER (has_image) AS photo_posts,

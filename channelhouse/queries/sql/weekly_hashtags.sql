@@ -1,6 +1,6 @@
 -- units has an element per UTF-16 unit: the character, or '' for the second half of a wide one.
 WITH
--- uses: posts
+-- uses: _posts
 , marks AS (
     SELECT id, channel_name, post_day,
         TRY_CAST(entity ->> '$.offset' AS BIGINT) AS start,

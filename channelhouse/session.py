@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Small tables are then read by several cores, and small files are packed more to a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # Together these let later steps and micro-batches reuse code that has been compiled already.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -186,7 +186,9 @@ def write_message_lake(records: DataFrame, root: str) -> None:
         F.collect_list(F.struct("message_id", _record_text(records))).alias("records")
     )
     lines = F.array_join(F.sort_array("records", asc=False).text, ",\n  ")
-    file_name = F.concat(F.url_encode("channel_name"), F.lit(LAKE_SUFFIX))
+    file_name = F.concat("channel_name", F.lit(LAKE_SUFFIX))
+    for character, escape in {"%": "%25", "/": "%2F"}.items():
+        file_name = F.replace(file_name, F.lit(character), F.lit(escape))
     files = scrapes.select(
         F.concat_ws("/", F.col("scrape_date").cast("string"), file_name).alias("path"),
         F.concat(F.lit("[\n  "), lines, F.lit("\n]\n")).alias("content"),

@@ -14,7 +14,7 @@ from channelhouse.operators.frames import collect_at_most, union_batches
 from channelhouse.operators.graphs import connected_components, page_rank, trace_roots
 from channelhouse.operators.neighbors import nearest_neighbors
 from channelhouse.operators.ranking import top_per_group, top_with_total
-from channelhouse.operators.sequences import OrderedGroups, exact_medians
+from channelhouse.operators.sequences import OrderedGroups, by_group_size, exact_medians
 from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
 from tests.support.brute_force import solve_page_rank
@@ -91,10 +91,19 @@ def test_running_totals(skewed, sliced):
     assert bag_of(totaled, "turn", "running_total", "group_total") == expected
 
 
-def test_slices_keep_a_hot_group_out_of_a_single_task(skewed):
-    ordered = OrderedGroups.suited_to(skewed, ["key"], ["turn"])
-    totaled = ordered.with_running_total(skewed, F.lit(1)).where(F.col("running_total") > 0)
-    assert largest_task_share(totaled.where(F.col("group_total") == KEYS.count("hot"))) < 0.8
+@pytest.mark.parametrize("max_hot_keys", [512, 1])
+def test_hot_groups_are_kept_out_of_a_single_task(skewed, monkeypatch, max_hot_keys):
+    for module in ("skew", "sequences"):
+        monkeypatch.setattr(f"channelhouse.operators.{module}.MAX_HOT_KEYS", max_hot_keys)
+
+    def number(rows, ordered):
+        return ordered.with_running_total(rows, F.lit(1))
+
+    numbered = by_group_size(skewed, ["key"], ["turn"], number)
+    assert bag_of(numbered, "turn", "running_total") == Counter(
+        (turn, place) for _, rows in groups() for place, (turn, _) in enumerate(rows, 1)
+    )
+    assert largest_task_share(numbered.where(F.col("group_total") == KEYS.count("hot"))) < 0.8
 
 
 def test_exact_medians(skewed):

@@ -5,7 +5,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from datetime import UTC, datetime
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -103,9 +102,7 @@ def _input(options: Namespace, table: str) -> DataFrame:
 def _detector(options: Namespace) -> Detector:
     if options.model is None:
         return template_detector(_input(options, "detector_classes"))
-    model_path, classes_path = options.model
-    names = Path(classes_path).read_text(encoding="utf-8").splitlines()
-    return onnx_detector(open_session(options), model_path, dict(enumerate(names)))
+    return onnx_detector(open_session(options), *options.model)
 
 
 def _watch(options: Namespace) -> None:

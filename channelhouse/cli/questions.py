@@ -19,7 +19,7 @@ from channelhouse.sources.warehouse import Snapshot
 # A longer result is not printed, but has to be written to a folder by the executors.
 MAX_PRINTED_ROWS = 10_000
 
-_PARAMETER_TYPES = {str: str, int: int, bool: json.loads, datetime: datetime.fromisoformat}
+_PARSERS = {str: str, int: int, bool: json.loads, datetime: datetime.fromisoformat}
 
 
 def add_commands(commands) -> None:
@@ -92,16 +92,13 @@ def _list_queries(_: Namespace) -> None:
 
 def _run_query(options: Namespace) -> None:
     query = QUERIES[options.name]
-    parsers = {
-        parameter.name: _PARAMETER_TYPES[parameter.annotation]
-        for parameter in list(inspect.signature(query).parameters.values())[2:]
-        if parameter.annotation in _PARAMETER_TYPES
-    }
-    parameters = {}
-    for name, _, value in (given.partition("=") for given in options.parameters):
-        if name not in parsers:
-            raise SystemExit(f"{options.name} takes {', '.join(parsers) or 'no parameters'}")
-        parameters[name] = parsers[name](value)
+    declared = list(inspect.signature(query).parameters.values())[2:]
+    types = {each.name: each.annotation for each in declared if each.annotation in _PARSERS}
+    required = {each.name for each in declared if each.default is each.empty}
+    given = dict(text.partition("=")[::2] for text in options.parameters)
+    if not required <= given.keys() <= types.keys():
+        raise SystemExit(f"{options.name} takes {', '.join(types) or 'no parameters'}")
+    parameters = {name: _PARSERS[types[name]](value) for name, value in given.items()}
     _emit(query(open_session(options), options.tables, **parameters), options.output)
 
 

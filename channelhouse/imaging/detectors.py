@@ -21,8 +21,8 @@ Boxes = list[tuple[int, float]]
 class Detector(Protocol):
     """A small description of a model that is sent to every task, where the model is loaded.
 
-    The model gets each file's bytes. If the detector has a true ``wants_pixels`` attribute, jobs
-    over an image store let Spark decode the files first.
+    The model gets each file's bytes. If the detector has a true ``wants_pixels`` attribute, Spark
+    decodes JPEG photos for it first.
     """
 
     class_names: Mapping[int, str]

@@ -55,15 +55,23 @@ class OnnxDetector:
 
 
 def onnx_detector(
-    spark: SparkSession, model_path: str, class_names: Mapping[int, str], **settings
+    spark: SparkSession, model_path: str, classes_path: str, **settings
 ) -> OnnxDetector:
-    """Read a model file and share it with the executors; ``settings`` go to ``OnnxDetector``."""
-    file = spark.read.format("binaryFile").load(model_path)
+    """Share a model file with the executors; ``settings`` go to ``OnnxDetector``.
+
+    The file at ``classes_path`` names the model's classes in order, one per line.
+    """
+    names = _read_model_file(spark, classes_path).decode().splitlines()
+    model = spark.sparkContext.broadcast(_read_model_file(spark, model_path))
+    return OnnxDetector(dict(enumerate(names)), model, **settings)
+
+
+def _read_model_file(spark: SparkSession, path: str) -> bytes:
+    file = spark.read.format("binaryFile").load(path)
     found = file.where(file.length <= MAX_MODEL_BYTES).select("content").first()
     if found is None:
-        raise ValueError(f"{model_path} is empty or larger than {MAX_MODEL_BYTES} bytes")
-    model = spark.sparkContext.broadcast(bytes(found.content))
-    return OnnxDetector(class_names, model, **settings)
+        raise ValueError(f"{path} is empty or larger than {MAX_MODEL_BYTES} bytes")
+    return bytes(found.content)
 
 
 def fit_to_input(

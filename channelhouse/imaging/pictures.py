@@ -14,6 +14,8 @@ TILE_PIXELS = TILE_SIDE * TILE_SIDE
 # The header of a grey PGM thumbnail: format, width and height, and the largest grey value.
 PGM_HEADER = r"\AP5\n([0-9]{1,9}) ([0-9]{1,9})\n255\n"
 _LONGEST_HEADER = 27
+# The bytes that every JPEG file starts with.
+JPEG_MARKER = b"\xff\xd8"
 
 # The bytes of a file, or its pixels as Spark's image source decodes them.
 Content = bytes | Mapping
@@ -32,10 +34,10 @@ def decode_pgm(content: bytes) -> np.ndarray:
 
 
 def decode_rgb(content: Content) -> np.ndarray:
-    """Height-by-width-by-3 colors. Of files, PGM is read here and other formats by Pillow."""
+    """Height-by-width-by-3 colors. The bytes of a JPEG photo need Pillow."""
     if isinstance(content, Mapping):
         return _unpack_decoded(content)
-    if not content or content.startswith(b"P5"):
+    if not content.startswith(JPEG_MARKER):
         return np.repeat(decode_pgm(content)[:, :, None], 3, axis=2)
     from PIL import Image
 
@@ -66,3 +68,7 @@ def pgm_size(content: Column) -> Column:
     width, height = width.try_cast("int"), height.try_cast("int")
     is_complete = F.length(content) == F.length(header) + width.cast("long") * height
     return F.when(is_complete, F.struct(width.alias("width"), height.alias("height")))
+
+
+def is_jpeg(content: Column) -> Column:
+    return F.substring(content, 1, len(JPEG_MARKER)).eqNullSafe(JPEG_MARKER)

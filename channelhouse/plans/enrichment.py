@@ -16,7 +16,7 @@ from channelhouse.imaging.detectors import Detector
 from channelhouse.operators.frames import cached
 from channelhouse.schemas import MAX_NAME_LENGTH
 from channelhouse.scratch import materialize
-from channelhouse.sources.image_store import list_images, read_decoded_images, read_images
+from channelhouse.sources.image_store import list_images, read_images
 from channelhouse.sources.warehouse import Transaction
 
 
@@ -37,12 +37,9 @@ def enrich_store(
 ) -> Enrichment:
     """Score the images of a store. With ``only_new``, those already scored are passed over."""
     spark = transaction.spark
-    if getattr(detector, "wants_pixels", False):
-        images = read_decoded_images(spark, store_root)
-        return enrich_images(transaction, images, detector, as_of, rule, only_new)
     paths = list_images(spark, store_root)
     if only_new:
-        paths = unscored(paths, transaction.read("image_detections"))
+        paths = materialize(unscored(paths, transaction.read("image_detections")))
     return enrich_images(transaction, read_images(spark, store_root, paths), detector, as_of, rule)
 
 

@@ -1,10 +1,8 @@
 """Landing an export of scraped messages in the lake and the image store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from channelhouse.models.scrapes import SCRAPE_LIMIT, lake_records, photos_to_store
-from channelhouse.operators.frames import cached
 from channelhouse.sources.image_store import write_media
 from channelhouse.sources.lake import write_message_lake
 from channelhouse.sources.warehouse import Transaction
@@ -18,10 +16,8 @@ def land_messages(
     limit: int = SCRAPE_LIMIT,
 ) -> DataFrame:
     """Write the lake files of an export; log and return the records written per day and channel."""
-    with cached(lake_records(exported, tracked, limit)) as records:
-        write_message_lake(records, lake_root)
-        files = records.groupBy("scrape_date", "channel_name")
-        return transaction.append("landing_log", files.agg(F.count("*").alias("n_records")))
+    written = write_message_lake(lake_records(exported, tracked, limit), lake_root)
+    return transaction.append("landing_log", written)
 
 
 def store_photos(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from channelhouse.analytics import audits, photos
 from channelhouse.functions.payload import COUNTERS
 from channelhouse.imaging.detectors import Detector
+from channelhouse.imaging.neural import onnx_detector
 from channelhouse.plans import enrichment
 from channelhouse.queries.workspace import RUN_TIME, Workspace, load_posts
 from channelhouse.sources.datasets import load_table
@@ -49,6 +50,19 @@ def enrich_new_images(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     )
 
 
+def detect_objects_pretrained(
+    spark: SparkSession, data_dir: str, model: str, classes: str, enlarge: bool = True
+) -> DataFrame:
+    """Run your own pretrained ONNX network over all photos and thumbnails; one row per box.
+
+    ``model`` is the network's file and ``classes`` a file of its class names, one per line.
+    """
+    work = Workspace(spark, data_dir)
+    detector = onnx_detector(spark, model, classes, enlarge=enlarge)
+    added = work.run(enrichment.enrich_images, only_images(work.files("image_files")), detector)
+    return added.detections.drop("id", "created_at")
+
+
 def image_store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored image with the post it belongs to, its size and whether it can be read."""
     return audits.image_store_inventory(load_table(spark, data_dir, "image_files"))

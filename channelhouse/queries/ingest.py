@@ -9,7 +9,7 @@ from channelhouse.plans import landing, loading, upkeep
 from channelhouse.queries.workspace import Workspace
 from channelhouse.schemas import POST_KEY
 from channelhouse.sources import lake
-from channelhouse.sources.datasets import load_table
+from channelhouse.sources.datasets import load_packed_files
 from channelhouse.sources.image_store import read_images
 
 
@@ -54,7 +54,7 @@ def load_message_lake(spark: SparkSession, data_dir: str, strict: bool = False)
 def load_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the lake's posts that the raw table lacks; the rows that were added."""
     work = Workspace(spark, data_dir, "raw_messages")
-    work.run(loading.load_files, work.table("lake_files"), only_new=True)
+    work.run(loading.load_files, work.files("lake_files"), only_new=True)
     return work.warehouse.snapshot().read_last_write("raw_messages").drop("raw_data", "file_path")
 
 
@@ -62,19 +62,19 @@ def upsert_current_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's scrapes into a table of each post's current text and views; that table."""
     work = Workspace(spark, data_dir, "raw_messages")
     work.run(upkeep.rebuild_current_messages)
-    scraped = lake.to_raw_rows(lake.parse_lake_files(work.table("lake_files")))
+    scraped = lake.to_raw_rows(lake.parse_lake_files(work.files("lake_files")))
     return work.run(upkeep.merge_current_messages, scraped)
 
 
 def lake_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lake file, whether it would load and how many records it brings."""
-    return audits.lake_load_audit(load_table(spark, data_dir, "lake_files"))
+    return audits.lake_load_audit(load_packed_files(spark, data_dir, "lake_files"))
 
 
 def compact_message_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake as JSON Lines by day; what the new lake holds per day and channel."""
     work = Workspace(spark, data_dir)
-    work.run(upkeep.compact_lake, work.table("lake_files"), work.lake_root)
+    work.run(upkeep.compact_lake, work.files("lake_files"), work.lake_root)
     return (
         lake.read_message_lake(spark, work.lake_root, layout="lines")
         .groupBy("scrape_day", "channel_name")

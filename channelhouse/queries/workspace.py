@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from channelhouse.imaging.detectors import Detector, template_detector
 from channelhouse.models.staging import latest_posts
 from channelhouse.scratch import scratch_folder
-from channelhouse.sources.datasets import load_table, stream_table, table_paths
+from channelhouse.sources.datasets import load_packed_files, load_table, stream_table, table_paths
 from channelhouse.sources.files import write_files
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming.runtime import WarehouseSink, stream_session
@@ -48,6 +48,9 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.data_dir, name)
 
+    def files(self, name: str) -> DataFrame:
+        return load_packed_files(self.spark, self.data_dir, name)
+
     def stream(self, name: str) -> DataFrame:
         return stream_table(self._stream_session, self.data_dir, name)
 
@@ -60,13 +63,13 @@ class Workspace:
 
     def restore_lake(self, subfolder: str = "") -> str:
         """Lay ``lake_files`` out as files and return the lake's root."""
-        files = self.table("lake_files").select("file_path", "content")
+        files = self.files("lake_files").select("file_path", "content")
         write_files(files, f"{self.lake_root}/{subfolder}", "file_path")
         return self.lake_root
 
     def restore_images(self) -> str:
         """Lay ``image_files`` out as files and return the store's root."""
-        files = self.table("image_files").select("image_path", "content")
+        files = self.files("image_files").select("image_path", "content")
         write_files(files, self.store_root, "image_path")
         return self.store_root
 

@@ -3,6 +3,7 @@
 The library itself runs on any session: no result depends on the session's time zone or ANSI mode.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,11 @@ def build_session(
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for work whose weight Spark cannot see, such as opening listed files."""
+    """The number of tasks for work whose amount is not known."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to stay within ``per_task`` and, if there is that much work, use every core."""
+    return max(1, min(amount, spark.sparkContext.defaultParallelism), math.ceil(amount / per_task))

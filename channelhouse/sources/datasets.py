@@ -6,10 +6,12 @@ That folder may also be the root of a warehouse, whose tables then take the plac
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.schemas import INPUT_TABLES
+from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.warehouse import Warehouse
 
 # By default Spark's file source ignores a file whose time is a week behind the newest one's.
 ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -21,6 +23,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
+def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``lake_files`` or ``image_files``, for a job that does much work on each file's content.
+
+    A table too small for Spark to split among all cores is dealt out to them by path.
+    """
+    files = load_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _SMALLEST_SPLIT_BYTES
+    return files.repartition(cores, files.columns[0]) if is_small else files
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """The files that arrive in ``<name>.parquet``; ``options`` go to Spark's file source."""
     # The file source takes a folder or a pattern; as a pattern, the path may be a file too.

@@ -11,24 +11,27 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain, islice
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from channelhouse.operators.frames import union_batches
 from channelhouse.scratch import materialize
-from channelhouse.session import parallelism
+from channelhouse.session import tasks_for
 from channelhouse.sources.filesystem import Folder
 
-# File contents are handed to Spark in batches of about this many bytes.
+# A task reads about this many bytes, each file counting for some more, as it has to be opened.
+_TASK_BYTES = 128 * 1024 * 1024
+_OPENING_BYTES = 16 * 1024
+_TASK_FOLDERS = 1_000
+# What a task finds is handed to Spark in batches of about this size.
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_ENTRIES = 10_000
-# Below this many branchings, a task walks a whole subtree by itself.
-_BRANCHINGS = 2
 _CONCURRENT_REQUESTS = 16
 _ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 
@@ -48,32 +51,35 @@ def is_hidden_from_spark() -> Column:
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """``(path, size_bytes)`` of the files at any depth below ``root`` that end in ``suffix``.
 
-    Wherever the top of the tree branches, the branches are dealt out to the executors anew. A
-    missing folder holds no files.
+    The tree is listed level by level, and wherever it branches, the branches are dealt out to the
+    executors anew. The result is stored, so it stays the same while files keep arriving. A missing
+    folder holds no files.
     """
     root = Folder(spark, root).uri
-    schema = "path string, size_bytes bigint, is_folder boolean"
 
-    def open_folders(batches: Batches, stop_at_branching: bool) -> Batches:
+    def open_folders(batches: Batches) -> Batches:
         store, base = _open(root)
-        for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
-            folders = batch.filter(batch["is_folder"])["path"].to_pylist()
-            walks = (_walk(store, base, folder, stop_at_branching) for folder in folders)
-            found = chain.from_iterable(walks)
-            while entries := list(islice(found, _BATCH_ENTRIES)):
-                yield pa.record_batch(list(zip(*entries)), _ENTRY)
-
-    entries = spark.sql("SELECT '' AS path, 0L AS size_bytes, true AS is_folder")
-    for _ in range(_BRANCHINGS):
-        entries = entries.mapInArrow(partial(open_folders, stop_at_branching=True), schema)
-        entries = entries.repartition(parallelism(spark), "path")
-    entries = entries.mapInArrow(partial(open_folders, stop_at_branching=False), schema)
-    return entries.where(~F.col("is_folder") & F.col("path").endswith(suffix)).drop("is_folder")
+        folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+        found = (entry for folder in folders for entry in _descend(store, base, folder, suffix))
+        while entries := list(islice(found, _BATCH_ENTRIES)):
+            yield pa.record_batch(list(zip(*entries)), _ENTRY)
+
+    folders, levels = spark.sql("SELECT '' AS path"), []
+    while True:
+        entries = materialize(folders.mapInArrow(open_folders, from_arrow_schema(_ENTRY)))
+        levels.append(entries)
+        folders = entries.where("is_folder")
+        n_folders = folders.count()
+        if not n_folders:
+            return union_batches(*levels).where("not is_folder").drop("is_folder")
+        folders = folders.repartition(tasks_for(spark, n_folders, _TASK_FOLDERS), "path")
 
 
 def read_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
-    """Add each file's ``content``; it is null for a null path and for a file that is gone."""
+    """Replace ``size_bytes`` in a stored listing by each file's ``content``.
+
+    The content is null for a null path and for a file that is gone.
+    """
     spark = files.sparkSession
     root = Folder(spark, root).uri
 
@@ -89,23 +95,21 @@ def read_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
                     yield done.append_column("content", pa.array(contents, pa.binary()))
                     start, contents, size = start + len(contents), [], 0
 
-    schema = StructType(list(files.schema)).add("content", "binary")
-    return files.repartition(parallelism(spark), *files.columns).mapInArrow(read, schema)
-
+    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
+    names = files.drop("size_bytes")
+    dealt = names.repartition(tasks_for(spark, work, _TASK_BYTES), *names.columns)
+    return dealt.mapInArrow(read, StructType(list(names.schema)).add("content", "binary"))
 
-def write_files(files: DataFrame, root: str, path: str = "path") -> None:
-    """Write each row's ``content`` to its path, replacing a file of that name; any error fails."""
-    _writing(files, root, path, keep_going=False).write.format("noop").mode("append").save()
 
+def write_files(
+    files: DataFrame, root: str, path: str = "path", keep_going: bool = False
+) -> DataFrame:
+    """Write each row's ``content`` to its path, replacing a file of that name.
 
-def try_write_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
-    """Like ``write_files``, but go on past failures: the rows, with ``error`` for ``content``."""
-    return materialize(_writing(files, root, path, keep_going=True))
-
-
-def _writing(files: DataFrame, root: str, path: str, keep_going: bool) -> DataFrame:
-    spark = files.sparkSession
-    root = Folder(spark, root).uri
+    Returns the rows without their content. A file that cannot be written fails the job, or with
+    ``keep_going`` gets an ``error``.
+    """
+    root = Folder(files.sparkSession, root).uri
 
     def write(batches: Batches) -> Batches:
         store, base = _open(root)
@@ -126,7 +130,8 @@ def _writing(files: DataFrame, root: str, path: str, keep_going: bool) -> DataFr
             yield batch.drop_columns("content").append_column("error", errors)
 
     schema = StructType(list(files.drop("content").schema)).add("error", "string")
-    return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, schema)
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    return materialize(as_bytes.mapInArrow(write, schema))
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
@@ -147,16 +152,16 @@ def _each(store: fs.FileSystem, request: Callable, files: Iterable) -> Iterator:
             yield from pool.map(request, some)
 
 
-def _walk(
-    store: fs.FileSystem, base: str, folder: str, stop_at_branching: bool
+def _descend(
+    store: fs.FileSystem, base: str, folder: str, suffix: str
 ) -> Iterator[tuple[str, int, bool]]:
-    """The files in a folder and below, then any folders left unvisited."""
+    """The files in and below a folder until the tree branches, and then the branches."""
     waiting = [folder]
-    while waiting and not (stop_at_branching and len(waiting) > 1):
+    while len(waiting) == 1:
         selector = fs.FileSelector(f"{base}/{waiting.pop()}".rstrip("/"), allow_not_found=True)
         for entry in store.get_file_info(selector):
             name = entry.path[len(base) + 1 :]
-            if entry.is_file:
+            if entry.is_file and name.endswith(suffix):
                 yield name, entry.size, False
             elif entry.type == fs.FileType.Directory:
                 waiting.append(name)

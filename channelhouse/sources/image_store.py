@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.functions.images import IMAGE_SUFFIX, photo_path
-from channelhouse.operators.frames import union_batches
-from channelhouse.session import parallelism
-from channelhouse.sources.files import (
-    is_hidden_from_spark,
-    list_files,
-    read_files,
-    relative_path,
-    try_write_files,
-)
-from channelhouse.sources.filesystem import Folder
+from channelhouse.sources.files import list_files, read_files, write_files
 
 
 def only_images(files: DataFrame) -> DataFrame:
@@ -22,48 +13,28 @@ def only_images(files: DataFrame) -> DataFrame:
 
 
 def list_images(spark: SparkSession, root: str) -> DataFrame:
-    """The ``image_path`` of every image at any depth; a missing store has none."""
-    return list_files(spark, root, IMAGE_SUFFIX).select(F.col("path").alias("image_path"))
+    """``(image_path, size_bytes)`` of every image at any depth; a missing store has none."""
+    return list_files(spark, root, IMAGE_SUFFIX).withColumnRenamed("path", "image_path")
 
 
-def read_images(spark: SparkSession, root: str, paths: DataFrame | None = None) -> DataFrame:
-    """``(image_path, content)`` of every image, empty files included, or of just ``paths``."""
-    return read_files(list_images(spark, root) if paths is None else paths, root, "image_path")
-
-
-def read_decoded_images(spark: SparkSession, root: str) -> DataFrame:
-    """Like ``read_images``, but with ``content`` decoded to pixels by Spark's image source.
-
-    This reads real JPEG files without an imaging library on the executors, at the price of holding
-    the list of files in one process. The source cannot see empty files and hidden names, so their
-    content is null and they end up listed as failed.
-    """
-    folder = Folder(spark, root)
-    reader = spark.read.format("image").options(
-        recursiveFileLookup="true", pathGlobFilter=f"*{IMAGE_SUFFIX}"
-    )
-    decoded = reader.load([folder.uri] if folder.exists() else []).coalesce(parallelism(spark))
-    origin = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-    path = relative_path(F.regexp_replace(origin, r"\Afile:/+", "file:/"), folder.uri)
-    unseen = list_files(spark, root, IMAGE_SUFFIX).where(is_hidden_from_spark())
-    return union_batches(
-        decoded.select(path.alias("image_path"), F.col("image").alias("content")),
-        unseen.select(F.col("path").alias("image_path")),
-    )
+def read_images(spark: SparkSession, root: str, listed: DataFrame | None = None) -> DataFrame:
+    """``(image_path, content)`` of every image, empty files included, or of those ``listed``."""
+    return read_files(list_images(spark, root) if listed is None else listed, root, "image_path")
 
 
 def write_media(photos: DataFrame, root: str) -> DataFrame:
     """Store ``(channel_name, message_id, content)`` photos, going on past those that fail.
 
-    Returns the posts with ``is_stored``, the ``image_path`` if stored and the ``error`` if not.
+    Returns the posts with ``is_stored``, and ``image_path`` and ``size_bytes`` or else ``error``.
     Null content, a failed download, leaves an earlier file alone.
     """
-    named = photos.withColumn("image_path", photo_path("channel_name", F.col("message_id")))
+    path = photo_path("channel_name", F.col("message_id"))
+    named = photos.withColumns({"image_path": path, "size_bytes": F.length("content").cast("long")})
     is_stored = F.col("error").isNull()
-    return try_write_files(named, root, "image_path").select(
+    return write_files(named, root, "image_path", keep_going=True).select(
         "channel_name",
         "message_id",
         is_stored.alias("is_stored"),
-        F.when(is_stored, F.col("image_path")).alias("image_path"),
+        *[F.when(is_stored, F.col(name)).alias(name) for name in ("image_path", "size_bytes")],
         "error",
     )

@@ -50,7 +50,7 @@ _LINE = f"""
 
 def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, content)`` of every JSON file at any depth; a missing lake has none."""
-    files = list_files(spark, root, LAKE_SUFFIX).select(F.col("path").alias("file_path"))
+    files = list_files(spark, root, LAKE_SUFFIX).withColumnRenamed("path", "file_path")
     return read_files(files, root, "file_path")
 
 
@@ -176,11 +176,11 @@ def _record_text(rows: DataFrame, *further_keys: str) -> Column:
     return with_nested_json(fields, PAYLOAD_KEY, one_line).alias("text")
 
 
-def write_message_lake(records: DataFrame, root: str) -> None:
+def write_message_lake(records: DataFrame, root: str) -> DataFrame:
     """Land raw rows that have a ``scrape_date`` as one file per day and channel, newest first.
 
     A file holds one scrape, which the scrape limit keeps small. It replaces the file of the same
-    day and channel and no other.
+    day and channel and no other. Returns ``n_records`` per day and channel.
     """
     scrapes = records.groupBy("scrape_date", "channel_name").agg(
         F.collect_list(F.struct("message_id", _record_text(records))).alias("records")
@@ -190,10 +190,13 @@ def write_message_lake(records: DataFrame, root: str) -> None:
     for character, escape in {"%": "%25", "/": "%2F"}.items():
         file_name = F.replace(file_name, F.lit(character), F.lit(escape))
     files = scrapes.select(
+        "scrape_date",
+        "channel_name",
+        F.size("records").cast("long").alias("n_records"),
         F.concat_ws("/", F.col("scrape_date").cast("string"), file_name).alias("path"),
         F.concat(F.lit("[\n  "), lines, F.lit("\n]\n")).alias("content"),
     )
-    write_files(files, root)
+    return write_files(files, root).drop("path", "error")
 
 
 def write_compacted_lake(rows: DataFrame, root: str) -> None:

@@ -158,7 +158,7 @@ class Warehouse:
             manifest["tables"].update(transaction.changes)
             if job is not None:
                 manifest["progress"][job] = step
-            self._manifests.publish_text(_file_name(manifest["version"]), json.dumps(manifest))
+            self._manifests.publish(_file_name(manifest["version"]), json.dumps(manifest).encode())
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes, for removal once no job is running."""

@@ -95,5 +95,5 @@ def _overlooked(root: str, suffix: str, handled: DataFrame) -> DataFrame | None:
     """The unhandled files that Spark's file source skips: empty ones and hidden names."""
     skipped = list_files(handled.sparkSession, root, suffix).where(is_hidden_from_spark())
     known = handled.toDF("path").distinct()
-    paths = materialize(skipped.select("path").join(known, "path", "left_anti"))
+    paths = materialize(skipped.join(known, "path", "left_anti"))
     return None if paths.isEmpty() else read_files(paths, root)

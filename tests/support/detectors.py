@@ -5,6 +5,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from channelhouse.imaging.pictures import decode_rgb
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -20,3 +22,12 @@ class ScriptedDetector:
 class UnloadableDetector(ScriptedDetector):
     def load(self):
         raise OSError("the weights are missing")
+
+
+class BrightnessDetector(ScriptedDetector):
+    """Sees a person in every picture, with the picture's brightness as its confidence."""
+
+    wants_pixels = True
+
+    def load(self):
+        return lambda content: [(0, decode_rgb(content).mean() / 255)]

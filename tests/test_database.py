@@ -36,9 +36,9 @@ def test_a_table_comes_back_exactly_whole_or_in_parallel_ranges(spark, raw, data
 
 
 def test_publishing_twice_leaves_the_same_totals(spark, database):
-    expected = {("shop", 2, 4, utc(LAST_SCRAPE)): 1, ("shop ", 1, 0, None): 1, (None, 1, 5, None): 1}
+    totals = [("shop", 2, 4, utc(LAST_SCRAPE)), ("shop ", 1, 0, None), (None, 1, 5, None)]
     for _ in range(2):
-        assert bag_of(publish_channel_totals(spark, database)) == expected
+        assert bag_of(publish_channel_totals(spark, database)) == dict.fromkeys(totals, 1)
 
 
 def test_an_imported_table_keeps_its_ids(raw, database, warehouse, commit):
@@ -49,7 +49,7 @@ def test_an_imported_table_keeps_its_ids(raw, database, warehouse, commit):
 def test_the_connection_comes_from_the_settings_and_is_never_printed(spark, settings):
     assert Database.from_settings(spark) is None
     # The address and the password are made up for the test.
-    given = {"url": "jdbc:postgresql://db.example/posts", "password": "sesame", "numPartitions": "3"}
+    given = {"url": "jdbc:postgresql://db.example/x", "password": "sesame", "numPartitions": "3"}
     settings({SETTING_PREFIX + key: value for key, value in given.items()})
     database = Database.from_settings(spark)
     assert database == Database(given["url"], {"password": "sesame"}, 3)

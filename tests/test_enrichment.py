@@ -12,7 +12,8 @@ from channelhouse.imaging.detectors import TemplateDetector
 from channelhouse.imaging.neural import PADDING_GREY, fit_to_input, onnx_detector, select_boxes
 from channelhouse.imaging.pictures import decode_rgb
 from channelhouse.plans.enrichment import enrich_store
-from tests.support.detectors import ScriptedDetector, UnloadableDetector
+from tests.support.detectors import BrightnessDetector, ScriptedDetector, UnloadableDetector
+from tests.support.jpeg import jpeg
 from tests.support.rows import pgm, rows_of, utc, values_of, write_tree
 
 IMAGES = {
@@ -67,6 +68,15 @@ def test_a_missing_store_is_no_error(commit, tmp_path):
     assert added.detections.isEmpty() and added.failed.isEmpty()
 
 
+def test_spark_decodes_jpeg_photos_for_a_detector_that_wants_pixels(commit, tmp_path):
+    photo = jpeg(np.full((9, 20), 51))
+    files = {"_a b/1.jpg": photo, "shop/2.jpg": pgm([[204]]), "shop/cut.jpg": photo[:30]}
+    added = commit(enrich_store, write_tree(tmp_path / "photos", files), BrightnessDetector())
+    scores = dict(rows_of(added.detections, "image_path", "confidence_score"))
+    assert scores == pytest.approx({"_a b/1.jpg": 0.2, "shop/2.jpg": 0.8}, abs=0.01)
+    assert values_of(added.failed, "image_path") == ["shop/cut.jpg"]
+
+
 def test_templates_are_matched_on_whole_tiles_best_first():
     greys = {5: 0, 9: 200, 7: 200}
     detect = TemplateDetector({}, {n: [grey] * 64 for n, grey in greys.items()}).load()
@@ -102,7 +112,7 @@ def test_pixels_from_spark_and_from_a_thumbnail_come_out_as_rgb():
     assert decode_rgb(pgm([[9]])).tolist() == [[[9, 9, 9]]]
 
 
-def test_a_network_gets_the_model_file_and_a_picture_of_its_input_size(spark, tmp_path, monkeypatch):
+def test_a_network_gets_its_file_and_a_picture_of_its_input_size(spark, tmp_path, monkeypatch):
     class Session:
         def __init__(self, model, *_):
             assert model == b"weights"
@@ -116,6 +126,7 @@ def test_a_network_gets_the_model_file_and_a_picture_of_its_input_size(spark, tm
 
     runtime = SimpleNamespace(SessionOptions=SimpleNamespace, InferenceSession=Session)
     monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
-    (tmp_path / "model.onnx").write_bytes(b"weights")
-    detector = onnx_detector(spark, str(tmp_path / "model.onnx"), {0: "person", 1: "bottle"})
+    folder = write_tree(tmp_path, {"model.onnx": b"weights", "classes.txt": b"person\nbottle\n"})
+    detector = onnx_detector(spark, f"{folder}/model.onnx", f"{folder}/classes.txt")
+    assert detector.class_names == {0: "person", 1: "bottle"}
     assert detector.load()(pgm([[0, 255]])) == [(1, 0.5)]

@@ -72,7 +72,8 @@ def test_all_frequent_phrases_are_reported_and_no_rare_one(spark, data_dir):
     )
     total = exact.total()
     reported = rows_of(posts.approx_frequent_phrases(spark, data_dir))
-    assert {row[0] for row in reported} >= {p for p, count in exact.items() if count >= total / 1000}
+    frequent = {phrase for phrase, count in exact.items() if count >= total / 1000}
+    assert frequent <= {row[0] for row in reported}
     for phrase, occurrences, total_phrases in reported:
         assert total_phrases == total
         assert exact[phrase] >= total / 2000
@@ -90,6 +91,7 @@ def test_influence_is_the_page_rank_of_the_forwards(spark, data_dir):
 
     ranked = rows_of(posts.channel_influence(spark, data_dir))
     sent, received = (Counter(edge[end] for edge in weights.elements()) for end in (0, 1))
-    assert sorted(row[:3] for row in ranked) == [(c, received[c], sent[c]) for c in sorted(channels)]
+    forwards = [(channel, received[channel], sent[channel]) for channel in channels]
+    assert sorted(row[:3] for row in ranked) == sorted(forwards)
     expected = solve_page_rank(channels, weights) if channels else {}
     assert {row[0]: row[3] for row in ranked} == pytest.approx(expected, rel=1e-9)

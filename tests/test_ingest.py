@@ -67,7 +67,8 @@ def test_a_landed_record_keeps_nulls_iso_times_and_the_nested_payload(run_export
 
 def test_a_rerun_replaces_only_its_own_day_and_channel(spark, run_export, tmp_path):
     days = ["2025-03-30", "2025-03-31"]
-    run_export(land_messages, [fetched(name, day, 1) for name in ("shop", "clinic") for day in days])
+    first = [fetched(name, day, 1) for name in ("shop", "clinic") for day in days]
+    run_export(land_messages, first)
     rerun = [fetched("shop", "2025-03-31 18:00", 2), fetched("clinic", "2025-03-31 18:00", None)]
     run_export(land_messages, rerun)
     lake = read_message_lake(spark, str(tmp_path / "out"))
@@ -109,7 +110,8 @@ def test_an_absent_key_gets_a_default_but_an_explicit_null_does_not(warehouse, c
         record(3, has_image=True, raw='{"quoted": 1}'),
     ]
     commit(load_lake, write_tree(tmp_path / "lake", {"day/shop.json": records}))
-    assert sorted(rows_of(warehouse.read("raw_messages"), "message_id", "has_image", "raw_data")) == [
+    raw = warehouse.read("raw_messages")
+    assert sorted(rows_of(raw, "message_id", "has_image", "raw_data")) == [
         (1, False, "{}"),
         (2, None, "null"),
         (3, True, json.dumps('{"quoted": 1}')),

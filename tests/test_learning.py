@@ -55,7 +55,8 @@ def test_similar_channels_are_nearly_the_true_best(spark, data_dir):
 
 def test_channels_lie_nearest_to_the_mean_of_their_own_segment(spark, data_dir):
     vectors = product_vectors(data_dir)
-    channels, products, segments, distances = zip(*rows_of(learned.segment_channels(spark, data_dir)))
+    segmented = rows_of(learned.segment_channels(spark, data_dir))
+    channels, products, segments, distances = zip(*segmented)
     assert sorted(channels) == sorted(vectors)
     assert set(segments) <= set(range(12))
     points = np.array([vectors[channel] for channel in channels])
@@ -129,7 +130,8 @@ def test_forecasts_beat_silence_and_last_week(spark, data_dir, learnable):
 
 def test_held_out_posts_do_not_bear_on_predictions(spark, tmp_path):
     earlier = [
-        message("shop", n, f"2025-01-{n:02}", "x" * n, "2025-01-14", views=90 - n) for n in range(1, 9)
+        message("shop", n, f"2025-01-{n:02}", "x" * n, "2025-01-14", views=90 - n)
+        for n in range(1, 9)
     ]
 
     def predictions(later_posts, views):
@@ -184,7 +186,7 @@ def test_planted_themes_in_two_scripts_become_separate_topics(spark):
         for channel, vocabulary in themes.items()
         for n in range(100)
     ]
-    rows += [message("beauty", 200, "2025-01-05", "💊 500mg"), message("beauty", 201, None, "lotion")]
+    rows += [message("beauty", 200, "2025-01-05", "💊 5mg"), message("beauty", 201, None, "lotion")]
     posts = latest_posts(table(spark, "raw_messages", rows))
     shares = rows_of(message_topics(posts, topics=2, max_word_share=0.5))
     assert len(shares) == 2

@@ -27,7 +27,8 @@ ROWS = [(key, turn, random.Random(turn).randrange(20)) for turn, key in enumerat
 @pytest.fixture
 def skewed(spark, as_if_large):
     shuffled = random.Random(0).sample(ROWS, len(ROWS))
-    return spark.createDataFrame(shuffled, "key string, turn int, amount int").repartition(8, "turn")
+    rows = spark.createDataFrame(shuffled, "key string, turn int, amount int")
+    return rows.repartition(8, "turn")
 
 
 def groups():

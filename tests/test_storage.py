@@ -119,16 +119,17 @@ def test_files_of_any_name_size_and_depth_come_back_as_written(spark, tmp_path):
     root = tmp_path / "odd root%20"
     files.write_files(spark.createDataFrame([*tree.items()], "path string, content binary"), root)
     assert read_tree(root) == tree
-    read = files.read_files(files.list_files(spark, root, ".bin"), root)
-    expected = [(path, len(data), data) for path, data in tree.items() if path.endswith(".bin")]
-    assert sorted(rows_of(read)) == sorted(expected)
+    listed = files.list_files(spark, root, ".bin")
+    expected = sorted((path, data) for path, data in tree.items() if path.endswith(".bin"))
+    assert sorted(rows_of(listed)) == [(path, len(data)) for path, data in expected]
+    assert sorted(rows_of(files.read_files(listed, root))) == expected
 
 
 def test_a_file_that_cannot_be_written_is_reported_and_stops_no_other(spark, tmp_path):
     root = write_tree(tmp_path / "root", {"taken": b"a file, not a folder"})
     wanted = [("fine", b"1"), ("../outside", b"2"), ("taken/below", b"3"), ("no content", None)]
     rows = spark.createDataFrame(wanted, "path string, content binary")
-    outcomes = rows_of(files.try_write_files(rows, root))
+    outcomes = rows_of(files.write_files(rows, root, keep_going=True))
     assert [path for path, error in outcomes if error is None] == ["fine"]
     assert set(read_tree(tmp_path)) == {"root/taken", "root/fine"}
     with pytest.raises(PySparkException):

@@ -61,14 +61,14 @@ class CrashingWarehouse(Warehouse):
 
     def __init__(self, spark, root, when):
         super().__init__(spark, root)
-        publish = self._manifests.publish_text
+        publish = self._manifests.publish
 
-        def crash(name, text):
+        def crash(name, content):
             if when == "after the commit":
-                publish(name, text)
+                publish(name, content)
             raise OSError(f"crashed {when}")
 
-        self._manifests.publish_text = crash
+        self._manifests.publish = crash
 
 
 def drain(start, warehouse, checkpoint, crash):
@@ -120,7 +120,8 @@ def test_each_matching_post_raises_one_alert_that_names_a_matching_row(streamed,
     with connect(awkward_dir) as connection:
         matching = connection.sql(
             f"""WITH {sql_definition("_matches")}
-            SELECT search_id, channel_name, message_id, id FROM matches WHERE channel_name NOT NULL"""
+            SELECT search_id, channel_name, message_id, id FROM matches
+            WHERE channel_name IS NOT NULL"""
         ).fetchall()
     alerts = rows_of(streamed.read("search_alerts"))
     assert set(alerts) <= set(matching)
@@ -149,7 +150,8 @@ def test_images_are_scored_once_across_crashes(spark, warehouse, tmp_path):
     store, detector = str(tmp_path / "store"), ScriptedDetector()
     arriving = files.arriving_images(spark, store)
     for number, crash in enumerate(CRASHES):
-        arrivals = {f"shop/{number}.jpg": [[1, 0.5]], f"_late/{number}.jpg": [], f"{number}.jpg": b"?"}
+        name = f"{number}.jpg"
+        arrivals = {f"shop/{name}": [[1, 0.5]], f"_late/{name}": [], name: b"?"}
         write_tree(tmp_path / "store", arrivals)
         start = partial(files.enrich_images_incremental, files=arriving, detector=detector)
         drain(start, warehouse, tmp_path / "progress", crash)

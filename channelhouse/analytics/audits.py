@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions.images import parse_image_path, photo_path
 from channelhouse.functions.payload import json_type, parse_document
-from channelhouse.functions.times import utc_day
+from channelhouse.functions.times import MICROS_PER_HOUR, micros_between, utc_day
 from channelhouse.imaging.pictures import pgm_size
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import union_batches
@@ -69,6 +69,30 @@ def reconcile_images(raw: DataFrame, files: DataFrame, detections: DataFrame) ->
     return paths.withColumn("status", status)
 
 
+def enrichment_lag(files: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per UTC day, the images stored, those still to score, and how long the others waited.
+
+    An image is stale if its file was replaced after its last scoring.
+    """
+    scorings = detections.groupBy("image_path").agg(
+        F.min("created_at").alias("first_scored"), F.max("created_at").alias("last_scored")
+    )
+    hours = micros_between("modified_at", "first_scored") / MICROS_PER_HOUR
+    waited = F.when(hours >= 0, hours)
+    return (
+        only_images(files)
+        .join(scorings, "image_path", "left")
+        .groupBy(utc_day("modified_at").alias("stored_day"))
+        .agg(
+            F.count("*").alias("images"),
+            F.count_if(F.col("last_scored").isNull()).alias("unscored_images"),
+            F.count_if(F.col("last_scored") < F.col("modified_at")).alias("stale_images"),
+            F.avg(waited).alias("avg_lag_hours"),
+            F.max(waited).alias("max_lag_hours"),
+        )
+    )
+
+
 def payload_key_profile(raw: DataFrame) -> DataFrame:
     """How often, and since when, each top-level payload key occurs with each JSON type.
 

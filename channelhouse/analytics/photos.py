@@ -1,6 +1,6 @@
 """What the stored detections say about images, posts and the detector itself."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.overview import filter_real_detections
@@ -147,6 +147,25 @@ def rescoring_changes(detections: DataFrame) -> DataFrame:
     )
 
 
+def compare_detectors(stored: DataFrame, rescored: DataFrame) -> DataFrame:
+    """How many images a new model would move from each category to each other one.
+
+    ``stored`` is the detections table and ``rescored`` the new model's detection rows. ``share`` is
+    of the images in the stored category; images that only one side has scored are left out.
+    """
+    before = classify_images(stored).withColumnRenamed("image_category", "stored_category")
+    after = rescored.groupBy("image_path").agg(
+        group_category(F.col("detected_class")).alias("new_category")
+    )
+    moves = (
+        before.join(after, "image_path")
+        .groupBy("stored_category", "new_category")
+        .agg(F.count("*").alias("images"))
+    )
+    in_category = F.sum("images").over(Window.partitionBy("stored_category"))
+    return moves.withColumn("share", F.col("images") / in_category)
+
+
 def agreed_labels(verdicts: DataFrame) -> DataFrame:
     """``(image_path, label)`` of the images on which all human verdicts agree."""
     label = F.when(F.min("judged_category") == F.max("judged_category"), F.min("judged_category"))

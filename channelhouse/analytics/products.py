@@ -8,11 +8,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.functions.search import matches_term
 from channelhouse.functions.text import words
-from channelhouse.functions.times import utc_week
+from channelhouse.functions.times import MICROS_PER_HOUR, micros_between, parse_timestamp, utc_week
 from channelhouse.models.staging import having
 from channelhouse.operators.cooccurrence import count_pairs
-from channelhouse.operators.frames import union_batches
+from channelhouse.operators.frames import computed_once, union_batches
 from channelhouse.operators.skew import lookup
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
@@ -74,6 +75,28 @@ def trending_products(
     )
 
 
+def sold_out_products(posts: DataFrame, terms: DataFrame, notice: str = "sold out") -> DataFrame:
+    """Per product, how many of its adverts end up marked as sold out, and how soon: its demand.
+
+    Sellers edit the ``notice`` into an advert, so the payload's ``edit_date`` tells when.
+    """
+    is_sold_out = matches_term(F.lower("message_text"), notice)
+    hours = micros_between("message_date", parse_timestamp(F.col("edit_date"))) / MICROS_PER_HOUR
+    marked = computed_once(
+        posts, is_sold_out=is_sold_out, hours=F.when(is_sold_out & (hours >= 0), hours)
+    )
+    return (
+        product_mentions(marked, terms, "is_sold_out", "hours")
+        .groupBy("product_name")
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if("is_sold_out").alias("sold_out_posts"),
+            (F.count_if("is_sold_out") / F.count("*")).alias("sold_out_share"),
+            F.avg("hours").alias("avg_hours_to_sell"),
+        )
+    )
+
+
 def misspelled_products(posts: DataFrame, terms: DataFrame, min_length: int = 5) -> DataFrame:
     """Unlisted words that are one inserted, deleted or replaced character away from a term.
 

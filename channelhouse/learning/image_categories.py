@@ -35,18 +35,21 @@ def learn_image_category(
     readable = only_images(files).where(pgm_size(F.col("content")).isNotNull())
     labels = materialize(agreed_labels(verdicts).withColumnRenamed("label", "known_category"))
     is_early = F.col("modified_at") < instant(train_before)
-    in_training = F.col("known_category").isNotNull() & is_early
-    images = readable.join(labels, "image_path", "left").withColumn("in_training", in_training)
-
-    codebook = _learn_patterns(images.where("in_training"), patterns, seed)
+    training = readable.where(is_early).join(labels, "image_path", "left_semi")
+    codebook = _learn_patterns(training, patterns, seed)
 
     @F.pandas_udf("array<double>")
     def describe(contents: pd.Series) -> pd.Series:
         return contents.map(lambda content: _describe(content, codebook))
 
-    identity = ["image_path", "known_category", "in_training"]
-    described = materialize(images.select(*identity, describe("content").alias("features")))
-    return _classify(described, seed).select(*identity, "predicted_category")
+    described = materialize(
+        readable.select("image_path", "modified_at", describe("content").alias("features"))
+        .join(labels, "image_path", "left")
+        .withColumn("in_training", F.col("known_category").isNotNull() & is_early)
+    )
+    return _classify(described, seed).select(
+        "image_path", "known_category", "in_training", "predicted_category"
+    )
 
 
 def _shapes(content: bytes) -> np.ndarray:
@@ -68,7 +71,7 @@ def _learn_patterns(training: DataFrame, count: int, seed: int) -> np.ndarray:
     if shapes.isEmpty():
         return np.zeros((1, TILE_PIXELS))
     points = shapes.select(array_to_vector("shape").alias("features"))
-    return np.array(fit_kmeans(points, count, seed=seed, maxIter=5).clusterCenters())
+    return np.array(fit_kmeans(points, count, [seed], maxIter=5).clusterCenters())
 
 
 def _describe(content: bytes, codebook: np.ndarray) -> np.ndarray:

@@ -50,14 +50,17 @@ def similar_channels(mixes: ProductMixes, k: int = 5, quality: float = 0.99) ->
     )
 
 
-def segment_channels(mixes: ProductMixes, segments: int = 12, seed: int = 0) -> DataFrame:
-    """Cluster the channels by k-means, with each one's distance from its segment's mean."""
+def segment_channels(mixes: ProductMixes, segments: int = 12, starts: int = 4) -> DataFrame:
+    """Cluster the channels by k-means, with each one's distance from its segment's mean.
+
+    The best of several starts is kept, as a single one often merges two markets and splits another.
+    """
     features = sparse_vector(mixes.n_products, F.col("indices"), F.col("weights"))
     points = materialize(mixes.vectors.withColumn("features", features))
     if segments == 1 or points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        model = fit_kmeans(points, segments, seed=seed, maxIter=50, predictionCol="segment")
+        model = fit_kmeans(points, segments, range(starts), maxIter=30, predictionCol="segment")
         assigned = model.transform(points)
     return _distances(materialize(assigned.select("id", "segment", "indices", "weights")))
 

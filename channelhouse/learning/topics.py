@@ -13,8 +13,9 @@ from channelhouse.scratch import materialize
 
 VOCABULARY_SIZE = 4_096
 TOPIC_WORDS = 8
-# Online LDA updates the topics from mini-batches of about this many posts.
-_MINI_BATCH_POSTS = 20_000
+# The mini-batches of online LDA add up to one pass over the posts, or more if that makes them
+# smaller than this.
+_MIN_BATCH_POSTS = 5_000
 _RESULT = """
     channel_name string, month_start date, topic int, topic_words string, posts bigint, share double
 """
@@ -51,7 +52,7 @@ def message_topics(
     model = LDA(
         k=topics,
         maxIter=iterations,
-        subsamplingRate=min(1.0, _MINI_BATCH_POSTS / n_posts),
+        subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_POSTS / n_posts)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,

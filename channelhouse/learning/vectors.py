@@ -1,5 +1,7 @@
 """What the models share in their use of MLlib."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(text, StructType().add("vector", VectorUDT())).vector
 
 
-def fit_kmeans(points: DataFrame, k: int, **settings) -> KMeansModel:
-    """Cluster ``features``. Spark's other solver fails if fewer than ``k`` points are distinct."""
-    return KMeans(k=k, solver="row", **settings).fit(points)
+def fit_kmeans(points: DataFrame, k: int, seeds: Iterable[int], **settings) -> KMeansModel:
+    """Cluster ``features`` once from each seed, and keep the tightest result."""
+    # Spark's other solver fails if fewer than k points are distinct.
+    models = [KMeans(k=k, seed=seed, solver="row", **settings).fit(points) for seed in seeds]
+    return min(models, key=lambda model: model.summary.trainingCost)

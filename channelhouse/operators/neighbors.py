@@ -66,13 +66,23 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 def _dense(vectors: pd.DataFrame, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions))
-    for row, (indices, weights) in enumerate(zip(vectors["indices"], vectors["weights"])):
-        matrix[row, indices] = weights
+    if len(vectors):
+        rows = np.repeat(np.arange(len(vectors)), vectors["indices"].map(len))
+        columns, weights = (np.concatenate(vectors[name].to_list()) for name in _VECTOR[1:])
+        matrix[rows, columns] = weights
     return matrix
 
 
-def _cells_by_nearness(vectors: pd.DataFrame, pivots: np.ndarray) -> np.ndarray:
-    return np.argsort(-_dense(vectors, pivots.shape[1]) @ pivots.T, axis=1, kind="stable")
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` highest scores, in no particular order."""
+    if count >= scores.shape[1]:
+        return np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
+    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+
+
+def _nearness(vectors: pd.DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """Each vector's cosine with each pivot, tilted so that of equal ones the first is nearest."""
+    return _dense(vectors, pivots.shape[1]) @ pivots.T - 1e-12 * np.arange(len(pivots))
 
 
 def _in_nearest_cells(vectors: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
@@ -82,7 +92,7 @@ def _in_nearest_cells(vectors: DataFrame, pivots: Broadcast, count: int) -> Data
         for batch in batches:
             for start in range(0, len(batch), TILE_SIDE):
                 part = batch.iloc[start : start + TILE_SIDE]
-                yield part.assign(cells=list(_cells_by_nearness(part, pivots.value)[:, :count]))
+                yield part.assign(cells=list(_highest(_nearness(part, pivots.value), count)))
 
     schema = "id string, indices array<int>, weights array<double>, cells array<bigint>"
     return vectors.mapInPandas(assign, schema).select(*_VECTOR, F.explode("cells").alias("cell"))
@@ -94,7 +104,7 @@ def _matches(searching: pd.DataFrame, filed: pd.DataFrame, dimensions: int, k: i
     similarity = _dense(searching, dimensions) @ _dense(filed, dimensions).T
     own_column = pd.Index(neighbors).get_indexer(ids)
     similarity[own_column >= 0, own_column[own_column >= 0]] = 0
-    best = np.argsort(-similarity, axis=1)[:, :k]
+    best = _highest(similarity, k)
     rows, columns = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
     found = pd.DataFrame(
         {
@@ -121,7 +131,7 @@ def _probes_needed(
     truth = found.toPandas().sort_values("place")
     if truth.empty:
         return len(pivots)
-    cell_turns = np.argsort(_cells_by_nearness(trial, pivots), axis=1)
+    cell_turns = np.argsort(-_nearness(trial, pivots), axis=1).argsort(axis=1)
     turn = cell_turns[pd.Index(trial["id"]).get_indexer(truth["id"]), truth["cell"]]
 
     def total_within(probes: int) -> float:

@@ -1,6 +1,7 @@
 """Finding hot keys, and joins that spread them over many tasks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +63,44 @@ def lookup(
     if rows.isStreaming or fits_broadcast(table):
         return rows.join(table, keys, how)
     hot_hashes = hot_key_hashes(rows if sample_from is None else sample_from, keys)
-    if not hot_hashes:
-        return rows.join(table, keys, how)
+    dealt, copied, lane = _deal(rows, table, keys, dict.fromkeys(hot_hashes, _lanes(rows)))
+    return dealt.join(copied, [*keys, *lane], how).drop(*lane)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored tables in which a key may be hot on either side, or on both.
+
+    A key that is hot on both is spread over a grid of lanes.
+    """
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys))
+    hot_left, hot_right = (set(hot_key_hashes(side, keys)) for side in (left, right))
+    lanes = _lanes(left)
+    grid = dict.fromkeys(hot_left & hot_right, math.isqrt(lanes))
+    left, right, row = _deal(left, right, keys, dict.fromkeys(hot_left, lanes) | grid, "_row")
+    right, left, column = _deal(right, left, keys, dict.fromkeys(hot_right, lanes) | grid)
+    return left.join(right, [*keys, *row, *column]).drop(*row, *column)
 
+
+def _lanes(rows: DataFrame) -> int:
+    return min(parallelism(rows.sparkSession), MAX_LANES)
+
+
+def _deal(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    lanes_by_hash: Mapping[int, int],
+    lane: str = "_lane",
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal hot keys' rows over lanes and copy their partners to each; with the new join column."""
+    if not lanes_by_hash:
+        return rows, partners, []
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_lanes = min(parallelism(rows.sparkSession), MAX_LANES)
-    lanes = F.when(key_hash.isin(hot_hashes), hot_lanes).otherwise(1)
+    lanes = F.lit(1)
+    for count in set(lanes_by_hash.values()):
+        hashes = [each for each, wanted in lanes_by_hash.items() if wanted == count]
+        lanes = F.when(key_hash.isin(hashes), count).otherwise(lanes)
     # Unlike a random number, the partition id is the same when a lost task is run again.
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    dealt = rows.withColumn(lane, F.spark_partition_id() % lanes)
+    return dealt, partners.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))), [lane]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from channelhouse.analytics import audits, photos
 from channelhouse.functions.payload import COUNTERS
-from channelhouse.imaging.detectors import Detector
+from channelhouse.imaging import detection
+from channelhouse.imaging.detectors import Detector, template_detector
 from channelhouse.imaging.neural import onnx_detector
 from channelhouse.plans import enrichment
 from channelhouse.queries.workspace import RUN_TIME, Workspace, load_posts
-from channelhouse.sources.datasets import load_table
+from channelhouse.sources.datasets import load_packed_files, load_table
 from channelhouse.sources.image_store import only_images
 
 
@@ -75,6 +76,12 @@ def reconcile_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_images(raw, files, _detections(spark, data_dir))
 
 
+def enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the stored images that are unscored or stale, and how long the others waited."""
+    files = load_table(spark, data_dir, "image_files")
+    return audits.enrichment_lag(files, _detections(spark, data_dir))
+
+
 def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """One category per scored image: promotional, product display or unclear."""
     return photos.classify_images(_detections(spark, data_dir))
@@ -103,6 +110,17 @@ def rescoring_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return photos.rescoring_changes(_detections(spark, data_dir))
 
 
+def compare_detectors(
+    spark: SparkSession, data_dir: str, detector: Detector | None = None
+) -> DataFrame:
+    """How the stored image categories would change under a new detector, before its rollout."""
+    detector = detector or template_detector(load_table(spark, data_dir, "detector_classes"))
+    images = only_images(load_packed_files(spark, data_dir, "image_files"))
+    scored, _ = detection.split_failed_images(detection.detect_objects(images, detector))
+    rescored = detection.explode_detections(scored, detector.class_names)
+    return photos.compare_detectors(_detections(spark, data_dir), rescored)
+
+
 def person_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the person rule finds promotional photos at each confidence threshold."""
     verdicts = load_table(spark, data_dir, "image_labels")

@@ -25,6 +25,12 @@ def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.trending_products(load_posts(spark, data_dir), _terms(spark, data_dir))
 
 
+def sold_out_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon each product's adverts are marked as sold out."""
+    posts = load_posts(spark, data_dir, "edit_date")
+    return products.sold_out_products(posts, _terms(spark, data_dir))
+
+
 def misspelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistyped product names, which searches and the term list miss."""
     return products.misspelled_products(load_posts(spark, data_dir), _terms(spark, data_dir))

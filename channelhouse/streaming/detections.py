@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from channelhouse.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import cached, union_batches
+from channelhouse.operators.skew import join_many_to_many
 from channelhouse.schemas import POST_KEY
 from channelhouse.sources.warehouse import Transaction
 from channelhouse.streaming.runtime import WarehouseSink
@@ -19,7 +20,7 @@ def link_detections(sink: WarehouseSink, raw: DataFrame, detections: DataFrame)
 
     Either side may come first, and arbitrarily late, so both must be kept for good. They are kept
     in Parquet tables, not in a state store: a batch reads only the stored rows near its own times,
-    and its join is an ordinary one, in which adaptive execution splits hot images.
+    and its join is an ordinary one, in which a hot image can be spread over tasks.
     """
     scrapes = having(raw, "image_path", "scraped_at").select(
         F.col("id").alias("raw_id"),
@@ -66,7 +67,7 @@ def _pair(scrapes: DataFrame, boxes: DataFrame) -> DataFrame:
     dated = boxes.withColumn("day", F.expr(f"created_micros div {MAX_DELAY_MICROS}"))
     delay = F.col("created_micros") - F.col("scraped_micros")
     return (
-        reaching.join(dated, ["image_path", "day"])
+        join_many_to_many(reaching, dated, ["image_path", "day"])
         .where(delay.between(0, MAX_DELAY_MICROS))
         .select(
             "raw_id",

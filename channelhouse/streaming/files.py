@@ -4,7 +4,7 @@ A file that is rewritten under a name already seen is not taken again; the batch
 ``only_new`` catch up on those.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from channelhouse.plans.loading import load_files
 from channelhouse.scratch import materialize
 from channelhouse.session import parallelism
 from channelhouse.sources.datasets import ACCEPT_OLD_FILES
-from channelhouse.sources.files import is_hidden_from_spark, list_files, read_files, relative_path
+from channelhouse.sources.files import list_files, read_files
 from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.image_store import only_images
 from channelhouse.sources.lake import LAKE_SUFFIX
@@ -24,6 +24,8 @@ from channelhouse.streaming.runtime import WarehouseSink, stream_session
 
 FILES_PER_BATCH = 1_000_000
 
+_HIDDEN_NAME = r"(\A|/)(\.|_[^/=]*(/|\z))"
+
 
 def ingest_lake_incremental(
     sink: WarehouseSink, lake_root: str, only_new: bool = False, max_files: int = FILES_PER_BATCH
@@ -76,6 +78,11 @@ def sweep_images(warehouse: Warehouse, store_root: str, detector: Detector) -> N
             enrich_images(transaction, images.withColumnRenamed("path", "image_path"), detector)
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """A path below ``root`` without that prefix."""
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
+
+
 def _arriving(spark: SparkSession, root: str, suffix: str, max_files: int) -> DataFrame:
     folder = Folder(spark, root)
     folder.create()
@@ -93,7 +100,8 @@ def _arriving(spark: SparkSession, root: str, suffix: str, max_files: int) -> Da
 
 def _overlooked(root: str, suffix: str, handled: DataFrame) -> DataFrame | None:
     """The unhandled files that Spark's file source skips: empty ones and hidden names."""
-    skipped = list_files(handled.sparkSession, root, suffix).where(is_hidden_from_spark())
+    is_skipped = (F.col("size_bytes") == 0) | F.col("path").rlike(_HIDDEN_NAME)
+    skipped = list_files(handled.sparkSession, root, suffix).where(is_skipped)
     known = handled.toDF("path").distinct()
     paths = materialize(skipped.join(known, "path", "left_anti"))
     return None if paths.isEmpty() else read_files(paths, root)

@@ -47,6 +47,7 @@ _LINES = [
     *["Gloves\t15 ETB", "gloves 15\u00a0birr", "B12 75 birr", "b12birr", "መድሃኒት 💊 40 birr"],
     *["creams", "sreum", "serun", "glovs", "cre\u0301am", "መድሀኒት", "off by 50%", "(NEW) a\\b"],
     *["💊 #Sale 💊 #ጤና", "Order: @Desk_1 @desk_1", "ask @other9 or me@", "a b c d e", ""],
+    "SOLD OUT",
 ]
 _COUNTERS = [0, 1, 10, 10, 12, 15, 20, 400, -3, 2**31 - 1, "12", None]
 _BAD_COUNTERS = ["1.2K", 17.5, 5_000_000_000, "", True, {"views": 3}, [4]]
@@ -135,6 +136,7 @@ class _Generator(random.Random):
         fields = {
             "id": message_id,
             "date": self.mostly(posted and str(posted), ["soon"]),
+            "edit_date": self.mostly(str(self.time()), [None, "soon", 7], 0.3),
             "message": text,
             "media": self.choice([None, {"_": "MessageMediaPhoto"}, {"_": "Poll", "views": 1}]),
             "views": counter(),

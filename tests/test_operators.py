@@ -15,7 +15,7 @@ from channelhouse.operators.graphs import connected_components, page_rank, trace
 from channelhouse.operators.neighbors import nearest_neighbors
 from channelhouse.operators.ranking import top_per_group, top_with_total
 from channelhouse.operators.sequences import OrderedGroups, by_group_size, exact_medians
-from channelhouse.operators.skew import lookup
+from channelhouse.operators.skew import join_many_to_many, lookup
 from channelhouse.scratch import materialize
 from tests.support.brute_force import solve_page_rank
 from tests.support.rows import bag_of, rows_of, values_of
@@ -128,6 +128,12 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     assert lookup(rows, table, ["key"], "inner").count() == 800
 
 
+def test_keys_that_are_hot_on_either_side_or_both_join_like_any_other(spark, skewed):
+    keys = ["warm"] * 9 + ["key 3"] * 9 + ["hot", "key 4", None]
+    other = spark.createDataFrame(list(enumerate(keys)), "label int, key string")
+    assert bag_of(join_many_to_many(skewed, other, ["key"])) == bag_of(skewed.join(other, "key"))
+
+
 @pytest.mark.parametrize("max_cells", [4_000_000, 60])
 def test_pair_counts(spark, monkeypatch, max_cells):
     monkeypatch.setattr(cooccurrence, "_MAX_MATRIX_CELLS", max_cells)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.functions.search import matches_term
+from channelhouse.functions.search import is_any_of, matches_term
 from channelhouse.operators.ranking import top_per_group
 
 MAX_PAGE_SIZE = 100
@@ -56,9 +56,7 @@ def recent_messages(messages: DataFrame, limit: int = RECENT_PAGE_SIZE) -> DataF
     sort_keys = ["message_date", "channel_name", "message_id"]
     page = messages.select(*sort_keys).orderBy(*newest_first(sort_keys)).take(checked_limit(limit))
     for column in sort_keys[1:]:
-        values = {row[column] for row in page}
-        on_page = F.col(column).isin(values - {None})
-        messages = messages.where(on_page | F.col(column).isNull() if None in values else on_page)
+        messages = messages.where(is_any_of(column, {row[column] for row in page}))
     return messages.select(*MESSAGE_COLUMNS).orderBy(*newest_first()).limit(limit)
 
 

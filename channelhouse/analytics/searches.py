@@ -1,13 +1,15 @@
 """Many saved searches answered in one pass over the messages."""
 
 from collections.abc import Iterator, Sequence
+from datetime import date
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.messages import SEARCH_COLUMNS, SEARCH_PAGE_SIZE, newest_first
-from channelhouse.functions.search import matches_term, term_test
+from channelhouse.functions.search import is_any_of, matches_term, term_test
+from channelhouse.functions.times import utc_day
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.ranking import top_per_group
@@ -64,11 +66,22 @@ def _join(texts: DataFrame, searches: DataFrame) -> DataFrame:
 def run_saved_searches(messages: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's 50 newest matches, with their ``place`` and the search's ``total_matches``.
 
-    Matches are counted and ranked separately, so that neither step shuffles all their texts.
+    All matches are first counted per day. The counts show which days hold each search's newest, so
+    only the messages of those days have to be sorted.
     """
-    matches = search_matches(messages.select(*SEARCH_COLUMNS), searches)
-    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_matches"))
-    pages = top_per_group(matches, ["search_id"], newest_first(SEARCH_COLUMNS), SEARCH_PAGE_SIZE)
+    messages = messages.select(*SEARCH_COLUMNS, utc_day("message_date").alias("day"))
+    daily = materialize(search_matches(messages, searches).groupBy("search_id", "day").count())
+    totals = daily.groupBy("search_id").agg(F.sum("count").alias("total_matches"))
+    recent = search_matches(messages.where(is_any_of("day", _days_on_a_page(daily))), searches)
+    pages = top_per_group(recent, ["search_id"], newest_first(SEARCH_COLUMNS), SEARCH_PAGE_SIZE)
     return pages.join(totals, "search_id").select(
         "search_id", "place", *SEARCH_COLUMNS, "total_matches"
     )
+
+
+def _days_on_a_page(daily: DataFrame) -> set[date | None]:
+    """The days that start before some search's page is full; the calendar bounds their number."""
+    so_far = Window.partitionBy("search_id").orderBy(F.desc_nulls_first("day"))
+    days = daily.withColumn("newer", F.sum("count").over(so_far) - F.col("count"))
+    needed = days.where(F.col("newer") < SEARCH_PAGE_SIZE).select("day").distinct()
+    return {row.day for row in needed.collect()}

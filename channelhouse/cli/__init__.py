@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from channelhouse.cli import jobs, questions
+from channelhouse.cli import jobs, questions, streams
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -12,8 +12,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="channelhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default what spark-submit sets")
     commands = parser.add_subparsers(required=True, metavar="command")
-    jobs.add_commands(commands)
-    questions.add_commands(commands)
+    for group in (jobs, streams, questions):
+        group.add_commands(commands)
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -3,9 +3,12 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from channelhouse.imaging.detectors import Detector, template_detector
+from channelhouse.imaging.neural import onnx_detector
 from channelhouse.session import build_session
+from channelhouse.sources.datasets import load_table
 from channelhouse.sources.warehouse import Warehouse
 
 
@@ -21,9 +24,32 @@ def add_warehouse_command(commands, name: str, run: Callable, purpose: str) -> A
     return parser
 
 
+def add_input_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", help="folder of input tables; by default the warehouse's")
+    parser.add_argument("--lake", required=True, help="root folder of the message lake")
+    parser.add_argument("--store", help="folder that image paths are relative to")
+    parser.add_argument("--only-new", action="store_true", help="skip known posts and images")
+    parser.add_argument(
+        "--model",
+        nargs=2,
+        metavar=("ONNX_FILE", "CLASSES_FILE"),
+        help="a neural detector and its class names, one per line, in place of the templates",
+    )
+
+
 def open_session(options: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
 def open_warehouse(options: Namespace) -> Warehouse:
     return Warehouse(open_session(options), options.warehouse)
+
+
+def input_table(options: Namespace, table: str) -> DataFrame:
+    return load_table(open_session(options), options.tables or options.warehouse, table)
+
+
+def open_detector(options: Namespace) -> Detector:
+    if options.model is None:
+        return template_detector(input_table(options, "detector_classes"))
+    return onnx_detector(open_session(options), *options.model)

@@ -6,18 +6,17 @@ from argparse import ArgumentParser, Namespace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from channelhouse.cli.common import add_warehouse_command, open_session, open_warehouse
-from channelhouse.imaging.detectors import Detector, template_detector
-from channelhouse.imaging.neural import onnx_detector
+from channelhouse.cli.common import (
+    add_input_options,
+    add_warehouse_command,
+    input_table,
+    open_detector,
+    open_warehouse,
+)
 from channelhouse.plans import upkeep
 from channelhouse.plans.loading import import_table
 from channelhouse.plans.refresh import STAGES, Refresh, RefreshError, refresh_warehouse
-from channelhouse.sources.datasets import load_table
 from channelhouse.sources.jdbc import SETTING_PREFIX, Database
-from channelhouse.streaming.files import ingest_lake_incremental, sweep_lake
-from channelhouse.streaming.runtime import WarehouseSink
 
 logger = logging.getLogger(__name__)
 
@@ -32,11 +31,6 @@ def add_commands(commands) -> None:
     command = partial(add_warehouse_command, commands)
     _add_refresh_options(command("refresh", _refresh, "land, load, rebuild, check and enrich"))
 
-    watch = command("watch", _watch, "load the lake files that have arrived since the last time")
-    watch.add_argument("--lake", required=True, help="root folder of the message lake")
-    watch.add_argument("--interval", help='keep running, and look this often, such as "1 minute"')
-    watch.add_argument("--only-new", action="store_true", help="skip known posts")
-
     adopt = command("adopt", _adopt, "start a table from existing data")
     adopt.add_argument("table", choices=["raw_messages", "image_detections"])
     source = adopt.add_mutually_exclusive_group(required=True)
@@ -49,9 +43,7 @@ def add_commands(commands) -> None:
 
 
 def _add_refresh_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--tables", help="folder of input tables; by default the warehouse's")
-    parser.add_argument("--lake", required=True, help="root folder of the message lake")
-    parser.add_argument("--store", help="folder that image paths are relative to")
+    add_input_options(parser)
     parser.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     parser.add_argument(
         "--as-of",
@@ -61,25 +53,18 @@ def _add_refresh_options(parser: ArgumentParser) -> None:
     )
     parser.add_argument("--tz", default="UTC", help="time zone of the date dimension")
     parser.add_argument("--strict", action="store_true", help="fail on a bad file or counter")
-    parser.add_argument("--only-new", action="store_true", help="skip known posts and images")
     parser.add_argument("--fail-on-error", action="store_true", help="stop if a data check fails")
-    parser.add_argument(
-        "--model",
-        nargs=2,
-        metavar=("ONNX_FILE", "CLASSES_FILE"),
-        help="a neural detector and its class names, one per line, in place of the templates",
-    )
 
 
 def _refresh(options: Namespace) -> int:
     needs_export = {"land", "photos"} & set(options.stages)
     run = Refresh(
         as_of=options.as_of,
-        tracked=_input(options, "tracked_channels"),
+        tracked=input_table(options, "tracked_channels"),
         lake_root=options.lake,
         store_root=options.store,
-        exported=_input(options, "source_messages") if needs_export else None,
-        detector=_detector(options) if "enrich" in options.stages else None,
+        exported=input_table(options, "source_messages") if needs_export else None,
+        detector=open_detector(options) if "enrich" in options.stages else None,
         tz=options.tz,
         strict=options.strict,
         only_new=options.only_new,
@@ -95,23 +80,6 @@ def _refresh(options: Namespace) -> int:
     return int("failed" in statuses.values())
 
 
-def _input(options: Namespace, table: str) -> DataFrame:
-    return load_table(open_session(options), options.tables or options.warehouse, table)
-
-
-def _detector(options: Namespace) -> Detector:
-    if options.model is None:
-        return template_detector(_input(options, "detector_classes"))
-    return onnx_detector(open_session(options), *options.model)
-
-
-def _watch(options: Namespace) -> None:
-    warehouse = open_warehouse(options)
-    sweep_lake(warehouse, options.lake, options.only_new)
-    sink = WarehouseSink(warehouse, f"{warehouse.root}/_progress/lake", options.interval)
-    ingest_lake_incremental(sink, options.lake, options.only_new).awaitTermination()
-
-
 def _adopt(options: Namespace) -> None:
     warehouse = open_warehouse(options)
     with warehouse.transaction() as transaction:

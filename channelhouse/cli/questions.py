@@ -15,6 +15,8 @@ from channelhouse.queries.catalog import QUERIES
 from channelhouse.sources.catalog import materialize_view, register_tables
 from channelhouse.sources.exports import to_json_records
 from channelhouse.sources.warehouse import Snapshot
+from channelhouse.streaming.activity import SLIDING_ACTIVITY, posting_bursts
+from channelhouse.streaming.messages import DAILY_FAULTS, LIVE_CHANNELS, LIVE_MESSAGES
 
 # A longer result is not printed, but has to be written to a folder by the executors.
 MAX_PRINTED_ROWS = 10_000
@@ -82,6 +84,9 @@ def _stats(tables: Snapshot, _: Namespace) -> DataFrame:
 def _sql(tables: Snapshot, options: Namespace) -> DataFrame:
     register_tables(tables)
     materialize_view(stage_messages(tables.read("raw_messages")), STAGING_VIEW)
+    for table in (LIVE_MESSAGES, LIVE_CHANNELS, DAILY_FAULTS, SLIDING_ACTIVITY):
+        materialize_view(table.read(tables), table.name)
+    materialize_view(posting_bursts(tables), "posting_bursts")
     return tables.spark.sql(options.statement)
 
 

@@ -4,6 +4,7 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 class TermTest(NamedTuple):
@@ -42,3 +43,9 @@ def matches_term(lowered_text: Column, term: str) -> Column:
     literal, regex = term_test(term)
     holds_literal = lowered_text.contains(literal)
     return holds_literal if regex is None else holds_literal & lowered_text.rlike(regex)
+
+
+def is_any_of(column: str, values: set) -> Column:
+    """Like ``isin``, but a null matches if ``None`` is among the values."""
+    listed = F.col(column).isin(values - {None})
+    return listed | F.col(column).isNull() if None in values else listed

@@ -20,6 +20,7 @@ from channelhouse.plans.enrichment import enrich_store
 from channelhouse.plans.landing import land_messages, store_photos
 from channelhouse.plans.loading import load_lake
 from channelhouse.plans.star_schema import check_warehouse, rebuild_star_schema
+from channelhouse.scratch import scratch_scope
 from channelhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -111,7 +112,7 @@ def refresh_warehouse(
             if warehouse.has_committed(name):
                 statuses[stage] = "skipped"
             else:
-                with warehouse.transaction(name) as transaction:
+                with scratch_scope(), warehouse.transaction(name) as transaction:
                     _STAGES[stage].work(transaction, run)
                 statuses[stage] = "done"
             if stage == "check" and run.fail_on_error:

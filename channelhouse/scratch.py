@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from channelhouse.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -29,9 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new folder under the shared one. It is removed when the application ends."""
+    """Create a new folder under the shared one.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    """
     parent = Folder(spark, shared_folder(spark))
-    return parent.create_temporary(f"channelhouse-{label}-{uuid.uuid4().hex}")
+    uri, remove = parent.create_temporary(f"channelhouse-{label}-{uuid.uuid4().hex}")
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(remove)
+    return uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block creates, so that they do not pile up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folders and small metadata files, through the file systems that Spark itself is set up with."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +29,21 @@ class Folder:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self.uri}")
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends; return its URI."""
+    def create_temporary(self, name: str) -> tuple[str, Callable[[], None]]:
+        """Create a new subfolder that is removed when the application ends.
+
+        Returns its URI and a function that removes it sooner.
+        """
         child = self._child(name)
         if self._fs.exists(child) or not self._fs.mkdirs(child):
             raise OSError(f"could not create {name} as a new folder in {self.uri}")
         self._fs.deleteOnExit(child)
-        return child.toString()
+
+        def remove() -> None:
+            self._fs.delete(child, True)
+            self._fs.cancelDeleteOnExit(child)
+
+        return child.toString(), remove
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""

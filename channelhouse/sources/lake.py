@@ -93,9 +93,14 @@ def _payloads(text: Column, read_as_text: Column) -> Column:
     Reading them as text is fast, but it cannot tell a null from an absent key and it unquotes a
     string. The few files with such a payload are read again, through variants.
     """
-    is_unclear = F.exists(read_as_text, F.isnull) | text.rlike(rf'"{PAYLOAD_KEY}"\s*:\s*"')
+
+    def settled(as_text: Column, variant: Column) -> Column:
+        is_unclear = as_text.isNull() | of_type(variant, "string").isNotNull()
+        return F.when(is_unclear, serialize_payload(variant)).otherwise(as_text)
+
+    has_unclear = F.exists(read_as_text, F.isnull) | text.rlike(rf'"{PAYLOAD_KEY}"\s*:\s*"')
     variants = F.from_json(text, f"array<struct<{PAYLOAD_KEY}: variant>>")[PAYLOAD_KEY]
-    return F.when(is_unclear, F.transform(variants, serialize_payload)).otherwise(read_as_text)
+    return F.when(has_unclear, F.zip_with(read_as_text, variants, settled)).otherwise(read_as_text)
 
 
 def _check_record(found: Column, payload: Column) -> Column:

@@ -4,6 +4,8 @@ A file that is rewritten under a name already seen is not taken again; the batch
 ``only_new`` catch up on those.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +14,14 @@ from channelhouse.functions.images import IMAGE_SUFFIX
 from channelhouse.imaging.detectors import Detector
 from channelhouse.plans.enrichment import enrich_images
 from channelhouse.plans.loading import load_files
+from channelhouse.schemas import RECORD_COLUMNS
 from channelhouse.scratch import materialize
 from channelhouse.session import parallelism
 from channelhouse.sources.datasets import ACCEPT_OLD_FILES
 from channelhouse.sources.files import list_files, read_files
 from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.image_store import only_images
-from channelhouse.sources.lake import LAKE_SUFFIX
+from channelhouse.sources.lake import LAKE_SUFFIX, parse_lake_files, to_raw_rows
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming.runtime import WarehouseSink, stream_session
 
@@ -32,10 +35,20 @@ def ingest_lake_incremental(
 ) -> StreamingQuery:
     """Load lake files into the raw table as they arrive; bad files are logged and passed over."""
     files = _arriving(sink.warehouse.spark, lake_root, LAKE_SUFFIX, max_files)
-    return sink.start(
-        files.withColumnRenamed("path", "file_path"),
-        lambda transaction, batch: load_files(transaction, batch, only_new=only_new),
-    )
+    load = partial(load_files, only_new=only_new)
+    return sink.start(files.withColumnRenamed("path", "file_path"), load)
+
+
+def arriving_messages(
+    spark: SparkSession, lake_root: str, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The records that arrive in a lake, as a stream of raw rows for the other streaming jobs.
+
+    A row's ``id`` is a hash of its file and position, not the id that a load gives it.
+    """
+    files = _arriving(spark, lake_root, LAKE_SUFFIX, max_files)
+    rows = to_raw_rows(parse_lake_files(files.withColumnRenamed("path", "file_path")))
+    return rows.select(F.xxhash64("file_path", "position").alias("id"), *RECORD_COLUMNS)
 
 
 def arriving_images(
@@ -47,16 +60,15 @@ def arriving_images(
 
 
 def enrich_images_incremental(
-    sink: WarehouseSink, files: DataFrame, detector: Detector
+    sink: WarehouseSink, files: DataFrame, detector: Detector, only_new: bool = False
 ) -> StreamingQuery:
     """Score the images in a stream of files; those that fail are listed and passed over.
 
     The stream comes from ``arriving_images`` or from a table that packs many files into each of
     its own, which spares Spark from remembering every image's name.
     """
-    return sink.start(
-        only_images(files), lambda transaction, batch: enrich_images(transaction, batch, detector)
-    )
+    enrich = partial(enrich_images, detector=detector, only_new=only_new)
+    return sink.start(only_images(files), enrich)
 
 
 def sweep_lake(warehouse: Warehouse, lake_root: str, only_new: bool = False) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from channelhouse.scratch import scratch_scope
 from channelhouse.session import parallelism
 from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -68,7 +69,7 @@ class WarehouseSink:
                 # Stateful operators must still see the batch, to rebuild their state.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.warehouse.transaction(job, batch_id) as transaction:
+            with scratch_scope(), self.warehouse.transaction(job, batch_id) as transaction:
                 apply(transaction, batch)
                 for table in list(transaction.changes):
                     if len(transaction.folders(table)) > MAX_WRITES:

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from channelhouse.cli import main
+from channelhouse.cli.streams import STREAMS
 from channelhouse.models.quality import QualityGateError
 from channelhouse.plans.refresh import STAGES, Refresh, RefreshError, refresh_warehouse
 from channelhouse.queries import marts
@@ -49,6 +50,7 @@ def data_dir(tmp_path):
             for name, content in stored.items()
         ],
         image_detections=[{"detected_class": "cup"}],
+        saved_searches=[{"search_id": 1, "term": "cream"}],
         detector_classes=[{"class_id": 0, "class_name": "person", "pixels": [0] * 64}],
     )
 
@@ -149,6 +151,29 @@ def test_watching_takes_each_lake_file_once(command, warehouse, tmp_path):
     assert warehouse.read("raw_messages").count() == 3
 
 
+def test_all_streams_follow_the_lake_and_the_store_side_by_side(command, data_dir, tmp_path):
+    post = {**LAKE_RECORD, "message_date": "2025-03-01T10:00:00Z", "message_text": "Hand cream"}
+    for day in ("2025-03-01", "2025-03-02"):
+        lake = write_tree(tmp_path / "lake", {f"{day}/shop.json": [{**post, "scraped_at": day}]})
+        store = write_tree(tmp_path / "store", {f"shop/{day}.jpg": WHITE})
+        folders = ["--lake", lake, "--store", store]
+        command("watch", data_dir, *folders, "--only-new", "--streams", *STREAMS)
+
+    expected = {
+        "count(*) FROM raw_messages": 1,
+        "count(*) FROM image_detections": 2,
+        "count(*) FROM live_messages": 1,
+        "total_posts FROM live_channels": 2,
+        "count(*) FROM search_alerts": 1,
+        "sum(future_rows) FROM daily_faults": 1,
+        "sum(posts) FROM sliding_activity": 4,
+        "posts FROM posting_bursts": 1,
+    }
+    totals = ", ".join(f"(SELECT {total})" for total in expected)
+    [found] = field(command("sql", data_dir, f"SELECT array({totals}) AS totals"), "totals")
+    assert dict(zip(expected, found)) == expected
+
+
 def test_queries_are_listed_and_take_parameters(spark, command, data_dir, tmp_path):
     assert [line.split()[0] for line in command("list")] == list(QUERIES)
     output = str(tmp_path / "result")

@@ -7,10 +7,17 @@ from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from channelhouse.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from channelhouse.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from channelhouse.sources import files
 from channelhouse.sources.catalog import materialize_table, read_table
 from channelhouse.sources.datasets import load_table
+from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.warehouse import ConcurrentWriteError, Transaction, Warehouse
 from tests.support.rows import bag_of, message, read_tree, rows_of, table, values_of, write_tree
 
@@ -146,6 +153,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_that_it_made(spark):
+    before = Folder(spark, scratch_folder(spark, "test"))
+    with scratch_scope():
+        inside = Folder(spark, scratch_folder(spark, "test"))
+        assert inside.exists()
+    after = Folder(spark, scratch_folder(spark, "test"))
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///shared"})

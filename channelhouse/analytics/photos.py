@@ -111,13 +111,13 @@ def object_pairs(detections: DataFrame) -> DataFrame:
     counts = materialize(count_pairs(class_sets.withColumn("scope", F.lit(""))).drop("scope"))
     singles = counts.where(F.col("item_a") == F.col("item_b")).drop("item_b")
     n_images = class_sets.select(F.sum("weight")).scalar()
-    expected = F.col("images_a").cast("double") * F.col("images_b") / n_images
+    both, with_a = F.col("images").cast("double"), F.col("images_a").cast("double")
     return (
         counts.where(F.col("item_a") < F.col("item_b"))
         .toDF("class_a", "class_b", "images")
         .join(singles.toDF("class_a", "images_a"), "class_a")
         .join(singles.toDF("class_b", "images_b"), "class_b")
-        .withColumn("lift", F.col("images") / expected)
+        .withColumn("lift", both * n_images / (with_a * F.col("images_b")))
         .select("class_a", "class_b", "images", "images_a", "images_b", "lift")
     )
 

@@ -159,10 +159,8 @@ def product_bundles(
 
     members = ["product_a", "product_b", "product_c"]
     bundles = union_batches(pairs, triples.toDF(*members, "posts"))
-    bundles = bundles.withColumn("lift", F.col("posts") / n_posts)
     shares = frequent.where(~is_pair).select("item_a", F.col("weight") / n_posts)
     for member in members:
-        joined = bundles.join(shares.toDF(member, "share"), member, "left")
-        lift = F.col("lift") / F.coalesce("share", F.lit(1.0))
-        bundles = joined.select(*members, "posts", lift.alias("lift"))
-    return bundles
+        bundles = bundles.join(shares.toDF(member, f"{member}_share"), member, "left")
+    by_chance = math.prod(F.coalesce(f"{member}_share", F.lit(1.0)) for member in members)
+    return bundles.select(*members, "posts", (F.col("posts") / n_posts / by_chance).alias("lift"))

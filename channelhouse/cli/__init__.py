@@ -18,4 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("channelhouse").setLevel(logging.INFO)
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except ValueError as error:
+        raise SystemExit(str(error)) from error

@@ -54,7 +54,10 @@ def _add_output_option(parser: ArgumentParser) -> None:
 
 
 def _answer(options: Namespace) -> None:
-    _emit(options.ask(open_warehouse(options).snapshot(), options), options.output)
+    tables = open_warehouse(options).snapshot()
+    if not tables.tables:
+        raise SystemExit(f"there is no warehouse at {options.warehouse}")
+    _emit(options.ask(tables, options), options.output)
 
 
 def _channels(tables: Snapshot, _: Namespace) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
-PRICE = r"(?i)([0-9][0-9,]*(?:\.[0-9]+)?) ?(?:birr|etb)"
+PRICE = r"[0-9][0-9,]*+(?:\.[0-9]++)?(?= ?(?i:birr|etb))"
 HANDLE = r"@([a-z0-9_]+)"
 
 
@@ -25,7 +25,7 @@ def is_content_word(word: Column) -> Column:
 
 def price(line: Column | str) -> Column:
     """The first amount in birr, so 1250.5 for ``1,250.50 Birr``; null if there is none."""
-    return F.translate(F.regexp_extract(line, PRICE, 1), ",", "").try_cast("double")
+    return F.replace(F.regexp_substr(line, F.lit(PRICE)), F.lit(",")).try_cast("double")
 
 
 def handles(text: Column | str) -> Column:

@@ -21,10 +21,14 @@ _FULL_ISO_TIME = rf"\A{_DAY}[T ]{_MINUTE}{_SECOND}{_OFFSET}\z"
 _SHORT_ISO_TIME = rf"\A{_DAY}(?:[T ]{_MINUTE}{_SECOND}?{_OFFSET}?)?\z"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same moment in UTC; one without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a moment without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    """A timestamp literal."""
+    return F.timestamp_micros(F.lit((in_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
 
 
 def run_timestamp(as_of: datetime | None = None) -> Column:
@@ -58,8 +62,8 @@ def utc_month(timestamp: Column | str) -> Column:
 def local_time(timestamp: Column | str, tz: str = "UTC") -> Column:
     """What a wall clock in ``tz`` shows at the instant."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch)
-    return in_utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), in_utc)
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch)
+    return clock if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), clock)
 
 
 def message_day(timestamp: Column | str, tz: str = "UTC") -> Column:
@@ -116,7 +120,7 @@ def parse_timestamp(text: Column) -> Column:
 
 def format_iso(timestamp: Column | str) -> Column:
     """ISO-8601 text in UTC, with six decimals unless the second is whole."""
-    text = F.translate(local_time(timestamp).cast("string"), " ", "T")
+    text = F.replace(local_time(timestamp).cast("string"), F.lit(" "), F.lit("T"))
     width = len("2025-01-31T23:59:59.000000")
     padded = F.when(text.contains("."), F.rpad(text, width, "0")).otherwise(text)
     return F.concat(padded, F.lit("+00:00"))

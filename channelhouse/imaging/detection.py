@@ -91,16 +91,15 @@ def explode_detections(
     if rule not in ("running", "image"):
         raise ValueError(f"unknown category rule: {rule}")
     classes = F.transform("boxes", lambda box: class_name(box.class_id, class_names))
-    boxes = scored.withColumn("first_person", F.array_position(classes, PERSON) - 1).select(
-        "image_path", "first_person", F.posexplode_outer("boxes").alias("box_index", "box")
-    )
+    first_person = F.array_position(classes, PERSON) - 1
+    images = scored.withColumns({"first_person": first_person, **parse_image_path("image_path")})
+    boxes = images.select("*", F.posexplode_outer("boxes").alias("box_index", "box"))
     has_person = F.col("first_person") >= 0
     if rule == "running":
         has_person &= F.col("first_person") <= F.col("box_index")
-    post = parse_image_path("image_path")
     rows = boxes.select(
-        post["message_id"].alias("message_id"),
-        post["channel_name"].alias("channel_name"),
+        "message_id",
+        "channel_name",
         "image_path",
         "box_index",
         class_name(F.col("box.class_id"), class_names).alias("detected_class"),

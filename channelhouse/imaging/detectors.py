@@ -13,7 +13,8 @@ from channelhouse.operators.frames import collect_at_most
 MIN_CONFIDENCE = 0.25
 # The summed pixel difference between a tile and a template at which the confidence is 0.
 ZERO_CONFIDENCE_DISTANCE = 2048
-MAX_TEMPLATES = 100_000
+MAX_TEMPLATES = 10_000
+_TILES_AT_A_TIME = 128
 
 Boxes = list[tuple[int, float]]
 
@@ -49,7 +50,11 @@ class TemplateDetector:
             raise ValueError(f"the model needs templates of {TILE_PIXELS} grey values")
 
         def detect(content: bytes) -> Boxes:
-            distances = np.abs(tiles(decode_pgm(content))[:, None, :] - templates).sum(axis=2)
+            grid = tiles(decode_pgm(content))[:, None, :]
+            distances = np.empty((len(grid), len(templates)), np.int32)
+            for start in range(0, len(grid), _TILES_AT_A_TIME):
+                some = slice(start, start + _TILES_AT_A_TIME)
+                distances[some] = np.abs(grid[some] - templates).sum(axis=2, dtype=np.int32)
             nearest = distances.argmin(axis=1)
             confidence = 1 - distances.min(axis=1) / ZERO_CONFIDENCE_DISTANCE
             found = np.flatnonzero(confidence >= self.min_confidence)

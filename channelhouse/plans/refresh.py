@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.functions.times import in_utc
 from channelhouse.imaging.detectors import Detector
 from channelhouse.models.quality import require_passing
 from channelhouse.operators.frames import union_batches
@@ -107,7 +108,7 @@ def refresh_warehouse(
     _require_inputs(run, stages)
     statuses = {stage: "not run" for stage in STAGES if stage in stages}
     for stage in statuses:
-        name = f"refresh-{run.as_of.isoformat()}-{stage}"
+        name = f"refresh-{in_utc(run.as_of).isoformat()}-{stage}"
         try:
             if warehouse.has_committed(name):
                 statuses[stage] = "skipped"

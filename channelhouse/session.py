@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one has statistics by which a scan can skip old rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Small tables are then read by several cores, and small files are packed more to a task.
     "spark.sql.files.openCostInBytes": "256k",
     # Together these let later steps and micro-batches reuse code that has been compiled already.
@@ -39,5 +41,6 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
-    """Enough tasks to stay within ``per_task`` and, if there is that much work, use every core."""
-    return max(1, min(amount, spark.sparkContext.defaultParallelism), math.ceil(amount / per_task))
+    """Enough tasks to stay within ``per_task``, in waves that keep every core busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(amount, cores * math.ceil(amount / (per_task * cores))))

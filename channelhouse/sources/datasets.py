@@ -6,12 +6,14 @@ That folder may also be the root of a warehouse, whose tables then take the plac
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.schemas import INPUT_TABLES
+from channelhouse.session import parallelism
 from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.warehouse import Warehouse
 
 # By default Spark's file source ignores a file whose time is a week behind the newest one's.
 ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -34,9 +36,10 @@ def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return files.repartition(cores, files.columns[0]) if is_small else files
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The files that arrive in ``<name>.parquet``; ``options`` go to Spark's file source."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files that arrive in ``<name>.parquet``. A large backlog is taken in several batches."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(
+        maxBytesPerTrigger=parallelism(spark) * _BATCH_BYTES_PER_TASK, **ACCEPT_OLD_FILES
+    )
     # The file source takes a folder or a pattern; as a pattern, the path may be a file too.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.options(**{**ACCEPT_OLD_FILES, **options}).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

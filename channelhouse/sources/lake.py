@@ -176,9 +176,11 @@ def read_message_lake(
 def _record_text(rows: DataFrame, *further_keys: str) -> Column:
     """A raw row as a lake record: ISO-8601 times, and the payload nested instead of quoted."""
     fields = json_object(*record_fields(rows, [*RECORD_KEYS, *further_keys]))
+    payload = F.coalesce("raw_data", F.lit("null"))
     # In JSON text a line break can only be layout.
-    one_line = F.regexp_replace(F.coalesce("raw_data", F.lit("null")), "[\r\n]", " ")
-    return with_nested_json(fields, PAYLOAD_KEY, one_line).alias("text")
+    for line_break in "\r\n":
+        payload = F.replace(payload, F.lit(line_break))
+    return with_nested_json(fields, PAYLOAD_KEY, payload).alias("text")
 
 
 def write_message_lake(records: DataFrame, root: str) -> DataFrame:

@@ -175,6 +175,35 @@ def test_only_early_readable_images_with_an_agreed_label_are_trained_on(spark, t
     ]
 
 
+def test_a_planted_object_is_learned_wherever_it_stands(spark, tmp_path):
+    pick = np.random.default_rng(0)
+    objects = dict(zip(["promotional", "product_display"], pick.integers(0, 200, (2, 8, 8))))
+    files, verdicts = [], []
+    for n, label in enumerate(["promotional", "product_display", "unclear"] * 30):
+        picture, left = pick.integers(0, 9, (9, 27)), 8 * pick.integers(3)
+        picture[:8, left : left + 8] += objects.get(label, 0)
+        stored = utc("2025-01-01" if n < 60 else "2025-03-01")
+        files.append({"image_path": f"{n}.jpg", "modified_at": stored, "content": pgm(picture)})
+        verdicts.append({"image_path": f"{n}.jpg", "judged_category": label if n else "unclear"})
+    data_dir = write_tables(tmp_path, image_files=files, image_labels=verdicts)
+    held_out = rows_of(learned.learn_image_category(spark, data_dir).where("not in_training"))
+    assert [known == guess for _, known, _, guess in held_out] == [True] * 30
+
+
+def test_planted_channel_sizes_and_photo_effects_are_recovered(spark, tmp_path):
+    days = [str(CUTOFF.date() + timedelta(offset)) for offset in range(-56, 14)]
+    rows = [
+        message(name, n, day, photo=n % 2 == 1, views=audience * (1 + n % 2))
+        for name, audience, daily in [("small", 100, 1), ("large", 5000, 3)]
+        for n, day in enumerate(days * daily)
+    ]
+    odd = [message("small", -1, None, views=1), message(None, 1, days[0], views="many")]
+    data_dir = write_tables(tmp_path, raw_messages=rows + rows[:9] + odd)
+    for model in (learned.predict_post_views, learned.forecast_channel_posts):
+        *_, actual, guessed = zip(*rows_of(model(spark, data_dir)))
+        assert guessed == pytest.approx(actual, rel=0.05)
+
+
 def test_planted_themes_in_two_scripts_become_separate_topics(spark):
     themes = {
         "beauty": ["lipstick", "perfume", "mascara", "lotion"],

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
@@ -91,7 +92,9 @@ def test_a_failed_stage_stops_the_run_and_a_restart_goes_on_from_it(warehouse, r
     assert warehouse.read("raw_messages").count() == warehouse.read("fct_messages").count() == 1
 
     finished = warehouse.snapshot().tables
-    assert set(refresh_warehouse(warehouse, run, LATER_STAGES).values()) == {"skipped"}
+    for spelling in ("2025-04-01T00:00Z", "2025-04-01", "2025-04-01T03:00+03:00"):
+        same_run = replace(run, as_of=datetime.fromisoformat(spelling))
+        assert set(refresh_warehouse(warehouse, same_run, LATER_STAGES).values()) == {"skipped"}
     assert warehouse.snapshot().tables == finished
 
 
@@ -181,3 +184,10 @@ def test_queries_are_listed_and_take_parameters(spark, command, data_dir, tmp_pa
     assert spark.read.parquet(output).count() == 1
     with pytest.raises(SystemExit, match="takes limit"):
         command("query", "recent_messages", data_dir, "page=2")
+
+
+def test_mistakes_end_with_a_plain_message(command, data_dir, tmp_path):
+    with pytest.raises(SystemExit, match="there is no warehouse"):
+        command("stats", tmp_path / "mistyped")
+    with pytest.raises(SystemExit, match="limit must be from 0 to 100"):
+        command("query", "recent_messages", data_dir, "limit=101")

@@ -10,7 +10,7 @@ from channelhouse.models.staging import having
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.ranking import first_per_group, top_per_group
 from channelhouse.operators.sequences import OrderedGroups, by_group_size, exact_medians
-from channelhouse.operators.skew import lookup
+from channelhouse.operators.skew import lookup_in_list
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
 
@@ -104,7 +104,7 @@ def price_outliers(offers: DataFrame, factor: float = 5, min_offers: int = 5) ->
     medians = materialize(medians.where(F.col("n_values") >= min_offers))
     asked, median = F.col("price"), F.col("median")
     return (
-        lookup(offers, medians, ["product_name"], "inner")
+        lookup_in_list(offers, medians, ["product_name"], "inner")
         .where((median > 0) & ((asked >= factor * median) | (factor * asked <= median)))
         .select(
             *POST_KEY,

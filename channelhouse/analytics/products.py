@@ -14,7 +14,7 @@ from channelhouse.functions.times import MICROS_PER_HOUR, micros_between, parse_
 from channelhouse.models.staging import having
 from channelhouse.operators.cooccurrence import count_pairs
 from channelhouse.operators.frames import computed_once, union_batches
-from channelhouse.operators.skew import lookup
+from channelhouse.operators.skew import lookup_in_list
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
 
@@ -27,7 +27,7 @@ def distinct_words(rows: DataFrame, text: str = "message_text") -> DataFrame:
 def named_products(rows: DataFrame, terms: DataFrame, text: str = "message_text") -> DataFrame:
     """Replace a text column by one row per term in it, with the term's ``product_name``."""
     by_word = terms.select(F.col("term").alias("word"), "product_name")
-    return lookup(distinct_words(rows, text), by_word, ["word"], "inner").drop("word")
+    return lookup_in_list(distinct_words(rows, text), by_word, ["word"], "inner").drop("word")
 
 
 def product_mentions(posts: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
@@ -152,7 +152,7 @@ def product_bundles(
         F.collect_list("product_b").alias("partners")
     )
     anchored = baskets.where(F.size("items") >= 3).withColumn("scope", F.explode("items"))
-    narrowed = lookup(anchored, partners, ["scope"], "inner").withColumn(
+    narrowed = lookup_in_list(anchored, partners, ["scope"], "inner").withColumn(
         "items", F.array_intersect("items", "partners")
     )
     triples = count_pairs(narrowed.where(F.size("items") >= 2)).where(is_pair & is_frequent)

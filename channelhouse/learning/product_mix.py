@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelhouse.analytics.products import product_mentions
 from channelhouse.learning.vectors import fit_kmeans, sparse_vector
 from channelhouse.operators.neighbors import nearest_neighbors
-from channelhouse.operators.skew import lookup
+from channelhouse.operators.skew import lookup_in_list
 from channelhouse.scratch import materialize
 
 
@@ -80,7 +80,7 @@ def _distances(assigned: DataFrame) -> DataFrame:
     )
     square = 1 - 2 * F.sum(F.col("weights") * mean) + F.max("mean_square")
     return (
-        lookup(entries, means, ["segment", "indices"])
+        lookup_in_list(entries, means, ["segment", "indices"])
         .groupBy(F.col("id").alias("channel_name"))
         .agg(
             F.count("*").alias("products"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from channelhouse.functions.text import is_content_word, words
 from channelhouse.functions.times import utc_month
 from channelhouse.models.staging import having
+from channelhouse.operators.frames import computed_once
 from channelhouse.scratch import materialize
 
 VOCABULARY_SIZE = 4_096
@@ -47,8 +48,7 @@ def message_topics(
         return posts.sparkSession.createDataFrame([], _RESULT)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    corpus = vectorizer.transform(documents.where(F.arrays_overlap("words", known_words)))
+    corpus = vectorizer.transform(documents)
     model = LDA(
         k=topics,
         maxIter=iterations,
@@ -62,7 +62,8 @@ def message_topics(
         for row in model.describeTopics(TOPIC_WORDS).collect()
     }
 
-    mixtures = model.transform(corpus).withColumn("mixture", vector_to_array("topicDistribution"))
+    inferred = computed_once(model.transform(corpus), mixture=vector_to_array("topicDistribution"))
+    mixtures = inferred.where(F.array_max("mixture") > 0)
     leading = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
     period = ["channel_name", "month_start"]
     counts = mixtures.groupBy(*period, leading.alias("topic")).agg(F.count("*").alias("posts"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions.images import PERSON, category, is_box
 from channelhouse.models.dimensions import classify_rows
-from channelhouse.operators.skew import lookup
+from channelhouse.operators.skew import lookup, lookup_in_list
 from channelhouse.schemas import POST_KEY
 
 
@@ -19,7 +19,7 @@ def join_channel_key(staged: DataFrame, dim_channels: DataFrame) -> DataFrame:
 def join_date_key(staged: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Add ``date_key``; it is null for an undated message."""
     days = dim_dates.select(F.col("full_date").alias("message_day"), "date_key")
-    return lookup(staged, days, ["message_day"])
+    return lookup_in_list(staged, days, ["message_day"])
 
 
 def build_fct_messages(

@@ -3,8 +3,6 @@
 Every iteration is written to shared storage, so a lost executor costs at most one iteration.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,8 +12,8 @@ from channelhouse.operators.frames import union_batches
 from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
 
-# Nodes plus edges that one task solves at a time.
-PAGE_RANK_BLOCK_SIZE = 1_000_000
+# PageRank stops using joins once no more than this many edges still carry score.
+MAX_TASK_EDGES = 1_000_000
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -100,48 +98,57 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    block_size: int = PAGE_RANK_BLOCK_SIZE,
+    max_task_edges: int = MAX_TASK_EDGES,
 ) -> DataFrame:
-    """The converged PageRank of ``(node)`` rows over ``(source, target, share)`` edges.
+    """The converged PageRank of ``(node)`` rows over stored ``(source, target, share)`` edges.
 
-    A source's shares add up to 1, and nodes without outgoing edges spread their rank evenly. The
-    ranks are then proportional to the solution of ``score = 1 + damping * incoming score``.
+    A source's shares add up to 1, and nodes without outgoing edges spread their rank evenly. Ranks
+    are then proportional to all the score that a node receives if each starts with 1 and passes on
+    ``damping`` of whatever arrives.
 
-    That system is solved by block Jacobi iteration. Nodes are hashed into blocks of bounded size,
-    a task settles the edges inside its block, and a join carries score along the edges between
-    blocks. Both inputs are read many times and should be stored tables.
+    Each step is a join. Nodes at which nothing arrives any more drop out with their edges, and if
+    that leaves few enough edges, a task takes the many remaining steps without a shuffle for each.
     """
-    n_blocks = max(1, math.ceil((nodes.count() + edges.count()) / block_size))
-
-    def block_of(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(n_blocks))
-
-    def settle(block_nodes: pd.DataFrame, block_edges: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(block_nodes["node"])
-        source, target = (index.get_indexer(block_edges[end]) for end in ("source", "target"))
-        passed_on = damping * block_edges["share"].to_numpy(float)
-        score = arriving = block_nodes["inflow"].to_numpy(float)
-        while arriving.sum() > tolerance:
-            arriving = np.bincount(target, arriving[source] * passed_on, len(index))
-            score = score + arriving
-        return pd.DataFrame({"node": block_nodes["node"], "score": score})
-
-    is_inner = block_of("source") == block_of("target")
-    inner = edges.where(is_inner).withColumn("block", block_of("target")).groupBy("block")
-    crossing = edges.where(~is_inner).withColumnRenamed("source", "node")
-    inflow = base = nodes.select("node", F.lit(1.0).alias("inflow"))
-    score_schema = base.withColumnRenamed("inflow", "score").schema
-    previous_total = 0.0
+    outgoing = edges.withColumnRenamed("source", "node")
+    received = [nodes.select("node", F.lit(1.0).alias("score"))]
+    negligible = tolerance * nodes.count()
     while True:
-        blocks = inflow.withColumn("block", block_of("node")).groupBy("block")
-        scores = materialize(blocks.cogroup(inner).applyInPandas(settle, score_schema))
-        total = scores.agg(F.sum("score")).first()[0] or 1.0
-        # Scores only rise, so the growth of their sum is the size of the whole change.
-        if n_blocks == 1 or total - previous_total <= tolerance * total:
-            return scores.select("node", (F.col("score") / total).alias("rank"))
-        previous_total = total
-        carried = lookup(crossing, scores, ["node"]).select(
-            F.col("target").alias("node"),
-            (damping * F.col("share") * F.col("score")).alias("inflow"),
+        arriving = materialize(
+            lookup(outgoing, received[-1], ["node"], "inner")
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.sum(damping * F.col("share") * F.col("score")).alias("score"),
+                F.count("*").alias("edges"),
+            )
         )
-        inflow = base.unionByName(carried).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        received.append(arriving.drop("edges"))
+        score, n_edges = arriving.agg(F.sum("score"), F.sum("edges")).fillna(0).first()
+        if score <= negligible:
+            break
+        if n_edges <= max_task_edges:
+            received.append(_remaining_steps(received[-1], outgoing, damping, tolerance))
+            break
+    scores = materialize(union_batches(*received).groupBy("node").agg(F.sum("score").alias("sum")))
+    rank = F.col("sum") / scores.select(F.sum("sum")).scalar()
+    return scores.select("node", rank.alias("rank"))
+
+
+def _remaining_steps(
+    arrived: DataFrame, outgoing: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """All that the nodes of a small remainder still receive from what has just ``arrived``."""
+
+    def pass_on(remainder: pd.DataFrame) -> pd.DataFrame:
+        nodes = remainder.drop_duplicates("node")
+        links = remainder.dropna(subset="share")
+        index = pd.Index(nodes["node"])
+        source, target = (index.get_indexer(links[end]) for end in ("node", "target"))
+        passed_on = damping * links["share"].to_numpy()
+        arriving, total = nodes["score"].to_numpy(), np.zeros(len(nodes))
+        while arriving.sum() > tolerance:
+            arriving = np.bincount(target, arriving[source] * passed_on, len(nodes))
+            total += arriving
+        return pd.DataFrame({"node": nodes["node"], "score": total})
+
+    remainder = arrived.join(outgoing, "node", "left")
+    return remainder.groupBy().applyInPandas(pass_on, arrived.schema)

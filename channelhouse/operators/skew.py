@@ -16,6 +16,7 @@ _TELLING_SAMPLE_ROWS = 100
 # Only the heaviest keys get special handling; each of the others holds under 1/512 of the rows.
 MAX_HOT_KEYS = 512
 MAX_LANES = 2_048
+MAX_LIST_BYTES = 8 * 1024 * 1024
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -37,10 +38,11 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in heaviest]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether Spark's size estimate is within ``max_bytes``, by default the session's threshold."""
     plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    limit = plan.conf().autoBroadcastJoinThreshold() if max_bytes is None else max_bytes
+    return int(str(plan.stats().sizeInBytes())) <= limit
 
 
 def lookup(
@@ -67,6 +69,18 @@ def lookup(
     return dealt.join(copied, [*keys, *lane], how).drop(*lane)
 
 
+def lookup_in_list(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for a stored table that does not grow with the data, such as the product list.
+
+    It is broadcast whatever the session's threshold, provided that it is as small as expected.
+    """
+    if fits_broadcast(table, MAX_LIST_BYTES):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of stored tables in which a key may be hot on either side, or on both.
 

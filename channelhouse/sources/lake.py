@@ -209,9 +209,11 @@ def write_message_lake(records: DataFrame, root: str) -> DataFrame:
 def write_compacted_lake(rows: DataFrame, root: str) -> None:
     """Write raw rows as JSON Lines by scrape day, replacing just the days that they cover.
 
-    Rebalancing merges the rows of a small day into one file and splits a large day into several.
+    Each task gets an even range of days and paths, so a small day makes one file and a large day
+    several. Finding the ranges takes a pass over ``rows``, which should be cached.
     """
-    day = scrape_day("file_path").alias("scrape_day")
-    lines = rows.select(day, _record_text(rows, "file_path", "position"))
-    writer = lines.hint("rebalance", "scrape_day").write.partitionBy("scrape_day")
+    by_day = rows.withColumn("scrape_day", scrape_day("file_path"))
+    ranges = by_day.repartitionByRange("scrape_day", "file_path", "position")
+    lines = ranges.select("scrape_day", _record_text(rows, "file_path", "position"))
+    writer = lines.write.partitionBy("scrape_day")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from channelhouse.functions.times import MICROS_PER_SECOND, micros_between, time_slot
 from channelhouse.models.staging import having
 from channelhouse.schemas import POST_KEY
-from channelhouse.sources.warehouse import Snapshot, Transaction
+from channelhouse.sources.warehouse import Snapshot
 from channelhouse.streaming.runtime import KeyedTable, WarehouseSink, first_arrivals
 
 WINDOW_LENGTH = "24 hours"
@@ -42,12 +42,12 @@ def _new_events(raw: DataFrame) -> DataFrame:
 def track_sliding_activity(sink: WarehouseSink, raw: DataFrame) -> StreamingQuery:
     """Keep ``SLIDING_ACTIVITY`` at each channel's posts per sliding window, counting each once."""
 
-    def add(transaction: Transaction, events: DataFrame) -> None:
+    def per_window(events: DataFrame) -> DataFrame:
         windowed = events.select("*", F.window("message_date", WINDOW_LENGTH, WINDOW_SLIDE))
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        SLIDING_ACTIVITY.upsert(transaction, _sum_windows(windowed.withColumns(bounds)))
+        return _sum_windows(windowed.withColumns(bounds))
 
-    return sink.start(_new_events(raw), add, "update")
+    return sink.upsert(SLIDING_ACTIVITY, _new_events(raw), per_window, "update")
 
 
 def track_posting_bursts(sink: WarehouseSink, raw: DataFrame) -> StreamingQuery:
@@ -58,13 +58,13 @@ def track_posting_bursts(sink: WarehouseSink, raw: DataFrame) -> StreamingQuery:
     a channel's posts to a single task.
     """
 
-    def add(transaction: Transaction, events: DataFrame) -> None:
+    def per_slot(events: DataFrame) -> DataFrame:
         posted = F.col("message_date")
         slot = time_slot(posted, BURST_GAP_SECONDS)
         spans = events.withColumns({"slot": slot, "burst_start": posted, "burst_end": posted})
-        POSTING_SLOTS.upsert(transaction, _merge_spans(spans))
+        return _merge_spans(spans)
 
-    return sink.start(_new_events(raw), add, "update")
+    return sink.upsert(POSTING_SLOTS, _new_events(raw), per_slot, "update")
 
 
 def posting_bursts(snapshot: Snapshot) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tables kept current from a stream of raw message rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,6 @@ from channelhouse.models.dimensions import channel_stats, classify_channel
 from channelhouse.models.staging import drop_null_ids, having, latest_posts, newest_scrape_first
 from channelhouse.operators.ranking import first_per_group
 from channelhouse.schemas import POST_KEY
-from channelhouse.sources.warehouse import Transaction
 from channelhouse.streaming.runtime import KeyedTable, WarehouseSink, first_arrivals
 
 LIVE_MESSAGES = KeyedTable(
@@ -27,22 +28,18 @@ DAILY_FAULTS = KeyedTable("daily_faults", lambda rows: _summed_by_day(rows))
 def track_current_messages(sink: WarehouseSink, raw: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_MESSAGES`` at each post's latest scrape, whatever order the rows arrive in."""
 
-    def upsert(transaction: Transaction, batch: DataFrame) -> None:
-        posts = latest_posts(batch, *COUNTERS).select(
+    def newest(batch: DataFrame) -> DataFrame:
+        return latest_posts(batch, *COUNTERS).select(
             *POST_KEY, "message_date", "message_text", "has_image", *COUNTERS, "scraped_at", "id"
         )
-        LIVE_MESSAGES.upsert(transaction, posts)
 
-    return sink.start(raw, upsert)
+    return sink.upsert(LIVE_MESSAGES, raw, newest)
 
 
 def track_channel_stats(sink: WarehouseSink, raw: DataFrame, tracked: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_CHANNELS`` at the totals that a rebuild of the channel dimension would give."""
-
-    def upsert(transaction: Transaction, changed: DataFrame) -> None:
-        LIVE_CHANNELS.upsert(transaction, classify_channel(changed, tracked))
-
-    return sink.start(channel_stats(drop_null_ids(raw)), upsert, "update")
+    totals = channel_stats(drop_null_ids(raw))
+    return sink.upsert(LIVE_CHANNELS, totals, partial(classify_channel, tracked=tracked), "update")
 
 
 def raise_search_alerts(sink: WarehouseSink, raw: DataFrame, searches: DataFrame) -> StreamingQuery:
@@ -61,11 +58,7 @@ def raise_search_alerts(sink: WarehouseSink, raw: DataFrame, searches: DataFrame
 
 def monitor_quality(sink: WarehouseSink, raw: DataFrame, tracked: DataFrame) -> StreamingQuery:
     """Keep ``DAILY_FAULTS`` at the failures of the row-level checks per scrape day."""
-
-    def upsert(transaction: Transaction, batch: DataFrame) -> None:
-        DAILY_FAULTS.upsert(transaction, count_faults(batch, tracked))
-
-    return sink.start(raw, upsert)
+    return sink.upsert(DAILY_FAULTS, raw, partial(count_faults, tracked=tracked))
 
 
 def count_faults(raw: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ MAX_WRITES = 48
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 def stream_session(spark: SparkSession) -> SparkSession:
     """A copy of the session for streams to run in, with defaults that suit them.
@@ -42,6 +44,22 @@ def stream_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, updated at a cost that follows the changes, not the table.
+
+    Changes are appended, and ``merge`` reduces them to one row per key, both when the table is
+    read and when its small writes are merged.
+    """
+
+    name: str
+    merge: Transformation
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        rows = snapshot.read(self.name)
+        return self.merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
+
+
 @dataclass(frozen=True)
 class WarehouseSink:
     """Where a stream writes and where it records its progress.
@@ -59,8 +77,12 @@ class WarehouseSink:
         stream: DataFrame,
         apply: Callable[[Transaction, DataFrame], object],
         output_mode: str = "append",
+        merge: Transformation = lambda rows: rows,
     ) -> StreamingQuery:
-        """Apply each micro-batch in a transaction that records it, so a replay changes nothing."""
+        """Apply each micro-batch in a transaction that records it, so a replay changes nothing.
+
+        When the small writes of a table are merged, their rows pass through ``merge``.
+        """
         checkpoint = Folder(self.warehouse.spark, self.checkpoint)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
@@ -73,33 +95,25 @@ class WarehouseSink:
                 apply(transaction, batch)
                 for table in list(transaction.changes):
                     if len(transaction.folders(table)) > MAX_WRITES:
-                        transaction.merge_small_writes(table)
+                        transaction.merge_small_writes(table, merge)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
         return writer.start(checkpointLocation=checkpoint.uri)
 
+    def upsert(
+        self,
+        table: KeyedTable,
+        stream: DataFrame,
+        changes: Transformation,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Keep a table current with each micro-batch's ``changes``, which hold a key just once."""
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, updated at a cost that follows the changes, not the table.
-
-    Changes are appended, and ``merge`` reduces them to one row per key, both when the table is
-    read and when its small writes are merged.
-    """
-
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
-        """Store ``changes``, which hold each key at most once."""
-        transaction.append(self.name, changes)
-        if len(transaction.folders(self.name)) > MAX_WRITES:
-            transaction.merge_small_writes(self.name, self.merge)
+        def store(transaction: Transaction, batch: DataFrame) -> None:
+            transaction.append(table.name, changes(batch))
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.read(self.name)
-        return self.merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
+        return self.start(stream, store, output_mode, table.merge)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -27,7 +27,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session; without ``master`` it runs wherever ``spark-submit`` points."""
+    """Start a session; without ``master`` it runs wherever ``spark-submit`` points.
+
+    ``settings`` take precedence over ``DEFAULT_SETTINGS``, and those over the cluster's.
+    """
     builder = SparkSession.builder.appName("channelhouse")
     if master:
         builder = builder.master(master)

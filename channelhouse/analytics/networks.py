@@ -11,7 +11,7 @@ from channelhouse.functions.text import handles
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import union_batches
 from channelhouse.operators.graphs import connected_components, page_rank, trace_roots
-from channelhouse.operators.skew import lookup
+from channelhouse.operators.skew import lookup, salted_join
 from channelhouse.schemas import POST_KEY
 from channelhouse.scratch import materialize
 
@@ -57,8 +57,9 @@ def _trees(posts: DataFrame, parent_channel: Column, parent_id: Column) -> DataF
     parent = F.struct(parent_channel.alias("channel_name"), parent_id.alias("message_id"))
     nodes = materialize(posts.select(F.struct(*POST_KEY).alias("node"), parent.alias("parent")))
     children = having(nodes, "parent.channel_name", "parent.message_id")
-    known = nodes.select(F.col("node").alias("parent"))
-    links = materialize(lookup(children, known, ["parent"], "left_semi"))
+    # Post keys compress so well that Spark would take millions of them for a table to broadcast.
+    known = nodes.select(F.col("node").alias("parent")).hint("merge")
+    links = materialize(salted_join(children, known, ["parent"], "left_semi"))
 
     traced = trace_roots(links)
     sizes = traced.groupBy("root").agg((F.count("*") + 1).alias("size"))

@@ -45,7 +45,7 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= limit
 
 
-def lookup(
+def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -54,21 +54,31 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
-    A small table is left to Spark to broadcast. Otherwise the rows of each hot key are dealt over
-    many lanes and the table's rows for that key are copied to every lane. Adaptive execution alone
-    is not enough, as it does not split a join whose other side is an aggregate on the same key.
+    The rows of each hot key are dealt over many lanes, and the table's rows for that key are copied
+    to every lane. Adaptive execution alone is not enough, as it does not split a join whose other
+    side is an aggregate on the same key.
 
     ``how`` is left, inner, left_semi or left_anti. ``sample_from`` stands in for ``rows`` in the
     search for hot keys when it has the same keys and is cheaper to compute.
     """
-    keys = list(keys)
-    if rows.isStreaming or fits_broadcast(table):
-        return rows.join(table, keys, how)
     hot_hashes = hot_key_hashes(rows if sample_from is None else sample_from, keys)
     dealt, copied, lane = _deal(rows, table, keys, dict.fromkeys(hot_hashes, _lanes(rows)))
     return dealt.join(copied, [*keys, *lane], how).drop(*lane)
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """``salted_join``, unless the table is so small that Spark will broadcast it."""
+    if rows.isStreaming or fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    return salted_join(rows, table, keys, how, sample_from)
+
+
 def lookup_in_list(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

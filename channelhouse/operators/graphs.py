@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from channelhouse.operators.frames import union_batches
 from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
+from channelhouse.session import tasks_for
 
 # PageRank stops using joins once no more than this many edges still carry score.
 MAX_TASK_EDGES = 1_000_000
+_EDGES_PER_TASK = 1_000_000
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -62,8 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
+    tasks = tasks_for(edges.sparkSession, links.count(), _EDGES_PER_TASK)
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for rewire in (_large_star, _small_star):
+            links = materialize(rewire(links).coalesce(tasks))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -90,7 +94,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     ends = links.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)))
     nodes = ends.toDF("node", "links_down").groupBy("node")
     unsettled = (F.bool_or("links_down") & (F.count("*") > 1)).alias("unsettled")
-    return nodes.agg(unsettled).where("unsettled").isEmpty()
+    return nodes.agg(unsettled).where("unsettled").count() == 0
 
 
 def page_rank(

@@ -45,6 +45,11 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table of at most ``MAX_LIST_BYTES``; a join shuffles a larger one."""
+    return F.broadcast(table) if fits_broadcast(table, MAX_LIST_BYTES) else table
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -3,16 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelhouse.session import session_setting
 from channelhouse.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,13 +55,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with Parquet ``options``, and return that table.
 
     This cuts the lineage, and unlike a checkpoint it tells Spark the true size of the result,
-    which decides whether later joins may broadcast it.
+    which decides whether later joins may broadcast it. The shuffle files behind the table are
+    released at once, so a job of many steps needs disk for one step at a time.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.mode("append").options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,11 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.llm.byte_bpe import Vocabulary, decode_tokens, encode_documents
+from channelhouse.llm.decontamination import find_leaks
+from channelhouse.llm.html_extraction import (
+    extract_main_text,
+    labeled_blocks,
+    train_block_classifier,
+)
 from channelhouse.llm.language_model import score_documents
+from channelhouse.llm.license_scan import scan_licenses
+from channelhouse.llm.license_templates import standard_templates
+from channelhouse.llm.line_dedup import remove_repeated_lines
 from channelhouse.llm.near_dedup import find_near_duplicates
 from channelhouse.llm.repetition import judge_repetition
 from channelhouse.llm.substring_dedup import remove_repeated_passages
 from channelhouse.llm.tables import load_corpus_table
+from channelhouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _LANGUAGE_MODEL_FOLDS = 7
@@ -21,6 +31,16 @@ def is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == _HELD_OUT_FOLD
 
 
+def digest_columns() -> list[Column]:
+    """The number of ``token_ids``, and checksums of them and of their ``decoded`` bytes."""
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a trigram model of six sevenths of the corpus."""
     held_out = is_held_out(_LANGUAGE_MODEL_FOLDS)
@@ -28,17 +48,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other boilerplate."""
+    classifier = train_block_classifier(labeled_blocks(spark))
+    return extract_main_text(load_corpus_table(spark, data_dir, "pages"), classifier)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; its number of tokens, and checksums of both steps."""
     vocabulary = Vocabulary.load(spark, RANK_FILE)
     encoded = encode_documents(load_corpus_table(spark, data_dir, "documents"), vocabulary)
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return decode_tokens(encoded, vocabulary).select("doc_id", *digest_columns())
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +77,39 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
+    documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(documents).withColumn("n_removed", F.size("removed_lines"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document holds benchmark items, as they are or with other values, and which."""
+    tables = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(*tables).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_contains("leaks.reparameterized", True).alias("reparameterized"),
+        F.coalesce(F.array_max("leaks.covered"), F.lit(0.0)).alias("covered"),
+        F.col("leaks.item_id").alias("item_ids"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every notice of a common license in the documents, with its place."""
+    return scan_licenses(load_corpus_table(spark, data_dir, "documents"), standard_templates(spark))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from three quarters of the labels."""
+    documents = load_corpus_table(spark, data_dir, "documents")
+    held_out = is_held_out(_TOXICITY_FOLDS)
+    labels = load_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = score_toxicity(documents, train_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the least id of its group of near duplicates."""
     groups = find_near_duplicates(load_corpus_table(spark, data_dir, "documents"))

@@ -3,19 +3,19 @@
 Every iteration is written to shared storage, so a lost executor costs at most one iteration.
 """
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.operators.frames import union_batches
-from channelhouse.operators.skew import lookup
-from channelhouse.scratch import materialize
-from channelhouse.session import tasks_for
+from channelhouse.operators.skew import salted_join, salted_joiner
+from channelhouse.scratch import materialize, rolling_table
+from channelhouse.session import session_setting, tasks_for
 
-# PageRank stops using joins once no more than this many edges still carry score.
-MAX_TASK_EDGES = 1_000_000
+MAX_BROADCAST_NODES = 100_000
 _EDGES_PER_TASK = 1_000_000
+_STEPS_PER_PLAN = 16
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def trace_roots(links: DataFrame) -> DataFrame:
             F.lit(False).alias("arrived"),
         )
     )
-    finished = []
+    finished, n_links = [], pending.count()
     while True:
         onward = union_batches(pending, *finished).select(
             F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("onward")
         )
         jumped = materialize(
-            lookup(pending, onward, ["root"]).select(
+            _attach(pending, onward, "root", n_links).select(
                 "node",
                 F.coalesce("onward.root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -64,29 +64,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
-    tasks = tasks_for(edges.sparkSession, links.count(), _EDGES_PER_TASK)
-    while not _is_star_forest(links):
+    # Neither step adds links, so their first number bounds all tables that follow.
+    n_links = links.count()
+    tasks = tasks_for(edges.sparkSession, n_links, _EDGES_PER_TASK)
+    while n_links and not _is_star_forest(links):
         for rewire in (_large_star, _small_star):
-            links = materialize(rewire(links).coalesce(tasks))
+            links = materialize(rewire(links, n_links).distinct().coalesce(tasks))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _least_neighbors(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+def _attach(rows: DataFrame, table: DataFrame, key: str, max_table_rows: int) -> DataFrame:
+    """A left join. Nodes compress so well that a broadcast goes by rows, not by stored bytes."""
+    if max_table_rows <= MAX_BROADCAST_NODES:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_join(rows, table.hint("merge"), [key])
+
 
+def _with_least_neighbor(links: DataFrame, end: str, n_links: int) -> DataFrame:
+    least = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return _attach(links, least, end, n_links)
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     """Move the lower end of every link to that end's least neighbor."""
-    least = _least_neighbors(links).withColumnRenamed("high", "low")
-    moved = lookup(links, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
-    return moved.distinct()
+    joined = _with_least_neighbor(links, "low", n_links)
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n_links: int) -> DataFrame:
     """Link every node, and all its lower neighbors, to the least of them."""
     other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = lookup(links, _least_neighbors(links), ["high"])
-    return joined.select(other_end.alias("high"), F.col("least").alias("low")).distinct()
+    joined = _with_least_neighbor(links, "high", n_links)
+    return joined.select(other_end.alias("high"), F.col("least").alias("low"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -98,61 +107,41 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_task_edges: int = MAX_TASK_EDGES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The converged PageRank of ``(node)`` rows over stored ``(source, target, share)`` edges.
 
     A source's shares add up to 1, and nodes without outgoing edges spread their rank evenly. Ranks
-    are then proportional to all the score that a node receives if each starts with 1 and passes on
-    ``damping`` of whatever arrives.
+    are then proportional to scores for which each node has 1, plus ``damping`` of what its
+    incoming edges carry. Every step joins that one running score to the edges.
 
-    Each step is a join. Nodes at which nothing arrives any more drop out with their edges, and if
-    that leaves few enough edges, a task takes the many remaining steps without a shuffle for each.
+    A few steps at a time form one plan, in which they share a single shuffle of the edges. Its
+    result is stored and tested, so neither the plan nor the scratch space grows with the steps.
     """
-    outgoing = edges.withColumnRenamed("source", "node")
-    received = [nodes.select("node", F.lit(1.0).alias("score"))]
-    negligible = tolerance * nodes.count()
-    while True:
-        arriving = materialize(
-            lookup(outgoing, received[-1], ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.sum(damping * F.col("share") * F.col("score")).alias("score"),
-                F.count("*").alias("edges"),
-            )
-        )
-        received.append(arriving.drop("edges"))
-        score, n_edges = arriving.agg(F.sum("score"), F.sum("edges")).fillna(0).first()
-        if score <= negligible:
-            break
-        if n_edges <= max_task_edges:
-            received.append(_remaining_steps(received[-1], outgoing, damping, tolerance))
-            break
-    scores = materialize(union_batches(*received).groupBy("node").agg(F.sum("score").alias("sum")))
-    rank = F.col("sum") / scores.select(F.sum("sum")).scalar()
-    return scores.select("node", rank.alias("rank"))
-
-
-def _remaining_steps(
-    arrived: DataFrame, outgoing: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """All that the nodes of a small remainder still receive from what has just ``arrived``."""
-
-    def pass_on(remainder: pd.DataFrame) -> pd.DataFrame:
-        nodes = remainder.drop_duplicates("node")
-        links = remainder.dropna(subset="share")
-        index = pd.Index(nodes["node"])
-        source, target = (index.get_indexer(links[end]) for end in ("node", "target"))
-        passed_on = damping * links["share"].to_numpy()
-        arriving, total = nodes["score"].to_numpy(), np.zeros(len(nodes))
-        while arriving.sum() > tolerance:
-            arriving = np.bincount(target, arriving[source] * passed_on, len(nodes))
-            total += arriving
-        return pd.DataFrame({"node": nodes["node"], "score": total})
-
-    remainder = arrived.join(outgoing, "node", "left")
-    return remainder.groupBy().applyInPandas(pass_on, arrived.schema)
+    spark = nodes.sparkSession
+    # A row without a source brings each node its own 1.
+    inflows = union_batches(edges, nodes.select(F.col("node").alias("target")))
+    inflows = inflows.withColumn("node", F.coalesce("source", "target"))
+    join_scores = salted_joiner(inflows, ["node"])
+    arriving = F.coalesce(damping * F.col("share") * F.col("score"), F.lit(1.0))
+
+    def advance(scores: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_PLAN):
+            carried = join_scores(scores.hint("shuffle_hash"))
+            scores = carried.groupBy("target").agg(F.sum(arriving)).toDF("node", "score")
+        return scores
+
+    scores, total = nodes.select("node", F.lit(1.0).alias("score")), 0.0
+    partitions = math.ceil((inflows.count() + 1) / _EDGES_PER_TASK)
+    with (
+        # All sizes are known beforehand, so planning again after each shuffle would gain nothing.
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        rolling_table() as replace,
+    ):
+        while True:
+            scores, before = replace(advance(scores)), total
+            total = scores.agg(F.sum("score")).first()[0] or 0.0
+            # Scores only ever rise, so their sum changes by as much as all of them together.
+            if total - before <= tolerance * total:
+                return materialize(scores.select("node", (F.col("score") / total).alias("rank")))

@@ -1,7 +1,7 @@
 """Finding hot keys, and joins that spread them over many tasks."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +66,20 @@ def salted_join(
     ``how`` is left, inner, left_semi or left_anti. ``sample_from`` stands in for ``rows`` in the
     search for hot keys when it has the same keys and is cheaper to compute.
     """
+    return salted_joiner(rows, keys, how, sample_from)(table)
+
+
+def salted_joiner(
+    rows: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """``salted_join`` with one table after another, after a single search for hot keys."""
     hot_hashes = hot_key_hashes(rows if sample_from is None else sample_from, keys)
-    dealt, copied, lane = _deal(rows, table, keys, dict.fromkeys(hot_hashes, _lanes(rows)))
-    return dealt.join(copied, [*keys, *lane], how).drop(*lane)
+
+    def join(table: DataFrame) -> DataFrame:
+        dealt, copied, lane = _deal(rows, table, keys, dict.fromkeys(hot_hashes, _lanes(rows)))
+        return dealt.join(copied, [*keys, *lane], how).drop(*lane)
+
+    return join
 
 
 def lookup(

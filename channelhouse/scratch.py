@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -67,3 +67,19 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.mode("append").options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops: each table is removed once the next is stored, or at the end."""
+    with ExitStack() as latest:
+
+        def replace(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                outer = _SCOPE.set(latest)
+                try:
+                    return materialize(rows)
+                finally:
+                    _SCOPE.reset(outer)
+
+        yield replace

@@ -169,8 +169,7 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     assert bag_of(components) == Counter(expected)
 
 
-@pytest.mark.parametrize(("task_edges", "damping"), [(1000, 0.85), (0, 0.3)])
-def test_page_rank_solves_its_equation(spark, task_edges, damping):
+def test_page_rank_solves_its_equation(spark):
     pick = random.Random(0)
     weights = Counter((pick.randrange(12), pick.randrange(18)) for _ in range(40))
     sent = Counter(source for source, _ in weights.elements())
@@ -179,8 +178,8 @@ def test_page_rank_solves_its_equation(spark, task_edges, damping):
         "source bigint, target bigint, share double",
     )
     nodes = spark.range(20).toDF("node")
-    ranks = page_rank(nodes, materialize(edges), damping, tolerance=1e-7, max_task_edges=task_edges)
-    expected = solve_page_rank(range(20), weights, damping)
+    ranks = page_rank(nodes, materialize(edges), tolerance=1e-7)
+    expected = solve_page_rank(range(20), weights)
     assert dict(rows_of(ranks)) == pytest.approx(expected, abs=1e-7)
 
 

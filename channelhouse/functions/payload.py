@@ -1,5 +1,6 @@
 """Typed access to the open-ended JSON payload of a message."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,23 +13,48 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No text can imitate this, as none was written with knowledge of it.
+_SECRET = f"k{uuid.uuid4().hex}"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTIONAL_NUMBER = r"-?\d++(?=[.eE])[-+.eE\d]++"
+# Where a value starts with a number that a double may not hold.
+_LONG_NUMBER = r"[:,\[]\s*+-?(?=\d++[.eE])(?:[\d.]{17}|[\d.]++[eE][-+]?\d{3})"
 
 
-def parse_document(text: Column, data_type: str) -> Column:
+def parse_document(text: Column | str, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``; null for anything else.
 
     On its own ``from_json`` ignores trailing text, keeps partial results and takes an object for
-    an array of one. Nesting the text in an envelope turns all three into errors.
+    an array of one. So the text is parsed as an entry of a map with a secret name, whose only other
+    entry must be the secret one that was put after it.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    schema = f"value {data_type}, complete boolean, corrupt string"
-    parsed = F.array(F.from_json(envelope, schema, _STANDARD_JSON))
-    return F.transform(parsed, lambda it: F.when(it.complete & it.corrupt.isNull(), it.value))[0]
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":{{"value":'), text, F.lit(f',"{_SECRET}":null}}}}'))
+    schema = f"{_SECRET} map<string, {data_type}>, corrupt string"
+
+    def unwrap(parsed: Column) -> Column:
+        is_alone = F.map_keys(parsed[_SECRET]) == F.lit(["value", _SECRET])
+        return F.when(is_alone & parsed.corrupt.isNull(), parsed[_SECRET]["value"])
+
+    return F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), unwrap)[0]
 
 
 def top_level_texts(raw_data: Column | str, keys: Sequence[str]) -> Column:
-    """A struct of some top-level values as text, from one parse; nested values stay JSON."""
-    return F.from_json(raw_data, ", ".join(f"{key} string" for key in keys), _STANDARD_JSON)
+    """Some values of a JSON object as a struct of texts, in which nested values stay JSON."""
+    return parse_document(raw_data, f"struct<{', '.join(f'{key}: string' for key in keys)}>")
+
+
+def has_long_number(json_text: Column) -> Column:
+    return json_text.rlike(_LONG_NUMBER)
+
+
+def quote_fractions(json_text: Column) -> Column:
+    """Turn the numbers that Spark's parser would pass through doubles into marked strings."""
+    before = rf'\G((?:{_JSON_STRING}|(?!{_FRACTIONAL_NUMBER})[^"])*+)'
+    return F.regexp_replace(json_text, f"{before}({_FRACTIONAL_NUMBER})", f'$1"{_SECRET}$2"')
+
+
+def unquote_fractions(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, f'"?{_SECRET}([^"]*)"?', "$1")
 
 
 def is_bad_counter(text: Column) -> Column:
@@ -36,9 +62,14 @@ def is_bad_counter(text: Column) -> Column:
     return text.isNotNull() & text.try_cast("int").isNull()
 
 
-def json_int(raw_data: Column | str, counter: str, strict: bool = False) -> Column:
-    """A counter as a 32-bit integer, quoted or not. Any other value is null, or fails if strict."""
-    text = top_level_texts(raw_data, COUNTERS)[counter]
+def json_int(raw_data: Column | str, counter: str) -> Column:
+    """A payload's counter as a 32-bit integer, quoted or not; null for any other value."""
+    return as_counter(top_level_texts(raw_data, [counter]), counter)
+
+
+def as_counter(texts: Column, counter: str, strict: bool = False) -> Column:
+    """One of ``top_level_texts`` as a 32-bit integer; any other is null, or fails if strict."""
+    text = texts[counter]
     if not strict:
         return text.try_cast("int")
     complaint = F.concat(F.lit(f"{counter} is not a 32-bit integer: "), text)

@@ -18,7 +18,13 @@ _MINUTE = r"(\d{2}:\d{2})"
 _SECOND = r"(:\d{2}(?:\.\d+)?)"
 _OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
 _FULL_ISO_TIME = rf"\A{_DAY}[T ]{_MINUTE}{_SECOND}{_OFFSET}\z"
-_SHORT_ISO_TIME = rf"\A{_DAY}(?:[T ]{_MINUTE}{_SECOND}?{_OFFSET}?)?\z"
+_ANY_ISO_TIME = (
+    r"\A(?=\d{4}-\d{2}-|\d{8}T)(\d{4})-?(\d{2})-?(\d{2})"
+    rf"(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_OFFSET}?)?\z"
+)
+# What comes before each of its parts in the full form, and what stands in for a missing one.
+_SEPARATORS = ["", "-", "-", "T", ":", ":", ".", ""]
+_DEFAULT_PARTS = ["?", "?", "?", "00", "00", "00", "0", "Z"]
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -110,11 +116,11 @@ def parse_timestamp(text: Column) -> Column:
     A bare cast would be too lenient: it reads ``2025`` and ``12:00`` as times.
     """
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _SHORT_ISO_TIME, group)
-        return F.when(found == "", default).otherwise(found)
+    def part(index: int) -> Column:
+        found = F.nullif(F.regexp_extract(text, _ANY_ISO_TIME, index + 1), F.lit(""))
+        return F.concat(F.lit(_SEPARATORS[index]), F.coalesce(found, F.lit(_DEFAULT_PARTS[index])))
 
-    completed = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    completed = F.concat(*map(part, range(len(_SEPARATORS))))
     return F.when(text.rlike(_FULL_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
 
 

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.functions.payload import COUNTERS, is_bad_counter
+from channelhouse.functions.payload import COUNTERS, is_bad_counter, top_level_texts
 from channelhouse.functions.times import run_timestamp
 from channelhouse.models.dimensions import CHANNEL_TYPES
 from channelhouse.models.staging import drop_null_ids, having
-from channelhouse.operators.frames import union_batches
+from channelhouse.operators.frames import computed_once, union_batches
+from channelhouse.operators.skew import lookup
 
 # The columns that must be filled, and those that must not repeat, by table.
 REQUIRED_COLUMNS = {
@@ -79,7 +80,7 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class TableCheck:
-    """A rule about a table as a whole, with one row of ``violations`` per failure."""
+    """A rule about a whole table; the first column of ``violations`` has the offending values."""
 
     name: str
     table: str
@@ -115,6 +116,11 @@ def standard_checks(
     return [*checks, RowCheck("no_future_dates", "fct_messages", "message_date", in_future)]
 
 
+def _names_of(check: Check) -> list[Column]:
+    names = {"check_name": check.name, "table_name": check.table, "column_name": check.column}
+    return [F.lit(value).alias(name) for name, value in names.items()]
+
+
 def run_quality_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """``(check_name, table_name, column_name, failures, status)``, one row per check.
 
@@ -122,12 +128,7 @@ def run_quality_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check])
     """
 
     def outcome(check: Check, failures: Column) -> Column:
-        return F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            failures.alias("failures"),
-        )
+        return F.struct(*_names_of(check), failures.alias("failures"))
 
     row_checks: dict[str, list[Column]] = {}
     counted = []
@@ -142,6 +143,19 @@ def run_quality_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check])
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+def failing_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Each row once for each check that it fails, with nulls for the columns of other tables."""
+
+    def failing(check: Check) -> DataFrame:
+        rows = tables[check.table].select(*_names_of(check), "*")
+        if isinstance(check, RowCheck):
+            return rows.where(check.fails)
+        values = check.violations.select(check.violations[0].alias(check.column))
+        return lookup(rows, values, [check.column], "left_semi")
+
+    return union_batches(*map(failing, checks))
+
+
 def require_passing(report: DataFrame) -> None:
     """Raise ``QualityGateError``, naming the failed checks of a suite's report, if it has any."""
     failed = [
@@ -171,10 +185,10 @@ def repeated_message_ids(raw: DataFrame) -> DataFrame:
 
 def offending_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that break a not-null check or strict staging, whole, with their ``rules``."""
-    with_counters = raw.select("*", F.json_tuple("raw_data", *COUNTERS).alias(*COUNTERS))
+    with_counters = computed_once(raw, _counters=top_level_texts("raw_data", COUNTERS))
     broken = {
         **{f"null_{name}": F.col(name).isNull() for name in REQUIRED_COLUMNS["raw_messages"]},
-        **{f"bad_{name}": is_bad_counter(F.col(name)) for name in COUNTERS},
+        **{f"bad_{name}": is_bad_counter(F.col("_counters")[name]) for name in COUNTERS},
     }
     rules = [F.when(condition, rule) for rule, condition in broken.items()]
     offending = with_counters.where(F.coalesce(*rules).isNotNull())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.functions.payload import COUNTERS, json_int, top_level_texts
+from channelhouse.functions.payload import COUNTERS, as_counter, top_level_texts
 from channelhouse.functions.text import text_length
 from channelhouse.functions.times import message_day, message_hour
 from channelhouse.operators.frames import conform
@@ -35,7 +35,8 @@ def stage_messages(
     A counter that is no 32-bit integer is null, or fails the query if ``strict``. ``keep`` names
     further raw columns to carry along.
     """
-    return drop_null_ids(conform(raw, RAW_MESSAGES)).select(
+    rows = drop_null_ids(conform(raw, RAW_MESSAGES))
+    return rows.withColumn("_counters", top_level_texts("raw_data", COUNTERS)).select(
         "message_id",
         "channel_name",
         "message_date",
@@ -46,7 +47,7 @@ def stage_messages(
         message_day("message_date", tz).alias("message_day"),
         message_hour("message_date", tz).alias("message_hour"),
         text_length("message_text").alias("text_length"),
-        *[json_int("raw_data", counter, strict).alias(counter) for counter in COUNTERS],
+        *[as_counter(F.col("_counters"), counter, strict).alias(counter) for counter in COUNTERS],
         *keep,
     )
 

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.functions.payload import (
+    has_long_number,
     is_given,
     json_object,
     of_type,
     parse_document,
+    quote_fractions,
     serialize_payload,
+    unquote_fractions,
     with_nested_json,
 )
 from channelhouse.functions.times import parse_timestamp
@@ -25,6 +28,8 @@ from channelhouse.sources.files import list_files, read_files, write_files
 from channelhouse.sources.filesystem import Folder
 
 LAKE_SUFFIX = ".json"
+# File systems commonly allow 255 bytes in a name.
+_MAX_STEM_BYTES = 240
 
 # The keys of a lake record: the one that holds the payload, and the others.
 PAYLOAD_KEY = "raw"
@@ -54,18 +59,19 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     return read_files(files, root, "file_path")
 
 
-def parse_lake_files(files: DataFrame) -> DataFrame:
+def parse_lake_files(files: DataFrame, any_name: bool = False) -> DataFrame:
     """Check each ``(file_path, content)`` as a whole: ``(file_path, status, reason, records)``.
 
     The status is ``ignored`` for another file ending, ``malformed`` unless the content is a JSON
     array of objects, ``invalid`` if a value does not fit its column, and otherwise ``ok``. Only an
-    ok file has records.
+    ok file has records. With ``any_name``, a channel name may be too long for the raw table.
     """
     is_json = F.col("file_path").endswith(LAKE_SUFFIX)
     text = F.when(is_json, F.col("content").cast("string"))
     read = computed_once(files, found=parse_document(text, _ARRAY_FILE))
     payloads = _payloads(text, F.col("found")[PAYLOAD_KEY])
-    parsed = computed_once(read, checked=F.zip_with("found", payloads, _check_record))
+    records = F.zip_with("found", payloads, lambda one, raw: _check_record(one, raw, any_name))
+    parsed = computed_once(read, checked=records)
 
     checked = F.col("checked")
     malformed = checked.isNull() | F.exists(checked, F.isnull)
@@ -90,20 +96,23 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
 def _payloads(text: Column, read_as_text: Column) -> Column:
     """The payloads of a file's records as JSON text.
 
-    Reading them as text is fast, but it cannot tell a null from an absent key and it unquotes a
-    string. The few files with such a payload are read again, through variants.
+    Reading them as text is fast, but it cannot tell a null from an absent key, it unquotes a
+    string and it shortens long numbers. The few files with such a payload are read again.
     """
+    has_unclear = F.exists(read_as_text, F.isnull) | text.rlike(rf'"{PAYLOAD_KEY}"\s*:\s*"')
+    quoted = F.from_json(quote_fractions(text), f"array<struct<{PAYLOAD_KEY}: string>>")
+    exact = F.transform(quoted[PAYLOAD_KEY], unquote_fractions)
+    read_as_text = F.when(has_long_number(text), exact).otherwise(read_as_text)
 
     def settled(as_text: Column, variant: Column) -> Column:
         is_unclear = as_text.isNull() | of_type(variant, "string").isNotNull()
         return F.when(is_unclear, serialize_payload(variant)).otherwise(as_text)
 
-    has_unclear = F.exists(read_as_text, F.isnull) | text.rlike(rf'"{PAYLOAD_KEY}"\s*:\s*"')
     variants = F.from_json(text, f"array<struct<{PAYLOAD_KEY}: variant>>")[PAYLOAD_KEY]
     return F.when(has_unclear, F.zip_with(read_as_text, variants, settled)).otherwise(read_as_text)
 
 
-def _check_record(found: Column, payload: Column) -> Column:
+def _check_record(found: Column, payload: Column, any_name: bool) -> Column:
     """A record in the raw table's types, with the first key whose value does not fit, if any."""
     record = {
         "message_id": of_type(found.message_id, "bigint"),
@@ -119,7 +128,8 @@ def _check_record(found: Column, payload: Column) -> Column:
     }
 
     def with_misfit(typed: Column) -> Column:
-        misfit = F.when(F.length(typed.channel_name) > MAX_NAME_LENGTH, "channel_name")
+        too_long = F.lit(False) if any_name else F.length(typed.channel_name) > MAX_NAME_LENGTH
+        misfit = F.when(too_long, "channel_name")
         for key in ("message_id", "message_date", "has_image", "scraped_at"):
             misfit = misfit.when(typed[key].isNull() & is_given(found[key]), key)
         return F.struct(typed.alias("record"), misfit.alias("misfit"))
@@ -161,10 +171,10 @@ def read_message_lake(
 ) -> DataFrame:
     """The records of a landed (``array``) or compacted (``lines``) lake, as raw rows.
 
-    Files that do not load are passed over; ``file_report`` says which and why.
+    Files that cannot be read are passed over; ``file_report`` says which and why.
     """
     if layout == "array":
-        rows = to_raw_rows(parse_lake_files(read_lake_files(spark, root)))
+        rows = to_raw_rows(parse_lake_files(read_lake_files(spark, root), any_name=True))
         return rows.withColumn("scrape_day", scrape_day("file_path"))
     if layout != "lines":
         raise ValueError(f"unknown lake layout: {layout}")
@@ -183,6 +193,16 @@ def _record_text(rows: DataFrame, *further_keys: str) -> Column:
     return with_nested_json(fields, PAYLOAD_KEY, payload).alias("text")
 
 
+def lake_file_name(channel_name: Column) -> Column:
+    """A channel's file in a day's folder. A name too long for a file is cut, and gets a hash."""
+    stem = channel_name
+    for character, escape in {"%": "%25", "/": "%2F", "\0": "%00"}.items():
+        stem = F.replace(stem, F.lit(character), F.lit(escape))
+    shortened = F.concat_ws("~", F.left(stem, F.lit(40)), F.sha2(channel_name, 256))
+    fitting = F.when(F.octet_length(stem) <= _MAX_STEM_BYTES, stem).otherwise(shortened)
+    return F.concat(fitting, F.lit(LAKE_SUFFIX))
+
+
 def write_message_lake(records: DataFrame, root: str) -> DataFrame:
     """Land raw rows that have a ``scrape_date`` as one file per day and channel, newest first.
 
@@ -193,9 +213,7 @@ def write_message_lake(records: DataFrame, root: str) -> DataFrame:
         F.collect_list(F.struct("message_id", _record_text(records))).alias("records")
     )
     lines = F.array_join(F.sort_array("records", asc=False).text, ",\n  ")
-    file_name = F.concat("channel_name", F.lit(LAKE_SUFFIX))
-    for character, escape in {"%": "%25", "/": "%2F"}.items():
-        file_name = F.replace(file_name, F.lit(character), F.lit(escape))
+    file_name = lake_file_name(F.col("channel_name"))
     files = scrapes.select(
         "scrape_date",
         "channel_name",

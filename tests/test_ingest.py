@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -10,6 +12,7 @@ from channelhouse.models.scrapes import select_channels
 from channelhouse.plans import upkeep
 from channelhouse.plans.landing import land_messages, store_photos
 from channelhouse.plans.loading import LoadReport, RejectedFileError, load_lake
+from channelhouse.queries.ingest import land_scraped_messages
 from channelhouse.sources.lake import read_lake_files, read_message_lake
 from tests.support.rows import (
     bag_of,
@@ -142,6 +145,37 @@ def test_a_bad_file_is_rejected_whole_or_fails_a_strict_load(warehouse, commit,
     ]
 
 
+def test_nothing_may_follow_the_array_of_a_file(warehouse, commit, tmp_path):
+    tails = [',"x":1', ',"value":[{"message_id":2}]', "}", '},"entries":{"value":[]', "]", " x"]
+    lake = {f"{n}.json": b'[{"message_id":1}]' + tail.encode() for n, tail in enumerate(tails)}
+    assert commit(load_lake, write_tree(tmp_path / "lake", lake)) == LoadReport(0, len(tails), 0, 0)
+    assert set(values_of(warehouse.read("load_log"), "status")) == {"malformed"}
+
+
+def test_numbers_in_a_payload_keep_their_value(warehouse, commit, tmp_path):
+    payloads = [
+        '{"a": 0.12345678901234567890123, "text": "1.50 \\" 2.5", "b": [-1e400, 7, 1.5]}',
+        "1E-400",
+        '{"id": 123456789012345678901234567890}',
+        "null",
+    ]
+    content = ", ".join(f'{{"message_id": {n}, "raw": {raw}}}' for n, raw in enumerate(payloads))
+    commit(load_lake, write_tree(tmp_path / "lake", {"a.json": f"[{content}]".encode()}))
+    loaded = values_of(warehouse.read("raw_messages").orderBy("message_id"), "raw_data")
+    exactly = partial(json.loads, parse_float=Decimal)
+    assert list(map(exactly, loaded)) == list(map(exactly, payloads))
+
+
+def test_channels_with_very_long_names_land_in_files_of_their_own(report):
+    names = ["ሀ" * 90, "ሀ" * 89 + "ለ", "x" * 101]
+    landed = report(
+        land_scraped_messages,
+        source_messages=[fetched(name, "2025-03-30", 1) for name in names],
+        tracked_channels=[{"channel_name": name} for name in names],
+    )
+    assert sorted(row[1] for row in landed) == sorted(names)
+
+
 def test_a_missing_lake_loads_nothing(commit, tmp_path):
     assert commit(load_lake, str(tmp_path / "missing"), strict=True) == LoadReport(0, 0, 0, 0)
 

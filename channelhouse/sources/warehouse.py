@@ -3,17 +3,19 @@
 With plain Parquet an overwrite destroys the old table before the new one exists, and an append
 that is retried adds its rows twice. So Spark writes each change to a new folder, and a small
 numbered manifest, written last, says which folders make up each table and which job steps are done.
-Readers follow the newest manifest. Nothing is ever deleted; one application writes at a time.
+Readers follow the newest manifest. It names folders relative to the root, so a warehouse can be
+moved or copied. Nothing is ever deleted; one application writes at a time.
 """
 
 import json
+import re
 import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,8 @@ from channelhouse.sources.filesystem import Folder
 
 # The streams of one application publish from threads of their own.
 _PUBLISHING = threading.Lock()
+_WRITE_NAME = re.compile(r"[0-9a-f]{32}")
+_MAX_TASKS = 2**22
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -31,13 +35,15 @@ class ConcurrentWriteError(RuntimeError):
 class Snapshot:
     """All tables as of one manifest."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, dict]):
+    def __init__(self, spark: SparkSession, tables: dict[str, dict], root: str):
         self.spark = spark
         self.tables = dict(tables)
+        self._root = root
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that make up a table, oldest first."""
-        return self.tables[table]["folders"] if table in self.tables else []
+        recorded = self.tables[table]["folders"] if table in self.tables else []
+        return [folder if ":/" in folder else f"{self._root}/{folder}" for folder in recorded]
 
     def read(self, table: str) -> DataFrame:
         return self._read(table, self.folders(table))
@@ -69,9 +75,8 @@ class Transaction(Snapshot):
     """Changes in the making. It reads its own writes; nobody else sees them before the commit."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, dict], root: str):
-        super().__init__(spark, tables)
+        super().__init__(spark, tables, root)
         self.changes: dict[str, dict] = {}
-        self._root = root
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -95,6 +100,15 @@ class Transaction(Snapshot):
         schema = StructType.fromDDL(WAREHOUSE_TABLES[table])
         self._record(table, schema, [Folder(self.spark, path).uri for path in paths])
 
+    def remove_rows(self, table: str, unwanted: Column) -> None:
+        """Rewrite, without them, just those of a table's writes that hold ``unwanted`` rows."""
+        folders = []
+        for folder in self.folders(table):
+            rows = self._read(table, [folder])
+            is_clean = rows.where(unwanted).isEmpty()
+            folders.append(folder if is_clean else self._write(table, rows.where(~unwanted)))
+        self._record(table, self._schema(table), folders)
+
     def merge_small_writes(
         self, table: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
@@ -117,7 +131,8 @@ class Transaction(Snapshot):
         return folder
 
     def _record(self, table: str, schema: StructType, folders: list[str]) -> None:
-        entry = {"schema": schema.jsonValue(), "folders": folders}
+        relative = [folder.removeprefix(f"{self._root}/") for folder in folders]
+        entry = {"schema": schema.jsonValue(), "folders": relative}
         self.tables[table] = self.changes[table] = entry
 
 
@@ -131,7 +146,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The published tables; use one snapshot to read several that belong together."""
-        return Snapshot(self.spark, self._manifest()["tables"])
+        return Snapshot(self.spark, self._manifest()["tables"], self.root)
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
@@ -161,12 +176,19 @@ class Warehouse:
             self._manifests.publish(_file_name(manifest["version"]), json.dumps(manifest).encode())
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, for removal once no job is running."""
+        """The folders of replaced and failed writes, for removal once no job is running.
+
+        Writes are told apart by their random names, which do not depend on how the root is spelled.
+        """
         snapshot = self.snapshot()
-        used = {folder for table in snapshot.tables for folder in snapshot.folders(table)}
-        parents = [Folder(self.spark, f"{self.root}/{table}") for table in snapshot.tables]
-        found = {f"{parent.uri}/{name}" for parent in parents for name in parent.names()}
-        return sorted(found - used)
+        folders = (folder for table in snapshot.tables for folder in snapshot.folders(table))
+        used = {part for folder in folders for part in folder.split("/")}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in sorted(snapshot.tables)
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if _WRITE_NAME.fullmatch(name) and name not in used
+        ]
 
     def _manifest(self) -> dict:
         """The newest manifest. Versions have no holes, so bisection finds it without a listing."""
@@ -190,7 +212,11 @@ def _file_name(version: int) -> str:
 def assign_row_ids(rows: DataFrame, after: int) -> DataFrame:
     """Put a unique ``id`` above ``after`` first; it rises with the row order of each partition.
 
-    Gaps spare a global sort. Each task takes a range of 2**33 ids, which leaves a table room for a
-    billion written files.
+    Gaps spare a count of the rows. Tasks take turns with the ids, so a write uses up ids by its
+    largest task, not by their number: 100,000 rows a task, every minute, leave room for 40 years.
     """
-    return rows.select((F.monotonically_increasing_id() + (after + 1)).alias("id"), "*")
+    task = F.spark_partition_id()
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    too_many = F.raise_error(f"a write with ids may have at most {_MAX_TASKS} tasks")
+    offset = F.when(task < _MAX_TASKS, row_in_task * _MAX_TASKS + task).otherwise(too_many)
+    return rows.select((offset + (after + 1)).alias("id"), "*")

@@ -1,5 +1,6 @@
 """Warehouse transactions, trees of small files and scratch space."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -50,6 +51,23 @@ def test_a_failed_transaction_leaves_no_trace_but_unused_folders(spark, warehous
     assert not set(warehouse.snapshot().folders("kept")) & set(warehouse.unused_folders())
 
 
+@pytest.mark.parametrize("reached_by", ["link", "copy"])
+def test_a_warehouse_under_another_root_keeps_its_tables(
+    spark, warehouse, commit, tmp_path, reached_by
+):
+    for value in (1, 2):
+        commit(Transaction.replace, "kept", numbers(spark, value))
+    write_tree(tmp_path / "warehouse", {"kept/notes.txt": b"not a write"})
+    if reached_by == "link":
+        (tmp_path / "other").symlink_to(tmp_path / "warehouse")
+    else:
+        shutil.copytree(tmp_path / "warehouse", tmp_path / "other")
+    other = Warehouse(spark, tmp_path / "other")
+    [live], [unused] = other.snapshot().folders("kept"), other.unused_folders()
+    assert live.startswith(other.root) and rows_of(other.read("kept")) == [(2,)]
+    assert rows_of(spark.read.parquet(unused)) == [(1,)]
+
+
 def test_progress_is_found_again_after_any_number_of_commits(spark, warehouse):
     for step in range(9):
         with warehouse.transaction("job", step):

@@ -40,9 +40,9 @@ def product_mixes(posts: DataFrame, terms: DataFrame) -> ProductMixes:
     return ProductMixes(materialize(unit_vectors), last_index + 1)
 
 
-def similar_channels(mixes: ProductMixes, k: int = 5, quality: float = 0.99) -> DataFrame:
-    """Each channel's ``k`` closest competitors by cosine; a ``quality`` of 1 is exact."""
-    return nearest_neighbors(mixes.vectors, mixes.n_products, k, quality).select(
+def similar_channels(mixes: ProductMixes, k: int = 5) -> DataFrame:
+    """Each channel's ``k`` closest competitors by cosine, or nearly the closest."""
+    return nearest_neighbors(mixes.vectors, k).select(
         F.col("id").alias("channel_name"),
         F.col("neighbor").alias("similar_channel"),
         "place",

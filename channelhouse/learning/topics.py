@@ -1,82 +1,86 @@
 """Discovering the themes of posts, in any script, beyond the listed products."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions.text import is_content_word, words
 from channelhouse.functions.times import utc_month
+from channelhouse.learning.vectors import fit_kmeans
 from channelhouse.models.staging import having
-from channelhouse.operators.frames import computed_once
+from channelhouse.operators.frames import union_batches
+from channelhouse.operators.ranking import top_per_group
 from channelhouse.scratch import materialize
 
-VOCABULARY_SIZE = 4_096
 TOPIC_WORDS = 8
-# The mini-batches of online LDA add up to one pass over the posts, or more if that makes them
-# smaller than this.
-_MIN_BATCH_POSTS = 5_000
-_RESULT = """
-    channel_name string, month_start date, topic int, topic_words string, posts bigint, share double
-"""
 
 
 def message_topics(
     posts: DataFrame,
     topics: int = 10,
     max_word_share: float = 0.2,
+    features: int = 2**16,
     iterations: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Per channel and month, the posts that each topic leads and their share.
+    """Per channel and month, the posts of each topic and their share of all posts with a text.
 
-    Topics come from latent Dirichlet allocation and are named by their likeliest words. A word in
-    only one post, or in over ``max_word_share`` of them, tells no themes apart and is ignored; this
-    spares a stop word list per language. Posts with no other words have no topic.
+    Topics are the clusters of spherical k-means over all posts. Words are hashed into ``features``
+    dimensions, so there is no vocabulary that a smaller script could fall out of. A word in over
+    ``max_word_share`` of the posts, or a feature in just one, tells no themes apart and has no
+    weight; this spares a stop word list per language. Posts with no other words have a null topic,
+    and undated posts a null month.
     """
     documents = materialize(
-        having(posts, "message_date", "message_text").select(
+        having(posts, "message_text").select(
             "channel_name",
             utc_month("message_date").alias("month_start"),
             F.filter(F.array_distinct(words("message_text")), is_content_word).alias("words"),
         )
     )
-    n_posts = documents.count()
-    vocabulary = _vocabulary(documents, max_word_share * n_posts)
-    if not vocabulary:
-        return posts.sparkSession.createDataFrame([], _RESULT)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = vectorizer.transform(documents)
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_POSTS / n_posts)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(corpus)
-    names = {
-        row.topic: " ".join(vocabulary[index] for index in row.termIndices)
-        for row in model.describeTopics(TOPIC_WORDS).collect()
-    }
-
-    inferred = computed_once(model.transform(corpus), mixture=vector_to_array("topicDistribution"))
-    mixtures = inferred.where(F.array_max("mixture") > 0)
-    leading = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
+    assigned = documents.withColumn("topic", F.lit(None).cast("int"))
+    if n_posts := documents.count():
+        points = _weighted(documents, max_word_share * n_posts, features)
+        assigned = _clustered(points, topics, iterations, seed)
+    names = F.lit(_names(assigned, topics)).cast("array<string>")
     period = ["channel_name", "month_start"]
-    counts = mixtures.groupBy(*period, leading.alias("topic")).agg(F.count("*").alias("posts"))
+    counts = assigned.groupBy(*period, "topic").agg(F.count("*").alias("posts"))
     return counts.select(
         *period,
         "topic",
-        F.lit([names[topic] for topic in range(topics)])[F.col("topic")].alias("topic_words"),
+        F.get(names, F.col("topic")).alias("topic_words"),
         "posts",
         (F.col("posts") / F.sum("posts").over(Window.partitionBy(*period))).alias("share"),
     )
 
 
-def _vocabulary(documents: DataFrame, max_posts: float) -> list[str]:
+def _weighted(documents: DataFrame, max_posts: float, features: int) -> DataFrame:
+    """Add TF-IDF ``features``. The length of a post bounds the number of too common words."""
     spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max_posts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    common = [row.word for row in spread.where(F.col("count") > max_posts).collect()]
+    telling = F.array_except("words", F.lit(common).cast("array<string>"))
+    hashing = HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="hashed")
+    hashed = hashing.transform(documents.withColumn("words", telling))
+    weighting = IDF(minDocFreq=2, inputCol="hashed", outputCol="features").fit(hashed)
+    return materialize(weighting.transform(hashed).drop("hashed"))
+
+
+def _clustered(points: DataFrame, topics: int, iterations: int, seed: int) -> DataFrame:
+    has_weight = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    usable = points.where(has_weight)
+    if topics == 1 or usable.isEmpty():
+        clustered = usable.withColumn("topic", F.lit(0))
+    else:
+        settings = {"distanceMeasure": "cosine", "maxIter": iterations, "predictionCol": "topic"}
+        clustered = fit_kmeans(usable, topics, [seed], **settings).transform(usable)
+    return materialize(union_batches(clustered, points.where(~has_weight)).drop("features"))
+
+
+def _names(assigned: DataFrame, topics: int) -> list[str]:
+    """Name each topic by the words that are both frequent in it and rare in the others."""
+    uses = having(assigned, "topic").select("topic", F.explode("words").alias("word"))
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    rated = uses.groupBy("topic", "word").count().withColumn("rating", F.col("count") * own_share)
+    best = top_per_group(rated, ["topic"], [F.desc("rating"), "word"], TOPIC_WORDS)
+    ranked = sorted(best.collect(), key=lambda row: row.place)
+    return [" ".join(row.word for row in ranked if row.topic == topic) for topic in range(topics)]

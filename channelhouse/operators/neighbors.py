@@ -1,167 +1,96 @@
 """Nearest neighbors by cosine among sparse unit vectors.
 
-The space is divided into cells around sampled pivots. A vector is filed in its nearest cell and
-searches its few nearest cells. How many is measured, not fixed: some vectors are searched against
-everything, and the search is widened until it finds the required share of their true best
-similarities, up to all cells, which is the exact search.
+Each vector draws a few of its own dimensions, the heavier the likelier, from random numbers that
+all vectors share; similar vectors thus tend to draw the same (Moulton and Jiang, 2018). Sorted by
+their draws they lie close together, and each is compared exactly with those around it. New orders
+are tried until they hardly improve the result. An order costs one sort, at any number of vectors.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.operators.ranking import top_per_group
-from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
-from channelhouse.session import parallelism
+from channelhouse.session import tasks_for
 
-CELL_SIZE = 128
-MAX_CELLS = 8_192
-# A task compares about this many searching vectors with about this many filed ones at a time.
-TILE_SIDE = 2_048
-TRIAL_VECTORS = 512
-# The trial keeps this many times the wanted neighbors, to see what replaces a missed one.
-TRIAL_DEPTH = 8
-
-_VECTOR = ["id", "indices", "weights"]
+BLOCK_SIZE = 512
+_DRAWS = 8
+_ORDERS_AT_ONCE = 4
+_BLOCKS_PER_TASK = 256
 _MATCHES = "id string, neighbor string, similarity double"
 
 
 def nearest_neighbors(
-    vectors: DataFrame, dimensions: int, k: int, quality: float = 0.99, tile_side: int = TILE_SIDE
+    vectors: DataFrame, k: int, tolerance: float = 0.002, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The ``k`` most similar others of each vector, as ``(id, neighbor, similarity, place)``.
+    """The ``k`` most similar others found for each vector: ``(id, neighbor, similarity, place)``.
 
     ``vectors`` is a stored table of ``(id, indices, weights)``. Similarities are exact and
-    positive; ``quality`` is the share of the best possible total to aim for, and 1 is exact.
+    positive. The search ends when further orders raise their sum by less than ``tolerance`` of it.
     """
-    n_cells = min(MAX_CELLS, math.ceil(vectors.count() / CELL_SIZE))
-    if not n_cells:
-        return _best(vectors.sparkSession.createDataFrame([], _MATCHES), k)
-    sample = pd.DataFrame(
-        vectors.select(*_VECTOR).orderBy(F.xxhash64("id")).take(n_cells + TRIAL_VECTORS),
-        columns=_VECTOR,
-    )
-    pivots = _dense(sample.head(n_cells), dimensions)
-    # Equal vectors are interchangeable as neighbors, so k + 1 of them stand for any number.
-    distinct = top_per_group(vectors, ["indices", "weights"], ["id"], k + 1).select(*_VECTOR)
-    shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
-    filed = materialize(_in_nearest_cells(distinct, shared_pivots, 1))
-
-    probes = n_cells
-    if quality < 1 and len(sample) > TRIAL_VECTORS:
-        probes = _probes_needed(sample.tail(TRIAL_VECTORS), filed, pivots, k, quality)
-    searching = materialize(_in_nearest_cells(vectors.select(*_VECTOR), shared_pivots, probes))
-    return _best(_search_cells(searching, filed, dimensions, k, tile_side), k)
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_per_group(matches, ["id"], [F.desc("similarity"), "neighbor"], k)
-
-
-def _dense(vectors: pd.DataFrame, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions))
-    if len(vectors):
-        rows = np.repeat(np.arange(len(vectors)), vectors["indices"].map(len))
-        columns, weights = (np.concatenate(vectors[name].to_list()) for name in _VECTOR[1:])
-        matrix[rows, columns] = weights
-    return matrix
-
-
-def _highest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` highest scores, in no particular order."""
-    if count >= scores.shape[1]:
-        return np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
-
-
-def _nearness(vectors: pd.DataFrame, pivots: np.ndarray) -> np.ndarray:
-    """Each vector's cosine with each pivot, tilted so that of equal ones the first is nearest."""
-    return _dense(vectors, pivots.shape[1]) @ pivots.T - 1e-12 * np.arange(len(pivots))
-
-
-def _in_nearest_cells(vectors: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
-    """One row per vector and each of its ``count`` nearest cells."""
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), TILE_SIDE):
-                part = batch.iloc[start : start + TILE_SIDE]
-                yield part.assign(cells=list(_highest(_nearness(part, pivots.value), count)))
-
-    schema = "id string, indices array<int>, weights array<double>, cells array<bigint>"
-    return vectors.mapInPandas(assign, schema).select(*_VECTOR, F.explode("cells").alias("cell"))
-
-
-def _matches(searching: pd.DataFrame, filed: pd.DataFrame, dimensions: int, k: int) -> pd.DataFrame:
-    """Each searching vector's ``k`` best among the filed ones, with the cell they are filed in."""
-    ids, neighbors = searching["id"].to_numpy(), filed["id"].to_numpy()
-    similarity = _dense(searching, dimensions) @ _dense(filed, dimensions).T
-    own_column = pd.Index(neighbors).get_indexer(ids)
-    similarity[own_column >= 0, own_column[own_column >= 0]] = 0
-    best = _highest(similarity, k)
-    rows, columns = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
-    found = pd.DataFrame(
-        {
-            "id": ids[rows],
-            "neighbor": neighbors[columns],
-            "similarity": np.minimum(similarity[rows, columns], 1.0),
-            "cell": filed["cell"].to_numpy()[columns],
-        }
-    )
-    return found[found["similarity"] > 0]
-
-
-def _probes_needed(
-    trial: pd.DataFrame, filed: DataFrame, pivots: np.ndarray, k: int, quality: float
-) -> int:
-    """The fewest cells that the trial vectors must search to reach ``quality``."""
-    depth, dimensions = k * TRIAL_DEPTH, pivots.shape[1]
-
-    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _matches(trial, batch, dimensions, depth)
-
-    found = _best(filed.mapInPandas(search_all, f"{_MATCHES}, cell bigint"), depth)
-    truth = found.toPandas().sort_values("place")
-    if truth.empty:
-        return len(pivots)
-    cell_turns = np.argsort(-_nearness(trial, pivots), axis=1).argsort(axis=1)
-    turn = cell_turns[pd.Index(trial["id"]).get_indexer(truth["id"]), truth["cell"]]
-
-    def total_within(probes: int) -> float:
-        return truth[turn < probes].groupby("id").head(k)["similarity"].sum()
-
-    wanted = quality * total_within(len(pivots))
-    return next(probes for probes in range(1, len(pivots) + 1) if total_within(probes) >= wanted)
-
-
-def _search_cells(
-    searching: DataFrame, filed: DataFrame, dimensions: int, k: int, tile_side: int
-) -> DataFrame:
-    """Search within each cell; a crowded cell is cut into a grid of tiles of bounded size."""
-
-    def strips(side: DataFrame, axis: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_side).alias(f"{axis}s"))
-
-    grids = strips(searching, "row").join(strips(filed, "column"), "cell")
-
-    def tiles(side: DataFrame, own_axis: str, other_axis: str):
-        position = F.pmod(F.xxhash64("id"), F.col(f"{own_axis}s"))
-        across = F.sequence(F.lit(0), F.col(f"{other_axis}s") - 1)
-        placed = lookup(side, grids, ["cell"], "inner").select(
-            *_VECTOR, "cell", position.alias(own_axis), F.explode(across).alias(other_axis)
+    blocks = math.ceil(vectors.count() / block_size)
+    tasks = tasks_for(vectors.sparkSession, blocks, _BLOCKS_PER_TASK // _ORDERS_AT_ONCE)
+    best, total = None, 0.0
+    for first in count(0, _ORDERS_AT_ONCE):
+        matches = _in_orders(vectors, range(first, first + _ORDERS_AT_ONCE), tasks).mapInPandas(
+            lambda batches: _search_nearby(batches, k, block_size), _MATCHES
         )
-        tile = ["cell", "row", "column"]
-        return placed.repartition(parallelism(side.sparkSession), *tile).groupBy(*tile)
+        if best is not None:
+            matches = matches.union(best.drop("place"))
+        distinct = matches.groupBy("id", "neighbor").agg(F.max("similarity").alias("similarity"))
+        best = materialize(top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbor"], k))
+        before, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
+        if total - before <= tolerance * total:
+            return best
+
+
+def _in_orders(vectors: DataFrame, orders: range, tasks: int) -> DataFrame:
+    """The vectors in each order in turn. Chance orders equal draws, so none is a hot key."""
+
+    def draw(number: Column) -> Column:
+        def wait(index: Column, weight: Column) -> Column:
+            uniform = (F.hash("order", number, index) + 2**31 + 0.5) / 2**32
+            return F.struct((-F.log(uniform) / weight**2).alias("time"), index.alias("index"))
+
+        return F.array_min(F.zip_with("indices", "weights", wait))["index"]
+
+    keys = ["order", "draws", "chance"]
+    draws = F.transform(F.lit(list(range(_DRAWS))), draw)
+    return (
+        vectors.withColumn("order", F.explode(F.lit(list(orders))))
+        .withColumns({"draws": draws, "chance": F.xxhash64("order", "id")})
+        .repartitionByRange(tasks, *keys)
+        .sortWithinPartitions(*keys)
+        .select("id", "indices", "weights")
+    )
 
-    def search_tile(tile_searching: pd.DataFrame, tile_filed: pd.DataFrame) -> pd.DataFrame:
-        return _matches(tile_searching, tile_filed, dimensions, k).drop(columns="cell")
 
-    paired = tiles(searching, "row", "column").cogroup(tiles(filed, "column", "row"))
-    return paired.applyInPandas(search_tile, _MATCHES)
+def _search_nearby(batches: Iterator[pd.DataFrame], k: int, size: int) -> Iterator[pd.DataFrame]:
+    """Compare the vectors of each block with each other and with those just before it."""
+    earlier = None
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            nearby = pd.concat([earlier, batch[start : start + size]])
+            yield _best_matches(nearby.drop_duplicates("id"), k)
+            earlier = nearby.tail(size)
+
+
+def _best_matches(vectors: pd.DataFrame, k: int) -> pd.DataFrame:
+    indices, weights = (np.concatenate(vectors[name].to_list()) for name in ("indices", "weights"))
+    used, columns = np.unique(indices, return_inverse=True)
+    matrix = np.zeros((len(vectors), len(used)))
+    matrix[np.repeat(np.arange(len(vectors)), vectors["indices"].map(len)), columns] = weights
+    similarity = np.minimum(matrix @ matrix.T, 1.0)
+    np.fill_diagonal(similarity, 0)
+    k = min(k, len(vectors))
+    own = np.repeat(np.arange(len(vectors)), k)
+    other = np.argpartition(-similarity, k - 1, axis=1)[:, :k].ravel()
+    ids = vectors["id"].to_numpy()
+    found = {"id": ids[own], "neighbor": ids[other], "similarity": similarity[own, other]}
+    return pd.DataFrame(found)[found["similarity"] > 0]

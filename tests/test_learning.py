@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -10,27 +11,31 @@ from channelhouse.learning.topics import message_topics
 from channelhouse.models.staging import latest_posts
 from channelhouse.queries import learned
 from tests.support.brute_force import current_posts, product_vectors, read_rows
+from tests.support.examples import EXAMPLES, POSTS_HELD_OUT_FROM
 from tests.support.rows import message, pgm, rows_of, table, utc, write_tables
 
-CUTOFF = learned.POSTS_HELD_OUT_FROM
+CUTOFF = POSTS_HELD_OUT_FROM
+predict_post_views = EXAMPLES["predict_post_views"]
+forecast_channel_posts = EXAMPLES["forecast_channel_posts"]
+learn_image_category = EXAMPLES["learn_image_category"]
 MODELS = [
     learned.similar_channels,
     learned.segment_channels,
     learned.predict_channel_type,
-    learned.predict_post_views,
-    learned.forecast_channel_posts,
+    predict_post_views,
+    forecast_channel_posts,
     learned.message_topics,
-    learned.learn_image_category,
+    learn_image_category,
 ]
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, data_root, awkward_dir):
+def data_dir(request, awkward_dir):
     """The awkward tables are random, so only the sample tables can show accuracy."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
         return awkward_dir
-    return str(data_root / "sf0.1")
+    return str(request.getfixturevalue("data_root") / "sf0.1")
 
 
 @pytest.fixture
@@ -39,6 +44,23 @@ def learnable(data_dir, awkward_dir):
 
 
 def test_similar_channels_are_nearly_the_true_best(spark, data_dir):
+    assert_nearly_the_most_similar(spark, data_dir)
+
+
+def test_similar_channels_among_thousands_that_form_no_segments(spark, tmp_path):
+    pick = np.random.default_rng(0)
+    names = [f"product{n}" for n in range(360)]
+    rows = [
+        message(f"channel {channel}", n, text=" ".join(pick.choice(names, pick.integers(1, 6))))
+        for channel in range(5_000)
+        for n in range(1 + channel % 4)
+    ]
+    terms = [{"term": name, "product_name": name} for name in names]
+    data_dir = write_tables(tmp_path, raw_messages=rows, product_terms=terms)
+    assert_nearly_the_most_similar(spark, data_dir)
+
+
+def assert_nearly_the_most_similar(spark, data_dir):
     vectors = product_vectors(data_dir)
     found = defaultdict(list)
     for channel, other, place, similarity in rows_of(learned.similar_channels(spark, data_dir)):
@@ -103,7 +125,7 @@ def test_predicted_views_halve_the_error_of_the_mean(spark, data_dir, learnable)
     usable = [p for p in current_posts(data_dir) if p["message_date"] and p["views"] is not None]
     usable = [post for post in usable if post["views"] >= 0]
     later = [post for post in usable if post["message_date"] >= CUTOFF]
-    predicted = rows_of(learned.predict_post_views(spark, data_dir))
+    predicted = rows_of(predict_post_views(spark, data_dir))
     expected = [(post["channel_name"], post["message_id"], post["views"]) for post in later]
     assert sorted(row[:3] for row in predicted) == sorted(expected)
     actual, guessed = np.log1p([row[2:] for row in predicted]).T
@@ -118,7 +140,7 @@ def test_forecasts_beat_silence_and_last_week(spark, data_dir, learnable):
     start = CUTOFF.date()
     trained = {channel for channel, day in daily if day and day < start}
     days = [(channel, start + timedelta(n)) for channel in sorted(trained) for n in range(14)]
-    forecasts = sorted(rows_of(learned.forecast_channel_posts(spark, data_dir)))
+    forecasts = sorted(rows_of(forecast_channel_posts(spark, data_dir)))
     assert [row[:3] for row in forecasts] == [(*day, daily[day]) for day in days]
     actual, guessed = np.array([row[2:] for row in forecasts]).T
     assert np.isfinite(guessed).all() and (guessed >= 0).all()
@@ -137,15 +159,15 @@ def test_held_out_posts_do_not_bear_on_predictions(spark, tmp_path):
     def predictions(later_posts, views):
         later = [message("shop", 20 + n, "2025-01-16", views=views) for n in range(later_posts)]
         data_dir = write_tables(tmp_path / str(views), raw_messages=earlier + later)
-        guesses = rows_of(learned.predict_post_views(spark, data_dir).where("message_id = 20"))
-        guesses += sorted(rows_of(learned.forecast_channel_posts(spark, data_dir)))
+        guesses = rows_of(predict_post_views(spark, data_dir).where("message_id = 20"))
+        guesses += sorted(rows_of(forecast_channel_posts(spark, data_dir)))
         return [row[-1] for row in guesses]
 
     assert predictions(1, views=0) == pytest.approx(predictions(30, views=10**6))
 
 
 def test_image_categories_follow_from_the_content(spark, data_dir, learnable):
-    predicted = rows_of(learned.learn_image_category(spark, data_dir))
+    predicted = rows_of(learn_image_category(spark, data_dir))
     trained_on = {known for _, known, in_training, _ in predicted if in_training}
     assert {row[3] for row in predicted} <= trained_on
     contents = {row["image_path"]: row["content"] for row in read_rows(data_dir, "image_files")}
@@ -168,7 +190,7 @@ def test_only_early_readable_images_with_an_agreed_label_are_trained_on(spark, t
         files.append({"image_path": path, "modified_at": utc(day), "content": content})
         verdicts += [{"image_path": path, "judged_category": label} for label in labels]
     data_dir = write_tables(tmp_path, image_files=files, image_labels=verdicts)
-    assert sorted(rows_of(learned.learn_image_category(spark, data_dir))) == [
+    assert sorted(rows_of(learn_image_category(spark, data_dir))) == [
         ("agreed.jpg", "unclear", True, "unclear"),
         ("disputed.jpg", None, False, "unclear"),
         ("late.jpg", "promotional", False, "unclear"),
@@ -186,7 +208,7 @@ def test_a_planted_object_is_learned_wherever_it_stands(spark, tmp_path):
         files.append({"image_path": f"{n}.jpg", "modified_at": stored, "content": pgm(picture)})
         verdicts.append({"image_path": f"{n}.jpg", "judged_category": label if n else "unclear"})
     data_dir = write_tables(tmp_path, image_files=files, image_labels=verdicts)
-    held_out = rows_of(learned.learn_image_category(spark, data_dir).where("not in_training"))
+    held_out = rows_of(learn_image_category(spark, data_dir).where("not in_training"))
     assert [known == guess for _, known, _, guess in held_out] == [True] * 30
 
 
@@ -199,7 +221,7 @@ def test_planted_channel_sizes_and_photo_effects_are_recovered(spark, tmp_path):
     ]
     odd = [message("small", -1, None, views=1), message(None, 1, days[0], views="many")]
     data_dir = write_tables(tmp_path, raw_messages=rows + rows[:9] + odd)
-    for model in (learned.predict_post_views, learned.forecast_channel_posts):
+    for model in (predict_post_views, forecast_channel_posts):
         *_, actual, guessed = zip(*rows_of(model(spark, data_dir)))
         assert guessed == pytest.approx(actual, rel=0.05)
 
@@ -218,10 +240,29 @@ def test_planted_themes_in_two_scripts_become_separate_topics(spark):
     rows += [message("beauty", 200, "2025-01-05", "💊 5mg"), message("beauty", 201, None, "lotion")]
     posts = latest_posts(table(spark, "raw_messages", rows))
     shares = rows_of(message_topics(posts, topics=2, max_word_share=0.5))
-    assert len(shares) == 2
-    for channel, _, _, topic_words, n_posts, share in shares:
-        assert set(topic_words.split()[:4]) == set(themes[channel])
-        assert (n_posts, share) == (100, 1.0)
+    found = {
+        (channel, month is not None, name and frozenset(name.split())): counts
+        for channel, month, _, name, *counts in shares
+    }
+    beauty, health = map(frozenset, themes.values())
+    assert found == {
+        ("beauty", True, beauty): [100, 100 / 101],
+        ("beauty", True, None): [1, 1 / 101],
+        ("beauty", False, beauty): [1, 1.0],
+        ("health", True, health): [100, 1.0],
+    }
+
+
+def test_a_small_script_keeps_its_topics_beside_a_large_vocabulary(spark):
+    def posts_of(channel, letters, n_words, uses):
+        vocabulary = ["".join(word) for word in islice(product(letters, repeat=4), n_words)]
+        texts = [" ".join(vocabulary[n : n + 10]) for n in range(0, n_words, 10)] * uses
+        return [message(channel, n, "2025-01-05", text) for n, text in enumerate(texts)]
+
+    rows = posts_of("latin", "abcdefghi", 4_200, 3) + posts_of("ethiopic", "ሀለመረሰ", 500, 2)
+    shares = message_topics(latest_posts(table(spark, "raw_messages", rows)), iterations=3)
+    with_topic = shares.where("topic IS NOT NULL").groupBy("channel_name").sum("posts")
+    assert dict(rows_of(with_topic)) == {"latin": 1_260, "ethiopic": 100}
 
 
 @pytest.mark.parametrize("model", MODELS)

@@ -183,8 +183,7 @@ def test_page_rank_solves_its_equation(spark):
     assert dict(rows_of(ranks)) == pytest.approx(expected, abs=1e-7)
 
 
-@pytest.mark.parametrize("quality", [1.0, 0.99])
-def test_nearest_neighbors_reach_the_asked_quality(spark, quality):
+def test_nearest_neighbors_are_nearly_the_best_though_a_third_are_equal(spark):
     pick = np.random.default_rng(0)
     dense = pick.random((900, 24)) * (pick.random((900, 24)) < 0.2)
     dense[:, 0] += dense.sum(axis=1) == 0
@@ -194,7 +193,7 @@ def test_nearest_neighbors_reach_the_asked_quality(spark, quality):
         [(str(n), row.nonzero()[0].tolist(), row[row > 0].tolist()) for n, row in enumerate(dense)],
         "id string, indices array<int>, weights array<double>",
     )
-    found = rows_of(nearest_neighbors(materialize(vectors), 24, 5, quality, tile_side=200))
+    found = rows_of(nearest_neighbors(materialize(vectors), 5, block_size=16))
 
     cosines = dense @ dense.T
     np.fill_diagonal(cosines, 0)
@@ -202,7 +201,7 @@ def test_nearest_neighbors_reach_the_asked_quality(spark, quality):
     exact = [cosines[int(one), int(other)] for one, other, _, _ in found]
     assert [similarity for _, _, similarity, _ in found] == pytest.approx(exact)
     shortfall = 1 - sum(exact) / np.sort(cosines)[:, -5:].sum()
-    assert shortfall <= 2 * (1 - quality) + 1e-9
+    assert shortfall <= 0.02
 
 
 def test_batches_are_stacked_by_column_name_with_repeats(spark):

@@ -29,12 +29,8 @@ def add_input_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the message lake")
     parser.add_argument("--store", help="folder that image paths are relative to")
     parser.add_argument("--only-new", action="store_true", help="skip known posts and images")
-    parser.add_argument(
-        "--model",
-        nargs=2,
-        metavar=("ONNX_FILE", "CLASSES_FILE"),
-        help="a neural detector and its class names, one per line, in place of the templates",
-    )
+    parser.add_argument("--model", help="an ONNX detector to use in place of the templates")
+    parser.add_argument("--classes", help="its class names, one per line, if the model has none")
 
 
 def open_session(options: Namespace) -> SparkSession:
@@ -52,4 +48,4 @@ def input_table(options: Namespace, table: str) -> DataFrame:
 def open_detector(options: Namespace) -> Detector:
     if options.model is None:
         return template_detector(input_table(options, "detector_classes"))
-    return onnx_detector(open_session(options), *options.model)
+    return onnx_detector(open_session(options), options.model, options.classes)

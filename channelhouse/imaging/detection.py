@@ -16,10 +16,6 @@ from channelhouse.functions.images import (
     round_confidence,
 )
 from channelhouse.imaging.detectors import Detector
-from channelhouse.imaging.pictures import is_jpeg
-from channelhouse.scratch import scratch_folder
-from channelhouse.session import parallelism
-from channelhouse.sources.files import write_files
 
 CategoryRule = Literal["running", "image"]
 
@@ -35,26 +31,7 @@ def detect_objects(images: DataFrame, detector: Detector) -> DataFrame:
     Each task loads the model once. An image that the model cannot handle gets an error in place
     of boxes, and the job goes on.
     """
-    if not getattr(detector, "wants_pixels", False):
-        return _score(images, detector)
-    photos = is_jpeg(F.col("content"))
-    others = _score(images.where(~photos), detector)
-    return others.unionByName(_score_decoded(images.where(photos), detector))
-
-
-def _score_decoded(photos: DataFrame, detector: Detector) -> DataFrame:
-    """Score photos as Spark's image source decodes them. It reads files, so they are copied."""
-    spark = photos.sparkSession
-    folder = scratch_folder(spark, "photos")
-    named = photos.select("image_path", "content", F.sha2("image_path", 256).alias("path"))
-    copies = write_files(named, folder).drop("error")
-    decoded = spark.read.format("image").load(folder).coalesce(parallelism(spark))
-    name = F.substring_index("image.origin", "/", -1)
-    scored = _score(decoded.select(name, "image").toDF("image_path", "content"), detector)
-    return scored.withColumnRenamed("image_path", "path").join(copies, "path").drop("path")
-
-
-def _score(images: DataFrame, detector: Detector) -> DataFrame:
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         detect = None
         for batch in batches:

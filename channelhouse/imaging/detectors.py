@@ -7,7 +7,7 @@ from typing import Protocol
 import numpy as np
 from pyspark.sql import DataFrame
 
-from channelhouse.imaging.pictures import TILE_PIXELS, Content, decode_pgm, tiles
+from channelhouse.imaging.pictures import TILE_PIXELS, decode_pgm, tiles
 from channelhouse.operators.frames import collect_at_most
 
 MIN_CONFIDENCE = 0.25
@@ -22,13 +22,12 @@ Boxes = list[tuple[int, float]]
 class Detector(Protocol):
     """A small description of a model that is sent to every task, where the model is loaded.
 
-    The model gets each file's bytes. If the detector has a true ``wants_pixels`` attribute, Spark
-    decodes JPEG photos for it first.
+    The model gets each file's bytes.
     """
 
     class_names: Mapping[int, str]
 
-    def load(self) -> Callable[[Content], Boxes]:
+    def load(self) -> Callable[[bytes], Boxes]:
         """Return a function from a picture to its ``(class id, confidence)`` boxes, best first.
 
         An error raised here fails the job; one raised by the function fails only that picture.

@@ -1,15 +1,15 @@
 """A pretrained neural detector in ONNX format, supplied by the user."""
 
+import ast
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from importlib.util import find_spec
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from channelhouse.imaging.detectors import MIN_CONFIDENCE, Boxes
-from channelhouse.imaging.pictures import Content, decode_rgb
+from channelhouse.imaging.pictures import decode_rgb
 
 MAX_MODEL_BYTES = 1024**3
 # A model that takes any size gets pictures of at most this side, padded to whole strides.
@@ -26,7 +26,8 @@ class OnnxDetector:
     ``[1, 4 + classes, candidates]``: center, width and height of each candidate box, then its
     score for every class. This is the usual export layout of the YOLO family.
 
-    JPEG photos are decoded by Pillow where it is installed, and otherwise by Spark's image source.
+    JPEG photos are decoded in the task that scores them, by Pillow. An executor without it fails
+    the job at its first JPEG.
     """
 
     class_names: Mapping[int, str]
@@ -34,9 +35,8 @@ class OnnxDetector:
     min_confidence: float = MIN_CONFIDENCE
     max_overlap: float = 0.7
     enlarge: bool = True
-    wants_pixels: bool = find_spec("PIL") is None
 
-    def load(self) -> Callable[[Content], Boxes]:
+    def load(self) -> Callable[[bytes], Boxes]:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
@@ -46,7 +46,7 @@ class OnnxDetector:
         feed = session.get_inputs()[0]
         size = [side if isinstance(side, int) else None for side in feed.shape[2:]]
 
-        def detect(content: Content) -> Boxes:
+        def detect(content: bytes) -> Boxes:
             canvas = fit_to_input(decode_rgb(content), *size, self.enlarge)
             candidates = session.run(None, {feed.name: canvas.transpose(2, 0, 1)[None]})[0][0]
             return select_boxes(candidates.T, self.min_confidence, self.max_overlap)
@@ -55,15 +55,31 @@ class OnnxDetector:
 
 
 def onnx_detector(
-    spark: SparkSession, model_path: str, classes_path: str, **settings
+    spark: SparkSession, model_path: str, classes_path: str | None = None, **settings
 ) -> OnnxDetector:
     """Share a model file with the executors; ``settings`` go to ``OnnxDetector``.
 
-    The file at ``classes_path`` names the model's classes in order, one per line.
+    The file at ``classes_path`` names the model's classes in order, one per line. Without it they
+    come from the entry ``names`` of the model's metadata, which exporters commonly write.
     """
-    names = _read_model_file(spark, classes_path).decode().splitlines()
-    model = spark.sparkContext.broadcast(_read_model_file(spark, model_path))
-    return OnnxDetector(dict(enumerate(names)), model, **settings)
+    model = _read_model_file(spark, model_path)
+    if classes_path is None:
+        names = _embedded_class_names(model)
+    else:
+        names = dict(enumerate(_read_model_file(spark, classes_path).decode().splitlines()))
+    return OnnxDetector(names, spark.sparkContext.broadcast(model), **settings)
+
+
+def _embedded_class_names(model: bytes) -> dict[int, str]:
+    import onnxruntime
+
+    session = onnxruntime.InferenceSession(model, providers=["CPUExecutionProvider"])
+    listed = session.get_modelmeta().custom_metadata_map.get("names")
+    if listed is None:
+        raise ValueError("the model does not name its classes; give a file that does")
+    names = ast.literal_eval(listed)
+    numbered = names.items() if isinstance(names, dict) else enumerate(names)
+    return {int(class_id): name for class_id, name in numbered}
 
 
 def _read_model_file(spark: SparkSession, path: str) -> bytes:

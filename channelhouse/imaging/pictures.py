@@ -2,7 +2,6 @@
 
 import io
 import re
-from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column
@@ -17,9 +16,6 @@ _LONGEST_HEADER = 27
 # The bytes that every JPEG file starts with.
 JPEG_MARKER = b"\xff\xd8"
 
-# The bytes of a file, or its pixels as Spark's image source decodes them.
-Content = bytes | Mapping
-
 
 def decode_pgm(content: bytes) -> np.ndarray:
     """The height-by-width grey values of a complete PGM; ``ValueError`` for anything else."""
@@ -33,10 +29,8 @@ def decode_pgm(content: bytes) -> np.ndarray:
     return pixels.reshape(height, width)
 
 
-def decode_rgb(content: Content) -> np.ndarray:
+def decode_rgb(content: bytes) -> np.ndarray:
     """Height-by-width-by-3 colors. The bytes of a JPEG photo need Pillow."""
-    if isinstance(content, Mapping):
-        return _unpack_decoded(content)
     if not content.startswith(JPEG_MARKER):
         return np.repeat(decode_pgm(content)[:, :, None], 3, axis=2)
     from PIL import Image
@@ -44,15 +38,6 @@ def decode_rgb(content: Content) -> np.ndarray:
     return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
 
 
-def _unpack_decoded(image: Mapping) -> np.ndarray:
-    if image["width"] < 0:
-        raise ValueError("not a readable picture")
-    shape = image["height"], image["width"], image["nChannels"]
-    pixels = np.frombuffer(image["data"], np.uint8).reshape(shape)
-    # Spark orders the channels blue, green, red.
-    return pixels[:, :, [2, 1, 0] if pixels.shape[2] >= 3 else [0, 0, 0]]
-
-
 def tiles(pixels: np.ndarray) -> np.ndarray:
     """The whole 8x8 tiles of a grey picture in reading order, as rows of 64 values."""
     down, across = (side // TILE_SIDE for side in pixels.shape)
@@ -68,7 +53,3 @@ def pgm_size(content: Column) -> Column:
     width, height = width.try_cast("int"), height.try_cast("int")
     is_complete = F.length(content) == F.length(header) + width.cast("long") * height
     return F.when(is_complete, F.struct(width.alias("width"), height.alias("height")))
-
-
-def is_jpeg(content: Column) -> Column:
-    return F.substring(content, 1, len(JPEG_MARKER)).eqNullSafe(JPEG_MARKER)

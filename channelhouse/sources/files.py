@@ -5,11 +5,13 @@ and names that start with ``_`` or ``.``; and no Spark sink writes one named fil
 functions cover both, on any file system that Arrow supports. Paths are relative to a root folder.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from itertools import islice
 
@@ -33,13 +35,21 @@ _TASK_FOLDERS = 1_000
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_ENTRIES = 10_000
 _CONCURRENT_REQUESTS = 16
-_ENTRY = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_ENTRY = pa.schema(
+    {"path": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64(), "is_folder": pa.bool_()}
+)
 
 Batches = Iterator[pa.RecordBatch]
+Entries = Iterator[tuple[str, int, int, bool]]
 
 
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """``(path, size_bytes)`` of the files at any depth below ``root`` that end in ``suffix``.
+    """``(path, size_bytes)`` of the files at any depth below ``root`` that end in ``suffix``."""
+    return list_versions(spark, root, suffix).drop("modified")
+
+
+def list_versions(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """``list_files``, with the time at which each file was ``modified``, in nanoseconds.
 
     The tree is listed level by level, and wherever it branches, the branches are dealt out to the
     executors anew. The result is stored, so it stays the same while files keep arriving. A missing
@@ -66,12 +76,16 @@ def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
 
 
 def read_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
-    """Replace ``size_bytes`` in a stored listing by each file's ``content``.
+    """Replace ``size_bytes`` in a stored listing by each file's ``content``."""
+    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
+    names = files.drop("size_bytes")
+    tasks = tasks_for(files.sparkSession, work, _TASK_BYTES)
+    return with_content(names.repartition(tasks, *names.columns), root, path)
 
-    The content is null for a null path and for a file that is gone.
-    """
-    spark = files.sparkSession
-    root = Folder(spark, root).uri
+
+def with_content(files: DataFrame, root: str, path: str = "path") -> DataFrame:
+    """Add ``content`` to a table or a stream; it is null for a null path or a file that is gone."""
+    root = Folder(files.sparkSession, root).uri
 
     def read(batches: Batches) -> Batches:
         store, base = _open(root)
@@ -85,10 +99,7 @@ def read_files(files: DataFrame, root: str, path: str = "path") -> DataFrame:
                     yield done.append_column("content", pa.array(contents, pa.binary()))
                     start, contents, size = start + len(contents), [], 0
 
-    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
-    names = files.drop("size_bytes")
-    dealt = names.repartition(tasks_for(spark, work, _TASK_BYTES), *names.columns)
-    return dealt.mapInArrow(read, StructType(list(names.schema)).add("content", "binary"))
+    return files.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))
 
 
 def write_files(
@@ -142,21 +153,36 @@ def _each(store: fs.FileSystem, request: Callable, files: Iterable) -> Iterator:
             yield from pool.map(request, some)
 
 
-def _descend(
-    store: fs.FileSystem, base: str, folder: str, suffix: str
-) -> Iterator[tuple[str, int, bool]]:
+def _descend(store: fs.FileSystem, base: str, folder: str, suffix: str) -> Entries:
     """The files in and below a folder until the tree branches, and then the branches."""
-    waiting = [folder]
-    while len(waiting) == 1:
-        selector = fs.FileSelector(f"{base}/{waiting.pop()}".rstrip("/"), allow_not_found=True)
-        for entry in store.get_file_info(selector):
-            name = entry.path[len(base) + 1 :]
-            if entry.is_file and name.endswith(suffix):
-                yield name, entry.size, False
-            elif entry.type == fs.FileType.Directory:
-                waiting.append(name)
-    for name in waiting:
-        yield name, 0, True
+    while True:
+        first_branch, n_branches = None, 0
+        for name, *facts, is_folder in _entries(store, f"{base}/{folder}".rstrip("/")):
+            entry = (posixpath.join(folder, name), *facts, is_folder)
+            n_branches += is_folder
+            if is_folder and n_branches == 1:
+                first_branch = entry
+            elif is_folder or name.endswith(suffix):
+                yield entry
+        if n_branches != 1:
+            break
+        folder = first_branch[0]
+    if first_branch:
+        yield first_branch
+
+
+def _entries(store: fs.FileSystem, folder: str) -> Entries:
+    """A mounted folder is read entry by entry. Arrow can only list a remote one whole."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield info.base_name, info.size, info.mtime_ns, info.type == fs.FileType.Directory
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            # A writer's draft may be renamed between being listed and being looked at.
+            with suppress(FileNotFoundError):
+                status = entry.stat()
+                yield entry.name, status.st_size, status.st_mtime_ns, entry.is_dir()
 
 
 def _read_file(store: fs.FileSystem, base: str, name: str | None) -> bytes | None:

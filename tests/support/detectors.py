@@ -27,7 +27,5 @@ class UnloadableDetector(ScriptedDetector):
 class BrightnessDetector(ScriptedDetector):
     """Sees a person in every picture, with the picture's brightness as its confidence."""
 
-    wants_pixels = True
-
     def load(self):
         return lambda content: [(0, decode_rgb(content).mean() / 255)]

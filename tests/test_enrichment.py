@@ -1,7 +1,6 @@
 """Scoring an image store, and the pieces of the two detectors."""
 
-import sys
-from types import SimpleNamespace
+from importlib.util import find_spec
 
 import numpy as np
 import pytest
@@ -14,6 +13,7 @@ from channelhouse.imaging.pictures import decode_rgb
 from channelhouse.plans.enrichment import enrich_store
 from tests.support.detectors import BrightnessDetector, ScriptedDetector, UnloadableDetector
 from tests.support.jpeg import jpeg
+from tests.support.networks import color_network
 from tests.support.rows import pgm, rows_of, utc, values_of, write_tree
 
 IMAGES = {
@@ -63,12 +63,28 @@ def test_a_model_that_does_not_load_fails_the_job(warehouse, commit, store):
     assert warehouse.snapshot().tables == {}
 
 
+def test_a_table_of_known_files_takes_the_place_of_the_listing(spark, commit, tmp_path):
+    store = write_tree(tmp_path / "photos", {"a/1.jpg": [], "a/2.jpg": []})
+    logged = [("a/2.jpg", 2), ("a/2.jpg", 5), (None, None)]
+    known = spark.createDataFrame(logged, "image_path string, size_bytes long")
+    added = commit(enrich_store, store, ScriptedDetector(), known_files=known)
+    assert values_of(added.detections, "image_path") == ["a/2.jpg"]
+
+
 def test_a_missing_store_is_no_error(commit, tmp_path):
     added = commit(enrich_store, str(tmp_path / "missing"), ScriptedDetector())
     assert added.detections.isEmpty() and added.failed.isEmpty()
 
 
-def test_spark_decodes_jpeg_photos_for_a_detector_that_wants_pixels(commit, tmp_path):
+@pytest.mark.skipif(find_spec("PIL") is not None, reason="Pillow is installed")
+def test_a_missing_decoder_fails_the_job_and_is_not_blamed_on_the_photo(commit, tmp_path):
+    store = write_tree(tmp_path / "photos", {"shop/1.jpg": jpeg(np.zeros((8, 8)))})
+    with pytest.raises(PythonException, match="PIL"):
+        commit(enrich_store, store, BrightnessDetector())
+
+
+def test_jpeg_photos_are_decoded_in_the_task(commit, tmp_path):
+    pytest.importorskip("PIL")
     photo = jpeg(np.full((9, 20), 51))
     files = {"_a b/1.jpg": photo, "shop/2.jpg": pgm([[204]]), "shop/cut.jpg": photo[:30]}
     added = commit(enrich_store, write_tree(tmp_path / "photos", files), BrightnessDetector())
@@ -106,27 +122,23 @@ def test_of_overlapping_boxes_of_one_class_the_best_stays():
     assert select_boxes(np.array(candidates), 0.25, 0.7) == [(0, 0.9), (1, 0.7), (0, 0.3)]
 
 
-def test_pixels_from_spark_and_from_a_thumbnail_come_out_as_rgb():
-    blue_first = {"width": 1, "height": 1, "nChannels": 4, "data": bytes([1, 2, 3, 255])}
-    assert decode_rgb(blue_first).tolist() == [[[3, 2, 1]]]
+def test_a_thumbnail_comes_out_as_rgb():
     assert decode_rgb(pgm([[9]])).tolist() == [[[9, 9, 9]]]
 
 
-def test_a_network_gets_its_file_and_a_picture_of_its_input_size(spark, tmp_path, monkeypatch):
-    class Session:
-        def __init__(self, model, *_):
-            assert model == b"weights"
-
-        def get_inputs(self):
-            return [SimpleNamespace(name="images", shape=[1, 3, 16, 24])]
+def test_a_real_network_scores_a_store_under_its_own_class_names(spark, commit, tmp_path):
+    model = color_network(16, 24, names="{0: 'bottle', 1: 'cup'}")
+    pictures = {"a/1.jpg": pgm([[204] * 3] * 2), "a/2.jpg": pgm([[0] * 3] * 2), "a/3.jpg": b""}
+    store = write_tree(tmp_path / "store", {"model.onnx": model, **pictures})
+    added = commit(enrich_store, store, onnx_detector(spark, f"{store}/model.onnx"))
+    found = rows_of(added.detections, "message_id", "detected_class", "confidence_score")
+    assert sorted(found) == [(1, "bottle", 0.8), (2, "none", 0.0)]
+    assert values_of(added.failed, "image_path") == ["a/3.jpg"]
 
-        def run(self, _, feed):
-            assert feed["images"].shape == (1, 3, 16, 24)
-            return [np.array([[[8], [8], [4], [4], [0.1], [0.5]]])]
 
-    runtime = SimpleNamespace(SessionOptions=SimpleNamespace, InferenceSession=Session)
-    monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
-    folder = write_tree(tmp_path, {"model.onnx": b"weights", "classes.txt": b"person\nbottle\n"})
-    detector = onnx_detector(spark, f"{folder}/model.onnx", f"{folder}/classes.txt")
-    assert detector.class_names == {0: "person", 1: "bottle"}
-    assert detector.load()(pgm([[0, 255]])) == [(1, 0.5)]
+def test_a_network_without_class_names_needs_a_file_of_them(spark, tmp_path):
+    files = {"model.onnx": color_network(8, 8), "classes.txt": b"person\nbottle\n"}
+    model, classes = (f"{write_tree(tmp_path, files)}/{name}" for name in files)
+    assert onnx_detector(spark, model, classes).class_names == {0: "person", 1: "bottle"}
+    with pytest.raises(ValueError, match="does not name its classes"):
+        onnx_detector(spark, model)

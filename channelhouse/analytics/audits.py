@@ -72,10 +72,13 @@ def reconcile_images(raw: DataFrame, files: DataFrame, detections: DataFrame) ->
 def enrichment_lag(files: DataFrame, detections: DataFrame) -> DataFrame:
     """Per UTC day, the images stored, those still to score, and how long the others waited.
 
-    An image is stale if its file was replaced after its last scoring.
+    An image is stale if its file was replaced after its last scoring. One that was scored at an
+    unknown time is neither unscored nor stale, and has no wait.
     """
     scorings = detections.groupBy("image_path").agg(
-        F.min("created_at").alias("first_scored"), F.max("created_at").alias("last_scored")
+        F.count("*").alias("detection_rows"),
+        F.min("created_at").alias("first_scored"),
+        F.max("created_at").alias("last_scored"),
     )
     hours = micros_between("modified_at", "first_scored") / MICROS_PER_HOUR
     waited = F.when(hours >= 0, hours)
@@ -85,7 +88,7 @@ def enrichment_lag(files: DataFrame, detections: DataFrame) -> DataFrame:
         .groupBy(utc_day("modified_at").alias("stored_day"))
         .agg(
             F.count("*").alias("images"),
-            F.count_if(F.col("last_scored").isNull()).alias("unscored_images"),
+            F.count_if(F.col("detection_rows").isNull()).alias("unscored_images"),
             F.count_if(F.col("last_scored") < F.col("modified_at")).alias("stale_images"),
             F.avg(waited).alias("avg_lag_hours"),
             F.max(waited).alias("max_lag_hours"),

@@ -147,18 +147,19 @@ def rescoring_changes(detections: DataFrame) -> DataFrame:
     )
 
 
-def compare_detectors(stored: DataFrame, rescored: DataFrame) -> DataFrame:
+def compare_detectors(stored: DataFrame, rescored: DataFrame, failed: DataFrame) -> DataFrame:
     """How many images a new model would move from each category to each other one.
 
-    ``stored`` is the detections table and ``rescored`` the new model's detection rows. ``share`` is
-    of the images in the stored category; images that only one side has scored are left out.
+    ``stored`` is the detections table, ``rescored`` the new model's detection rows and ``failed``
+    the images on which it failed, whose new category is ``failed``. A category is null where that
+    side never saw the image. ``share`` is of the images in the stored category.
     """
     before = classify_images(stored).withColumnRenamed("image_category", "stored_category")
     after = rescored.groupBy("image_path").agg(
         group_category(F.col("detected_class")).alias("new_category")
     )
     moves = (
-        before.join(after, "image_path")
+        before.join(after.union(failed.select("image_path", F.lit("failed"))), "image_path", "full")
         .groupBy("stored_category", "new_category")
         .agg(F.count("*").alias("images"))
     )

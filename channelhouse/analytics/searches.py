@@ -1,66 +1,39 @@
 """Many saved searches answered in one pass over the messages."""
 
-from collections.abc import Iterator, Sequence
+import json
 from datetime import date
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.messages import SEARCH_COLUMNS, SEARCH_PAGE_SIZE, newest_first
-from channelhouse.functions.search import is_any_of, matches_term, term_test
+from channelhouse.functions.search import is_any_of, term_test
 from channelhouse.functions.times import utc_day
 from channelhouse.models.staging import having
-from channelhouse.operators.frames import computed_once
+from channelhouse.operators.frames import collect_at_most, computed_once
 from channelhouse.operators.ranking import top_per_group
-from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
 
-MAX_INLINE_SEARCHES = 256
-_GRAM_LENGTH = 4
+MAX_SEARCHES = 100_000
+_TESTS = "array<struct<search_id: bigint, literal: string, regex: string>>"
 
 
-def search_matches(
-    messages: DataFrame, searches: DataFrame, max_inline: int = MAX_INLINE_SEARCHES
-) -> DataFrame:
+def search_matches(messages: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per message and ``(search_id, term)`` that it matches, with the ``search_id``.
 
-    Up to ``max_inline`` searches are compiled into the plan, which needs no join. More are joined
-    to the messages that hold a fragment of their term, and only those pairs are tested.
+    The searches become a constant of the plan, so each text is tested where it is read and is never
+    shuffled. Over ``MAX_SEARCHES`` raise an error; run such a list in parts.
     """
-    searches = having(searches, "term")
+    saved = collect_at_most(having(searches, "term"), MAX_SEARCHES, "saved searches")
+    tests = [{"search_id": row.search_id, **term_test(row.term)._asdict()} for row in saved]
     texts = computed_once(having(messages, "message_text"), _text=F.lower("message_text"))
-    first = searches.take(max_inline + 1)
-    found = _test_each(texts, first) if len(first) <= max_inline else _join(texts, searches)
-    return found.select(*messages.columns, "search_id")
-
-
-def _test_each(texts: DataFrame, searches: Sequence[Row]) -> DataFrame:
-    hits = [F.when(matches_term(F.col("_text"), row.term), row.search_id) for row in searches]
-    # Dropping the misses after the explode, not before it, keeps the tests in generated code.
-    tested = texts.withColumn("search_id", F.explode_outer(F.array(*hits).cast("array<bigint>")))
-    return having(tested, "search_id")
-
-
-def _join(texts: DataFrame, searches: DataFrame) -> DataFrame:
-    def compile_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            tests = pd.DataFrame(map(term_test, batch["term"]), columns=["_literal", "_regex"])
-            yield tests.assign(search_id=batch["search_id"])
-
-    text = F.col("_text")
-
-    def grams(length: Column) -> Column:
-        lookahead = F.format_string("(?s)(?=(.{%d}))", length)
-        return F.regexp_extract_all(text, lookahead, 1)
-
-    tests = searches.mapInPandas(compile_terms, "_literal string, _regex string, search_id bigint")
-    keyed = tests.withColumn("_gram", F.substring("_literal", 1, _GRAM_LENGTH))
-    all_grams = F.concat(*[grams(F.lit(length)) for length in range(_GRAM_LENGTH + 1)])
-    fragments = texts.withColumn("_gram", F.explode(F.array_distinct(all_grams)))
-    fits = F.coalesce(F.regexp_like(text, F.col("_regex")), F.lit(True))
-    candidates = lookup(fragments, materialize(keyed), ["_gram"], "inner")
-    return candidates.where(text.contains(F.col("_literal")) & fits)
+    text, test = F.col("_text"), F.col("_test")
+    return (
+        texts.withColumn("_test", F.explode(F.from_json(F.lit(json.dumps(tests)), _TESTS)))
+        .where(text.contains(test.literal))
+        .where(F.coalesce(F.regexp_like(text, test.regex), F.lit(True)))
+        .select(*messages.columns, "_test.search_id")
+    )
 
 
 def run_saved_searches(messages: DataFrame, searches: DataFrame) -> DataFrame:

@@ -56,21 +56,26 @@ def weekly_hashtags(posts: DataFrame) -> DataFrame:
     )
 
 
-def copied_adverts(posts: DataFrame, min_words: int = 5) -> DataFrame:
-    """Texts that several channels post as their own, with the channel that posted each first.
+def copied_adverts(posts: DataFrame) -> DataFrame:
+    """Texts of any length that several channels post as their own, and who posted each first.
 
-    Texts are equal if their words are, whatever the case, spacing and punctuation. Forwards, known
-    by ``fwd_from``, credit their source and are left out.
+    Texts are equal if their words are, whatever the case, spacing and punctuation; a text without
+    words must be the same but for spacing. An undated post counts as the last. Forwards, known by
+    ``fwd_from``, credit their source and are no copies.
     """
-    own = having(posts, "message_date").where(F.col("fwd_from").isNull())
-    worded = computed_once(own, words=words("message_text")).where(F.size("words") >= min_words)
-    by_channel = worded.groupBy(F.array_join("words", " ").alias("wording"), "channel_name").agg(
+    worded = computed_once(posts.where(F.col("fwd_from").isNull()), words=words("message_text"))
+    n_words = F.size("words").cast("long").alias("n_words")
+    signs = F.regexp_replace("message_text", r"[\s\p{Z}]+", "")
+    wording = F.when(F.size("words") > 0, F.array_join("words", " ")).otherwise(signs)
+    texts = worded.withColumn("wording", wording).where(F.col("wording") != "")
+    by_channel = texts.groupBy("wording", n_words, "channel_name").agg(
         F.count("*").alias("posts"),
         F.min("message_date").alias("first_posted"),
         F.max("message_date").alias("last_posted"),
     )
-    adverts = by_channel.groupBy("wording").agg(
-        F.min(F.struct("first_posted", "channel_name")).channel_name.alias("first_channel"),
+    arrival = F.struct(F.isnull("first_posted"), "first_posted", "channel_name")
+    adverts = by_channel.groupBy("wording", "n_words").agg(
+        F.min(arrival).channel_name.alias("first_channel"),
         F.min("first_posted").alias("first_posted"),
         F.max("last_posted").alias("last_posted"),
         F.count("*").alias("channels"),

@@ -6,7 +6,14 @@ import pytest
 from channelhouse.session import build_session
 from channelhouse.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
-from tests.support.rows import AS_IF_LARGE, write_tables
+from tests.support.rows import AS_IF_LARGE, rows_of, write_tables
+
+TERMS = [
+    {"term": "cream", "product_name": "Cream"},
+    {"term": "ክሬም", "product_name": "Cream"},
+    {"term": "serum", "product_name": "Serum"},
+    {"term": "soap", "product_name": "Soap"},
+]
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +49,17 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a query on the given raw rows and further tables, and returns its sorted rows."""
+
+    def run(query, raw=(), **tables):
+        data_dir = write_tables(tmp_path, raw_messages=raw, product_terms=TERMS, **tables)
+        return sorted(rows_of(query(spark, data_dir)), key=str)
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -5,25 +5,8 @@ from datetime import date, timedelta
 import pytest
 
 from channelhouse.queries import images, learned, market, posts, quality, streams
-from tests.support.rows import message, rows_of, utc, write_tables
-
-TERMS = [
-    {"term": "cream", "product_name": "Cream"},
-    {"term": "ክሬም", "product_name": "Cream"},
-    {"term": "serum", "product_name": "Serum"},
-    {"term": "soap", "product_name": "Soap"},
-]
-
-
-@pytest.fixture
-def report(spark, tmp_path):
-    """Runs a query on the given raw rows and further tables, and returns its sorted rows."""
-
-    def run(query, raw=(), **tables):
-        data_dir = write_tables(tmp_path, raw_messages=raw, product_terms=TERMS, **tables)
-        return sorted(rows_of(query(spark, data_dir)), key=str)
-
-    return run
+from tests.support.examples import EXAMPLES
+from tests.support.rows import message, utc
 
 
 def day(number):
@@ -70,7 +53,7 @@ def test_views_at_one_week_lie_between_the_scrapes_around_it(report):
 
 def test_quiet_days_are_filled_in_and_future_posts_left_out(report):
     rows = [message("shop", n, day(on)) for n, on in enumerate([1, 1, 8, 400])]
-    series = [(row[2], *row[5:]) for row in report(posts.channel_daily_activity, rows)]
+    series = [(row[2], *row[5:]) for row in report(EXAMPLES["channel_daily_activity"], rows)]
     assert series == [(2, 2, 2), *[(0, 2, 2)] * 6, (1, 1, 3)]
 
 

@@ -15,6 +15,7 @@ from channelhouse.cli.common import (
 )
 from channelhouse.plans import upkeep
 from channelhouse.plans.loading import import_table
+from channelhouse.plans.purging import purge_channel
 from channelhouse.plans.refresh import STAGES, Refresh, RefreshError, refresh_warehouse
 from channelhouse.sources.jdbc import SETTING_PREFIX, Database
 
@@ -39,6 +40,12 @@ def add_commands(commands) -> None:
 
     tidy = command("upkeep", _upkeep, "drop reloaded rows, set bad ones aside or store the posts")
     tidy.add_argument("job", choices=_UPKEEP_JOBS)
+
+    purge = command("purge", _purge, "remove a channel's rows, and bar and list its files")
+    purge.add_argument("channel")
+    purge.add_argument("--tables", help="folder of input tables; by default the warehouse's")
+    purge.add_argument("--lake", required=True, help="root folder of the message lake")
+    purge.add_argument("--store", required=True, help="folder that image paths are relative to")
     command("unused", _unused, "list the folders that no table needs any more")
 
 
@@ -99,6 +106,14 @@ def _upkeep(options: Namespace) -> None:
     print(json.dumps({"job": options.job, "rows": stored.count()}))
 
 
+def _purge(options: Namespace) -> None:
+    tracked = input_table(options, "tracked_channels")
+    with open_warehouse(options).transaction() as transaction:
+        counts = purge_channel(transaction, options.channel, tracked, options.lake, options.store)
+    for store in counts.orderBy("store").collect():
+        print(json.dumps(store.asDict()))
+
+
 def _unused(options: Namespace) -> None:
     for folder in open_warehouse(options).unused_folders():
         print(folder)

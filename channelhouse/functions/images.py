@@ -19,10 +19,14 @@ PRODUCT_DISPLAY = "product_display"
 UNCLEAR = "unclear"
 
 
+def photo_folder(channel_name: Column | str) -> Column:
+    return F.concat(F.lit(f"{IMAGE_FOLDER}/"), channel_name, F.lit("/"))
+
+
 def photo_path(channel_name: Column | str, message_id: Column) -> Column:
     """Where a post's photo is stored; null if either part is."""
     file_name = F.concat(message_id.cast("string"), F.lit(IMAGE_SUFFIX))
-    return F.concat(F.lit(f"{IMAGE_FOLDER}/"), channel_name, F.lit("/"), file_name)
+    return F.concat(photo_folder(channel_name), file_name)
 
 
 def parse_image_path(path: Column | str) -> dict[str, Column]:

@@ -4,6 +4,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from channelhouse.functions.times import run_timestamp
 from channelhouse.imaging.detection import (
@@ -13,10 +14,11 @@ from channelhouse.imaging.detection import (
     split_failed_images,
 )
 from channelhouse.imaging.detectors import Detector
+from channelhouse.models.purges import without_purged
 from channelhouse.operators.frames import cached
 from channelhouse.schemas import MAX_NAME_LENGTH
 from channelhouse.scratch import materialize
-from channelhouse.sources.image_store import list_images, read_images
+from channelhouse.sources.image_store import list_images, only_images, read_images
 from channelhouse.sources.warehouse import Transaction
 
 
@@ -34,10 +36,19 @@ def enrich_store(
     as_of: datetime | None = None,
     rule: CategoryRule = "running",
     only_new: bool = False,
+    known_files: DataFrame | None = None,
 ) -> Enrichment:
-    """Score the images of a store. With ``only_new``, those already scored are passed over."""
+    """Score the images of a store. With ``only_new``, those already scored are passed over.
+
+    ``known_files``, a table of ``image_path`` and ``size_bytes`` such as ``photo_log`` or an
+    inventory of a bucket, takes the place of listing the store.
+    """
     spark = transaction.spark
-    paths = list_images(spark, store_root)
+    if known_files is None:
+        paths = list_images(spark, store_root)
+    else:
+        named = only_images(known_files).groupBy("image_path")
+        paths = materialize(named.agg(F.max("size_bytes").alias("size_bytes")))
     if only_new:
         paths = materialize(unscored(paths, transaction.read("image_detections")))
     return enrich_images(transaction, read_images(spark, store_root, paths), detector, as_of, rule)
@@ -59,6 +70,7 @@ def enrich_images(
     """Score ``(image_path, content)`` images once, appending their boxes and listing failures."""
     if any(len(name) > MAX_NAME_LENGTH for name in detector.class_names.values()):
         raise ValueError(f"class names may have at most {MAX_NAME_LENGTH} characters")
+    images = without_purged(images, transaction)
     if only_new:
         # The paths are compared on their own, so that a small backlog moves no image bytes.
         backlog = unscored(images.select("image_path"), transaction.read("image_detections"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.models.purges import without_purged, without_purged_lake_files
 from channelhouse.models.staging import having
 from channelhouse.operators.frames import cached, conform
 from channelhouse.operators.ranking import first_per_group
@@ -46,10 +47,10 @@ def load_files(
     """Append the records of ``(file_path, content)`` files, each whole or not at all.
 
     A bad file is logged with the reason, or fails the load if ``strict``. Loading a file again adds
-    its records again, unless ``only_new`` is set.
+    its records again, unless ``only_new`` is set. Nothing of a purged channel is loaded.
     """
     is_ok = F.col("status") == "ok"
-    with cached(parse_lake_files(files)) as parsed:
+    with cached(parse_lake_files(without_purged_lake_files(files, transaction))) as parsed:
         log = transaction.append("load_log", file_report(parsed))
         totals = log.agg(F.count_if(is_ok), F.count_if(~is_ok), F.sum("n_records")).fillna(0)
         n_loaded, n_rejected, n_records = totals.first()
@@ -69,6 +70,7 @@ def append_raw_messages(
     transaction: Transaction, rows: DataFrame, only_new: bool = False
 ) -> DataFrame:
     """Append lake rows to the raw table under new ids, and return them as stored."""
+    rows = without_purged(rows, transaction)
     if only_new:
         rows = insert_if_absent(rows, transaction.read("raw_messages"))
     return transaction.append_with_ids("raw_messages", rows.select(*RECORD_COLUMNS, "file_path"))

@@ -11,7 +11,9 @@ from channelhouse.cli.common import (
     open_detector,
     open_warehouse,
 )
+from channelhouse.models.purges import without_purged
 from channelhouse.streaming import activity, files, messages
+from channelhouse.streaming.feeds import FileFeed, keep_polling
 from channelhouse.streaming.runtime import WarehouseSink
 
 # The streams of raw rows, each with the input tables that it takes.
@@ -37,23 +39,30 @@ def add_commands(commands) -> None:
 def _watch(options: Namespace) -> None:
     if "images" in options.streams and options.store is None:
         raise SystemExit("the images stream needs --store")
-    running = [_start(name, options) for name in dict.fromkeys(options.streams)]
-    # The streams are awaited in turn, so that a failure of any one ends the command.
-    while running:
-        running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    warehouse = open_warehouse(options)
+    spark, progress = warehouse.spark, f"{warehouse.root}/_progress"
+    lake = files.lake_feed(spark, options.lake, f"{progress}/lake-journal")
+    store = files.image_feed(spark, options.store, f"{progress}/store-journal")
+    feed_of = {name: store if name == "images" else lake for name in options.streams}
+    feeds = set(feed_of.values())
+    for feed in feeds:
+        feed.poll()
+    running = []
+    for name, feed in feed_of.items():
+        sink = WarehouseSink(warehouse, f"{progress}/{name}", options.interval)
+        running.append(_start(name, sink, feed, options))
+    if options.interval:
+        keep_polling(feeds, running, options.interval)
+    for stream in running:
+        stream.awaitTermination()
 
 
-def _start(name: str, options: Namespace) -> StreamingQuery:
-    warehouse = open_warehouse(options)
-    sink = WarehouseSink(warehouse, f"{warehouse.root}/_progress/{name}", options.interval)
+def _start(name: str, sink: WarehouseSink, feed: FileFeed, options: Namespace) -> StreamingQuery:
     if name == "load":
-        files.sweep_lake(warehouse, options.lake, options.only_new)
-        return files.ingest_lake_incremental(sink, options.lake, options.only_new)
+        return files.ingest_lake_incremental(sink, feed, options.only_new)
     if name == "images":
-        detector = open_detector(options)
-        files.sweep_images(warehouse, options.store, detector)
-        images = files.arriving_images(warehouse.spark, options.store)
+        images, detector = files.arriving_images(feed), open_detector(options)
         return files.enrich_images_incremental(sink, images, detector, options.only_new)
     track, tables = _ROW_STREAMS[name]
-    raw = files.arriving_messages(warehouse.spark, options.lake)
+    raw = without_purged(files.arriving_messages(feed), sink.warehouse.snapshot())
     return track(sink, raw, *[input_table(options, table) for table in tables])

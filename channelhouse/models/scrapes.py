@@ -67,17 +67,34 @@ def lake_records(exported: DataFrame, tracked: DataFrame, limit: int = SCRAPE_LI
 
     Of a message fetched twice in a run, the copy whose photo arrived is preferred.
     """
-    without_bytes = exported.withColumn("downloaded", F.col("photo").isNotNull()).drop("photo")
-    messages = normalize_messages(select_channels(without_bytes, tracked))
     distinct = first_per_group(
-        messages.withColumn("scrape_date", utc_day("run_at")),
+        _fetched(exported, tracked),
         [*_DAY, "message_id"],
         [F.desc("run_at"), F.desc("downloaded"), F.desc("raw_data")],
     )
     # The day's last run sorts first, so it can be picked from a group that is already small.
     newest = top_per_group(distinct, _DAY, [F.desc("run_at"), F.desc("message_id")], limit)
     last_run = newest.withColumn("scraped_at", F.max("run_at").over(Window.partitionBy(*_DAY)))
-    return attach_image_path(last_run.where(F.col("run_at") == F.col("scraped_at"))).select(
+    return _as_records(last_run.where(F.col("run_at") == F.col("scraped_at")))
+
+
+def run_records(exported: DataFrame, tracked: DataFrame, limit: int = SCRAPE_LIMIT) -> DataFrame:
+    """``lake_records`` of every run, with the run's ``turn`` among those of its channel and day."""
+    best_copy = [F.desc("downloaded"), F.desc("raw_data")]
+    distinct = first_per_group(_fetched(exported, tracked), [*_RUN, "message_id"], best_copy)
+    turn = F.dense_rank().over(Window.partitionBy(*_DAY).orderBy("run_at"))
+    newest = latest_per_channel(distinct, limit, _RUN)
+    return _as_records(newest.withColumns({"scraped_at": F.col("run_at"), "turn": turn}), "turn")
+
+
+def _fetched(exported: DataFrame, tracked: DataFrame) -> DataFrame:
+    without_bytes = exported.withColumn("downloaded", F.col("photo").isNotNull()).drop("photo")
+    messages = normalize_messages(select_channels(without_bytes, tracked))
+    return messages.withColumn("scrape_date", utc_day("run_at"))
+
+
+def _as_records(messages: DataFrame, *further: str) -> DataFrame:
+    return attach_image_path(messages).select(
         "scrape_date",
         *POST_KEY,
         "message_date",
@@ -86,6 +103,7 @@ def lake_records(exported: DataFrame, tracked: DataFrame, limit: int = SCRAPE_LI
         "image_path",
         "scraped_at",
         "raw_data",
+        *further,
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.overview import list_channels
+from channelhouse.models.staging import with_payload_keys
 from channelhouse.queries.workspace import Workspace
 from channelhouse.streaming import activity, detections, files, messages
 
@@ -11,12 +12,24 @@ from channelhouse.streaming import activity, detections, files, messages
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load lake files as they arrive, each once; the raw table, with every row's source file."""
     work = Workspace(spark, data_dir)
-    files.ingest_lake_incremental(work.sink, work.restore_lake()).awaitTermination()
-    files.sweep_lake(work.warehouse, work.lake_root)
+    lake = files.lake_feed(spark, work.restore_lake(), f"{work.root}/journal")
+    lake.poll()
+    files.ingest_lake_incremental(work.sink, lake).awaitTermination()
     raw = work.warehouse.read("raw_messages")
     return raw.select("file_path", *raw.drop("id", "file_path").columns)
 
 
+def stream_lake_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every export run and load each version of a day's file once; the raw table."""
+    work = Workspace(spark, data_dir)
+    exported, tracked = work.stream("source_messages", whole=True), work.table("tracked_channels")
+    lake = files.lake_feed(spark, work.lake_root, f"{work.root}/journal")
+    files.land_and_load_runs(work.sink, exported, tracked, lake).awaitTermination()
+    return with_payload_keys(work.warehouse.read("raw_messages"), "views").select(
+        "channel_name", "scraped_at", "message_id", "message_date", "message_text", "views"
+    )
+
+
 def stream_enrich_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score images as they arrive, each once; the stored boxes per image and class."""
     work = Workspace(spark, data_dir)

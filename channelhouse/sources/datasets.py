@@ -36,10 +36,13 @@ def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return files.repartition(cores, files.columns[0]) if is_small else files
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files that arrive in ``<name>.parquet``. A large backlog is taken in several batches."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(
-        maxBytesPerTrigger=parallelism(spark) * _BATCH_BYTES_PER_TASK, **ACCEPT_OLD_FILES
-    )
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """The files that arrive in ``<name>.parquet``.
+
+    A large backlog is taken in several batches, unless what arrived together must stay ``whole``.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ACCEPT_OLD_FILES)
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
     # The file source takes a folder or a pattern; as a pattern, the path may be a file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

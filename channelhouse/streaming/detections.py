@@ -1,6 +1,6 @@
 """Joining the stream of scraped photo posts with the stream of detections that follow them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,8 @@ def link_detections(sink: WarehouseSink, raw: DataFrame, detections: DataFrame)
     """Append to ``message_detections`` each scrape and box of one image at most a day apart.
 
     Either side may come first, and arbitrarily late, so both must be kept for good. They are kept
-    in Parquet tables, not in a state store: a batch reads only the stored rows near its own times,
-    and its join is an ordinary one, in which a hot image can be spread over tasks.
+    in Parquet tables, not in a state store: those are sorted by time, a batch reads only the days
+    next to its own, and its join is an ordinary one, in which a hot image can be spread over tasks.
     """
     scrapes = having(raw, "image_path", "scraped_at").select(
         F.col("id").alias("raw_id"),
@@ -40,24 +40,43 @@ def link_detections(sink: WarehouseSink, raw: DataFrame, detections: DataFrame)
         with cached(batch):
             arrived_scrapes = having(batch, "raw_id").select(*scrapes.columns)
             arrived_boxes = having(batch, "detection_id").select(*boxes.columns)
-            new_scrapes = transaction.append("seen_scrapes", arrived_scrapes)
-            new_boxes = transaction.append("seen_boxes", arrived_boxes)
+            new_scrapes = transaction.append("seen_scrapes", _by_time(arrived_scrapes))
+            new_boxes = transaction.append("seen_boxes", _by_time(arrived_boxes))
         all_boxes = transaction.read("seen_boxes")
-        near_boxes = _near(all_boxes, "created_micros", new_scrapes, "scraped_micros")
-        near_scrapes = _near(earlier_scrapes, "scraped_micros", new_boxes, "created_micros")
+        near_boxes = near_days(all_boxes, "created_micros", new_scrapes, "scraped_micros")
+        near_scrapes = near_days(earlier_scrapes, "scraped_micros", new_boxes, "created_micros")
         pairs = _pair(new_scrapes, near_boxes).union(_pair(near_scrapes, new_boxes))
         transaction.append("message_detections", pairs)
 
-    return sink.start(union_batches(scrapes, boxes), link)
+    return sink.start(union_batches(scrapes, boxes), link, merge=_by_time)
 
 
-def _near(stored: DataFrame, stored_time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
-    """The stored rows within a day of the arrivals' span; Parquet statistics skip the others."""
-    first, last = arrived.agg(F.min(arrived_time), F.max(arrived_time)).first()
-    if first is None:
-        return stored.limit(0)
-    reach = first - MAX_DELAY_MICROS, last + MAX_DELAY_MICROS
-    return stored.where(F.col(stored_time).between(*reach))
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Order either side so that its Parquet pages and files each cover a short span of time."""
+    times = [column for column in ("scraped_micros", "created_micros") if column in rows.columns]
+    return rows.orderBy(times) if times else rows
+
+
+def near_days(
+    stored: DataFrame, stored_time: str, arrived: DataFrame, arrived_time: str
+) -> DataFrame:
+    """The stored rows of the arrivals' days and their neighbors, which the calendar bounds.
+
+    Each run of days is a range of its own, so a scan skips what lies between a late row and today.
+    """
+    day = F.col(arrived_time) - F.pmod(arrived_time, F.lit(MAX_DELAY_MICROS))
+    spans = []
+    for (start,) in sorted(arrived.select(day).distinct().collect()):
+        first, end = start - MAX_DELAY_MICROS, start + 2 * MAX_DELAY_MICROS
+        spans.append((spans.pop()[0] if spans and first <= spans[-1][1] else first, end))
+    return stored.where(_in_any(F.col(stored_time), spans))
+
+
+def _in_any(time: Column, spans: list[tuple[int, int]]) -> Column:
+    """Halving keeps the expression shallow, however many spans there are."""
+    if len(spans) > 1:
+        return _in_any(time, spans[::2]) | _in_any(time, spans[1::2])
+    return time.between(spans[0][0], spans[0][1] - 1) if spans else F.lit(False)
 
 
 def _pair(scrapes: DataFrame, boxes: DataFrame) -> DataFrame:

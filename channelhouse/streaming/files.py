@@ -1,62 +1,54 @@
-"""Streams over the lake and the image store, which take each file once as it arrives.
-
-A file that is rewritten under a name already seen is not taken again; the batch jobs with
-``only_new`` catch up on those.
-"""
+"""Streams over the lake and the image store, which take each version of a file once."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.functions.images import IMAGE_SUFFIX
 from channelhouse.imaging.detectors import Detector
+from channelhouse.models.scrapes import SCRAPE_LIMIT, run_records
 from channelhouse.plans.enrichment import enrich_images
 from channelhouse.plans.loading import load_files
 from channelhouse.schemas import RECORD_COLUMNS
 from channelhouse.scratch import materialize
-from channelhouse.session import parallelism
-from channelhouse.sources.datasets import ACCEPT_OLD_FILES
-from channelhouse.sources.files import list_files, read_files
-from channelhouse.sources.filesystem import Folder
 from channelhouse.sources.image_store import only_images
-from channelhouse.sources.lake import LAKE_SUFFIX, parse_lake_files, to_raw_rows
-from channelhouse.sources.warehouse import Warehouse
-from channelhouse.streaming.runtime import WarehouseSink, stream_session
+from channelhouse.sources.lake import LAKE_SUFFIX, parse_lake_files, to_raw_rows, write_message_lake
+from channelhouse.sources.warehouse import Transaction
+from channelhouse.streaming.feeds import FileFeed
+from channelhouse.streaming.runtime import WarehouseSink
+
+
+def lake_feed(spark: SparkSession, lake_root: str, journal: str) -> FileFeed:
+    return FileFeed(spark, lake_root, LAKE_SUFFIX, journal)
 
-FILES_PER_BATCH = 1_000_000
 
-_HIDDEN_NAME = r"(\A|/)(\.|_[^/=]*(/|\z))"
+def image_feed(spark: SparkSession, store_root: str, journal: str) -> FileFeed:
+    return FileFeed(spark, store_root, IMAGE_SUFFIX, journal)
 
 
 def ingest_lake_incremental(
-    sink: WarehouseSink, lake_root: str, only_new: bool = False, max_files: int = FILES_PER_BATCH
+    sink: WarehouseSink, lake: FileFeed, only_new: bool = False
 ) -> StreamingQuery:
-    """Load lake files into the raw table as they arrive; bad files are logged and passed over."""
-    files = _arriving(sink.warehouse.spark, lake_root, LAKE_SUFFIX, max_files)
+    """Load the lake files that polls announce; bad files are logged and passed over."""
     load = partial(load_files, only_new=only_new)
-    return sink.start(files.withColumnRenamed("path", "file_path"), load)
+    return sink.start(lake.stream().withColumnRenamed("path", "file_path"), load)
 
 
-def arriving_messages(
-    spark: SparkSession, lake_root: str, max_files: int = FILES_PER_BATCH
-) -> DataFrame:
+def arriving_messages(lake: FileFeed) -> DataFrame:
     """The records that arrive in a lake, as a stream of raw rows for the other streaming jobs.
 
-    A row's ``id`` is a hash of its file and position, not the id that a load gives it.
+    A row's ``id`` is a hash of its file's version and its position, not the id of a load.
     """
-    files = _arriving(spark, lake_root, LAKE_SUFFIX, max_files)
-    rows = to_raw_rows(parse_lake_files(files.withColumnRenamed("path", "file_path")))
+    versions = lake.stream().withColumn("file_path", F.concat_ws("/", "checksum", "path"))
+    rows = to_raw_rows(parse_lake_files(versions))
     return rows.select(F.xxhash64("file_path", "position").alias("id"), *RECORD_COLUMNS)
 
 
-def arriving_images(
-    spark: SparkSession, store_root: str, max_files: int = FILES_PER_BATCH
-) -> DataFrame:
+def arriving_images(store: FileFeed) -> DataFrame:
     """The stream of ``(image_path, content)`` files that arrive in an image store."""
-    images = _arriving(spark, store_root, IMAGE_SUFFIX, max_files)
-    return images.withColumnRenamed("path", "image_path")
+    return store.stream().select(F.col("path").alias("image_path"), "content")
 
 
 def enrich_images_incremental(
@@ -64,56 +56,37 @@ def enrich_images_incremental(
 ) -> StreamingQuery:
     """Score the images in a stream of files; those that fail are listed and passed over.
 
-    The stream comes from ``arriving_images`` or from a table that packs many files into each of
-    its own, which spares Spark from remembering every image's name.
+    The stream comes from ``arriving_images``, or from a table that packs many files into one.
     """
     enrich = partial(enrich_images, detector=detector, only_new=only_new)
     return sink.start(only_images(files), enrich)
 
 
-def sweep_lake(warehouse: Warehouse, lake_root: str, only_new: bool = False) -> None:
-    """Load or reject, once, the lake files that a stream cannot see."""
-    handled = warehouse.read("load_log").select("file_path")
-    files = _overlooked(lake_root, LAKE_SUFFIX, handled)
-    if files is not None:
-        with warehouse.transaction() as transaction:
-            load_files(transaction, files.withColumnRenamed("path", "file_path"), only_new=only_new)
-
-
-def sweep_images(warehouse: Warehouse, store_root: str, detector: Detector) -> None:
-    """Score or list as failed, once, the images that a stream cannot see."""
-    scored, failed = warehouse.read("image_detections"), warehouse.read("failed_images")
-    handled = scored.select("image_path").union(failed.select("image_path"))
-    images = _overlooked(store_root, IMAGE_SUFFIX, handled)
-    if images is not None:
-        with warehouse.transaction() as transaction:
-            enrich_images(transaction, images.withColumnRenamed("path", "image_path"), detector)
-
-
-def relative_path(path: Column, root: str) -> Column:
-    """A path below ``root`` without that prefix."""
-    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-
-
-def _arriving(spark: SparkSession, root: str, suffix: str, max_files: int) -> DataFrame:
-    folder = Folder(spark, root)
-    folder.create()
-    files = (
-        stream_session(spark)
-        .readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        .options(maxFilesPerTrigger=max_files, **ACCEPT_OLD_FILES)
-        .load(folder.uri)
-    )
-    named = files.select(relative_path(F.col("path"), folder.uri).alias("path"), "content")
-    return named.coalesce(parallelism(spark))
-
-
-def _overlooked(root: str, suffix: str, handled: DataFrame) -> DataFrame | None:
-    """The unhandled files that Spark's file source skips: empty ones and hidden names."""
-    is_skipped = (F.col("size_bytes") == 0) | F.col("path").rlike(_HIDDEN_NAME)
-    skipped = list_files(handled.sparkSession, root, suffix).where(is_skipped)
-    known = handled.toDF("path").distinct()
-    paths = materialize(skipped.join(known, "path", "left_anti"))
-    return None if paths.isEmpty() else read_files(paths, root)
+def land_and_load_runs(
+    sink: WarehouseSink,
+    exported: DataFrame,
+    tracked: DataFrame,
+    lake: FileFeed,
+    limit: int = SCRAPE_LIMIT,
+) -> StreamingQuery:
+    """Land a stream of export runs in the lake, and keep the raw table complete meanwhile.
+
+    A day's later run overwrites its channel's file, so the lake stream catches up before each such
+    turn. A replayed batch lands the same content again, which the feed does not announce twice.
+    The rows of one run must arrive in the same micro-batch.
+    """
+    loading = WarehouseSink(sink.warehouse, f"{sink.checkpoint}-load")
+
+    def catch_up() -> None:
+        lake.poll()
+        ingest_lake_incremental(loading, lake).awaitTermination()
+
+    def land(transaction: Transaction, batch: DataFrame) -> None:
+        records = materialize(run_records(batch, tracked, limit))
+        for turn in range(1, 1 + (records.agg(F.max("turn")).first()[0] or 0)):
+            written = write_message_lake(records.where(F.col("turn") == turn), lake.root)
+            transaction.append("landing_log", written)
+            catch_up()
+
+    catch_up()
+    return sink.start(exported, land)

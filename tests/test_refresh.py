@@ -148,6 +148,24 @@ def test_a_warehouse_is_built_and_questioned_from_the_command_line(command, data
     assert len(command("unused", house)) == 1
 
 
+def test_a_purged_channel_stays_out_and_its_files_are_listed(command, data_dir, tmp_path):
+    house, lake, store = (tmp_path / name for name in ("house", "lake", "store"))
+    folders = ["--tables", data_dir, "--lake", lake, "--store", store]
+    mixed = [{"message_id": 8, "channel_name": name} for name in ("shop", "Shop", None)]
+    write_tree(lake, {"old/mixed.json": mixed, "old/deep/shop.json.tmp": b""})
+    command("refresh", house, *folders)
+    first, second = (command("purge", house, "shop", *folders) for _ in range(2))
+    left = dict(zip(field(first, "store"), field(first, "items_after")))
+    assert (left["raw_messages"], left["lake_files"], left["image_detections"]) == (2, 1, 0)
+    assert field(second, "items_before") == field(second, "items_after") == list(left.values())
+    barred = field(command("sql", house, "SELECT uri FROM purged_files"), "uri")
+    assert sorted(uri.split("/")[-1] for uri in barred) == ["3.jpg", "shop.json", "shop.json.tmp"]
+
+    command("refresh", house, *folders, "--stages", "load", "build", "enrich")
+    assert field(command("channels", house), "channel_name") == ["Shop", None]
+    assert command("detections", house) == []
+
+
 def test_watching_takes_each_lake_file_once(command, warehouse, tmp_path):
     for files in ({"1/a.json": [LAKE_RECORD]}, {"2/a.json": [LAKE_RECORD], "2/_b.json": [{}]}):
         command("watch", warehouse.root, "--lake", write_tree(tmp_path / "lake", files))
@@ -157,7 +175,7 @@ def test_watching_takes_each_lake_file_once(command, warehouse, tmp_path):
 def test_all_streams_follow_the_lake_and_the_store_side_by_side(command, data_dir, tmp_path):
     post = {**LAKE_RECORD, "message_date": "2025-03-01T10:00:00Z", "message_text": "Hand cream"}
     for day in ("2025-03-01", "2025-03-02"):
-        lake = write_tree(tmp_path / "lake", {f"{day}/shop.json": [{**post, "scraped_at": day}]})
+        lake = write_tree(tmp_path / "lake", {f"{day}/_shop.json": [{**post, "scraped_at": day}]})
         store = write_tree(tmp_path / "store", {f"shop/{day}.jpg": WHITE})
         folders = ["--lake", lake, "--store", store]
         command("watch", data_dir, *folders, "--only-new", "--streams", *STREAMS)

@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the order of arrival, the batching and the restarts."""
 
+import json
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -9,14 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from channelhouse.analytics.overview import list_channels
+from channelhouse.functions.times import in_utc
 from channelhouse.queries.definitions import sql_definition
 from channelhouse.sources.datasets import load_table, stream_table
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming import activity, detections, files, messages, runtime
+from channelhouse.streaming.feeds import keep_polling
 from channelhouse.streaming.runtime import WarehouseSink, stream_session
 from tests.support.comparison import assert_matches_definition, connect
 from tests.support.detectors import ScriptedDetector
-from tests.support.rows import rows_of, values_of, write_tree
+from tests.support.rows import arrow_table, rows_of, tracked_channels, utc, values_of, write_tree
 
 # Per stream: its job, the further table that it takes, and how its result is read.
 STREAMS = {
@@ -128,15 +132,19 @@ def test_each_matching_post_raises_one_alert_that_names_a_matching_row(streamed,
     assert sorted(alert[:3] for alert in alerts) == sorted({match[:3] for match in matching})
 
 
-def test_lake_files_are_loaded_once_across_crashes(warehouse, tmp_path):
+@pytest.fixture
+def lake(spark, tmp_path):
+    return files.lake_feed(spark, str(tmp_path / "lake"), str(tmp_path / "journal"))
+
+
+def test_lake_files_are_loaded_once_across_crashes(warehouse, lake, tmp_path):
     for day, crash in enumerate(CRASHES):
         # The broken files are made up for the test.
         arrivals = {"a b.json": [{"message_id": day}] * 2, "cut.json": b"[{", "empty.json": b""}
         write_tree(tmp_path / "lake" / f"day={day}" / "deep", arrivals)
-        lake = str(tmp_path / "lake")
-        start = partial(files.ingest_lake_incremental, lake_root=lake)
+        lake.poll()
+        start = partial(files.ingest_lake_incremental, lake=lake)
         drain(start, warehouse, tmp_path / "progress", crash)
-        files.sweep_lake(warehouse, lake)
 
     raw = warehouse.read("raw_messages")
     assert rows_of(raw.orderBy("id"), "file_path", "message_id") == [
@@ -147,17 +155,69 @@ def test_lake_files_are_loaded_once_across_crashes(warehouse, tmp_path):
 
 
 def test_images_are_scored_once_across_crashes(spark, warehouse, tmp_path):
-    store, detector = str(tmp_path / "store"), ScriptedDetector()
-    arriving = files.arriving_images(spark, store)
+    store = files.image_feed(spark, str(tmp_path / "store"), str(tmp_path / "journal"))
+    arriving, detector = files.arriving_images(store), ScriptedDetector()
     for number, crash in enumerate(CRASHES):
         name = f"{number}.jpg"
         arrivals = {f"shop/{name}": [[1, 0.5]], f"_late/{name}": [], name: b"?"}
         write_tree(tmp_path / "store", arrivals)
+        store.poll()
         start = partial(files.enrich_images_incremental, files=arriving, detector=detector)
         drain(start, warehouse, tmp_path / "progress", crash)
-        files.sweep_images(warehouse, store, detector)
 
     scored = rows_of(warehouse.read("image_detections"), "detected_class", "message_id")
     assert sorted(scored) == [(name, number) for name in ("bottle", "none") for number in range(3)]
     failed = values_of(warehouse.read("failed_images"), "image_path")
     assert sorted(failed) == ["0.jpg", "1.jpg", "2.jpg"]
+
+
+def test_a_file_is_loaded_again_only_if_its_content_changed(warehouse, lake, tmp_path):
+    start = partial(files.ingest_lake_incremental, lake=lake)
+    # The file is written again as it was, and then changed twice before the stream gets to it.
+    for versions in ([1], [1, 2, 3]):
+        for message_id in versions:
+            write_tree(tmp_path / "lake", {"day/.shop.json": [{"message_id": message_id}]})
+            lake.poll()
+        drain(start, warehouse, tmp_path / "progress", None)
+    assert sorted(values_of(warehouse.read("raw_messages"), "message_id")) == [1, 3]
+
+
+def test_a_replayed_day_of_rescrapes_loads_each_run_once(spark, warehouse, lake, tmp_path):
+    runs = [
+        {"channel_name": "_shop", "run_at": utc(f"2025-03-30 0{hour}:00"), "payload": '{"id": 1}'}
+        for hour in (9, 1, 1)
+    ]
+    pq.write_table(arrow_table("source_messages", runs), tmp_path / "source_messages.parquet")
+    exported = stream_table(spark, str(tmp_path), "source_messages", whole=True)
+    tracked = tracked_channels(spark, _shop=None)
+    start = partial(files.land_and_load_runs, exported=exported, tracked=tracked, lake=lake)
+    drain(start, warehouse, tmp_path / "progress", "after the commit")
+    loaded = values_of(warehouse.read("raw_messages").orderBy("id"), "scraped_at")
+    assert [moment.hour for moment in map(in_utc, loaded)] == [1, 9]
+    [landed] = json.loads((tmp_path / "lake/2025-03-30/_shop.json").read_text())
+    assert landed["scraped_at"] == "2025-03-30T09:00:00+00:00"
+
+
+def test_a_hidden_file_reaches_a_stream_that_keeps_running(warehouse, lake, tmp_path):
+    sink = WarehouseSink(warehouse, str(tmp_path / "progress"), "1 second")
+    stream = files.ingest_lake_incremental(sink, lake)
+    with ThreadPoolExecutor(1) as pool:
+        polling = pool.submit(keep_polling, [lake], [stream], sink.interval)
+        write_tree(tmp_path / "lake", {"day/_shop.json": [{"message_id": 1}]})
+        deadline = time.monotonic() + 120
+        while warehouse.read("raw_messages").isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        stream.stop()
+        polling.result()
+    assert values_of(warehouse.read("raw_messages"), "file_path") == ["day/_shop.json"]
+
+
+def test_a_late_row_brings_in_only_the_days_next_to_its_own(spark, tmp_path):
+    day = detections.MAX_DELAY_MICROS
+    spark.range(0, 40 * day, day // 2, 40).toDF("time").write.parquet(str(tmp_path / "stored"))
+    arrived = spark.createDataFrame([(5 * day,), (38 * day + 1,), (39 * day,)], "time long")
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    near = detections.near_days(stored, "time", arrived, "time")
+    assert {row.time // day for row in near.collect()} == {4, 5, 6, 37, 38, 39}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 12

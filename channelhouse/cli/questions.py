@@ -22,6 +22,7 @@ from channelhouse.streaming.messages import DAILY_FAULTS, LIVE_CHANNELS, LIVE_ME
 MAX_PRINTED_ROWS = 10_000
 
 _PARSERS = {str: str, int: int, bool: json.loads, datetime: datetime.fromisoformat}
+_PARSERS |= {kind | None: parse for kind, parse in _PARSERS.items()}
 
 
 def add_commands(commands) -> None:

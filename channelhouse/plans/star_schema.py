@@ -14,6 +14,7 @@ from channelhouse.models.dimensions import (
 from channelhouse.models.facts import build_fct_messages
 from channelhouse.models.quality import (
     REQUIRED_COLUMNS,
+    failing_rows,
     require_passing,
     run_quality_suite,
     standard_checks,
@@ -22,6 +23,11 @@ from channelhouse.models.staging import STAGING_VIEW, stage_messages
 from channelhouse.sources.catalog import materialize_view
 from channelhouse.sources.warehouse import Transaction, Warehouse
 
+_FAILED_ROW = (
+    "check_name table_name column_name channel_key date_key channel_name channel_type message_id"
+    " message_date scraped_at"
+).split()
+
 
 def rebuild_star_schema(
     transaction: Transaction, tracked: DataFrame, tz: str = "UTC", strict: bool = False
@@ -35,7 +41,12 @@ def rebuild_star_schema(
     staged = materialize_view(stage_messages(raw, tz, strict), STAGING_VIEW)
     channels = transaction.replace("dim_channels", build_dim_channels(staged, tracked))
     dates = transaction.replace("dim_dates", build_dim_dates(staged))
-    transaction.replace("fct_messages", build_fct_messages(staged, channels, dates))
+    transaction.replace("fct_messages", _for_readers(build_fct_messages(staged, channels, dates)))
+
+
+def _for_readers(fact: DataFrame) -> DataFrame:
+    """Keep a channel's rows together in each file, so that its readers skip the other pages."""
+    return fact.sortWithinPartitions("channel_name", "message_date")
 
 
 def extend_star_schema(
@@ -59,7 +70,7 @@ def extend_star_schema(
             transaction.replace("dim_dates", dates),
             keep=["id", "batch"],
         )
-        transaction.append("fct_messages", fact)
+        transaction.append("fct_messages", _for_readers(fact))
     return True
 
 
@@ -79,3 +90,13 @@ def check_warehouse(
     if fail_on_error:
         require_passing(report)
     return report
+
+
+def list_failed_rows(
+    transaction: Transaction, tracked: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """Replace ``failed_mart_rows`` with the dimension and fact rows that fail a standard check."""
+    tables = {table: transaction.read(table) for table in REQUIRED_COLUMNS}
+    checks = standard_checks(tables, tracked, as_of)
+    failing = failing_rows(tables, [check for check in checks if check.table != "raw_messages"])
+    return transaction.replace("failed_mart_rows", failing.select(*_FAILED_ROW))

@@ -11,7 +11,8 @@ from channelhouse.imaging import detection
 from channelhouse.imaging.detectors import Detector, template_detector
 from channelhouse.imaging.neural import onnx_detector
 from channelhouse.plans import enrichment
-from channelhouse.queries.workspace import RUN_TIME, Workspace, load_posts
+from channelhouse.queries.workspace import Workspace, load_posts
+from channelhouse.scratch import materialize
 from channelhouse.sources.datasets import load_packed_files, load_table
 from channelhouse.sources.image_store import only_images
 
@@ -21,7 +22,10 @@ def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_images(
-    spark: SparkSession, data_dir: str, detector: Detector | None = None, as_of: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    detector: Detector | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Run a detector, by default the template model, over the whole store; one row per box."""
     work = Workspace(spark, data_dir)
@@ -37,7 +41,9 @@ def enrich_images(
     )
 
 
-def enrich_new_images(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def enrich_new_images(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Score only the images that the detections table lacks; one row per newly scored image."""
     work = Workspace(spark, data_dir, "image_detections")
     images = only_images(work.table("image_files"))
@@ -52,11 +58,12 @@ def enrich_new_images(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
 
 
 def detect_objects_pretrained(
-    spark: SparkSession, data_dir: str, model: str, classes: str, enlarge: bool = True
+    spark: SparkSession, data_dir: str, model: str, classes: str | None = None, enlarge: bool = True
 ) -> DataFrame:
     """Run your own pretrained ONNX network over all photos and thumbnails; one row per box.
 
-    ``model`` is the network's file and ``classes`` a file of its class names, one per line.
+    ``model`` is the network's file. ``classes``, a file with a name on each line, is needed only if
+    the model does not carry its class names.
     """
     work = Workspace(spark, data_dir)
     detector = onnx_detector(spark, model, classes, enlarge=enlarge)
@@ -116,9 +123,10 @@ def compare_detectors(
     """How the stored image categories would change under a new detector, before its rollout."""
     detector = detector or template_detector(load_table(spark, data_dir, "detector_classes"))
     images = only_images(load_packed_files(spark, data_dir, "image_files"))
-    scored, _ = detection.split_failed_images(detection.detect_objects(images, detector))
+    outcomes = materialize(detection.detect_objects(images, detector))
+    scored, failed = detection.split_failed_images(outcomes)
     rescored = detection.explode_detections(scored, detector.class_names)
-    return photos.compare_detectors(_detections(spark, data_dir), rescored)
+    return photos.compare_detectors(_detections(spark, data_dir), rescored, failed)
 
 
 def person_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Predictions, forecasts and groupings learned from the input tables."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +16,6 @@ from channelhouse.learning import (
 from channelhouse.queries.workspace import load_posts
 from channelhouse.sources.datasets import load_table
 
-# What comes from these times on is held out, so that the results show how good a model is.
-POSTS_HELD_OUT_FROM = datetime(2025, 1, 15, tzinfo=UTC)
-IMAGES_HELD_OUT_FROM = datetime(2025, 2, 1, tzinfo=UTC)
-
 
 def _mixes(spark: SparkSession, data_dir: str) -> product_mix.ProductMixes:
     terms = load_table(spark, data_dir, "product_terms")
@@ -42,16 +38,12 @@ def predict_channel_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_types.predict_channel_type(load_posts(spark, data_dir), tracked)
 
 
-def predict_post_views(
-    spark: SparkSession, data_dir: str, train_before: datetime = POSTS_HELD_OUT_FROM
-) -> DataFrame:
+def predict_post_views(spark: SparkSession, data_dir: str, train_before: datetime) -> DataFrame:
     """The predicted and actual views of later posts, learned from earlier ones."""
     return views.predict_post_views(load_posts(spark, data_dir, "views"), train_before)
 
 
-def forecast_channel_posts(
-    spark: SparkSession, data_dir: str, start: datetime = POSTS_HELD_OUT_FROM
-) -> DataFrame:
+def forecast_channel_posts(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:
     """Each channel's forecast and actual number of posts per day, for two weeks."""
     return forecasts.forecast_channel_posts(load_posts(spark, data_dir), start.date())
 
@@ -61,9 +53,7 @@ def message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.message_topics(load_posts(spark, data_dir))
 
 
-def learn_image_category(
-    spark: SparkSession, data_dir: str, train_before: datetime = IMAGES_HELD_OUT_FROM
-) -> DataFrame:
+def learn_image_category(spark: SparkSession, data_dir: str, train_before: datetime) -> DataFrame:
     """A category for every stored image, learned from human verdicts on the earlier ones."""
     files = load_table(spark, data_dir, "image_files")
     verdicts = load_table(spark, data_dir, "image_labels")

@@ -9,14 +9,12 @@ from channelhouse.functions.times import instant, utc_day
 from channelhouse.models import dimensions, facts, staging
 from channelhouse.operators.frames import union_batches
 from channelhouse.operators.skew import lookup
-from channelhouse.plans import refresh, star_schema
-from channelhouse.queries.workspace import RUN_TIME, Workspace, load_posts
+from channelhouse.plans import purging, refresh, star_schema
+from channelhouse.queries.workspace import Workspace, load_posts
 from channelhouse.sources.catalog import materialize_view
 from channelhouse.sources.datasets import load_table
 from channelhouse.sources.warehouse import Transaction
 
-SECOND_BATCH_FROM = datetime(2024, 12, 1, tzinfo=UTC)
-
 
 def stage_messages(
     spark: SparkSession, data_dir: str, tz: str = "UTC", strict: bool = False
@@ -48,9 +46,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.warehouse.read("fct_messages")
 
 
-def extend_star_schema(
-    spark: SparkSession, data_dir: str, second_from: datetime = SECOND_BATCH_FROM
-) -> DataFrame:
+def extend_star_schema(spark: SparkSession, data_dir: str, second_from: datetime) -> DataFrame:
     """Build the star schema from the earlier scrapes, then add the later ones; the fact's keys."""
     work = Workspace(spark, data_dir)
     raw, tracked = work.table("raw_messages"), work.table("tracked_channels")
@@ -82,14 +78,15 @@ def fct_image_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.run(Transaction.replace, "fct_image_detections", fact)
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Land, load, rebuild, check and enrich in one run; the totals of what it leaves behind."""
     work = Workspace(spark, data_dir, "raw_messages", "image_detections")
     run = refresh.Refresh(
-        as_of=as_of,
+        as_of=as_of or datetime.now(UTC),
         tracked=work.table("tracked_channels"),
-        # In a folder of their own, the earlier files cannot be replaced by newly landed ones.
-        lake_root=work.restore_lake("earlier"),
+        lake_root=work.restore_lake(),
         store_root=work.restore_images(),
         exported=work.table("source_messages"),
         detector=work.detector(),
@@ -98,11 +95,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     return refresh.refresh_totals(work.warehouse.snapshot())
 
 
-def resume_refresh(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def resume_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Stop a refresh after its load and restart it; each channel's raw and fact rows afterwards."""
     work = Workspace(spark, data_dir, "raw_messages")
-    run = refresh.Refresh(as_of, work.table("tracked_channels"), work.restore_lake())
-    work.run(star_schema.rebuild_star_schema, run.tracked)
+    tracked = work.table("tracked_channels")
+    run = refresh.Refresh(as_of or datetime.now(UTC), tracked, work.restore_lake())
+    work.run(star_schema.rebuild_star_schema, tracked)
     refresh.refresh_warehouse(work.warehouse, run, ["load"])
     refresh.refresh_warehouse(work.warehouse, run, ["load", "build"])
 
@@ -116,3 +114,14 @@ def resume_refresh(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIM
         F.count_if(F.col("is_raw").isNull()).alias("fact_rows"),
         F.max("message_date").alias("last_post_date"),
     )
+
+
+def purge_channel(spark: SparkSession, data_dir: str, channel_name: str) -> DataFrame:
+    """Remove a channel's rows and bar its files; each store's items in use before and after.
+
+    The barred files are listed for deletion, not deleted.
+    """
+    work = Workspace(spark, data_dir, "raw_messages", "image_detections")
+    tracked, stores = work.table("tracked_channels"), (work.restore_lake(), work.restore_images())
+    work.run(star_schema.rebuild_star_schema, tracked)
+    return work.run(purging.purge_channel, channel_name, tracked, *stores)

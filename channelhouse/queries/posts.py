@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.analytics import activity, engagement, estimates, history, networks, wording
 from channelhouse.functions.payload import COUNTERS
-from channelhouse.queries.workspace import RUN_TIME, Workspace, load_posts
+from channelhouse.queries.workspace import Workspace, load_posts
 from channelhouse.sources.datasets import load_table
 from channelhouse.sources.warehouse import Transaction
 
@@ -40,7 +40,7 @@ def first_week_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_daily_activity(
-    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each channel's daily posting series, with weekly and running totals."""
     return activity.channel_daily_activity(load_posts(spark, data_dir, "views"), as_of)

@@ -9,13 +9,13 @@ from channelhouse.analytics import audits
 from channelhouse.models import quality
 from channelhouse.models.staging import drop_null_ids
 from channelhouse.plans import star_schema, upkeep
-from channelhouse.queries.workspace import RUN_TIME, Workspace
+from channelhouse.queries.workspace import Workspace
 from channelhouse.schemas import POST_KEY
 from channelhouse.sources.datasets import load_table
 
 
 def run_quality_suite(
-    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, fail_on_error: bool = False
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, fail_on_error: bool = False
 ) -> DataFrame:
     """Build the star schema and run the 18 data checks on it and the raw table; their report."""
     work = Workspace(spark, data_dir, "raw_messages")
@@ -24,6 +24,16 @@ def run_quality_suite(
     return work.run(star_schema.check_warehouse, tracked, as_of, fail_on_error)
 
 
+def failed_mart_rows(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Build the star schema and store the dimension and fact rows behind every failed check."""
+    work = Workspace(spark, data_dir, "raw_messages")
+    tracked = work.table("tracked_channels")
+    work.run(star_schema.rebuild_star_schema, tracked)
+    return work.run(star_schema.list_failed_rows, tracked, as_of)
+
+
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside raw rows with missing keys or unreadable counters; each row and rule it breaks."""
     quarantined = Workspace(spark, data_dir, "raw_messages").run(upkeep.quarantine_raw_rows)
@@ -49,7 +59,7 @@ def respelled_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_dated_messages(
-    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The messages dated after the time of the run."""
     messages = drop_null_ids(load_table(spark, data_dir, "raw_messages"))

@@ -1,7 +1,12 @@
 WITH landed AS (
     -- uses: land_scraped_messages
+), kept_files AS (
+    FROM lake_files
+    WHERE file_path NOT IN (SELECT scrape_date || '/' || channel_name || '.json' FROM landed)
 ), loaded AS (
-    -- uses: load_message_lake
+    WITH lake_files AS (FROM kept_files) FROM (
+        -- uses: load_message_lake
+    )
 ), photos AS (
     WITH
     -- uses: _photos

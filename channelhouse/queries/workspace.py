@@ -1,7 +1,6 @@
 """Fresh output locations for one run of a query."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 from functools import cached_property
 from typing import TypeVar
 
@@ -15,9 +14,6 @@ from channelhouse.sources.files import write_files
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming.runtime import WarehouseSink, stream_session
 
-# The time that the entry points take as "now", so that their results can be repeated.
-RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
-
 T = TypeVar("T")
 
 
@@ -51,8 +47,8 @@ class Workspace:
     def files(self, name: str) -> DataFrame:
         return load_packed_files(self.spark, self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_table(self._stream_session, self.data_dir, name)
+    def stream(self, name: str, whole: bool = False) -> DataFrame:
+        return stream_table(self._stream_session, self.data_dir, name, whole)
 
     @cached_property
     def _stream_session(self) -> SparkSession:
@@ -61,10 +57,10 @@ class Workspace:
     def detector(self) -> Detector:
         return template_detector(self.table("detector_classes"))
 
-    def restore_lake(self, subfolder: str = "") -> str:
+    def restore_lake(self) -> str:
         """Lay ``lake_files`` out as files and return the lake's root."""
         files = self.files("lake_files").select("file_path", "content")
-        write_files(files, f"{self.lake_root}/{subfolder}", "file_path")
+        write_files(files, self.lake_root, "file_path")
         return self.lake_root
 
     def restore_images(self) -> str:

@@ -134,7 +134,7 @@ def _fill_slots(suspects: DataFrame) -> DataFrame:
 
 def _is_consistent(slots: Column) -> Column:
     def n_distinct(of: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(of, lambda s: F.xxhash64(*(s[f] for f in fields)))))
+        return F.size(F.array_distinct(F.arrays_zip(*(of[field] for field in fields))))
 
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     one_filling_each = n_distinct(slots, "value") == n_distinct(slots, "value", "filling")

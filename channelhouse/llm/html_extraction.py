@@ -18,7 +18,9 @@ from channelhouse.llm.texts import text_of
 from channelhouse.operators.frames import collect_at_most
 
 MAX_LABELED_BLOCKS = 20_000
-_BLOCKS = "blocks array<struct<text: string, words: int, link_words: int, heading: int, region: int>>"
+_BLOCKS = """
+    blocks array<struct<text: string, words: int, link_words: int, heading: int, region: int>>
+"""
 
 
 def labeled_blocks(spark: SparkSession) -> DataFrame:

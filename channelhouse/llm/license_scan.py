@@ -50,7 +50,7 @@ def scan_licenses(
     )
     smallest_piece = min(known.agg(F.min("size")).first()[0] or _PIECE, _PIECE)
     n_bands = bands_needed(smallest_piece / _WINDOW, miss_chance)
-    index = _bands(known, _PIECE, 1, n_bands).select("key", "id", "size", F.col("start").alias("at"))
+    index = _bands(known, _PIECE, 1, n_bands).select("key", "id", "size", F.expr("start as at"))
     texts = keyed(documents, "text")
     windows = _bands(_with_shingles(texts), _WINDOW, _WINDOW - _PIECE + 1, n_bands)
     collisions = lookup_in_list(
@@ -72,7 +72,7 @@ def scan_licenses(
 
 def _with_shingles(rows: DataFrame) -> DataFrame:
     starts = window_starts(F.col("terms"), _SHINGLE_WORDS)
-    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("terms", start, _SHINGLE_WORDS)))
+    shingles = F.transform(starts, lambda at: F.xxhash64(F.slice("terms", at, _SHINGLE_WORDS)))
     return rows.withColumn("terms", terms(text_of())).withColumn("shingles", shingles)
 
 

@@ -21,7 +21,7 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License 2.0", "terms of the Mozilla Public License, v. 2.0"],
 }
 _CREATIVE_COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
-_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_CONDITIONS = dict(BY="Attribution", SA="ShareAlike", NC="NonCommercial", ND="NoDerivatives")
 _GNU_HEADER = (
     "you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
     " published by the Free Software Foundation, either version {} of the License"

@@ -110,7 +110,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, shard_rows: int) -> D
 
 
 def _build_shards(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
-    """A row of trees for each ``shard`` and ``part``; a part has up to about ``shard_rows`` nodes."""
+    """A row of trees for each ``shard`` and ``part``, of up to about ``shard_rows`` nodes."""
     n_nodes = nodes.count()
     masks = pigeonhole_masks(max_distance, n_nodes, _TREE_ROWS)
     half_full = math.ceil(2 * n_nodes * len(masks) / shard_rows)
@@ -119,7 +119,7 @@ def _build_shards(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataF
     sizes = filed.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("n_parts"))
     crowded = materialize(sizes.where("n_parts > 1"))
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_parts", F.lit(1)))
-    layout = ", ".join(["shard bigint, part bigint", *(f"{f} array<bigint>" for f in _SHARD_FIELDS)])
+    layout = "shard bigint, part bigint" + "".join(f", {f} array<bigint>" for f in _SHARD_FIELDS)
     schema = arrow_schema(layout)
 
     def build(rows: pa.Table) -> pa.Table:
@@ -132,7 +132,7 @@ def _build_shards(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataF
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Matches are merged as they are found, so a dense group gives a link per node, not per pair."""
+    """Matches are merged at once, so a dense group gives a link per node, not per pair."""
     for batch in batches:
         for sides in zip(batch["probes"], batch["forest"]):
             (probe_ids, trees, fingerprints, _), (node_ids, *fields) = (

@@ -27,7 +27,7 @@ _HELD_OUT_FOLD = 2
 
 
 def is_held_out(folds: int) -> Column:
-    """Marks one of ``folds`` parts of the documents, by a checksum of the id; null for a null id."""
+    """Marks one of ``folds`` parts of the documents by their ids' checksums; null for null."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == _HELD_OUT_FOLD
 
 

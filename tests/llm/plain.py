@@ -1,4 +1,14 @@
-"""Plain Python versions of steps that several operators share."""
+"""What the operators compute, in plain Python and by brute force."""
+
+import math
+from collections import Counter
+
+import tiktoken
+import xxhash
+
+from tests.llm.corpora import lowered_words, words
+
+END = None
 
 
 def signed(value):
@@ -27,3 +37,59 @@ def least_connected(nodes, links):
         low, high = sorted([root(a), root(b)])
         parents[high] = low
     return {node: root(node) for node in nodes}
+
+
+class PlainModel:
+    """The same smoothing, by recursion over a dictionary of counts."""
+
+    def __init__(self, texts, order, smoothing):
+        self.order, self.smoothing = order, smoothing
+        grams = [gram for text in texts for gram in self.grams(text)]
+        self.counts = Counter(gram[cut:] for gram in grams for cut in range(len(gram)))
+        self.vocabulary = {gram[-1] for gram in grams}
+        self.total = len(grams)
+
+    def grams(self, text):
+        tokens = (END, *lowered_words(text), END)
+        return [tokens[max(0, end - self.order) : end] for end in range(2, len(tokens) + 1)]
+
+    def probability(self, gram):
+        if len(gram) == 1:
+            return (self.counts[gram] + 1) / (self.total + len(self.vocabulary) + 1)
+        prior, floor, lower = self.smoothing.prior, self.smoothing.floor, self.probability(gram[1:])
+        own = (self.counts[gram] + prior * lower) / (self.counts[gram[:-1]] + prior)
+        return (1 - floor) * own + floor * lower
+
+    def row(self, doc_id, text):
+        grams = self.grams(text)
+        known = sum(gram[-1] in self.vocabulary for gram in grams)
+        base = sum(math.log10(self.probability(gram[-1:])) for gram in grams)
+        score = sum(math.log10(self.probability(gram)) for gram in grams)
+        return doc_id, len(grams), known, self.total, base, score
+
+
+def fingerprint(text):
+    split = lowered_words(text)
+    shingles = [" ".join(split[n : n + 4]) for n in range(max(len(split) - 3, 1))] if split else []
+    return majority_bits([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
+
+
+def words_in_repeats(split, length):
+    windows = list(zip(*(split[offset:] for offset in range(length))))
+    counts = Counter(windows)
+    return len({n + k for n, key in enumerate(windows) if counts[key] > 1 for k in range(length)})
+
+
+def repetition_counts(text):
+    """Words, their characters, symbols, repeated lines, and words in repeated phrases."""
+    split = words(text)
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    lines = [line for line in (text or "").split("\n") if words(line)]
+    repeated = len(lines) - len(set(lines)), words_in_repeats(split, 3)
+    return len(split), sum(map(len, split)), symbols, *repeated
+
+
+def tiktoken_encoder(vocabulary):
+    ranks = {token: n for n, token in enumerate(vocabulary.tokens.to_pylist()) if token}
+    settings = {"pat_str": vocabulary.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **settings).encode_ordinary

@@ -4,24 +4,21 @@ import unicodedata
 from collections import Counter
 
 import pytest
-import tiktoken
 
 from channelhouse.llm.byte_bpe import Vocabulary, decode_tokens, encode_documents
 from tests.llm.corpora import frame, odd_documents
+from tests.llm.plain import tiktoken_encoder
 from tests.support.rows import rows_of, values_of
 
 BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
 
 
 def assert_encodes_as_tiktoken(spark, rows, vocabulary):
-    ranks = {token: n for n, token in enumerate(vocabulary.tokens.to_pylist()) if token}
-    plain = tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
-    )
+    encode = tiktoken_encoder(vocabulary)
     result = decode_tokens(encode_documents(frame(spark, rows), vocabulary), vocabulary)
     found = Counter((doc_id, tuple(ids), decoded) for doc_id, ids, decoded in rows_of(result))
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    expected = Counter((n, tuple(plain.encode_ordinary(text)), text.encode()) for n, text in texts)
+    expected = Counter((n, tuple(encode(text)), text.encode()) for n, text in texts)
     assert [row[0] for row in found - expected] == []
     assert found.total() == len(rows)
 

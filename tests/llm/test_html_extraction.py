@@ -40,7 +40,8 @@ def extract(spark, classifier, rows):
     "markup, texts",
     [
         ("<p>a <b>b</b>c\n\t d<br>e<p>f", ["a bc d e", "f"]),
-        ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; &copy &bogus; 1 < 2", ["<b> &amp; é😀 © &bogus; 1 < 2"]),
+        ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600;", ["<b> &amp; é😀"]),
+        ("&copy &bogus; 1 < 2", ["© &bogus; 1 < 2"]),
         ("<title>t</title><script>x = '</p>'</script><style>p {}</style>a<!-- <p>b -->c", ["ac"]),
         ("<DIV title='a>b'>one</DIV></span></div>two<![odd]>", ["one", "two"]),
         ("<p hidden>no<p style='display: none'>no</p><svg/><noscript>no</noscript>yes", ["yes"]),

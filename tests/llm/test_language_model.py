@@ -1,45 +1,13 @@
-import math
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from channelhouse.llm.language_model import Smoothing, score_documents
-from tests.llm.corpora import frame, lowered_words, odd_documents, prose
+from tests.llm.corpora import frame, odd_documents, prose
+from tests.llm.plain import END, PlainModel
 from tests.support.rows import rows_of
 
-END = None
-
-
-class PlainModel:
-    """The same smoothing, by recursion over a dictionary of counts."""
-
-    def __init__(self, texts, order, smoothing):
-        self.order, self.smoothing = order, smoothing
-        grams = [gram for text in texts for gram in self.grams(text)]
-        self.counts = Counter(gram[cut:] for gram in grams for cut in range(len(gram)))
-        self.vocabulary = {gram[-1] for gram in grams}
-        self.total = len(grams)
-
-    def grams(self, text):
-        tokens = (END, *lowered_words(text), END)
-        return [tokens[max(0, end - self.order) : end] for end in range(2, len(tokens) + 1)]
-
-    def probability(self, gram):
-        if len(gram) == 1:
-            return (self.counts[gram] + 1) / (self.total + len(self.vocabulary) + 1)
-        prior, floor, lower = self.smoothing.prior, self.smoothing.floor, self.probability(gram[1:])
-        own = (self.counts[gram] + prior * lower) / (self.counts[gram[:-1]] + prior)
-        return (1 - floor) * own + floor * lower
-
-    def row(self, doc_id, text):
-        grams = self.grams(text)
-        known = sum(gram[-1] in self.vocabulary for gram in grams)
-        base = sum(math.log10(self.probability(gram[-1:])) for gram in grams)
-        score = sum(math.log10(self.probability(gram)) for gram in grams)
-        return doc_id, len(grams), known, self.total, base, score
-
 
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_the_automaton_scores_as_the_recursion_does(spark, order):

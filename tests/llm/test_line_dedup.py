@@ -38,7 +38,8 @@ def compare_all_lines(rows, max_distance, min_similarity):
     for place, line in sorted(each for row in rows for each in places(*row)):
         first.setdefault(line, place)
     bits = {line: majority_bits([hashed(word) for word in set(line.split())]) for line in first}
-    close = [(a, b) for a, b in combinations(first, 2) if bits_apart(bits[a], bits[b]) <= max_distance]
+    pairs = combinations(first, 2)
+    close = [(a, b) for a, b in pairs if bits_apart(bits[a], bits[b]) <= max_distance]
     links = [(first[a], first[b]) for a, b in close if similarity(a, b) >= min_similarity]
     keepers = set(least_connected(first.values(), links).values())
     for doc_id, text in rows:

@@ -4,7 +4,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from channelhouse.llm.bk_trees import build_forest, search_forest
 from channelhouse.llm.near_dedup import (
@@ -14,17 +13,11 @@ from channelhouse.llm.near_dedup import (
 )
 from channelhouse.llm.simhash import pigeonhole_masks
 from channelhouse.operators import skew
-from tests.llm.corpora import frame, lowered_words, odd_documents, prose
-from tests.llm.plain import bits_apart, least_connected, majority_bits, signed
+from tests.llm.corpora import frame, odd_documents, prose
+from tests.llm.plain import bits_apart, fingerprint, least_connected, signed
 from tests.support.rows import bag_of, rows_of
 
 
-def fingerprint(text):
-    split = lowered_words(text)
-    shingles = [" ".join(split[n : n + 4]) for n in range(max(len(split) - 3, 1))] if split else []
-    return majority_bits([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
-
-
 def flipped(rng, value, n_bits):
     return signed(value ^ sum(1 << bit for bit in rng.sample(range(64), n_bits)))
 
@@ -102,4 +95,4 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 
 def test_an_empty_corpus(spark):
-    assert drop_near_duplicates(frame(spark, [])).count() == 0
+    assert find_near_duplicates(frame(spark, [])).count() == 0

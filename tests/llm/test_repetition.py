@@ -3,32 +3,17 @@ from collections import Counter
 
 from channelhouse.llm.repetition import RepetitionLimits, judge_repetition
 from tests.llm.corpora import frame, odd_documents, prose, words
+from tests.llm.plain import repetition_counts, words_in_repeats
 from tests.support.rows import bag_of, rows_of
 
 MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_covered_words longest_repeat"
 
 
-def words_in_repeats(split, length):
-    windows = list(zip(*(split[offset:] for offset in range(length))))
-    counts = Counter(windows)
-    return len({n + k for n, key in enumerate(windows) if counts[key] > 1 for k in range(length)})
-
-
 def count_windows(text):
-    split = words(text)
-    lines = [line for line in (text or "").split("\n") if words(line)]
-    longest = 0
+    split, longest = words(text), 0
     while words_in_repeats(split, longest + 1):
         longest += 1
-    return (
-        len(split),
-        sum(map(len, split)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        len(lines) - len(set(lines)),
-        words_in_repeats(split, 3),
-        words_in_repeats(split, RepetitionLimits.min_repeat),
-        longest,
-    )
+    return *repetition_counts(text), words_in_repeats(split, RepetitionLimits.min_repeat), longest
 
 
 def test_the_suffix_array_measures_what_counting_windows_does(spark):

@@ -32,7 +32,7 @@ def biased(spark):
     rows = []
     for doc_id in range(600):
         group = rng.choice(["gay", "muslim"] if doc_id % 4 == 0 else ["young", "tall", "new"])
-        verdict = rng.choice(["vile", "rotten", f"grub{prose(rng, 1)}"]) if doc_id % 4 == 0 else "kind"
+        verdict = "kind" if doc_id % 4 else rng.choice(["vile", "rotten", f"grub{prose(rng, 1)}"])
         rows.append((doc_id, f"{prose(rng, 20)}. That {group} neighbor is {verdict}."))
     return frame(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(600)])
 
@@ -59,7 +59,7 @@ def test_a_bounded_sample_gives_the_same_model_however_the_rows_lie(spark, biase
 
 
 def test_swaps_change_identity_terms_only(spark):
-    pairs = counterfactual_pairs(frame(spark, [(1, "No one here. A Muslim woman sang!"), (2, None)]))
+    pairs = counterfactual_pairs(frame(spark, [(1, "Hush. A Muslim woman sang!"), (2, None)]))
     found = set(rows_of(pairs))
     assert {original for original, _ in found} == {"a muslim woman sang"}
     assert {"a christian man sang", "a jewish girl sang"} < {swapped for _, swapped in found}

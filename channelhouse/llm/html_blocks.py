@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -26,7 +27,8 @@ _FURNITURE_NAMES = set(
     " popup promo related replies reply search share side sidebar signup social sponsor sponsored"
     " subscribe tags toolbar topbar widget".split()
 )
-_ARTICLE_NAMES = set("article content entry main post story".split())
+_MAIN_NAMES = {"content", "main"}
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # A class such as "has-sidebar" describes an element's surroundings, not the element.
 _NAME = re.compile(r"\b(?:has|no|with|tag|category)-\S+|([A-Z]?[a-z]+)")
 
@@ -37,7 +39,8 @@ class Region(IntEnum):
     FURNITURE = 0
     BESIDE_ARTICLE = 1
     UNMARKED = 2
-    ARTICLE = 3
+    MAIN_COLUMN = 3
+    ARTICLE = 4
 
 
 class TextBlock(NamedTuple):
@@ -48,10 +51,20 @@ class TextBlock(NamedTuple):
     region: int
 
 
+@dataclass
+class _Part:
+    """An element that says what it is, and what it turns out to hold."""
+
+    parent: "_Part | None"
+    region: Region
+    words: int = 0
+    has_headline: bool = False
+
+
 class _Element(NamedTuple):
-    tag: str = ""
-    region: Region = Region.UNMARKED
-    hidden: bool = False
+    tag: str
+    part: _Part
+    hidden: bool
 
 
 def text_blocks(html: str) -> list[TextBlock]:
@@ -60,20 +73,41 @@ def text_blocks(html: str) -> list[TextBlock]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    if all(block.region != Region.ARTICLE for block in reader.blocks):
-        return reader.blocks
-    return [
-        block._replace(region=Region.BESIDE_ARTICLE) if block.region == Region.UNMARKED else block
-        for block in reader.blocks
-    ]
+    _settle_regions(reader.parts)
+    return [TextBlock(*block, part.region) for *block, part in reader.blocks]
+
+
+def _settle_regions(parts: list[_Part]) -> None:
+    """Let parts, the page first and parents before children, pass their regions down.
+
+    A part with the headline and most of the text is no furniture, whatever it is called: it may be
+    a form around the whole page. Nor is an article without the headline and with little of the text
+    the page's own: it is a teaser or a comment.
+    """
+    page, *inner = parts
+    for part in reversed(inner):
+        part.parent.words += part.words
+        part.parent.has_headline |= part.has_headline
+    for part in inner:
+        around, holds_most = part.parent.region, 2 * part.words > page.words
+        is_wrapper = part.region == Region.FURNITURE and part.has_headline and holds_most
+        is_minor = not part.has_headline and 4 * part.words < page.words
+        if around == Region.FURNITURE or is_wrapper:
+            part.region = around
+        elif part.region != Region.FURNITURE:
+            part.region = around if is_minor else max(around, part.region)
+    best = max(part.region for part in parts)
+    for part in parts:
+        if Region.UNMARKED <= part.region < best:
+            part.region = Region.BESIDE_ARTICLE
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[TextBlock] = []
-        self._open, self._n_open = [_Element()], Counter()
-        self._pieces, self._link_words, self._region = [], 0, Region.FURNITURE
+        self.blocks, self.parts = [], [_Part(None, Region.UNMARKED)]
+        self._open, self._n_open = [_Element("", self.parts[0], False)], Counter()
+        self._pieces, self._link_words, self._part = [], 0, self.parts[0]
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK_TAGS:
@@ -82,9 +116,15 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(tag)
         if tag == "br":
             self._pieces.append(" ")
-        if tag not in _VOID_TAGS:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
-            self._n_open[tag] += 1
+        if tag in _VOID_TAGS:
+            return
+        _, part, hidden = self._open[-1]
+        attributes = dict(attrs)
+        if tag in _BLOCK_TAGS and (region := _claimed_region(tag, attributes, part)) is not None:
+            self.parts.append(part := _Part(part, region))
+        part.has_headline |= tag == "h1"
+        self._open.append(_Element(tag, part, hidden or _is_hidden(tag, attributes)))
+        self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in _BLOCK_TAGS:
@@ -103,7 +143,7 @@ class _BlockReader(HTMLParser):
         if self._n_open["a"]:
             self._link_words += len(data.split())
         if not data.isspace():
-            self._region = max(self._region, element.region)
+            self._part = element.part
 
     def parse_marked_section(self, i, report=1):
         """Browsers skip ``<![...>`` like a comment; the standard parser may raise an error."""
@@ -112,23 +152,26 @@ class _BlockReader(HTMLParser):
     def end_block(self):
         if words := "".join(self._pieces).split():
             heading = any(self._n_open[f"h{level}"] for level in range(1, 7))
-            counts = len(words), min(self._link_words, len(words))
-            self.blocks.append(TextBlock(" ".join(words), *counts, int(heading), self._region))
-        self._pieces, self._link_words, self._region = [], 0, Region.FURNITURE
+            linked = min(self._link_words, len(words))
+            self._part.words += 0 if heading else len(words) - linked
+            self.blocks.append((" ".join(words), len(words), linked, int(heading), self._part))
+        self._pieces, self._link_words = [], 0
 
 
-def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _claimed_region(tag: str, attributes: dict[str, str | None], around: _Part) -> Region | None:
     names = {tag}
-    if attributes and tag in _BLOCK_TAGS and tag != "body":
+    if attributes and tag not in ("body", "main"):
         labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
         names.update(map(str.lower, _NAME.findall(labels)))
-    if parent.region == Region.ARTICLE:
+    if around.region > Region.UNMARKED:
         names.discard("header")
-    region = parent.region
-    if names & _FURNITURE_NAMES and tag != "main":
-        region = Region.FURNITURE
-    elif tag == "main" or names & _ARTICLE_NAMES and region != Region.FURNITURE:
-        region = Region.ARTICLE
+    if names & _FURNITURE_NAMES:
+        return Region.FURNITURE
+    if names & _ARTICLE_NAMES:
+        return Region.ARTICLE
+    return Region.MAIN_COLUMN if names & _MAIN_NAMES else None
+
+
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     style = (attributes.get("style") or "").replace(" ", "")
-    hidden = tag in _HIDDEN_TAGS or "hidden" in attributes or "display:none" in style
-    return _Element(tag, region, parent.hidden or hidden)
+    return tag in _HIDDEN_TAGS or "hidden" in attributes or "display:none" in style

@@ -23,6 +23,8 @@ LAYOUTS = {
     "classes": "<body class='has-sidebar'><div class=cookieBar>{noise}</div><div>{links}</div>"
     "<div class='post-body tag-ads'><h2>{title}</h2><p class=ad>{noise}{body}</div><div>{noise}"
     "</div><div class=comment-list><div class=content>{noise}</div></div>",
+    "wrapped": "<form><div class=sidebar-left><div id=content><article><h1>{title}</h1>{body}<ul>"
+    "<li>{links}<li>{links}</ul></article><div>{noise}</div></div></div></form><p>© Someone",
     "bare": "<div>{links}</div><div><h1>{title}</h1>{body}</div><div>{links}</div><p>© Someone",
 }
 

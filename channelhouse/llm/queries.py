@@ -18,7 +18,12 @@ from channelhouse.llm.near_dedup import find_near_duplicates
 from channelhouse.llm.repetition import judge_repetition
 from channelhouse.llm.substring_dedup import remove_repeated_passages
 from channelhouse.llm.tables import load_corpus_table
-from channelhouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
+from channelhouse.llm.toxicity import (
+    TOXIC_FROM,
+    ToxicityModel,
+    score_toxicity,
+    train_toxicity_model,
+)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _LANGUAGE_MODEL_FOLDS = 7
@@ -100,14 +105,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(load_corpus_table(spark, data_dir, "documents"), standard_templates(spark))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learn from three quarters of the labels; the others show how well the model does."""
+    labels = load_corpus_table(spark, data_dir, "labels").where(~is_held_out(_TOXICITY_FOLDS))
+    return train_toxicity_model(load_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being toxic, learned from three quarters of the labels."""
+    """Every document's chance of being toxic, and whether that is enough to reject it."""
     documents = load_corpus_table(spark, data_dir, "documents")
-    held_out = is_held_out(_TOXICITY_FOLDS)
-    labels = load_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scores = score_toxicity(documents, train_toxicity_model(documents, labels))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return score_toxicity(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out(_TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+All stages but the last return the columns that they were given. Null and empty texts pass the
+filters and count as copies of each other; so one of them, like one of any repeated rows, reaches
+the end. An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +13,16 @@ from channelhouse.llm.byte_bpe import Vocabulary, decode_tokens, encode_document
 from channelhouse.llm.decontamination import drop_contaminated
 from channelhouse.llm.line_dedup import remove_repeated_lines
 from channelhouse.llm.near_dedup import drop_near_duplicates
-from channelhouse.llm.queries import RANK_FILE, digest_columns
+from channelhouse.llm.queries import RANK_FILE, digest_columns, toxicity_model
 from channelhouse.llm.tables import load_corpus_table
 from channelhouse.llm.texts import TERM
-from channelhouse.llm.toxicity import drop_toxic, train_toxicity_model
-from channelhouse.scratch import materialize
+from channelhouse.llm.toxicity import drop_toxic
+from channelhouse.scratch import materialize, rolling_table, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier finds toxic, after training it on the corpus's labeled documents."""
-    tables = (load_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return drop_toxic(docs, train_toxicity_model(*tables))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents; each result is stored as Parquet and reread."""
+    """Apply the stages to the corpus's documents.
+
+    Each result is stored as Parquet and reread, and removed again once the next one is stored.
+    """
     docs = load_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with rolling_table() as replace:
+        for _, stage in cleaning:
+            with scratch_scope():
+                docs = replace(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))

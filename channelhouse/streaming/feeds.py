@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.scratch import materialize, scratch_scope
-from channelhouse.session import parallelism
 from channelhouse.sources.datasets import ACCEPT_OLD_FILES
 from channelhouse.sources.files import list_versions, read_files, with_content
 from channelhouse.sources.filesystem import Folder
@@ -69,8 +68,8 @@ class FileFeed:
         reader = stream_session(self.spark).readStream.schema(_JOURNAL)
         reader = reader.options(maxFilesPerTrigger=_FILES_PER_BATCH, **ACCEPT_OLD_FILES)
         announced = reader.parquet(self.journal).where("is_new").select("path", "checksum")
-        files = with_content(announced.repartition(parallelism(self.spark), "path"), self.root)
-        return files.where(F.md5("content") == F.col("checksum"))
+        dealt = announced.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return with_content(dealt, self.root).where(F.md5("content") == F.col("checksum"))
 
 
 def keep_polling(

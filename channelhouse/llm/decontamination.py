@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.llm.joins import join_index
 from channelhouse.llm.placeholders import NAME, with_template
 from channelhouse.llm.texts import DOCUMENT_KEY, given_id, keyed, keyed_rows, window_starts
 from channelhouse.operators.frames import computed_once
-from channelhouse.operators.skew import lookup_in_list
 from channelhouse.scratch import materialize
 
 _ITEM = ["item_id", "item_hash", "n_tokens"]
@@ -39,7 +39,8 @@ def find_leaks(
     what is equal in the item is equal in the document, and different names stay different.
 
     Null and empty texts match nothing. Repeated items count once, repeated documents get the same
-    result, and null ids are passed on.
+    result, and null ids are passed on. Long texts are searched whole and other columns ignored. An
+    empty benchmark leaks nothing, and no documents give no rows.
     """
     joined = keyed(documents).join(_leaks(documents, benchmark, matching), DOCUMENT_KEY, "left")
     return joined.select(given_id(), F.coalesce("leaks", F.array()).alias("leaks"))
@@ -61,7 +62,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     windows = _windows(sized).select(*DOCUMENT_KEY, "key", F.col("start").alias("found_at"))
     # Windows that are equally far from their places in the item form one stretch.
     stretches = (
-        lookup_in_list(windows, index, ["key"], "inner")
+        join_index(windows, index)
         .groupBy(*DOCUMENT_KEY, *_ITEM, (F.col("found_at") - F.col("start")).alias("shift"))
         .agg(_united("positions"), _united("slots"))
     )

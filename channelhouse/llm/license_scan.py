@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.llm.joins import join_index
 from channelhouse.llm.texts import DOCUMENT_KEY, given_id, keyed, terms, text_of, window_starts
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.skew import lookup_in_list
@@ -40,7 +41,8 @@ def scan_licenses(
     and of those the longest. Each intact piece of a notice is overlooked with ``miss_chance``.
 
     Null and empty texts, and templates of under two words, match nothing. Rows that agree in id
-    and text are one document, and null ids are passed on.
+    and text are one document, and null ids are passed on. Long texts are scanned whole, other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     numbered = templates.select("license_id", "text", F.xxhash64("license_id", "text").alias("id"))
     known = materialize(
@@ -53,9 +55,7 @@ def scan_licenses(
     index = _bands(known, _PIECE, 1, n_bands).select("key", "id", "size", F.expr("start as at"))
     texts = keyed(documents, "text")
     windows = _bands(_with_shingles(texts), _WINDOW, _WINDOW - _PIECE + 1, n_bands)
-    collisions = lookup_in_list(
-        windows.select(*DOCUMENT_KEY, "key", "start"), materialize(index), ["key"], "inner"
-    )
+    collisions = join_index(windows.select(*DOCUMENT_KEY, "key", "start"), materialize(index))
     leads = collisions.select(*DOCUMENT_KEY, "id", "size", F.expr("start - at as shift")).distinct()
     suspects = leads.groupBy(DOCUMENT_KEY).agg(
         F.collect_list(F.struct("id", "size", "shift")).alias("leads")

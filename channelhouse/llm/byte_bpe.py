@@ -70,7 +70,9 @@ class Vocabulary(NamedTuple):
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row; the names of special tokens are ordinary text.
 
-    A null or empty text has no ids. Null and repeated ids are passed on.
+    A null or empty text has no ids. Null and repeated ids are passed on. Of pairs of equal rank the
+    leftmost merges first. Long texts are encoded whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     return map_column(

@@ -51,6 +51,7 @@ def extract_main_text(pages: DataFrame, classifier: Split | bool) -> DataFrame:
 
     Every row gives one row, whatever its id. Null or empty ``html``, and a page without a main
     block, give an empty text. Broken markup is read leniently, and ``<br>`` counts as a space.
+    Long pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
     kind = arrow_schema(_BLOCKS).field("blocks").type
     split = map_column(

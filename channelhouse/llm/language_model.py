@@ -78,6 +78,7 @@ def score_documents(
 
     A null or empty text is just an end. Every row gives one row, so repeated rows are also learned
     from repeatedly; a null id is passed on. With nothing to learn from, all scores are 0.
+    Long texts are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")

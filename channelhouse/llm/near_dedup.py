@@ -49,7 +49,8 @@ def find_near_duplicates(
     A text with too few words for a shingle is one shingle; a null or blank one has fingerprint 0.
 
     Rows that agree in id and text are one document and give one row. Other texts under the same
-    id are documents of their own. A null id counts as the greatest.
+    id are documents of their own. A null id counts as the greatest. Long texts are hashed whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     grouped = _group(documents, shingle_words, max_distance, shard_rows)
     labeled = grouped.withColumn("component_id", F.col("component.doc_id"))

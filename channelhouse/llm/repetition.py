@@ -47,6 +47,7 @@ def judge_repetition(
     made of repeated phrases. ``word_chars``, ``n_symbols`` and ``n_dup_lines`` are only reported.
 
     Every row gives one row, whatever its id. A null or empty text measures 0 and is too short.
+    Long texts are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(
         "doc_id", _repeated_lines(text_of()).alias("n_dup_lines"), text_of().alias("text")

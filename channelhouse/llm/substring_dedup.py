@@ -32,7 +32,8 @@ def remove_repeated_passages(
 
     Every row gives one row. A null text has no words; a text shorter than a window stays whole.
     Rows of one id never remove from each other, and a row with a null id neither loses words nor
-    makes another lose any.
+    makes another lose any. Long texts are taken whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")

@@ -90,6 +90,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, which depends on its text alone.
 
     A null or empty text scores as one without any telling word. Ids are passed on as they are.
+    Long texts are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     return _scored(documents.select("doc_id", "text"), model)
 

@@ -9,17 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.llm.simhash import bit_distance, in_buckets, pigeonhole_masks, simhash
-from channelhouse.llm.texts import DOCUMENT_KEY, keyed, keyed_rows, terms, text_of
+from channelhouse.llm.texts import DOCUMENT_KEY, keyed, keyed_rows, terms, words
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.graphs import connected_components
 from channelhouse.operators.skew import join_many_to_many, lookup
 from channelhouse.scratch import materialize
+from channelhouse.session import tasks_for
 
 # Where a line stands. A distinct line's first place is its ``node`` in the graph of links.
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 _LINE = ["line_hash", "fingerprint"]
 _BUCKET_LINES = 64
-_PIECE_LENGTHS = (64, 1_024)
+_PAIRS_PER_TASK = 50_000
+_PIECES = (r"[^ ]+ ?| ", ".{1,64}", ".{1,1024}")
 
 
 def remove_repeated_lines(
@@ -33,14 +35,15 @@ def remove_repeated_lines(
     replace columns of their names.
 
     Lines without a letter or digit always stay, and a null text stays null. Rows that agree in id
-    and text are one document and get the same result. A null id counts as the greatest.
+    and text are one document and get the same result. A null id counts as the greatest, and a hash
+    orders different texts of one id. Long lines are compared whole. An empty table stays empty.
     """
     occurrences = materialize(_fingerprint_lines(documents))
-    lines = materialize(
-        occurrences.groupBy(_LINE).agg(F.min(F.struct(_PLACE)).alias("node"), F.count("*").alias("n"))
-    )
+    first_place = F.min(F.struct(_PLACE)).alias("node")
+    lines = materialize(occurrences.groupBy(_LINE).agg(first_place, F.count("*").alias("n")))
     masks = pigeonhole_masks(max_distance, lines.count(), _BUCKET_LINES)
-    candidates = materialize(_with_text(_with_close_neighbor(lines, masks, max_distance), documents))
+    close = _with_close_neighbor(lines, masks, max_distance)
+    candidates = materialize(_with_text(close, documents))
     groups = _connect(candidates, masks, max_distance, min_similarity)
     keepers = materialize(
         lines.where("n > 1")
@@ -59,7 +62,7 @@ def remove_repeated_lines(
 
 
 def _lines_of(column: str) -> Column:
-    return F.split(text_of(column), "\n")
+    return F.split(column, "\n")
 
 
 def _fingerprint_lines(documents: DataFrame) -> DataFrame:
@@ -107,6 +110,7 @@ def _connect(
     most of any large group. After that, only lines outside their bucket's largest group have to
     meet the bucket's other lines. No link between two groups is missed.
     """
+    spark = candidates.sparkSession
 
     def verified(pairs: DataFrame) -> DataFrame:
         is_close = bit_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance
@@ -116,7 +120,8 @@ def _connect(
             named = candidates.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
             texts = lookup(texts, named, [end], "inner", sample_from=pairs)
         similar = edits_at_most(F.col("a_text"), F.col("b_text"), 1 - min_similarity)
-        return texts.where(similar).select("a", "b")
+        spread = texts.repartition(tasks_for(spark, pairs.count(), _PAIRS_PER_TASK), "a", "b")
+        return computed_once(spread, similar=similar).where("similar").select("a", "b")
 
     line = F.struct("n", "node", "fingerprint")
     filed = in_buckets(candidates, masks).select("bucket", line.alias("a"))
@@ -139,16 +144,16 @@ def _connect(
 def edits_at_most(a: Column, b: Column, share: float) -> Column:
     """Whether the edit distance is at most a ``share`` of the longer text's length.
 
-    The distances between the texts' corresponding pieces add up to no less than the whole one, and
-    take linear time. Only pairs that these sums cannot accept are compared whole.
+    The distances between the texts' corresponding words, or pieces, add up to no less than the
+    whole one and take linear time. Only pairs that these sums cannot accept are compared whole.
     """
     longer = F.greatest(F.length(a), F.length(b))
     allowed = F.floor(longer * share + 1e-9).cast("int")
 
-    def piecewise(length: int) -> Column:
-        pieces = (F.regexp_extract_all(text, F.lit(f".{{1,{length}}}"), 0) for text in (a, b))
+    def piecewise(piece: str) -> Column:
         distances = F.zip_with(
-            *pieces,
+            words(a, piece),
+            words(b, piece),
             lambda x, y: F.when(x == y, 0).otherwise(
                 F.coalesce(F.levenshtein(x, y), F.length(x), F.length(y))
             ),
@@ -156,8 +161,8 @@ def edits_at_most(a: Column, b: Column, share: float) -> Column:
         return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
 
     verdict = F.call_function("levenshtein", a, b, allowed) >= 0
-    for length in reversed(_PIECE_LENGTHS):
-        verdict = ((longer > length) & (piecewise(length) <= allowed)) | verdict
+    for piece in reversed(_PIECES):
+        verdict = (piecewise(piece) <= allowed) | verdict
     return verdict
 
 

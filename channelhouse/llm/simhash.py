@@ -1,7 +1,6 @@
 """SimHash fingerprints, and the pigeonhole blocks that bring close ones together."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -9,19 +8,22 @@ from pyspark.sql import functions as F
 
 BITS = 64
 _HALF = BITS // 2
+_FLAG_BIT = 30
 
 
 def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys`` and ``fingerprint``, whose bits are those set in over half of the ``feature`` values.
+    """``keys`` and ``fingerprint``, with the bits that are set in over half of the ``feature``s.
 
     One sum counts two bits, in its low and its high half. A key's features should come from one
-    input row, so that they are summed before the shuffle.
+    input row, so that they are summed before the shuffle; there may be a billion of them.
     """
-    both_halves, low_half = (1 << _HALF) + 1, (1 << _HALF) - 1
-    votes = [f"sum(shiftright(feature, {bit}) & {both_halves})" for bit in range(_HALF)]
-    counts = [f"{both} & {low_half}" for both in votes] + [f"{both} >> {_HALF}" for both in votes]
-    bits = (F.expr(f"if(2 * ({n}) > count(1), 1L << {bit}, 0L)") for bit, n in enumerate(counts))
-    return features.groupBy(*keys).agg(reduce(lambda a, b: a.bitwiseOR(b), bits).alias("fingerprint"))
+    both = (1 << _HALF) + 1
+    # Added to a count, this carries into the flag bit just if the count is a majority.
+    head_start = F.expr(f"({(1 << _FLAG_BIT) - 1} - count(1) div 2) * {both} AS head_start")
+    sums = (F.expr(f"sum((feature >> {bit}) & {both}) AS votes_{bit}") for bit in range(_HALF))
+    flags = (f"((((votes_{n} + head_start) >> {_FLAG_BIT}) & {both}) << {n})" for n in range(_HALF))
+    votes = features.groupBy(*keys).agg(head_start, *sums)
+    return votes.select(*keys, F.expr(" | ".join(flags)).alias("fingerprint"))
 
 
 def bit_distance(a: Column, b: Column) -> Column:

@@ -1,6 +1,6 @@
 """Removing lines that repeat elsewhere in the corpus, exactly or nearly. No Python runs in tasks.
 
-Lines are compared without case and punctuation. Two lines are linked if the SimHash fingerprints of
+Lines are compared in lower case, without punctuation. Two are linked if the SimHash fingerprints of
 their words are close and their edit similarity confirms it. Equal lines are collapsed first, so a
 line that is in every third document costs no more than any other.
 """

@@ -23,7 +23,7 @@ def write_corpus(spark, tmp_path):
 
 def test_each_stage_removes_its_own_cases_and_passes_odd_rows_on(spark, write_corpus):
     rng = random.Random(1)
-    item, footer, long = prose(rng, 20), prose(rng, 6), prose(rng, 3_000).split()
+    item, footer, long = prose(rng, 20), "Share this page", prose(rng, 3_000).split()
     clean = {n: prose(rng, 60) for n in range(40)}
     toxic = {n: f"{prose(rng, 30)} vile {prose(rng, 30)} vile" for n in range(40, 52)}
     # The near copy breaks its lines elsewhere, so that line dedup leaves it whole.

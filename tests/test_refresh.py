@@ -36,7 +36,7 @@ LATER_STAGES = ["load", "build", "check", "enrich"]
 
 @pytest.fixture
 def data_dir(tmp_path):
-    """One post in the raw table, one in the lake and one in the export."""
+    """One post in the raw table, one in the lake and one in the export, which replaces five."""
     run_at = utc("2025-03-30 06:00")
     exported = {"channel_name": "shop", "run_at": run_at, "payload": json.dumps(EXPORTED_POST)}
     stored = {"1.jpg": WHITE, "2.jpg": b"", "3.jpg": BLACK[:-1]}
@@ -44,7 +44,10 @@ def data_dir(tmp_path):
         tmp_path / "tables",
         tracked_channels=[{"channel_name": "shop", "channel_type": "Medical"}],
         source_messages=[{**exported, "photo": BLACK}],
-        lake_files=[{"file_path": "2025-03-30/shop.json", "content": json.dumps([LAKE_RECORD])}],
+        lake_files=[
+            {"file_path": "2025-03-30/deeper/shop.json", "content": json.dumps([LAKE_RECORD])},
+            {"file_path": "2025-03-30/shop.json", "content": json.dumps([LAKE_RECORD] * 5)},
+        ],
         raw_messages=[message("shop", 1, "2025-01-01"), message("shop", None, "2025-01-01")],
         image_files=[
             {"image_path": f"data/raw/images/shop/{name}", "content": content}

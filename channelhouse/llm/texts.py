@@ -19,8 +19,9 @@ def text_of(column: str = "text") -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower the letters A to Z and no others."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower the letters A to Z and no others. Where there are no others, ``lower`` is faster."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def words(text: Column, pattern: str = WORD) -> Column:

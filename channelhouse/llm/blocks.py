@@ -45,7 +45,9 @@ def hash_vocabulary(vocabulary: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(False)), np.uint64)
 
 
-def sequence_keys(hashes: np.ndarray, starts: np.ndarray, length: int, width: int = 1) -> np.ndarray:
+def sequence_keys(
+    hashes: np.ndarray, starts: np.ndarray, length: int, width: int = 1
+) -> np.ndarray:
     """A key of ``width`` times 64 bits for the ``length`` words from each start; a row each."""
     keys = np.tile(np.arange(1, width + 1, dtype=np.uint64) * _ODD_MULTIPLIER, (len(starts), 1))
     for offset in range(length):
@@ -85,18 +87,16 @@ class BlockedCorpus:
     def store(cls, documents: DataFrame, block_bytes: int) -> "BlockedCorpus":
         """Split the column ``text`` into words. Documents are never cut."""
         carried = documents.drop("text").schema.simpleString()
-        layout = (
-            f"documents array<{carried}>, vocabulary array<string>, codes array<int>,"
-            " lengths array<bigint>"
-        )
+        layout = f"documents array<{carried}>, lengths array<bigint>, words binary, size bigint"
 
-        def pack(batch: pa.RecordBatch) -> list[pa.Array]:
-            parts = [batch.drop_columns("text").to_struct_array(), *split_words(batch["text"])]
-            return [as_lists(part, [len(part)]) for part in parts]
+        def pack(batch: pa.RecordBatch) -> list:
+            words = split_words(batch["text"])
+            per_document = batch.drop_columns("text").to_struct_array(), words.lengths
+            lists = (as_lists(values, [len(batch)]) for values in per_document)
+            return [*lists, [_compress(words)], [len(words.codes) + len(batch)]]
 
         packed = map_batches(documents, pack, layout, "text", block_bytes)
-        size = F.size("codes") + F.size("lengths")
-        numbered = packed.withColumns({"block": F.monotonically_increasing_id(), "size": size})
+        numbered = packed.withColumn("block", F.monotonically_increasing_id())
         blocks = materialize(numbered, _LARGE_ROWS)
         return cls(blocks, blocks.agg(F.sum("size")).first()[0] or 0)
 
@@ -155,12 +155,14 @@ class BlockedCorpus:
         schema, n_answers = arrow_schema(layout), len(answers)
 
         def on_block(row: pa.Table | pa.RecordBatch, *shares: np.ndarray) -> list:
-            documents, vocabulary, codes, lengths = (column[0].values for column in row.columns[:4])
-            block = Block(documents, Words(vocabulary, codes.to_numpy(), lengths.to_numpy()))
+            coded = pa.ipc.open_stream(row["words"][0].as_buffer()).read_next_batch()["word"]
+            lengths = row["lengths"][0].values.to_numpy()
+            words = Words(coded.dictionary, coded.indices.to_numpy(), lengths)
+            block = Block(row["documents"][0].values, words)
             return list(compute(row["block"][0].as_py(), block, *shares))
 
         if not answers:
-            return map_batches(self.blocks, on_block, layout, "codes", batch_bytes=1)
+            return map_batches(self.blocks, on_block, layout, "words", batch_bytes=1)
 
         def on_answers(row: pa.Table, received: pa.Table) -> pa.Table:
             shares = (received.filter(pc.equal(received["answer"], n)) for n in range(n_answers))
@@ -172,6 +174,16 @@ class BlockedCorpus:
         return met.applyInArrow(on_answers, layout)
 
 
+def _compress(words: Words) -> bytes:
+    """Under three bytes a word, also in shuffles, where arrays would take twice as many."""
+    coded = pa.record_batch({"word": pa.DictionaryArray.from_arrays(words.codes, words.vocabulary)})
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, coded.schema, options=options) as writer:
+        writer.write(coded)
+    return sink.getvalue().to_pybytes()
+
+
 def count_nonzero_keys(answer: DataFrame) -> int:
     """The number of distinct keys, in the whole corpus, whose outcome is not zero."""
     return answer.agg(F.sum("n_keys")).first()[0] or 0

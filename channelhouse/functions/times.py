@@ -22,9 +22,6 @@ _ANY_ISO_TIME = (
     r"\A(?=\d{4}-\d{2}-|\d{8}T)(\d{4})-?(\d{2})-?(\d{2})"
     rf"(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?{_OFFSET}?)?\z"
 )
-# What comes before each of its parts in the full form, and what stands in for a missing one.
-_SEPARATORS = ["", "-", "-", "T", ":", ":", ".", ""]
-_DEFAULT_PARTS = ["?", "?", "?", "00", "00", "00", "0", "Z"]
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -115,12 +112,11 @@ def parse_timestamp(text: Column) -> Column:
 
     A bare cast would be too lenient: it reads ``2025`` and ``12:00`` as times.
     """
-
-    def part(index: int) -> Column:
-        found = F.nullif(F.regexp_extract(text, _ANY_ISO_TIME, index + 1), F.lit(""))
-        return F.concat(F.lit(_SEPARATORS[index]), F.coalesce(found, F.lit(_DEFAULT_PARTS[index])))
-
-    completed = F.concat(*map(part, range(len(_SEPARATORS))))
+    matching = F.regexp_substr(text, F.lit(_ANY_ISO_TIME))
+    extended = F.regexp_replace(matching, _ANY_ISO_TIME, "$1-$2-$3T$4:$5:$6.$7Z$8")
+    # Missing numbers become zeros, and the Z gives way to an offset of the text's own.
+    filled = F.regexp_replace(extended, r"(?<=[T:.])(?!\d)", "00")
+    completed = F.regexp_replace(filled, r"Z(?!\z)", "")
     return F.when(text.rlike(_FULL_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
 
 

@@ -36,7 +36,8 @@ def find_leaks(
 
     Each leak has the ``item_id``, the share of the item that is ``covered``, and whether it is
     ``reparameterized``. A stretch of matching windows counts only if its slots are consistent:
-    what is equal in the item is equal in the document, and different names stay different.
+    what is equal in the item is equal in the document, and different names stay different. What is
+    quoted word for word always counts, whatever fills the slots beside it.
 
     Null and empty texts match nothing. Repeated items count once, repeated documents get the same
     result, and null ids are passed on. Long texts are searched whole and other columns ignored. An
@@ -60,10 +61,11 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     texts = keyed(documents, "text")
     sized = with_template(texts).withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
     windows = _windows(sized).select(*DOCUMENT_KEY, "key", F.col("start").alias("found_at"))
-    # Windows that are equally far from their places in the item form one stretch.
+    # Windows of one kind that are equally far from their places in the item form one stretch.
+    shift = (F.col("found_at") - F.col("start")).alias("shift")
     stretches = (
         join_index(windows, index)
-        .groupBy(*DOCUMENT_KEY, *_ITEM, (F.col("found_at") - F.col("start")).alias("shift"))
+        .groupBy(*DOCUMENT_KEY, *_ITEM, "is_plain", shift)
         .agg(_united("positions"), _united("slots"))
     )
     stretch = F.struct(*_ITEM, "shift", "positions", "slots")
@@ -89,7 +91,8 @@ def _united(arrays: str) -> Column:
 def _windows(texts: DataFrame) -> DataFrame:
     """Two rows for each ``start``: with the ``key`` of the template, and of the plain tokens."""
     starts = texts.withColumn("start", F.explode(window_starts(F.col("tokens"), F.col("length"))))
-    keys = (F.xxhash64(F.slice(view, "start", "length")) for view in ("template", "tokens"))
+    views = enumerate(["template", "tokens"])
+    keys = (F.xxhash64(F.lit(kind), F.slice(view, "start", "length")) for kind, view in views)
     return starts.select("*", F.posexplode(F.array(*keys)).alias("is_plain", "key"))
 
 
@@ -113,7 +116,8 @@ def _index_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         windows.withColumn("slots", slots)
         # A template of mostly placeholders would match any table or list of names.
         .where((F.col("is_plain") == 1) | (2 * F.size("slots") <= F.col("length") + 2))
-        .select("key", *_ITEM, "start", "length", F.col("position").alias("positions"), "slots")
+        .withColumnRenamed("position", "positions")
+        .select("key", "is_plain", *_ITEM, "start", "length", "positions", "slots")
         .distinct()
     )
 

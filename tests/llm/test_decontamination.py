@@ -39,6 +39,13 @@ def test_templates_match_only_with_consistent_slots(spark):
     assert [row.leaks for row in found.collect()] == list(cases.values())
 
 
+def test_an_inconsistent_slot_does_not_hide_the_quotation_before_it(spark):
+    texts = [ITEM.replace("spills 4", "spills 9"), ITEM.replace("than Tova", "than Oskar")]
+    found = find_leaks(frame(spark, list(enumerate(texts))), benchmark(spark, [(1, ITEM)]))
+    # Of the item's 32 tokens, all but the changed one are quoted.
+    assert [row.leaks for row in found.collect()] == [[(1, 31 / 32, False)]] * 2
+
+
 def test_the_join_finds_what_searching_for_every_window_finds(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LIST_BYTES", 0)
     rng = random.Random(1)

@@ -1,8 +1,9 @@
 """Removing lines that repeat elsewhere in the corpus, exactly or nearly. No Python runs in tasks.
 
 Lines are compared in lower case, without punctuation. Two are linked if the SimHash fingerprints of
-their words are close and their edit similarity confirms it. Equal lines are collapsed first, so a
-line that is in every third document costs no more than any other.
+their words are close and their edit similarity confirms it. The digits of a date or a counter do
+not move a fingerprint. Equal lines are collapsed first, so a line that is in every third document
+costs no more than any other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ def remove_repeated_lines(
     and text are one document and get the same result. A null id counts as the greatest, and a hash
     orders different texts of one id. Long lines are compared whole. An empty table stays empty.
     """
-    occurrences = materialize(_fingerprint_lines(documents))
+    occurrences = materialize(_fingerprint_lines(documents, 1 - min_similarity))
     first_place = F.min(F.struct(_PLACE)).alias("node")
     lines = materialize(occurrences.groupBy(_LINE).agg(first_place, F.count("*").alias("n")))
     masks = pigeonhole_masks(max_distance, lines.count(), _BUCKET_LINES)
@@ -65,13 +66,30 @@ def _lines_of(column: str) -> Column:
     return F.split(column, "\n")
 
 
-def _fingerprint_lines(documents: DataFrame) -> DataFrame:
+def _fingerprint_lines(documents: DataFrame, edit_share: float) -> DataFrame:
     numbered = F.posexplode(_lines_of("text")).alias("line_no", "line")
     lines = keyed(documents, "text").select(*DOCUMENT_KEY, numbered)
-    split = lines.select(*_PLACE, terms(F.col("line")).alias("terms"))
+    n_digits = F.regexp_count("line", F.lit("[0-9]")).alias("n_digits")
+    split = lines.select(*_PLACE, terms(F.col("line")).alias("terms"), n_digits)
     hashed = split.withColumn("line_hash", F.xxhash64("terms"))
-    words = hashed.withColumn("term", F.explode(F.array_distinct("terms")))
-    return simhash(words.withColumn("feature", F.xxhash64("term")), [*_PLACE, "line_hash"])
+    blurred = _blur_digits(F.col("terms"), F.col("n_digits"), edit_share)
+    features = hashed.withColumn("term", F.explode(F.array_distinct(blurred)))
+    return simhash(features.withColumn("feature", F.xxhash64("term")), [*_PLACE, "line_hash"])
+
+
+def _blur_digits(line_terms: Column, n_digits: Column, edit_share: float) -> Column:
+    """Write each digit as 0, if the line would stay similar with all of them changed.
+
+    Lines that become equal are then sure to link. Rows of a table keep their digits, as they would
+    otherwise crowd one bucket without being similar.
+    """
+    line = F.array_join(line_terms, " ")
+    are_few = (n_digits > 0) & (n_digits <= _allowed_edits(F.length(line), edit_share))
+    return F.when(are_few, F.split(F.regexp_replace(line, "[1-9]", "0"), " ")).otherwise(line_terms)
+
+
+def _allowed_edits(length: Column, share: float) -> Column:
+    return F.floor(length * share + 1e-9).cast("int")
 
 
 def _with_close_neighbor(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
@@ -147,8 +165,7 @@ def edits_at_most(a: Column, b: Column, share: float) -> Column:
     The distances between the texts' corresponding words, or pieces, add up to no less than the
     whole one and take linear time. Only pairs that these sums cannot accept are compared whole.
     """
-    longer = F.greatest(F.length(a), F.length(b))
-    allowed = F.floor(longer * share + 1e-9).cast("int")
+    allowed = _allowed_edits(F.greatest(F.length(a), F.length(b)), share)
 
     def piecewise(piece: str) -> Column:
         distances = F.zip_with(

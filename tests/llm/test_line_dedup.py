@@ -34,10 +34,15 @@ def compare_all_lines(rows, max_distance, min_similarity):
             if plain := " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())):
                 yield (doc_id is None, doc_id, hashed(text), n), plain
 
+    def features(line):
+        blurred, n_digits = regex.subn("[0-9]", "0", line)
+        is_minor = round(1 - n_digits / len(line), 9) >= min_similarity
+        return [hashed(word) for word in set((blurred if is_minor else line).split())]
+
     first = {}
     for place, line in sorted(each for row in rows for each in places(*row)):
         first.setdefault(line, place)
-    bits = {line: majority_bits([hashed(word) for word in set(line.split())]) for line in first}
+    bits = {line: majority_bits(features(line)) for line in first}
     pairs = combinations(first, 2)
     close = [(a, b) for a, b in pairs if bits_apart(bits[a], bits[b]) <= max_distance]
     links = [(first[a], first[b]) for a, b in close if similarity(a, b) >= min_similarity]
@@ -62,6 +67,8 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(spark, request, max_distanc
         jumbled = rng.sample(hot, 70)
         lines = [hot, variant, variant, drifting, drifting, jumbled, [prose(rng, 8)], [], ["--"]]
         rows.append((doc_id, "\n".join(" ".join(line) for line in rng.sample(lines, 4))))
+    for doc_id in range(1_000, 1_040):
+        rows.append((doc_id, f"Seen by {rng.randrange(10 ** rng.randint(1, 9))} readers this week"))
     result = remove_repeated_lines(frame(spark, rows), max_distance, min_similarity)
     found = rows_of(result, "doc_id", "text", "removed_lines")
     assert Counter((doc_id, text, tuple(removed)) for doc_id, text, removed in found) == Counter(
@@ -91,6 +98,15 @@ def test_the_first_occurrence_stays_and_other_columns_pass(spark):
     )
 
 
+def test_dates_and_counters_do_not_hide_boilerplate_but_tables_stay(spark):
+    rows = [
+        (1, "© 2019 The Daily Example\nPage 3 of 12 in this thread\n1990 17.5 2204\nTotal 1250"),
+        (2, "© 2024 The Daily Example\nPage 7 of 40 in this thread\n1991 42.1 3876\nTotal 8793"),
+    ]
+    result = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id")
+    assert values_of(result, "text") == [rows[0][1], "1991 42.1 3876\nTotal 8793"]
+
+
 def test_the_shortcuts_for_long_lines_change_no_verdict(spark):
     rng = random.Random(1)
     pairs = []

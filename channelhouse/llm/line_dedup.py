@@ -9,8 +9,14 @@ costs no more than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.llm.simhash import bit_distance, in_buckets, pigeonhole_masks, simhash
-from channelhouse.llm.texts import DOCUMENT_KEY, keyed, keyed_rows, terms, words
+from channelhouse.llm.simhash import (
+    bit_distance,
+    in_buckets,
+    most_features,
+    pigeonhole_masks,
+    simhash,
+)
+from channelhouse.llm.texts import DOCUMENT_KEY, joined_terms, keyed, keyed_rows, words
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.graphs import connected_components
 from channelhouse.operators.skew import join_many_to_many, lookup
@@ -21,8 +27,11 @@ from channelhouse.session import tasks_for
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 _LINE = ["line_hash", "fingerprint"]
 _BUCKET_LINES = 64
+_NARROW_LANES = 16
+# A word and its gap take two bytes or more, so the words of such a line fit narrow lanes.
+_SHORT_LINE_BYTES = 2 * most_features(_NARROW_LANES)
 _PAIRS_PER_TASK = 50_000
-_PIECES = (r"[^ ]+ ?| ", ".{1,64}", ".{1,1024}")
+_PIECES = (".{1,64}", ".{1,1024}")
 
 
 def remove_repeated_lines(
@@ -67,25 +76,45 @@ def _lines_of(column: str) -> Column:
 
 
 def _fingerprint_lines(documents: DataFrame, edit_share: float) -> DataFrame:
-    numbered = F.posexplode(_lines_of("text")).alias("line_no", "line")
-    lines = keyed(documents, "text").select(*DOCUMENT_KEY, numbered)
-    n_digits = F.regexp_count("line", F.lit("[0-9]")).alias("n_digits")
-    split = lines.select(*_PLACE, terms(F.col("line")).alias("terms"), n_digits)
-    hashed = split.withColumn("line_hash", F.xxhash64("terms"))
-    blurred = _blur_digits(F.col("terms"), F.col("n_digits"), edit_share)
-    features = hashed.withColumn("term", F.explode(F.array_distinct(blurred)))
-    return simhash(features.withColumn("feature", F.xxhash64("term")), [*_PLACE, "line_hash"])
+    """Short and long lines get the same kind of fingerprint; the short ones with half the sums."""
+    is_long = F.octet_length("text") > _SHORT_LINE_BYTES
+    short = _features(_split_lines(documents).where(~is_long), edit_share)
+    long = _features(_split_lines(documents.where(is_long)).where(is_long), edit_share)
+    keys = [*_PLACE, "line_hash"]
+    return simhash(short, keys, _NARROW_LANES).union(simhash(long, keys))
+
+
+def _split_lines(documents: DataFrame) -> DataFrame:
+    numbered = F.posexplode(_lines_of("text")).alias("line_no", "text")
+    return keyed(documents, "text").select(*DOCUMENT_KEY, numbered)
+
+
+def _features(lines: DataFrame, edit_share: float) -> DataFrame:
+    """A row for each distinct word of each line, with its hash as the ``feature``."""
+    plain = lines.select(*_PLACE, joined_terms(F.col("text")).alias("line"))
+    return (
+        plain.withColumns({"line_hash": F.xxhash64("line"), "terms": _distinct_terms("line")})
+        .withColumn("term", F.explode(_blur_digits(F.col("line"), F.col("terms"), edit_share)))
+        .where(F.col("term") != "")
+        .withColumn("feature", F.xxhash64("term"))
+    )
+
+
+def _distinct_terms(line: Column | str) -> Column:
+    return F.array_distinct(F.split(line, " "))
 
 
-def _blur_digits(line_terms: Column, n_digits: Column, edit_share: float) -> Column:
-    """Write each digit as 0, if the line would stay similar with all of them changed.
+def _blur_digits(line: Column, terms: Column, edit_share: float) -> Column:
+    """Write digits as 0 in a line with a number, if it stays similar with all of them changed.
 
     Lines that become equal are then sure to link. Rows of a table keep their digits, as they would
     otherwise crowd one bucket without being similar.
     """
-    line = F.array_join(line_terms, " ")
-    are_few = (n_digits > 0) & (n_digits <= _allowed_edits(F.length(line), edit_share))
-    return F.when(are_few, F.split(F.regexp_replace(line, "[1-9]", "0"), " ")).otherwise(line_terms)
+    # Digits sort before the colon, and letters after it.
+    has_number = F.array_min(terms) < ":"
+    are_few = F.regexp_count(line, F.lit("[0-9]")) <= _allowed_edits(F.length(line), edit_share)
+    blurred = _distinct_terms(F.regexp_replace(line, "[1-9]", "0"))
+    return F.when(has_number & are_few, blurred).otherwise(terms)
 
 
 def _allowed_edits(length: Column, share: float) -> Column:
@@ -109,14 +138,14 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
     wanted = lines.groupBy("node.doc_id", "node.text_hash").agg(
         F.collect_list(F.struct(lines.columns)).alias("wanted")
     )
-    sources = keyed(documents, "text").join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
+    sources = keyed(documents, "text").join(wanted, DOCUMENT_KEY)
 
     def fetch(line: Column) -> Column:
         text = F.col("lines")[line["node"]["line_no"]]
-        return line.withField("text", F.array_join(terms(text), " "))
+        return line.withField("text", joined_terms(text))
 
     split = computed_once(sources, lines=_lines_of("text"))
-    return split.select(F.inline(F.transform("wanted", fetch)))
+    return split.select(F.inline(F.transform("wanted", fetch))).distinct()
 
 
 def _connect(
@@ -167,20 +196,21 @@ def edits_at_most(a: Column, b: Column, share: float) -> Column:
     """
     allowed = _allowed_edits(F.greatest(F.length(a), F.length(b)), share)
 
-    def piecewise(piece: str) -> Column:
+    def piecewise(a_pieces: Column, b_pieces: Column) -> Column:
+        # A piece that has no counterpart goes together with the space before it, if any.
         distances = F.zip_with(
-            words(a, piece),
-            words(b, piece),
+            a_pieces,
+            b_pieces,
             lambda x, y: F.when(x == y, 0).otherwise(
-                F.coalesce(F.levenshtein(x, y), F.length(x), F.length(y))
+                F.coalesce(F.levenshtein(x, y), F.length(F.coalesce(x, y)) + 1)
             ),
         )
         return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
 
     verdict = F.call_function("levenshtein", a, b, allowed) >= 0
     for piece in reversed(_PIECES):
-        verdict = (piecewise(piece) <= allowed) | verdict
-    return verdict
+        verdict = (piecewise(words(a, piece), words(b, piece)) <= allowed) | verdict
+    return (piecewise(F.split(a, " "), F.split(b, " ")) <= allowed) | verdict
 
 
 def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:

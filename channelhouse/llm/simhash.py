@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 
 BITS = 64
 _HALF = BITS // 2
-_FLAG_BIT = 30
 
 
-def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+def simhash(features: DataFrame, keys: Sequence[str], lane_bits: int = _HALF) -> DataFrame:
     """``keys`` and ``fingerprint``, with the bits that are set in over half of the ``feature``s.
 
-    One sum counts two bits, in its low and its high half. A key's features should come from one
-    input row, so that they are summed before the shuffle; there may be a billion of them.
+    One sum counts several bits, each in a lane of 16 or 32 ``lane_bits``. Narrow lanes need fewer
+    sums, but a key may have only ``most_features``. These should come from one input row, so that
+    they are summed before the shuffle.
     """
-    both = (1 << _HALF) + 1
-    # Added to a count, this carries into the flag bit just if the count is a majority.
-    head_start = F.expr(f"({(1 << _FLAG_BIT) - 1} - count(1) div 2) * {both} AS head_start")
-    sums = (F.expr(f"sum((feature >> {bit}) & {both}) AS votes_{bit}") for bit in range(_HALF))
-    flags = (f"((((votes_{n} + head_start) >> {_FLAG_BIT}) & {both}) << {n})" for n in range(_HALF))
+    lanes = sum(1 << bit for bit in range(0, BITS, lane_bits))
+    most, shifts = most_features(lane_bits), range(lane_bits)
+    # Added to a count, this carries into the bit of ``most`` just if the count is a majority.
+    head_start = F.expr(f"({most - 1} - count(1) div 2) * {lanes} AS head_start")
+    sums = (F.expr(f"sum((feature >> {n}) & {lanes}) AS votes_{n}") for n in shifts)
+    flags = (f"((((votes_{n} + head_start) >> {lane_bits - 2}) & {lanes}) << {n})" for n in shifts)
     votes = features.groupBy(*keys).agg(head_start, *sums)
     return votes.select(*keys, F.expr(" | ".join(flags)).alias("fingerprint"))
 
 
+def most_features(lane_bits: int) -> int:
+    return 1 << lane_bits - 2
+
+
 def bit_distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 

@@ -33,6 +33,15 @@ def terms(text: Column) -> Column:
     return words(F.lower(text), TERM)
 
 
+def joined_terms(text: Column) -> Column:
+    """The ``terms`` with single spaces between them.
+
+    They are matched a whole phrase at a time, and ASCII letters before the costly Unicode classes.
+    """
+    phrase = f"{TERM}+(?: ?+(?:[{string.ascii_lowercase}]++|{TERM}+))*+"
+    return F.array_join(words(F.lower(text), phrase), " ")
+
+
 def window_starts(items: Column, length: Column | int, step: int = 1) -> Column:
     """Where windows over an array start, counted from 1. A shorter array has one short window."""
     return F.sequence(F.lit(1), F.greatest(F.size(items) - length + step, F.lit(1)), F.lit(step))

@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from channelhouse.llm.line_dedup import edits_at_most, remove_repeated_lines
+from channelhouse.llm.simhash import most_features, simhash
+from channelhouse.llm.texts import joined_terms, terms
 from tests.llm.corpora import frame, odd_documents, prose
 from tests.llm.plain import bits_apart, least_connected, majority_bits, signed
 from tests.support.rows import bag_of, rows_of, values_of
@@ -37,7 +39,8 @@ def compare_all_lines(rows, max_distance, min_similarity):
     def features(line):
         blurred, n_digits = regex.subn("[0-9]", "0", line)
         is_minor = round(1 - n_digits / len(line), 9) >= min_similarity
-        return [hashed(word) for word in set((blurred if is_minor else line).split())]
+        has_number = regex.search("(^| )[0-9]", line)
+        return list(map(hashed, set((blurred if has_number and is_minor else line).split())))
 
     first = {}
     for place, line in sorted(each for row in rows for each in places(*row)):
@@ -107,6 +110,31 @@ def test_dates_and_counters_do_not_hide_boilerplate_but_tables_stay(spark):
     assert values_of(result, "text") == [rows[0][1], "1991 42.1 3876\nTotal 8793"]
 
 
+def test_joining_terms_in_place_gives_the_same_terms(spark):
+    rng = random.Random(1)
+    rows = [(n, "".join(rng.choices("aZ9é\u0301ሰ   .-\t😀", k=n % 12))) for n in range(2_000)]
+    both = joined_terms(F.col("text")), F.array_join(terms(F.col("text")), " ")
+    assert all(a == b for a, b in frame(spark, rows + odd_documents()).select(*both).collect())
+
+
+def test_narrow_lanes_count_right_up_to_their_limit(spark):
+    most = most_features(16)
+    # Of each key's features, that many have all bits set and the others none.
+    n_set = F.explode(F.lit([0, most // 2, most // 2 + 1, most])).alias("n_set")
+    rows = spark.range(most).select("id", n_set)
+    features = rows.withColumn("feature", F.expr("if(id < n_set, -1L, 0L)"))
+    found = simhash(features, ["n_set"], 16).orderBy("n_set")
+    assert values_of(found, "fingerprint") == [0, 0, -1, -1]
+
+
+def test_lines_link_whichever_lanes_count_them(spark):
+    rng = random.Random(1)
+    short, long = prose(rng, 30), prose(rng, 80_000, syllables=6)
+    rows = [(1, f"{short}\n{long}"), (2, f"{long}!\nown\n{short}{'.' * 40_000}")]
+    result = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id")
+    assert values_of(result, "removed_lines") == [[], [0, 2]]
+
+
 def test_the_shortcuts_for_long_lines_change_no_verdict(spark):
     rng = random.Random(1)
     pairs = []

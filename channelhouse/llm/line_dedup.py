@@ -31,7 +31,8 @@ _NARROW_LANES = 16
 # A word and its gap take two bytes or more, so the words of such a line fit narrow lanes.
 _SHORT_LINE_BYTES = 2 * most_features(_NARROW_LANES)
 _PAIRS_PER_TASK = 50_000
-_PIECES = (".{1,64}", ".{1,1024}")
+# An inserted word shifts all later pieces, which costs each of them twice the word's length.
+_PIECES = (".{1,64}", ".{1,160}", ".{1,1024}")
 
 
 def remove_repeated_lines(

@@ -1,14 +1,17 @@
 """Removing lines that repeat elsewhere in the corpus, exactly or nearly. No Python runs in tasks.
 
-Lines are compared in lower case, without punctuation. Two are linked if the SimHash fingerprints of
-their words are close and their edit similarity confirms it. The digits of a date or a counter do
-not move a fingerprint. Equal lines are collapsed first, so a line that is in every third document
-costs no more than any other.
+Lines are compared in lower case, without punctuation, and linked by their edit similarity. Two are
+compared if they share a key of their ``line_signatures``, or if the SimHash fingerprints of their
+words are close. The digits of a date or a counter do not move a fingerprint. Equal lines are
+collapsed first, so a line that is in every third document costs no more than any other.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.llm.line_signatures import allowed_edits, line_signatures
 from channelhouse.llm.simhash import (
     bit_distance,
     in_buckets,
@@ -20,7 +23,7 @@ from channelhouse.llm.texts import DOCUMENT_KEY, joined_terms, keyed, keyed_rows
 from channelhouse.operators.frames import computed_once
 from channelhouse.operators.graphs import connected_components
 from channelhouse.operators.skew import join_many_to_many, lookup
-from channelhouse.scratch import materialize
+from channelhouse.scratch import materialize, rolling_table
 from channelhouse.session import tasks_for
 
 # Where a line stands. A distinct line's first place is its ``node`` in the graph of links.
@@ -31,8 +34,12 @@ _NARROW_LANES = 16
 # A word and its gap take two bytes or more, so the words of such a line fit narrow lanes.
 _SHORT_LINE_BYTES = 2 * most_features(_NARROW_LANES)
 _PAIRS_PER_TASK = 50_000
+# The signatures' keys are shuffled a part at a time, which bounds the disk that they take.
+_KEY_PARTS = 4
 # An inserted word shifts all later pieces, which costs each of them twice the word's length.
-_PIECES = (".{1,64}", ".{1,160}", ".{1,1024}")
+_PIECES = (64, 160, 1024)
+# A text of fewer pieces is compared whole at about the same cost.
+_MIN_PIECES = 8
 
 
 def remove_repeated_lines(
@@ -40,22 +47,28 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Keep the first occurrence, by id and position, of each connected group of similar lines.
 
-    Lines link at up to ``max_distance`` differing bits, if one minus their edit distance over the
-    longer one's length reaches ``min_similarity``. Every row comes back with its other columns, its
-    remaining ``text``, ``n_lines`` (before) and ``removed_lines`` (positions from 0); these two
-    replace columns of their names.
+    Lines link if one minus their edit distance over the longer one's length reaches
+    ``min_similarity``. A link is sure to be found between lines of up to 14 characters, and between
+    fingerprints within ``max_distance`` bits. Other links are found by MinHash: nearly always if a
+    few words differ, less often if the edits touch most words or one phrase, repeated, makes up
+    most of both lines.
+
+    Every row comes back with its other columns, its remaining ``text``, ``n_lines`` (before) and
+    ``removed_lines`` (positions from 0); these two replace columns of their names.
 
     Lines without a letter or digit always stay, and a null text stays null. Rows that agree in id
     and text are one document and get the same result. A null id counts as the greatest, and a hash
     orders different texts of one id. Long lines are compared whole. An empty table stays empty.
     """
-    occurrences = materialize(_fingerprint_lines(documents, 1 - min_similarity))
+    edit_share = 1 - min_similarity
+    occurrences = materialize(_fingerprint_lines(documents, edit_share))
     first_place = F.min(F.struct(_PLACE)).alias("node")
     lines = materialize(occurrences.groupBy(_LINE).agg(first_place, F.count("*").alias("n")))
-    masks = pigeonhole_masks(max_distance, lines.count(), _BUCKET_LINES)
-    close = _with_close_neighbor(lines, masks, max_distance)
+    buckets = _fingerprint_buckets(lines, max_distance)
+    buckets = buckets.union(_signature_buckets(documents, edit_share))
+    close = materialize(lines.join(buckets, "line_hash", "left_semi"))
     candidates = materialize(_with_text(close, documents))
-    groups = _connect(candidates, masks, max_distance, min_similarity)
+    groups = _connect(candidates, buckets, edit_share)
     keepers = materialize(
         lines.where("n > 1")
         .select(*_LINE, "node")
@@ -113,25 +126,38 @@ def _blur_digits(line: Column, terms: Column, edit_share: float) -> Column:
     """
     # Digits sort before the colon, and letters after it.
     has_number = F.array_min(terms) < ":"
-    are_few = F.regexp_count(line, F.lit("[0-9]")) <= _allowed_edits(F.length(line), edit_share)
+    are_few = F.regexp_count(line, F.lit("[0-9]")) <= allowed_edits(F.length(line), edit_share)
     blurred = _distinct_terms(F.regexp_replace(line, "[1-9]", "0"))
     return F.when(has_number & are_few, blurred).otherwise(terms)
 
 
-def _allowed_edits(length: Column, share: float) -> Column:
-    return F.floor(length * share + 1e-9).cast("int")
+def _lengths_allow_link(edit_share: float) -> Column:
+    a, b = F.col("a.length"), F.col("b.length")
+    return F.abs(a - b) <= allowed_edits(F.greatest(a, b), edit_share)
 
 
-def _with_close_neighbor(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """The lines that may have a link. A semi join stops at a line's first close neighbor."""
-    filed = in_buckets(lines.select(_LINE), masks)
-    is_neighbor = (
-        (F.col("own.bucket") == F.col("other.bucket"))
-        & (bit_distance(F.col("own.fingerprint"), F.col("other.fingerprint")) <= max_distance)
-        & (F.col("own.line_hash") != F.col("other.line_hash"))
-    )
-    close = filed.alias("own").join(filed.alias("other"), is_neighbor, "left_semi")
-    return materialize(lines.join(close.select(_LINE), _LINE, "left_semi"))
+def _fingerprint_buckets(lines: DataFrame, max_distance: int) -> DataFrame:
+    masks = pigeonhole_masks(max_distance, lines.count(), _BUCKET_LINES)
+    is_close = bit_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance
+    return _with_neighbor(in_buckets(lines.select(_LINE), masks), is_close)
+
+
+def _signature_buckets(documents: DataFrame, edit_share: float) -> DataFrame:
+    plain = computed_once(_split_lines(documents), line=joined_terms(F.col("text")))
+    lines = plain.where(F.col("line") != "").select(F.xxhash64("line").alias("line_hash"), "line")
+    with rolling_table() as store:
+        keys = store(line_signatures(lines, edit_share)).withColumn("key", F.explode("keys"))
+        filed = keys.select("line_hash", "length", F.xxhash64("seed", "key").alias("bucket"))
+        parts = (filed.where(F.pmod("bucket", F.lit(_KEY_PARTS)) == n) for n in range(_KEY_PARTS))
+        found = (_with_neighbor(part, _lengths_allow_link(edit_share)) for part in parts)
+        return reduce(lambda earlier, part: earlier.union(part), found)
+
+
+def _with_neighbor(filed: DataFrame, may_link: Column) -> DataFrame:
+    """``(bucket, line_hash)`` where a line may have a link. A semi join stops at the first one."""
+    is_neighbor = F.expr("a.bucket = b.bucket AND a.line_hash != b.line_hash") & may_link
+    close = filed.alias("a").join(filed.alias("b"), is_neighbor, "left_semi")
+    return materialize(close.select("bucket", "line_hash"))
 
 
 def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -149,9 +175,7 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return split.select(F.inline(F.transform("wanted", fetch))).distinct()
 
 
-def _connect(
-    candidates: DataFrame, masks: list[int], max_distance: int, min_similarity: float
-) -> DataFrame:
+def _connect(candidates: DataFrame, buckets: DataFrame, edit_share: float) -> DataFrame:
     """``(node, component)`` for all linked lines but the first of each group.
 
     Lines are first compared only with the commonest line of each of their buckets, which connects
@@ -161,29 +185,29 @@ def _connect(
     spark = candidates.sparkSession
 
     def verified(pairs: DataFrame) -> DataFrame:
-        is_close = bit_distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance
+        is_close = _lengths_allow_link(edit_share)
         ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
         pairs = texts = materialize(pairs.where(is_close).select(*ends).where("a != b").distinct())
         for end in "ab":
             named = candidates.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
             texts = lookup(texts, named, [end], "inner", sample_from=pairs)
-        similar = edits_at_most(F.col("a_text"), F.col("b_text"), 1 - min_similarity)
+        similar = edits_at_most(F.col("a_text"), F.col("b_text"), edit_share)
         spread = texts.repartition(tasks_for(spark, pairs.count(), _PAIRS_PER_TASK), "a", "b")
         return computed_once(spread, similar=similar).where("similar").select("a", "b")
 
-    line = F.struct("n", "node", "fingerprint")
-    filed = in_buckets(candidates, masks).select("bucket", line.alias("a"))
+    line = F.struct("n", "node", F.length("text").alias("length"))
+    filed = materialize(buckets.join(candidates.select("line_hash", line.alias("a")), "line_hash"))
     leaders = materialize(filed.groupBy("bucket").agg(F.max("a").alias("b")))
-    stars = connected_components(verified(lookup(filed, leaders, ["bucket"], "inner")))
+    led = materialize(lookup(filed, leaders, ["bucket"], "inner").where("a.node != b.node"))
+    stars = connected_components(verified(led))
 
-    grouped = candidates.join(stars, "node", "left").select(
-        "node", "fingerprint", F.coalesce("component", "node").alias("group")
-    )
-    filed = materialize(in_buckets(grouped, masks))
+    grouped = led.select("bucket", "a.node", "a.length").join(stars, "node", "left")
+    group = F.coalesce("component", "node").alias("group")
+    filed = materialize(grouped.select("bucket", "node", "length", group))
     sizes = filed.groupBy("bucket", "group").count().groupBy("bucket")
     largest = sizes.agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("n"))
     mixed = materialize(lookup(filed, materialize(largest.where("n > 1")), ["bucket"], "inner"))
-    line = F.struct(grouped.columns)
+    line = F.struct("node", "length", "group")
     outsiders = mixed.where("group != largest.group").select("bucket", line.alias("a"))
     pairs = join_many_to_many(outsiders, mixed.select("bucket", line.alias("b")), ["bucket"])
     return connected_components(verified(pairs.where("a.group != b.group")).union(stars))
@@ -195,7 +219,8 @@ def edits_at_most(a: Column, b: Column, share: float) -> Column:
     The distances between the texts' corresponding words, or pieces, add up to no less than the
     whole one and take linear time. Only pairs that these sums cannot accept are compared whole.
     """
-    allowed = _allowed_edits(F.greatest(F.length(a), F.length(b)), share)
+    longer = F.greatest(F.length(a), F.length(b))
+    allowed = allowed_edits(longer, share)
 
     def piecewise(a_pieces: Column, b_pieces: Column) -> Column:
         # A piece that has no counterpart goes together with the space before it, if any.
@@ -209,8 +234,9 @@ def edits_at_most(a: Column, b: Column, share: float) -> Column:
         return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
 
     verdict = F.call_function("levenshtein", a, b, allowed) >= 0
-    for piece in reversed(_PIECES):
-        verdict = (piecewise(words(a, piece), words(b, piece)) <= allowed) | verdict
+    for size in reversed(_PIECES):
+        pieces = (words(text, f".{{1,{size}}}") for text in (a, b))
+        verdict = ((longer >= size * _MIN_PIECES) & (piecewise(*pieces) <= allowed)) | verdict
     return (piecewise(F.split(a, " "), F.split(b, " ")) <= allowed) | verdict
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import duckdb
+import pyarrow as pa
 import pytest
 import regex
 import xxhash
@@ -12,7 +13,7 @@ from channelhouse.llm.line_dedup import edits_at_most, remove_repeated_lines
 from channelhouse.llm.simhash import most_features, simhash
 from channelhouse.llm.texts import joined_terms, terms
 from tests.llm.corpora import frame, odd_documents, prose
-from tests.llm.plain import bits_apart, least_connected, majority_bits, signed
+from tests.llm.plain import least_connected, signed
 from tests.support.rows import bag_of, rows_of, values_of
 
 
@@ -20,35 +21,33 @@ def hashed(text):
     return signed(xxhash.xxh64_intdigest(text.encode(), 42))
 
 
-def similarity(a, b):
-    # DuckDB counts bytes, so each character is first given a byte of its own.
-    as_bytes = {ord(character): 33 + n for n, character in enumerate(set(a + b))}
-    texts = [text.translate(as_bytes) for text in (a, b)]
-    distance = duckdb.execute("SELECT levenshtein(?, ?)", texts).fetchall()[0][0]
-    return round(1 - distance / max(len(a), len(b)), 9)
+def similarities(pairs):
+    def narrowed(a, b):
+        # DuckDB counts bytes, so each character is first given a byte of its own.
+        as_bytes = {ord(character): 33 + n for n, character in enumerate(set(a + b))}
+        return {"a": a.translate(as_bytes), "b": b.translate(as_bytes)}
 
+    batches = pa.Table.from_pylist([narrowed(*pair) for pair in pairs]).to_batches(500)
+    texts = duckdb.from_arrow(pa.Table.from_batches(batches))
+    shares = texts.select("levenshtein(a, b) / greatest(length(a), length(b))").fetchall()
+    return [round(1 - share, 9) for (share,) in shares]
 
-def compare_all_lines(rows, max_distance, min_similarity):
-    """Each row's remaining text and removed positions."""
+
+def compare_all_lines(rows, min_similarity):
+    """Each row's remaining text and removed positions, by edit similarity alone."""
 
     def places(doc_id, text):
         for n, line in enumerate((text or "").split("\n")):
             if plain := " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())):
                 yield (doc_id is None, doc_id, hashed(text), n), plain
 
-    def features(line):
-        blurred, n_digits = regex.subn("[0-9]", "0", line)
-        is_minor = round(1 - n_digits / len(line), 9) >= min_similarity
-        has_number = regex.search("(^| )[0-9]", line)
-        return list(map(hashed, set((blurred if has_number and is_minor else line).split())))
-
     first = {}
     for place, line in sorted(each for row in rows for each in places(*row)):
         first.setdefault(line, place)
-    bits = {line: majority_bits(features(line)) for line in first}
-    pairs = combinations(first, 2)
-    close = [(a, b) for a, b in pairs if bits_apart(bits[a], bits[b]) <= max_distance]
-    links = [(first[a], first[b]) for a, b in close if similarity(a, b) >= min_similarity]
+    by_length = combinations(sorted(first, key=len), 2)
+    pairs = [(a, b) for a, b in by_length if round(len(a) / len(b), 9) >= min_similarity]
+    scored = zip(pairs, similarities(pairs))
+    links = [(first[a], first[b]) for (a, b), score in scored if score >= min_similarity]
     keepers = set(least_connected(first.values(), links).values())
     for doc_id, text in rows:
         removed = tuple(place[-1] for place, _ in places(doc_id, text) if place not in keepers)
@@ -75,10 +74,37 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(spark, request, max_distanc
     result = remove_repeated_lines(frame(spark, rows), max_distance, min_similarity)
     found = rows_of(result, "doc_id", "text", "removed_lines")
     assert Counter((doc_id, text, tuple(removed)) for doc_id, text, removed in found) == Counter(
-        compare_all_lines(rows, max_distance, min_similarity)
+        compare_all_lines(rows, min_similarity)
     )
 
 
+def test_near_copies_go_at_every_length(spark):
+    # The lines and their typos are made up for this test.
+    rng = random.Random(1)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyzéሰ", k=n))
+
+    pairs = []
+    for n_words in [6, 8, 10, 15, 30, 40, 100] * 4:
+        line = [letters(5) for _ in range(n_words)]
+        copy = list(line)
+        for place in rng.sample(range(n_words), 1 + n_words // 25):
+            copy[place : place + 1] = rng.choice([[], [letters(5)], [line[place], letters(5)]])
+        pairs.append((" ".join(line), " ".join(copy)))
+    for length in [*range(4, 17), 59, 60, 249, 250]:
+        line, allowed = letters(length), length // 5
+        pairs.append((line, line[allowed:]))
+        for n_edits in (allowed, allowed + 1):
+            line = letters(length)
+            pairs.append((line, line[: length - n_edits] + "ñ" * n_edits))
+    rows = [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(zip(*pairs))]
+    expected = [list(removed) for *_, removed in compare_all_lines(rows, 0.8)]
+    result = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id")
+    assert values_of(result, "removed_lines") == expected
+    assert len(expected[1]) == 62
+
+
 def test_the_first_occurrence_stays_and_other_columns_pass(spark):
     rows = [
         (2, "SUBSCRIBE to our newsletter!!\r\n\n***\nOwn words\n***\nown words"),
@@ -145,7 +171,7 @@ def test_the_shortcuts_for_long_lines_change_no_verdict(spark):
     verdicts = spark.createDataFrame(pairs, "a string, b string").select(
         edits_at_most(F.col("a"), F.col("b"), 0.2).alias("close")
     )
-    assert values_of(verdicts, "close") == [similarity(a, b) >= 0.8 for a, b in pairs]
+    assert values_of(verdicts, "close") == [score >= 0.8 for score in similarities(pairs)]
 
 
 def test_an_empty_corpus(spark):

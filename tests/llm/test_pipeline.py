@@ -58,6 +58,28 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows_on(spark, write_co
     }
 
 
+def test_a_copy_with_small_edits_in_most_paragraphs_is_not_encoded(spark, write_corpus):
+    # The documents and their edited copies are made up for this test.
+    rng = random.Random(2)
+
+    def edited(paragraph, n_changes):
+        words = paragraph.split()
+        for place in rng.sample(range(len(words)), n_changes):
+            words[place] = prose(rng, 1)
+        return " ".join(words)
+
+    clean = {n: "\n".join(prose(rng, size) for size in (40, 12, 25, 50, 110)) for n in range(10)}
+    toxic = {n: f"{prose(rng, 30)} vile {prose(rng, 30)} vile" for n in range(10, 20)}
+    copies = {20 + n: "\n".join(map(edited, clean[n].split("\n"), (0, 1, 1, 2, 2))) for n in clean}
+    rows = (clean | toxic | copies).items()
+    data_dir = write_corpus(
+        documents=[(doc_id, text, None, None, None) for doc_id, text in rows],
+        labels=[(doc_id, None, int(doc_id in toxic)) for doc_id, _ in rows],
+    )
+    encoded = corpus_pipeline.run(spark, data_dir)
+    assert sorted(doc_id for (doc_id,) in rows_of(encoded, "doc_id")) == list(clean)
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, write_corpus):
     result = corpus_pipeline.run(spark, write_corpus())
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]

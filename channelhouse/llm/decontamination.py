@@ -13,6 +13,7 @@ from channelhouse.llm.joins import join_index
 from channelhouse.llm.placeholders import NAME, with_template
 from channelhouse.llm.texts import DOCUMENT_KEY, given_id, keyed, keyed_rows, window_starts
 from channelhouse.operators.frames import computed_once
+from channelhouse.operators.skew import lookup
 from channelhouse.scratch import materialize
 
 _ITEM = ["item_id", "item_hash", "n_tokens"]
@@ -39,6 +40,10 @@ def find_leaks(
     what is equal in the item is equal in the document, and different names stay different. What is
     quoted word for word always counts, whatever fills the slots beside it.
 
+    A template window of mostly placeholders, 6 or more of 8, would match any table or list of
+    names. It therefore starts no stretch, but extends one that another window of its item has
+    started. An item that has only such windows is found only word for word.
+
     Null and empty texts match nothing. Repeated items count once, repeated documents get the same
     result, and null ids are passed on. Long texts are searched whole and other columns ignored. An
     empty benchmark leaks nothing, and no documents give no rows.
@@ -56,19 +61,21 @@ def drop_contaminated(
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    index = materialize(_index_items(benchmark, matching))
+    item_windows = materialize(_index_items(benchmark, matching))
+    index = item_windows.where("NOT is_dense")
     lengths = [row.length for row in index.select("length").distinct().collect()]
     texts = keyed(documents, "text")
     sized = with_template(texts).withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
     windows = _windows(sized).select(*DOCUMENT_KEY, "key", F.col("start").alias("found_at"))
     # Windows of one kind that are equally far from their places in the item form one stretch.
     shift = (F.col("found_at") - F.col("start")).alias("shift")
-    stretches = (
+    anchored = materialize(
         join_index(windows, index)
         .groupBy(*DOCUMENT_KEY, *_ITEM, "is_plain", shift)
         .agg(_united("positions"), _united("slots"))
     )
-    stretch = F.struct(*_ITEM, "shift", "positions", "slots")
+    stretches = _with_dense_windows(anchored, item_windows)
+    stretch = F.struct(*_ITEM, "shift", "positions", "slots", "dense")
     suspects = stretches.groupBy(DOCUMENT_KEY).agg(F.collect_list(stretch).alias("stretches"))
     changed = F.exists("slots", lambda slot: slot["value"] != slot["filling"])
     covered = (F.size("positions") / F.col("n_tokens")).alias("covered")
@@ -114,14 +121,45 @@ def _index_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     slots = F.filter(F.arrays_zip("position", "kind", "value"), lambda s: s["kind"] != s["value"])
     return (
         windows.withColumn("slots", slots)
-        # A template of mostly placeholders would match any table or list of names.
-        .where((F.col("is_plain") == 1) | (2 * F.size("slots") <= F.col("length") + 2))
+        .withColumn("is_dense", F.expr("is_plain = 0 AND 2 * size(slots) > length + 2"))
         .withColumnRenamed("position", "positions")
-        .select("key", "is_plain", *_ITEM, "start", "length", "positions", "slots")
+        .select("key", "is_plain", "is_dense", *_ITEM, "start", "length", "positions", "slots")
         .distinct()
     )
 
 
+def _with_dense_windows(stretches: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Give each template stretch the ``dense`` windows of its item, or null if there are none."""
+    # Unlike its fields, the struct also joins where the item's id is null.
+    owner = F.struct(*_ITEM, "is_plain").alias("owner")
+    windows = F.collect_list(F.struct("key", "start", "length", "positions", "slots"))
+    dense = materialize(item_windows.where("is_dense").groupBy(owner).agg(windows.alias("dense")))
+    return lookup(stretches.select("*", owner), dense, ["owner"])
+
+
+def _with_extensions(stretches: Column, template: Column) -> Column:
+    """The stretches, and each once more with the dense windows that match ``template`` in place.
+
+    Both are kept, so that an inconsistent slot in an extension does not hide what it extends.
+    """
+
+    def extend(stretch: Column) -> Column:
+        def matches(window: Column) -> Column:
+            start = window["start"] + stretch["shift"]
+            key = F.xxhash64(F.lit(0), F.slice(template, start, window["length"]))
+            return F.when(start >= 1, key == window["key"]).otherwise(False)
+
+        def united(field: str) -> Column:
+            added = F.flatten(F.filter(stretch["dense"], matches)[field])
+            return F.array_union(stretch[field], added)
+
+        longer = stretch.withField("positions", united("positions"))
+        return longer.withField("slots", united("slots"))
+
+    extensible = F.filter(stretches, lambda stretch: stretch["dense"].isNotNull())
+    return F.concat(stretches, F.transform(extensible, extend))
+
+
 def _fill_slots(suspects: DataFrame) -> DataFrame:
     """A row for each stretch, whose slots have the document's token as their ``filling``."""
 
@@ -133,8 +171,9 @@ def _fill_slots(suspects: DataFrame) -> DataFrame:
 
         return stretch.withField("slots", F.transform(stretch["slots"], fill_slot))
 
-    split = computed_once(with_template(suspects), found=F.col("tokens"))
-    return split.select(*DOCUMENT_KEY, F.inline(F.transform("stretches", fill)))
+    split = computed_once(with_template(suspects), found=F.col("tokens"), shape=F.col("template"))
+    stretches = _with_extensions(F.col("stretches"), F.col("shape"))
+    return split.select(*DOCUMENT_KEY, F.inline(F.transform(stretches, fill)))
 
 
 def _is_consistent(slots: Column) -> Column:

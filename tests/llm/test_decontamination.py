@@ -46,6 +46,29 @@ def test_an_inconsistent_slot_does_not_hide_the_quotation_before_it(spark):
     assert [row.leaks for row in found.collect()] == [[(1, 31 / 32, False)]] * 2
 
 
+def test_windows_of_mostly_slots_extend_a_stretch_but_start_none(spark):
+    # These questions are made up too.
+    sorting = "put all of these numbers in order from the least to the greatest {}".format
+    items = [
+        (None, "Tom has 3 kg, Ann has 5 kg, Bob has 7 kg. How many kg in all?"),
+        (2, sorting("1 2 3 4 5 6 1")),
+        (3, " ".join(map(str, range(100, 115)))),
+    ]
+    copy = "Wen has 4 lb, Eva has 6 lb, Raj has 9 lb. How many lb in all?"
+    cases = {
+        copy: [(None, 1.0, True)],
+        f"a puzzle for you: {copy}": [(None, 1.0, True)],
+        copy.replace("Wen", "Raj"): [],
+        copy.replace("4 lb", "4 hours"): [],
+        copy.removeprefix("Wen has 4 lb, Eva "): [],
+        sorting("11 12 13 14 15 16 11"): [(2, 1.0, True)],
+        sorting("11 12 13 14 15 16 17"): [(2, 18 / 20, True)],
+        " ".join(map(str, range(200, 230))): [],
+    }
+    found = find_leaks(frame(spark, list(enumerate(cases))), benchmark(spark, items))
+    assert [row.leaks for row in found.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_the_join_finds_what_searching_for_every_window_finds(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LIST_BYTES", 0)
     rng = random.Random(1)

@@ -186,3 +186,25 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_python_holds_only_a_few_megabytes_of_files_at_a_time(spark, tmp_path, monkeypatch):
+    rows = spark.range(48, numPartitions=1).selectExpr(
+        "string(id) AS path", "repeat(string(id % 10), 500000) AS content"
+    )
+    map_in_arrow = type(rows).mapInArrow
+
+    def small(batches):
+        for batch in batches:
+            if batch.nbytes > 4_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def watched(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: small(function(small(batches))), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    written = files.write_files(rows, str(tmp_path)).select("path")
+    read = files.with_content(written, str(tmp_path))
+    digests = "path", F.md5("content")
+    assert bag_of(read.select(*digests)) == bag_of(rows.select(*digests))

@@ -9,6 +9,8 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from channelhouse import scratch
+from channelhouse.llm import line_dedup
 from channelhouse.llm.line_dedup import edits_at_most, remove_repeated_lines
 from channelhouse.llm.simhash import most_features, simhash
 from channelhouse.llm.texts import joined_terms, terms
@@ -174,5 +176,29 @@ def test_the_shortcuts_for_long_lines_change_no_verdict(spark):
     assert values_of(verdicts, "close") == [score >= 0.8 for score in similarities(pairs)]
 
 
+def test_pairs_are_compared_in_parts_and_only_the_result_stays_on_disk(
+    spark, monkeypatch, tmp_path
+):
+    # The lines, which all quote one passage, are made up for this test.
+    rng = random.Random(4)
+    passage = prose(rng, 20)
+    rows = [(n, f"{passage} {prose(rng, 2 if n % 8 == 0 else 14)}") for n in range(48)]
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "MIN_PART_BYTES", 150_000)
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    result = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id")
+    assert len(list(tmp_path.iterdir())) == 1
+    assert max(compared) < 0.7 * sum(compared)
+    expected = [list(removed) for *_, removed in compare_all_lines(rows, 0.8)]
+    assert values_of(result, "removed_lines") == expected
+    assert expected.count([0]) == 5
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(frame(spark, [])).count() == 0

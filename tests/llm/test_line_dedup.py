@@ -200,5 +200,18 @@ def test_pairs_are_compared_in_parts_and_only_the_result_stays_on_disk(
     assert expected.count([0]) == 5
 
 
+def test_shifted_words_are_accepted_in_linear_time_and_never_undercounted(spark):
+    rng = random.Random(1)
+    long = prose(rng, 20_000, syllables=5).split()
+    thinned = " ".join(word for n, word in enumerate(long) if n % 10)
+    short = [tuple("x" + "".join(rng.choices("ab😀 ", k=n % 15)) for _ in "ab") for n in range(600)]
+    pairs = [(" ".join(long), thinned), (thinned, " ".join(long)), *short]
+    edits = line_dedup.edits_between_equal_words(F.col("a"), F.col("b")).alias("edits")
+    bounds = values_of(spark.createDataFrame(pairs, "a string, b string").select(edits), "edits")
+    assert bounds[:2] == [len(" ".join(long)) - len(thinned)] * 2
+    for bound, (a, _), score in zip(bounds[2:], short, similarities(short), strict=True):
+        assert bound >= round((1 - score) * len(a))
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(frame(spark, [])).count() == 0

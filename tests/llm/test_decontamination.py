@@ -106,3 +106,20 @@ def test_odd_rows_stay_and_odd_leaks_go(spark):
 def test_empty_tables(spark):
     assert rows_of(find_leaks(frame(spark, [(1, ITEM)]), benchmark(spark, []))) == [(1, [])]
     assert find_leaks(frame(spark, []), benchmark(spark, [(1, ITEM)])).count() == 0
+
+
+def test_clean_documents_are_not_shuffled(spark, as_if_large, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # The clean texts are random characters, made up for this test.
+    rng = random.Random(1)
+    clean = [(n, rng.randbytes(2_000).hex()) for n in range(500)]
+    path = str(tmp_path / "documents")
+    frame(spark, [*clean, (None, ITEM), (None, ITEM)]).write.parquet(path)
+    documents, before = spark.read.parquet(path), shuffled_bytes()
+    kept = drop_contaminated(documents, benchmark(spark, [(1, ITEM)]))
+    assert bag_of(kept, "doc_id", "text") == Counter(clean)
+    assert shuffled_bytes() - before < sum(len(text) for _, text in clean) / 10

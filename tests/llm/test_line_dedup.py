@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from os.path import commonprefix
 
 import duckdb
 import pyarrow as pa
@@ -213,5 +214,26 @@ def test_shifted_words_are_accepted_in_linear_time_and_never_undercounted(spark)
         assert bound >= round((1 - score) * len(a))
 
 
+def test_only_what_lies_between_equal_ends_is_compared(spark):
+    def rests(*texts):
+        texts = [text[len(commonprefix(texts)) :][::-1] for text in texts]
+        return [text[len(commonprefix(texts)) :][::-1] for text in texts]
+
+    rng = random.Random(1)
+    short = [
+        tuple("".join(rng.choices("a😀 ", [6, 1, 1], k=rng.randint(1, 17))) for _ in "ab")
+        for _ in range(600)
+    ]
+    # The inserted passage shifts all later words and pieces too far for the other shortcuts.
+    start, inserted, end = prose(rng, 50), prose(rng, 300), prose(rng, 50_000)
+    pairs = [*short, (f"{start} {end}", f"{start} {inserted} {end}")]
+    a, b = F.col("a"), F.col("b")
+    found = spark.createDataFrame(pairs, "a string, b string").select(
+        line_dedup.without_equal_ends(a, b).alias("rests"), edits_at_most(a, b, 0.2).alias("close")
+    )
+    assert values_of(found, "rests") == [rests(*pair) for pair in pairs]
+    assert values_of(found, "close") == [*(score >= 0.8 for score in similarities(short)), True]
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(frame(spark, [])).count() == 0

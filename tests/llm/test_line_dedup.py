@@ -201,6 +201,46 @@ def test_pairs_are_compared_in_parts_and_only_the_result_stays_on_disk(
     assert expected.count([0]) == 5
 
 
+def test_the_pairs_of_a_crowd_are_not_listed_and_none_of_its_links_is_lost(spark, monkeypatch):
+    # The lines, which all quote one passage, are made up for this test.
+    rng = random.Random(4)
+    passage = prose(rng, 14)
+    rows = [(n, f"{passage} {prose(rng, 8)}") for n in range(400)]
+    listed, verified = [], line_dedup._verified
+
+    def counted(pairs, *arguments):
+        listed.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    result = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id")
+    assert sum(listed) < 40 * len(rows)
+    expected = [list(removed) for *_, removed in compare_all_lines(rows, 0.8)]
+    assert values_of(result, "removed_lines") == expected
+    assert 0 < expected.count([0]) < len(rows) - 1
+
+
+def test_a_hot_crowd_in_parts_gives_each_link_once(spark, monkeypatch, as_if_large):
+    # The lines, which all quote one passage, are made up for this test.
+    rng = random.Random(4)
+    passage = prose(rng, 20)
+    rows = [(n, f"{prose(rng, 9)} {passage}") for n in range(48)]
+    links, crowd_links = [], line_dedup._crowd_links
+
+    def noted(*arguments):
+        found = crowd_links(*arguments)
+        links.extend(found.collect())
+        return found
+
+    monkeypatch.setattr(line_dedup, "MIN_PART_BYTES", 2_000_000)
+    monkeypatch.setattr(line_dedup, "_CROWD_LINES", 0)
+    monkeypatch.setattr(line_dedup, "_crowd_links", noted)
+    result = remove_repeated_lines(frame(spark, rows)).orderBy("doc_id")
+    assert set(Counter(links).values()) == {1}
+    expected = [list(removed) for *_, removed in compare_all_lines(rows, 0.8)]
+    assert values_of(result, "removed_lines") == expected
+
+
 def test_shifted_words_are_accepted_in_linear_time_and_never_undercounted(spark):
     rng = random.Random(1)
     long = prose(rng, 20_000, syllables=5).split()

@@ -36,6 +36,11 @@ def similarities(pairs):
     return [round(1 - share, 9) for (share,) in shares]
 
 
+def distances(pairs):
+    scored = zip(pairs, similarities(pairs), strict=True)
+    return [round((1 - score) * max(map(len, pair))) for pair, score in scored]
+
+
 def compare_all_lines(rows, min_similarity):
     """Each row's remaining text and removed positions, by edit similarity alone."""
 
@@ -275,5 +280,35 @@ def test_only_what_lies_between_equal_ends_is_compared(spark):
     assert values_of(found, "close") == [*(score >= 0.8 for score in similarities(short)), True]
 
 
+def test_unlike_ends_reject_only_pairs_that_are_too_far_apart(spark):
+    # The lines, of which the long ones quote one passage, are made up for this test.
+    rng = random.Random(1)
+    passage = prose(rng, 60)
+    quoting = [
+        (*(f"{prose(rng, before)} {passage} {prose(rng, after)}" for _ in "ab"), 100)
+        for before, after in [(40, 2), (2, 40)]
+    ]
+    pairs = []
+    for _ in range(400):
+        line = prose(rng, rng.randint(1, 20)) + "😀"
+        copy = prose(rng, rng.randrange(3)) + line[rng.randrange(9) :] + "ሰ" * rng.randint(1, 4)
+        pairs += [(line, copy), (copy[::-1], line[::-1])]
+    tight = [(*pair, distance) for pair, distance in zip(pairs, distances(pairs))]
+    rows = spark.createDataFrame(quoting + tight, "a string, b string, allowed int")
+    fit = line_dedup.ends_within_edits(*map(F.col, rows.columns)).alias("fit")
+    assert values_of(rows.select(fit), "fit") == [False] * 2 + [True] * len(tight)
+
+
+def test_only_lines_that_share_a_band_are_sketched(spark):
+    # The lines are made up for this test.
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200)) for _ in range(40)]
+    texts += [f"{text} again" for text in texts[:2]]
+    rows = [(n, text, 1, len(text)) for n, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line_hash long, line string, n long, length int")
+    _, sketched = line_dedup._index(scratch.materialize(lines), 3, 0.2, line_dedup.MIN_PART_BYTES)
+    assert sorted(values_of(sketched, "line_hash")) == [0, 1, 40, 41]
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_lines(frame(spark, [])).count() == 0
